@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.session import shuffle_partitions
 from tallyflow.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
     )
     # The miner rounds its threshold up, so half a basket less keeps float error from raising it.
     min_support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(lines.sparkSession)
     found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
 
     sets = found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(

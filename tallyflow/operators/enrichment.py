@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
-from tallyflow.operators.joins import salted_lookup
-from tallyflow.operators.masters import MASTER_KEY, item_hierarchy, records_of
+from tallyflow.operators.joins import Lookup, attach
+from tallyflow.operators.masters import LABELS, MASTER_KEY
 from tallyflow.schemas import (
     CATEGORY,
     CUSTOMER,
@@ -25,6 +26,7 @@ from tallyflow.schemas import (
     VENDOR,
     SourceTable,
 )
+from tallyflow.sources.scratch import materialize
 
 # The column of a turnover line that points at each dimension.
 LINE_KEYS = {
@@ -34,52 +36,94 @@ LINE_KEYS = {
     SALESPERSON: "salesperson_code",
     LOCATION: "location_code",
 }
+# The event columns that are copied from a customer record.
+CUSTOMER_LABELS = {"customer_name": "label", "customer_city": "city", "customer_country": "country"}
 
+# What a record takes in a broadcast hash table beyond its text.
+_RECORD_OVERHEAD = 120
 
-def event_labels(masters: DataFrame, table: SourceTable) -> DataFrame:
-    """A dimension's key and labels under the names that they have in an event."""
-    if table == ITEM:
-        names = {
-            "category_code": CATEGORY,
-            "category_name": "item_category_name",
-            "group_code": GROUP,
-            "group_name": "item_group_name",
-        }
-        return item_hierarchy(masters).drop("deleted").withColumnsRenamed(names)
-    address = {"customer_city": "city", "customer_country": "country"} if table == CUSTOMER else {}
-    return records_of(masters, table, **{LINE_KEYS[table]: "code", f"{table.name}_name": "label"}, **address)
 
+@dataclass(frozen=True)
+class MasterSnapshot:
+    """Master records in a stored table, with the size of each dimension in bytes.
 
-def enrich(lines: DataFrame, masters: DataFrame, hot_keys: Sequence[str] = ()) -> DataFrame:
-    """One event per turnover line: its position and the event columns.
+    `others` holds the labels of the records whose code is OTHER, in the dimensions that have one.
+    """
 
-    A label without master record is UNKNOWN. The category and group codes of an unmatched item
-    stay null, which is how a later repair finds such events.
+    records: DataFrame
+    sizes: Mapping[str, int]
+    others: Mapping[str, Row]
 
-    Categories and groups are joined to the items first, so the lines pass five joins and not
-    seven. OTHER is the vendor of every sale and the customer of every purchase, so it is always
-    salted; `hot_keys` names further codes that are known to be busy.
-    """
-    events, names = lines, []
-    for table, key in LINE_KEYS.items():
-        labels = event_labels(masters, table)
-        names += [name for name in labels.columns if name not in (key, CATEGORY, GROUP)]
-        events = salted_lookup(events, labels, key, (OTHER, *hot_keys), F.struct(*POSITION, "document_no"))
-    return events.select(
-        *POSITION, *[or_unknown(name).alias(name) if name in names else name for name in EVENT_COLUMNS]
+    @classmethod
+    def take(cls, masters: DataFrame) -> MasterSnapshot:
+        """Compute master records once, for all the lookups that follow."""
+        return cls.of_stored(materialize(masters.select(*MASTER_KEY, *LABELS)))
+
+    @classmethod
+    def of_stored(cls, records: DataFrame) -> MasterSnapshot:
+        """Measure master records that are read from a table already. One row per dimension is collected."""
+        size = F.sum(F.octet_length(F.concat_ws("", *MASTER_KEY, *LABELS)) + _RECORD_OVERHEAD)
+        other = F.collect_list(F.when(F.col("code") == OTHER, F.struct(*LABELS)))
+        measured = records.groupBy("dimension").agg(size.alias("size"), other.alias("other")).collect()
+        sizes = {row.dimension: row.size for row in measured}
+        return cls(records, sizes, {row.dimension: row.other[0] for row in measured if row.other})
+
+    def lookup(self, codes: Mapping[SourceTable, Column | str]) -> Lookup:
+        """The labels of the record that the first non-null one of these codes names in its table."""
+        names = [table.name for table in codes]
+        records = self.records.where(F.col("dimension").isin(names))
+        return Lookup(
+            records.select(F.concat_ws(":", *MASTER_KEY), F.struct(*LABELS)),
+            sum(self.sizes.get(name, 0) for name in names),
+            F.coalesce(*[F.concat(F.lit(f"{table.name}:"), code) for table, code in codes.items()]),
+        )
+
+
+def attach_item(rows: DataFrame, masters: MasterSnapshot, **further: Lookup) -> DataFrame:
+    """Add the records `item`, `category` and `group` for `item_labels`, and any further lookups."""
+    return attach(
+        attach(rows, item=masters.lookup({ITEM: "item_no"}), **further),
+        category=masters.lookup({ITEM_CATEGORY: "item.category_code"}),
+        group=masters.lookup({PRODUCT_GROUP: "item.group_code"}),
     )
 
 
-def masters_for(lines: DataFrame, masters: DataFrame) -> DataFrame:
-    """Just the master records that enriching these lines needs.
+def item_labels() -> dict[str, Column]:
+    """The item's event columns. Its two codes stay null without a record, which is how a repair finds the row."""
+    return {
+        "item_name": or_unknown("item.label"),
+        CATEGORY: F.col("item.category_code"),
+        "item_category_name": or_unknown("category.label"),
+        GROUP: F.col("item.group_code"),
+        "item_group_name": or_unknown("group.label"),
+    }
 
-    For a small batch this is one scan of the master data, after which every join is a broadcast
-    however large the dimensions are.
+
+def enrich(lines: DataFrame, masters: MasterSnapshot) -> DataFrame:
+    """One event per turnover line: its position and the event columns. A label without record is UNKNOWN.
+
+    A line has a customer or a vendor but never both, so one join serves the two, and even the
+    largest master data costs the lines two shuffles. The side that does not apply is OTHER, whose
+    labels are constants.
     """
-    pointers = [
-        F.struct(F.lit(table.name).alias("dimension"), F.col(key).alias("code"))
-        for table, key in LINE_KEYS.items()
-    ]
-    wanted = lines.select(F.inline(F.array(*pointers))).distinct()
-    behind_items = masters.where(F.col("dimension").isin(ITEM_CATEGORY.name, PRODUCT_GROUP.name))
-    return masters.join(wanted, list(MASTER_KEY), "left_semi").unionByName(behind_items)
+    partners = {table: F.nullif(F.col(LINE_KEYS[table]), F.lit(OTHER)) for table in (CUSTOMER, VENDOR)}
+    found = attach_item(
+        lines,
+        masters,
+        partner=masters.lookup(partners),
+        salesperson=masters.lookup({SALESPERSON: "salesperson_code"}),
+        location=masters.lookup({LOCATION: "location_code"}),
+    )
+
+    def partner_label(table: SourceTable, label: str) -> Column:
+        of_other = masters.others[table.name][label] if table.name in masters.others else None
+        return or_unknown(F.when(F.col(LINE_KEYS[table]) == OTHER, of_other).otherwise(F.col(f"partner.{label}")))
+
+    labels = {
+        **item_labels(),
+        **{name: partner_label(CUSTOMER, label) for name, label in CUSTOMER_LABELS.items()},
+        "vendor_name": partner_label(VENDOR, "label"),
+        "salesperson_name": or_unknown("salesperson.label"),
+        "location_name": or_unknown("location.label"),
+    }
+    return found.withColumns(labels).select(*POSITION, *EVENT_COLUMNS)

@@ -1,13 +1,85 @@
-"""Join helpers. None of them forces a broadcast: Spark chooses one from the size of the right side."""
+"""Joins that hold up when a table is too large to broadcast or one key is on a third of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
+from tallyflow.session import shuffle_partitions
+from tallyflow.sources.scratch import materialize
+
+# Records that measure up to this many bytes are sent to every executor.
+BROADCAST_LIMIT = 128 << 20
+# Up to this many rows pick their records out of a large table before the join, which spares it a shuffle.
+FEW_ROWS = 200_000
+
+_SAMPLED_PER_PARTITION = 1_000
+_KEY, _SALT, _ROW = "_key", "_salt", "_row"
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Something to look up: `records` has a unique key and a value, and measures `size` bytes.
+
+    `pointer` is the expression that gives the key for a row.
+    """
+
+    records: DataFrame
+    size: int
+    pointer: Column
+
+
+def attach(rows: DataFrame, **lookups: Lookup) -> DataFrame:
+    """Add, under each given name, the value that a row points at, or null. No row is added or dropped.
+
+    Records that are small enough are broadcast, and the rows stay where they are. For the others
+    the rows are written once, sampled for their busy keys, and shuffled with those keys salted.
+    Shuffles come first, while the rows are still narrow.
+    """
+    limit = _broadcast_limit(rows.sparkSession)
+    large = {name: lookup for name, lookup in lookups.items() if lookup.size > limit}
+    if large:
+        rows = _attach_by_shuffle(materialize(rows), large)
+    for name, lookup in lookups.items():
+        if name not in large:
+            records = F.broadcast(lookup.records.toDF(_KEY, name))
+            rows = rows.join(records, lookup.pointer == F.col(_KEY), "left").drop(_KEY)
+    return rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return 0 if switched_off else BROADCAST_LIMIT
+
+
+def _attach_by_shuffle(stored: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
+    count, salts = stored.count(), shuffle_partitions(stored.sparkSession)
+    # Rows are numbered as they leave their files, so a task that runs again salts them the same way.
+    rows = stored.withColumn(_ROW, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts)))
+    for name, lookup in lookups.items():
+        keys, records = stored.select(lookup.pointer.alias(_KEY)), lookup.records.toDF(_KEY, name)
+        if count <= FEW_ROWS:
+            records = records.join(keys.distinct(), _KEY, "left_semi")
+        scattered = F.col(_KEY).isNull() | F.col(_KEY).isin(busy_keys(keys, count))
+        copies = records.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(scattered, salts - 1).otherwise(0))))
+        salted = rows.withColumn(_KEY, lookup.pointer).withColumn(_SALT, F.when(scattered, F.col(_ROW)).otherwise(0))
+        rows = salted.join(copies, [_KEY, _SALT], "left").drop(_KEY, _SALT)
+    return rows.drop(_ROW)
+
+
+def busy_keys(keys: DataFrame, count: int) -> list:
+    """The values of a single column of `count` rows that would each fill half a shuffle partition or more.
+
+    They are read off a sample, and there are at most about twice as many of them as partitions.
+    """
+    partitions = shuffle_partitions(keys.sparkSession)
+    sampled = min(count, _SAMPLED_PER_PARTITION * partitions)
+    tallies = keys.dropna().sample(sampled / max(count, 1), seed=0).groupBy(*keys.columns).count()
+    return [key for key, _ in tallies.where(F.col("count") * 2 * partitions >= sampled).collect()]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,26 +89,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_lookup(
-    rows: DataFrame, records: DataFrame, key: str, hot_keys: Sequence[str], spread: Column
-) -> DataFrame:
-    """Left join to records with unique keys, without sending a hot key to a single task.
-
-    Rows whose key is null or in `hot_keys` are scattered by the hash of `spread`, and the one
-    record of each hot key is repeated to meet them. Keys that turn out hot only at run time are
-    split by Spark's adaptive skew join.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.col(key).isin(*hot_keys)
-    row_salt = F.when(F.col(key).isNull() | hot, F.pmod(F.hash(spread), F.lit(salts))).otherwise(0)
-    record_salts = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(records.withColumn("_salt", F.explode(record_salts)), [key, "_salt"], "left")
-        .drop("_salt")
-    )
-
-
 def lookup_label(rows: DataFrame, entries: DataFrame, map_name: str, code: str, label: str) -> DataFrame:
     """Add the column `label`, looking `code` up in one of the code-to-label maps; UNKNOWN without a match."""
     chosen = entries.where(F.col("lookup_name") == map_name)

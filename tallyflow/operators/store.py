@@ -5,25 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import TimeRange, utc_day
-from tallyflow.operators.enrichment import LINE_KEYS, event_labels
-from tallyflow.operators.joins import salted_lookup
+from tallyflow.operators.enrichment import CUSTOMER_LABELS, MasterSnapshot, attach_item, item_labels
 from tallyflow.operators.rollup import merge_rows, roll_up
-from tallyflow.schemas import (
-    CATEGORY,
-    CUSTOMER,
-    ITEM,
-    OTHER,
-    STORE_COLUMNS,
-    STORE_SCHEMA,
-    TIME,
-    UNKNOWN,
-    SourceTable,
-)
+from tallyflow.schemas import CATEGORY, CUSTOMER, STORE_COLUMNS, STORE_SCHEMA, UNKNOWN
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import cached, materialize
 from tallyflow.sources.versioned import VersionedTable
@@ -76,19 +67,18 @@ class RollupStore:
         days = [day for day in version.partitions if start.isoformat() <= day < end.isoformat()]
         return version.replace(days, _with_day(roll_up(TimeRange(start, end).select(events))))
 
-    def repair_labels(self, masters: DataFrame) -> DataFrame:
+    def repair_labels(self, masters: MasterSnapshot) -> DataFrame:
         """Label the rows that were ingested before their item or customer record, and return them.
 
         Labels that were known at ingest stay, even if outdated. Only rows that lack labels are
         joined, and only days with a repair are rewritten.
         """
-        version = self.table.version(masters.sparkSession)
-        unlabelled = _lacks_labels(ITEM) | _lacks_labels(CUSTOMER)
-        suspects = version.read().where(unlabelled).withColumn("repaired", F.lit(False))
-        suspects = materialize(_relabel(_relabel(suspects, masters, ITEM), masters, CUSTOMER))
+        version = self.table.version(masters.records.sparkSession)
+        unlabelled = _lacks_item() | _lacks_customer()
+        suspects = materialize(_relabel(version.read().where(unlabelled), masters))
         repaired = suspects.where("repaired")
         if days := self.table.partitions_of(repaired):
-            checked = suspects.where(F.col("day").cast("string").isin(days)).drop("repaired")
+            checked = suspects.where(self.table.in_partitions(days)).drop("repaired")
             version.replace(days, version.read(days).where(~unlabelled).unionByName(checked))
         return repaired.select(*STORE_COLUMNS)
 
@@ -97,23 +87,25 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_day())
 
 
-def _lacks_labels(table: SourceTable) -> Column:
-    """The mark that enrichment leaves on a row when it finds no record in this table."""
-    if table == ITEM:
-        return F.col(CATEGORY).isNull()
-    name, city, country = (F.col(f"customer_{part}") for part in ("name", "city", "country"))
-    return name.eqNullSafe(UNKNOWN) & city.eqNullSafe(UNKNOWN) & country.eqNullSafe(UNKNOWN)
-
-
-def _relabel(rows: DataFrame, masters: DataFrame, table: SourceTable) -> DataFrame:
-    key, labels = LINE_KEYS[table], event_labels(masters, table)
-    names = [name for name in labels.columns if name != key]
-    current = labels.select(key, F.struct(*names).alias("current"))
-    joined = salted_lookup(rows, current, key, [OTHER], F.struct(TIME, "document_no", "item_no"))
-    due = _lacks_labels(table) & F.col("current").isNotNull()
-    return joined.withColumns(
-        {
-            **{name: F.when(due, F.col("current")[name]).otherwise(F.col(name)) for name in names},
-            "repaired": F.col("repaired") | (due & ~F.col("current").eqNullSafe(F.struct(*names))),
-        }
-    ).drop("current")
+def _lacks_item() -> Column:
+    """The mark that enrichment leaves on a row when it finds no item record."""
+    return F.col(CATEGORY).isNull()
+
+
+def _lacks_customer() -> Column:
+    """The mark that enrichment leaves on a row when it finds no customer record."""
+    return reduce(and_, [F.col(name).eqNullSafe(UNKNOWN) for name in CUSTOMER_LABELS])
+
+
+def _relabel(rows: DataFrame, masters: MasterSnapshot) -> DataFrame:
+    """The rows with the labels that they lack and that are known now, and whether each was `repaired`."""
+    item_due = _lacks_item() & F.col("item").isNotNull()
+    customer_labels = {name: F.col(f"customer.{label}") for name, label in CUSTOMER_LABELS.items()}
+    customer_due = _lacks_customer() & reduce(or_, [label != UNKNOWN for label in customer_labels.values()])
+    updates = {
+        name: F.when(due, label).otherwise(F.col(name))
+        for due, labels in ((item_due, item_labels()), (customer_due, customer_labels))
+        for name, label in labels.items()
+    }
+    found = attach_item(rows, masters, customer=masters.lookup({CUSTOMER: "customer_no"}))
+    return found.withColumns({**updates, "repaired": item_due | customer_due}).select(*rows.columns, "repaired")

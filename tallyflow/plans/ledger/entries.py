@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import Moment, TimeRange
 from tallyflow.operators.changes import decode, keyed_changes
-from tallyflow.operators.enrichment import enrich
+from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.quality import with_ledger_faults
 from tallyflow.operators.replica import ledger_replica
@@ -18,7 +18,7 @@ from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover
 from tallyflow.schemas import LEDGER, POSITION, TRACED_EVENT_SCHEMA
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.landing import Landing
-from tallyflow.sources.scratch import cached, new_folder
+from tallyflow.sources.scratch import new_folder, temporary_steps
 from tallyflow.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -50,11 +50,12 @@ def turnover_event_table(
     landing = Landing(spark, folder)
     table = VersionedTable(output or new_folder(spark, "events"), TRACED_EVENT_SCHEMA)
     messages = landing.ledger.read(spark)
-    with cached(current_masters(spark, landing.masters())) as masters:
-        for number, arrival in enumerate(TimeRange.split_at(*cuts)):
+    masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
+    for number, arrival in enumerate(TimeRange.split_at(*cuts)):
+        with temporary_steps(spark):
             events = enrich(turnover_lines(messages.where(arrival.holds("msg_time")), types), masters)
             written = table.append(events, Batch("loads", number))
-            _log.info("load %d wrote %d events to %s", number, written, table.path)
+        _log.info("load %d wrote %d events to %s", number, written, table.path)
     return table.read(spark)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import GRAINS, TimeRange
 from tallyflow.operators.charts import with_every
-from tallyflow.operators.enrichment import enrich
+from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.rollup import coarsen, stored_totals, transactions
 from tallyflow.operators.store import RollupStore
@@ -29,7 +29,7 @@ from tallyflow.schemas import (
 )
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.landing import Landing
-from tallyflow.sources.scratch import cached, new_folder
+from tallyflow.sources.scratch import new_folder, temporary_steps
 from tallyflow.sources.versioned import publish_table
 
 SUMMARY_DIMENSIONS = ("item_no", CATEGORY, "customer_country", "location_code", "transaction_type")
@@ -53,8 +53,7 @@ def store_label_repair(spark: SparkSession, folder: str, output: str | None = No
     """Label the stored rows that came in before their item or customer record, and return those rows."""
     landing = Landing(spark, folder)
     topics = landing.masters(ITEM, CUSTOMER, ITEM_CATEGORY, PRODUCT_GROUP)
-    with cached(current_masters(spark, topics)) as masters:
-        return store_with_history(landing, output).repair_labels(masters)
+    return store_with_history(landing, output).repair_labels(MasterSnapshot.take(current_masters(spark, topics)))
 
 
 def store_backfill_days(
@@ -68,7 +67,8 @@ def store_backfill_days(
     landing = Landing(spark, folder)
     store = store_with_history(landing, output)
     lines = TimeRange(start, end).select(turnover_lines(landing.ledger.read(spark)))
-    with cached(current_masters(spark, landing.masters())) as masters:
+    with temporary_steps(spark):
+        masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
         store.backfill(enrich(lines, masters), date.fromisoformat(start), date.fromisoformat(end))
     return store.read(spark).groupBy("day", "transaction_type").agg(F.count("*").alias("stored_rows"), *stored_totals())
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # JSON messages compress about fifteenfold, so a small split already holds a lot of parsing.
     "spark.sql.files.openCostInBytes": "512k",
@@ -29,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the caller's back afterwards."""

@@ -26,9 +26,17 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
     def names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
+    def extent(self, path: str) -> tuple[int, int]:
+        """How many files lie under a path, and how many bytes they hold."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_of_block: ContextVar[list[str] | None] = ContextVar("steps_of_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -34,14 +39,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder and read them from there.
 
     This cuts lineage. It also gives Spark the true size of the rows, so that it broadcasts them
-    only when they are small, and lets later steps read just the columns they need.
+    only when they are small, and lets later steps read just the columns they need. The table stays
+    until the surrounding `temporary_steps` block ends, or for good if there is none.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    if (steps := _steps_of_block.get()) is not None:
+        steps.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, the tables that `materialize` wrote during it. Results must be saved by then."""
+    steps: list[str] = []
+    token = _steps_of_block.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(token)
+        for folder in steps:
+            Files(spark, folder).remove(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a block. Lost pieces are recomputed from their lineage."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -33,6 +33,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, batch: Batch) -> int:
         """Add messages and return their number."""
 
+    def mark(self, spark: SparkSession) -> Hashable | None:
+        """A value that changes whenever the topic does, or None if there is no cheap way to tell."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -81,6 +84,9 @@ class KafkaTopic:
             lambda records: records.write.format("kafka").options(**self.write_options()).save(mode="append"),
         )
 
+    def mark(self, spark: SparkSession) -> None:
+        """Spark's connector does not tell the end offsets without reading."""
+
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
         """Kafka records as messages, with key and value decoded as UTF-8."""
@@ -135,6 +141,9 @@ class _FolderTopic(ABC):
         written = write_counted(messages, lambda counted: self._save(counted, draft))
         return written if files.claim(draft, folder) else 0
 
+    def mark(self, spark: SparkSession) -> Hashable:
+        return Files(spark, self.path).extent(self.path)
+
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         """The files under a path as messages."""

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,10 @@ class VersionedTable:
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
         return [row[0] for row in values.collect()]
 
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        return F.col(self.partition_by).cast("string").isin(list(partitions))
+
     def version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"
 

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.enrichment import enrich, masters_for
+from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.events import encode_events
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.replica import Replica
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
 from tallyflow.schemas import MASTER_TABLES, SourceTable
 from tallyflow.sources.batches import Batch
-from tallyflow.sources.scratch import cached
+from tallyflow.sources.scratch import temporary_steps
 from tallyflow.sources.topics import Topic
 from tallyflow.streaming.replicas import start_master_upserts
 from tallyflow.streaming.runner import StreamSettings, start_stateless
@@ -34,35 +32,43 @@ class MasterSource(Protocol):
 
     topics: Mapping[SourceTable, Topic]
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def current(self, spark: SparkSession) -> MasterSnapshot:
         """All master records as they stand at this moment."""
 
 
-@dataclass(frozen=True)
 class FoldedMasters:
-    """Folds the whole master topics for every batch. It needs no state and suits few, large batches."""
+    """Folds the whole master topics whenever they have grown. It stores no state and suits few, large batches."""
 
-    topics: Mapping[SourceTable, Topic]
+    def __init__(self, topics: Mapping[SourceTable, Topic]):
+        self.topics = topics
+        self._marks: list | None = None
+        self._snapshot: MasterSnapshot | None = None
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return current_masters(spark, self.topics)
+    def current(self, spark: SparkSession) -> MasterSnapshot:
+        marks = [topic.mark(spark) for topic in self.topics.values()]
+        if None in marks or marks != self._marks:
+            self._snapshot, self._marks = MasterSnapshot.take(current_masters(spark, self.topics)), marks
+        return self._snapshot
 
 
-@dataclass(frozen=True)
 class ReplicatedMasters:
     """Merges the master messages that are new into a replica before every batch.
 
     A batch then costs the same however long the topics have grown, which a standing service needs.
     """
 
-    topics: Mapping[SourceTable, Topic]
-    replica: Replica
-    checkpoint: str
+    def __init__(self, topics: Mapping[SourceTable, Topic], replica: Replica, checkpoint: str):
+        self.topics = topics
+        self._replica, self._settings = replica, StreamSettings.catch_up(checkpoint)
+        self._version: int | None = None
+        self._snapshot: MasterSnapshot | None = None
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        settings = StreamSettings.catch_up(self.checkpoint)
-        start_master_upserts(spark, self.topics, self.replica, settings).awaitTermination()
-        return self.replica.records(spark)
+    def current(self, spark: SparkSession) -> MasterSnapshot:
+        start_master_upserts(spark, self.topics, self._replica, self._settings).awaitTermination()
+        version = self._replica.table.version(spark).number
+        if version != self._version:
+            self._snapshot, self._version = MasterSnapshot.of_stored(self._replica.records(spark)), version
+        return self._snapshot
 
 
 def json_sink(topic: Topic) -> EventSink:
@@ -81,7 +87,6 @@ def start_enrichment(
     sink: EventSink,
     settings: StreamSettings,
     types: DocumentTypes = STANDARD_TYPES,
-    hot_keys: Sequence[str] = (),
     report: Callable[[Batch, int], None] = log_batch,
 ) -> StreamingQuery:
     """Turn every ledger message into one event, labelled with master data as it stands in its batch.
@@ -94,14 +99,9 @@ def start_enrichment(
     if missing := [name for name, part in parts.items() if part is None]:
         raise ValueError(f"the enrichment stream has no {', no '.join(missing)}")
 
-    def publish(messages: DataFrame, batch: Batch) -> None:
-        with ExitStack() as held:
-            lines, records = turnover_lines(messages, types), masters.current(spark)
-            if settings.intake_limit:
-                lines = held.enter_context(cached(lines))
-                records = masters_for(lines, records)
-            events = enrich(lines, held.enter_context(cached(records)), hot_keys)
-            report(batch, sink(events, batch))
-
-    messages = ledger.stream(spark, settings.intake_limit).select("msg_partition", "msg_offset", "msg_value")
-    return start_stateless(messages, settings, publish)
+    def publish(lines: DataFrame, batch: Batch) -> None:
+        snapshot = masters.current(spark)
+        with temporary_steps(spark):
+            report(batch, sink(enrich(lines, snapshot), batch))
+
+    return start_stateless(turnover_lines(ledger.stream(spark, settings.intake_limit), types), settings, publish)

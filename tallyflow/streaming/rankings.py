@@ -53,7 +53,7 @@ class CustomerRanking:
         rounded = self.totals.version(spark).read(days).withColumn("net_sales", cents(F.col("net_sales")))
         best = top_per_group(rounded, ["day"], [F.col("net_sales").desc(), F.col("customer_no")], self.places)
         ranking = self.ranking.version(spark)
-        other_days = ranking.read().where(~F.col("day").cast("string").isin(days))
+        other_days = ranking.read().where(~self.totals.in_partitions(days))
         ranking.replace(ranking.partitions, other_days.unionByName(best).hint("rebalance"), batch)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -39,7 +39,6 @@ class Service:
     trigger: str = StreamSettings.trigger
     intake_limit: int | None = StreamSettings.intake_limit
     document_types: DocumentTypes = STANDARD_TYPES
-    hot_keys: Sequence[str] = ()
     master_buckets: int = 8
 
     def __post_init__(self):
@@ -78,7 +77,6 @@ class Service:
                 json_sink(self.events),
                 self._settings("enrichment"),
                 self.document_types,
-                self.hot_keys,
             )
             stack.callback(enrichment.stop)
             queries = [enrichment]
