@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field is quoted, with its quotes doubled, or plain. Possessive repeats keep long fields off the stack.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!")([^,]*+))'
+_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
-def csv_fields(line: Column, names: Sequence[str]) -> Column:
-    """A line as a struct of text fields; null if it has another number of fields or broken quoting.
+def csv_fields(line: Column) -> Column:
+    """The fields of a line as an array of text, with nothing trimmed; null if its quoting is broken.
 
-    Nothing is trimmed, and an empty field is null. `from_csv` is not used because it repairs
-    broken quoting in silence.
+    `from_csv` is not used because it repairs broken quoting in silence.
     """
-    pattern = r"\A" + ",".join([_FIELD] * len(names)) + r"\z"
+    closed = F.concat(line, F.lit(","))
+    fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:{_FIELD})++\z"), fields)
 
-    def field(index: int) -> Column:
-        quoted, plain = (F.regexp_extract(line, pattern, 2 * index + group) for group in (1, 2))
-        return F.nullif(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain), F.lit(""))
 
-    return F.when(line.rlike(pattern), F.struct(*[field(index).alias(name) for index, name in enumerate(names)]))
+def _unquote(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -21,6 +21,7 @@ _ISO_DATE = r"\d{4}-\d\d-\d\d"
 _ISO_CLOCK = r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_OFFSET = r"[+-]([01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A{_ISO_DATE}({_ISO_CLOCK}(\.\d+)?(Z|{_ISO_OFFSET})?)?\z"
+_PUBLISHED_TIME = rf"\A{_ISO_DATE}{_ISO_CLOCK}\.\d\d\dZ\z"
 
 
 def to_datetime(moment: Moment) -> datetime:
@@ -79,7 +80,10 @@ def parse_iso_time(text: Column) -> Column:
     offset = (hours.try_cast("bigint") * 60 + minutes.try_cast("bigint")) * 60_000
     shift = F.when(F.length(text) == 10, 0).when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
     millis = F.unix_millis(as_if_utc.try_cast("timestamp")) + shift
-    return F.when(text.rlike(_ISO_TIME), F.timestamp_millis(millis))
+    # Nearly all times are in the published form, which a plain cast reads.
+    return F.when(text.rlike(_PUBLISHED_TIME), text.try_cast("timestamp")).when(
+        text.rlike(_ISO_TIME), F.timestamp_millis(millis)
+    )
 
 
 @dataclass(frozen=True)
@@ -108,11 +112,15 @@ class TimeRange:
             inside &= F.col(time) < instant(self.end)
         return inside
 
+    def covers(self, rows: DataFrame) -> Column:
+        """Whether an event or stored row lies in the range. A `day` column is tested too, which prunes partitions."""
+        inside = self.holds()
+        if "day" in rows.columns and self.start is not None:
+            inside &= F.col("day") >= to_datetime(self.start).date()
+        if "day" in rows.columns and self.end is not None:
+            inside &= F.col("day") <= (to_datetime(self.end) - timedelta.resolution).date()
+        return inside
+
     def select(self, rows: DataFrame) -> DataFrame:
-        """The events or stored rows in the range; a `day` partition column is pruned along the way."""
-        if "day" in rows.columns:
-            if self.start is not None:
-                rows = rows.where(F.col("day") >= to_datetime(self.start).date())
-            if self.end is not None:
-                rows = rows.where(F.col("day") <= (to_datetime(self.end) - timedelta.resolution).date())
-        return rows.where(self.holds())
+        """The events or stored rows in the range."""
+        return rows.where(self.covers(rows))

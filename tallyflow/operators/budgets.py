@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.csvtext import csv_fields
+from tallyflow.functions.generators import once
 from tallyflow.functions.utc import parse_iso_date, utc_day
 
 BUDGET_FIELDS = ("period", "customer_no", "amount", "note")
@@ -19,22 +20,27 @@ def check_budget_lines(lines: DataFrame) -> DataFrame:
     must be an ISO date or epoch milliseconds: other spellings can be read in more than one way.
     """
     data = lines.where(~F.col("line_text").isin("", ",".join(BUDGET_FIELDS)))
-    split = data.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text"), BUDGET_FIELDS))))
-    period, customer, amount, note = (F.col("fields")[name] for name in BUDGET_FIELDS)
-    day = F.when(period.rlike(r"\A\d{13}\z"), utc_day(F.timestamp_millis(period.try_cast("bigint")))).otherwise(
-        parse_iso_date(period)
+    period, customer, amount, note = (F.nullif(F.get("fields", index), F.lit("")) for index in range(4))
+    epoch_day = utc_day(F.timestamp_millis(period.try_cast("bigint")))
+    typed = F.struct(
+        F.when(period.rlike(r"\A\d{13}\z"), epoch_day).otherwise(parse_iso_date(period)).alias("period"),
+        customer.alias("customer_no"),
+        F.when(amount.rlike(r"\A-?\d+(\.\d+)?\z"), amount.try_cast("double") + 0.0).alias("amount"),
+        note.alias("note"),
     )
-    number = F.when(amount.rlike(r"\A-?\d+(\.\d+)?\z"), amount.try_cast("double") + 0.0)
     status = (
-        F.when(F.col("fields").isNull(), "bad_shape")
-        .when(day.isNull(), "bad_period")
-        .when(customer.isNull(), "no_customer")
-        .when(number.isNull(), "bad_amount")
+        F.when(~F.array_size("fields").eqNullSafe(len(BUDGET_FIELDS)), "bad_shape")
+        .when(F.col("typed.period").isNull(), "bad_period")
+        .when(F.col("typed.customer_no").isNull(), "no_customer")
+        .when(F.col("typed.amount").isNull(), "bad_amount")
         .otherwise(OK)
     )
-    typed = zip(BUDGET_FIELDS, (day, customer, number, note), strict=True)
-    return split.withColumn("status", status).select(
-        *lines.columns, "status", *[F.when(F.col("status") == OK, value).alias(name) for name, value in typed]
+    accepted = [F.when(F.col("status") == OK, F.col("typed")[name]).alias(name) for name in BUDGET_FIELDS]
+    return (
+        data.withColumn("fields", once(csv_fields(F.col("line_text"))))
+        .withColumn("typed", once(typed))
+        .withColumn("status", status)
+        .select(*lines.columns, "status", *accepted)
     )
 
 

@@ -47,7 +47,7 @@ def trend(store: DataFrame, grains: Sequence[str], dimensions: Sequence[str]) ->
 def by_time_range(store: DataFrame, ranges: Mapping[str, TimeRange], metrics: Sequence[Column]) -> DataFrame:
     """Metrics for each of several named ranges, which may overlap or be empty, from a single scan."""
     names = F.array(*[F.when(period.holds(), name) for name, period in ranges.items()])
-    inside = store.where(reduce(or_, [period.holds() for period in ranges.values()]))
+    inside = store.where(reduce(or_, [period.covers(store) for period in ranges.values()]))
     named = inside.withColumn("range_name", F.explode(names)).where(F.col("range_name").isNotNull())
     return with_every(named, "range_name", list(ranges)).groupBy("range_name").agg(*metrics)
 

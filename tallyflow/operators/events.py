@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.generators import once
 from tallyflow.functions.jsontext import parse_object
 from tallyflow.functions.utc import parse_iso_time
 from tallyflow.schemas import DIMENSIONS, EVENT_COLUMNS, MEASURES, TIME, columns_ddl
@@ -29,8 +30,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select("*", parse_object(F.col("msg_value"), _WIRE_TYPE))
     document = F.col("document")
-    # As with the JSON itself, a generator keeps filters from parsing the time a second time.
-    timed = parsed.select("*", F.explode(F.array(parse_iso_time(document[TIME]))).alias(TIME))
+    timed = parsed.withColumn(TIME, once(parse_iso_time(document[TIME])))
     reason = (
         F.when(F.col("msg_value").isNull(), "no_value")
         .when(document.isNull(), "not_json")

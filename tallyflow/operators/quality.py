@@ -15,7 +15,7 @@ from tallyflow.operators.changes import UPDATE, envelope_type, has_image, open_e
 from tallyflow.schemas import LEDGER, POSITION, Field, SourceTable
 from tallyflow.sources.scratch import materialize
 
-# Offsets are unique in a partition, so a block holds at most this many messages.
+# Offsets are unique in a partition, so at most this many runs of them start in one block.
 OFFSET_BLOCK = 1 << 20
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
@@ -135,24 +135,21 @@ def _json_kind(marked_value: Column) -> Column:
 def offset_gaps(messages: DataFrame, log: Sequence[str], block: int = OFFSET_BLOCK) -> DataFrame:
     """The runs of absent offsets in each log, which the columns in `log` identify.
 
-    One partition of a topic can hold billions of messages, so neighbours are compared inside
-    blocks of offsets, and only the two ends of each block are compared across blocks.
+    One partition of a topic can hold billions of messages. Unbroken runs of them are therefore
+    compared with their neighbours inside blocks of offsets, and only the two ends of each block
+    are compared across blocks.
     """
-    message = F.struct("msg_offset", "msg_time")
-    blocks = messages.select(*log, "msg_offset", "msg_time", F.expr(f"msg_offset div {int(block)}").alias("block"))
-    in_block = Window.partitionBy(*log, "block").orderBy("msg_offset")
-    inside = blocks.select(*log, F.lag(message).over(in_block).alias("lower"), message.alias("upper"))
+    runs = _offset_runs(messages, log).withColumn("block", F.expr(f"first.msg_offset div {int(block)}"))
+    ends = runs.groupBy(*log, "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-    def end(pick, pick_by) -> Column:
-        return F.struct(
-            pick("msg_offset").alias("msg_offset"), pick_by("msg_time", "msg_offset").alias("msg_time")
-        )
+    def neighbours(spans: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy("first.msg_offset")
+        return spans.select(*log, F.lag("last").over(in_order).alias("lower"), F.col("first").alias("upper"))
 
-    ends = blocks.groupBy(*log, "block").agg(end(F.min, F.min_by).alias("upper"), end(F.max, F.max_by).alias("last"))
-    across = ends.select(*log, F.lag("last").over(Window.partitionBy(*log).orderBy("block")).alias("lower"), "upper")
     lower, upper = F.col("lower.msg_offset"), F.col("upper.msg_offset")
     return (
-        inside.unionByName(across)
+        neighbours(runs, *log, "block")
+        .unionByName(neighbours(ends, *log))
         .where(upper - lower > 1)
         .select(
             *log,
@@ -163,3 +160,23 @@ def offset_gaps(messages: DataFrame, log: Sequence[str], block: int = OFFSET_BLO
             F.col("upper.msg_time").alias("time_after"),
         )
     )
+
+
+def _offset_runs(messages: DataFrame, log: Sequence[str]) -> DataFrame:
+    """The `first` and `last` message of each run of consecutive offsets that one task has read.
+
+    Along such a run, the offset less the row's number in the sorted task stays the same. Grouping
+    by that difference lets every task shrink its messages to a few runs before anything is shuffled.
+    """
+
+    def end(pick, pick_by) -> Column:
+        return F.struct(pick("msg_offset").alias("msg_offset"), pick_by("msg_time", "msg_offset").alias("msg_time"))
+
+    return materialize(
+        messages.select(*log, "msg_offset", "msg_time")
+        .sortWithinPartitions(*log, "msg_offset")
+        .withColumns({"task": F.spark_partition_id(), "run": F.col("msg_offset") - F.monotonically_increasing_id()})
+        .groupBy(*log, "task", "run")
+        .agg(end(F.min, F.min_by).alias("first"), end(F.max, F.max_by).alias("last"))
+        .drop("task", "run")
+    )

@@ -15,6 +15,8 @@ from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import cached
 from tallyflow.sources.versioned import VersionedTable
 
+_RECENT = "-1"
+
 
 @dataclass(frozen=True)
 class Replica:
@@ -23,9 +25,12 @@ class Replica:
     Deletes are kept as marked rows, so an earlier change that arrives late cannot bring a record
     back. Merging is therefore independent of the order of loads and harmless to repeat.
 
-    Rows lie in `buckets` partitions, and a merge rewrites only those that its changes touch. With
-    `span`, that many consecutive numbers of a numeric key share a bucket, which keeps the changes
-    to recent entries together; otherwise the key is hashed.
+    Rows lie in `buckets` partitions. With `span`, that many consecutive numbers of a numeric key
+    share a bucket, which keeps the changes to recent entries together; otherwise the key is hashed.
+
+    A small batch can touch every bucket, so changed records first gather in a partition of their
+    own, which overrides the buckets. Only when it would exceed `recent_limit` records are the
+    buckets that they belong to rewritten. A replica takes one writer at a time.
     """
 
     path: str
@@ -33,6 +38,7 @@ class Replica:
     keys: Sequence[str]
     buckets: int = 8
     span: int | None = None
+    recent_limit: int = 100_000
 
     @property
     def table(self) -> VersionedTable:
@@ -44,16 +50,28 @@ class Replica:
         version = self.table.version(changes.sparkSession)
         if version.holds(batch):
             return
-        with cached(latest_per_key(changes, self.keys).withColumn("bucket", self._bucket())) as latest:
-            touched = self.table.partitions_of(latest)
-            if version.folders(touched):
-                stored = version.read(touched)
-                latest = latest_per_key(stored.unionByName(latest.select(*stored.columns)), self.keys)
-            version.replace(touched, latest, batch)
+        recent = version.read([_RECENT]).drop("bucket")
+        pending = latest_per_key(recent.unionByName(changes.select(*recent.columns)), self.keys)
+        with cached(pending.withColumn("bucket", self._bucket())) as latest:
+            sizes = dict(latest.groupBy(F.col("bucket").cast("string")).count().collect())
+            stays_recent = sum(sizes.values()) <= self.recent_limit
+            if version.folders(sizes):
+                stored = version.read(sizes)
+                rivals = stored.join(latest, list(self.keys), "left_semi") if stays_recent else stored
+                latest = latest_per_key(rivals.unionByName(latest), self.keys)
+            if stays_recent:
+                version.replace([_RECENT], latest.withColumn("bucket", F.lit(int(_RECENT))), batch)
+            else:
+                version.replace([_RECENT, *sizes], latest, batch)
 
     def records(self, spark: SparkSession) -> DataFrame:
         """Every record ever seen, deleted ones included."""
-        return self.table.read(spark).drop("bucket")
+        version = self.table.version(spark)
+        buckets = [bucket for bucket in version.partitions if bucket != _RECENT]
+        if not buckets or _RECENT not in version.partitions:
+            return version.read().drop("bucket")
+        recent = version.read([_RECENT])
+        return recent.unionByName(version.read(buckets).join(recent, list(self.keys), "left_anti")).drop("bucket")
 
     def live(self, spark: SparkSession) -> DataFrame:
         """The records that exist in the source table."""

@@ -16,10 +16,9 @@ from tallyflow.operators.quality import with_ledger_faults
 from tallyflow.operators.replica import ledger_replica
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
 from tallyflow.schemas import LEDGER, POSITION, TRACED_EVENT_SCHEMA
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder, temporary_steps
-from tallyflow.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ def turnover_event_table(
     logs its row count, so a run that broke off can simply be repeated.
     """
     landing = Landing(spark, folder)
-    table = VersionedTable(output or new_folder(spark, "events"), TRACED_EVENT_SCHEMA)
+    table = AppendOnlyTable(output or new_folder(spark, "events"), TRACED_EVENT_SCHEMA)
     messages = landing.ledger.read(spark)
     masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
     for number, arrival in enumerate(TimeRange.split_at(*cuts)):

@@ -1,4 +1,4 @@
-"""Upkeep of the rollup store. The landing folder is never changed: jobs work on a store in `output`."""
+"""Upkeep of the rollup store. The delivered history is never changed: jobs work on the store in `output`."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ SUMMARY_DIMENSIONS = ("item_no", CATEGORY, "customer_country", "location_code",
 def store_with_history(landing: Landing, path: str | None) -> RollupStore:
     """The store at `path`, into which the landing folder's history is loaded on first use."""
     store = RollupStore(path or new_folder(landing.spark, "store"))
-    store.load(landing.store(), Batch("history", 0))
+    store.load(landing.history(), Batch("history", 0))
     return store
 
 

@@ -25,7 +25,7 @@ def document_bursts_stream(
     spark: SparkSession, folder: str, output: str | None = None, gap_minutes: int = 30
 ) -> DataFrame:
     """One summary for each burst of a document's lines, which keeps later corrections apart from its posting."""
-    output = output or new_folder(spark, "bursts")
+    output = f"{output or new_folder(spark, 'bursts')}/{gap_minutes}-minutes"
     bursts = DocumentBursts(f"{output}/fragments", gap_minutes * 60)
     settings = StreamSettings.catch_up(f"{output}/checkpoint")
     start_document_bursts(spark, Landing(spark, folder).feed, bursts, settings).awaitTermination()

@@ -9,13 +9,12 @@ from tallyflow.operators.rollup import merge_rows
 from tallyflow.operators.semantic import STORE_MODEL, ChartRequest
 from tallyflow.operators.store import RollupStore
 from tallyflow.plans.store.maintenance import store_with_history
-from tallyflow.schemas import COUNT, EVENT_COLUMNS, REJECT_SCHEMA, TOTALS
+from tallyflow.schemas import COUNT, EVENT_COLUMNS, TOTALS
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.sources.topics import JsonLinesTopic, Topic
-from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.enrichment import FoldedMasters, json_sink, start_enrichment
-from tallyflow.streaming.ingest import start_ingest
+from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import StreamSettings
 from tallyflow.streaming.service import Service
 
@@ -83,6 +82,6 @@ def _events_in(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, feed: Topic, store: RollupStore, output: str, merge: bool = False) -> None:
-    rejects = VersionedTable(f"{output}/rejects", REJECT_SCHEMA)
+    rejects = reject_table(f"{output}/rejects")
     settings = StreamSettings.catch_up(f"{output}/checkpoints/ingest")
     start_ingest(spark, feed, store, rejects, settings, merge).awaitTermination()

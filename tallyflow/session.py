@@ -20,6 +20,12 @@ RECOMMENDED_SETTINGS = {
     # JSON messages compress about fifteenfold, so a small split already holds a lot of parsing.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream works in a copy of the session. Without isolation the copies share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Upload only what a batch changed in stream state, and write keys without looking them up first.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,10 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the caller's back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+    # A value that is in force already is left alone: it may belong to a block in another stream's thread.
+    previous = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in previous:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in previous.items():

@@ -1,12 +1,16 @@
-"""What every sink shares: the identity of a batch and the count of rows written."""
+"""Sinks that only grow: each batch becomes one folder, exactly once."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyflow.sources.files import Files
 
 
 @dataclass(frozen=True)
@@ -22,3 +26,42 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     observation = Observation()
     write(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
     return observation.get["rows"]
+
+
+def add_batch(rows: DataFrame, path: str, batch: Batch, save: Callable[[DataFrame, str], None]) -> int:
+    """Save a batch in a folder of its own under `path`, unless it is there, and return the rows added.
+
+    The folder is written under a hidden name and then renamed, so readers get it whole or not at all.
+    """
+    files = Files(rows.sparkSession, path)
+    folder = f"{path}/batch={batch.writer}-{batch.number:012d}"
+    if files.exists(folder):
+        return 0
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    written = write_counted(rows, lambda counted: save(counted, draft))
+    if written and files.claim(draft, folder):
+        return written
+    files.remove(draft)
+    return 0
+
+
+@dataclass(frozen=True)
+class AppendOnlyTable:
+    """A plain Parquet table whose rows are never changed. Any Spark job can read `path` as it is."""
+
+    path: str
+    schema: str
+
+    def __post_init__(self):
+        if not self.path:
+            raise ValueError("a table needs a path")
+
+    def append(self, rows: DataFrame, batch: Batch) -> int:
+        """Add rows and return their number. A batch that the table already holds adds nothing."""
+        typed = rows.to(StructType.fromDDL(self.schema))
+        return add_batch(typed, self.path, batch, lambda counted, folder: counted.write.parquet(folder))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows so far. A table that was never written is empty."""
+        folders = [self.path] if Files(spark, self.path).exists(self.path) else []
+        return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

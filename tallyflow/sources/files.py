@@ -32,10 +32,10 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
-    def extent(self, path: str) -> tuple[int, int]:
-        """How many files lie under a path, and how many bytes they hold."""
-        summary = self._fs.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+    def footprint(self, path: str) -> tuple[int, int, int]:
+        """How many files and bytes lie under a path, and when an entry of it last changed."""
+        summary, status = self._fs.getContentSummary(self._path(path)), self._fs.getFileStatus(self._path(path))
+        return summary.getFileCount(), summary.getLength(), status.getModificationTime()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

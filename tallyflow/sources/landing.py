@@ -1,4 +1,8 @@
-"""The landing folder: archived topics, the rolled-up history and uploads, each as `<name>.parquet`."""
+"""The landing folder: archived topics, the rolled-up history and uploads, each as `<name>.parquet`.
+
+A rollup store that is kept in the subfolder `turnover_store` takes the place of the history in all
+reports, so that they show what the streams have ingested up to now.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.schemas import CUSTOMER, ITEM, MASTER_TABLES, STORE_SCHEMA, VENDOR, SourceTable
 from tallyflow.sources.topics import ParquetTopic
+from tallyflow.sources.versioned import VersionedTable
 
 CHANGE_ARCHIVES = (
     "value_entry_changes",
@@ -48,9 +53,14 @@ class Landing:
             for table in tables or MASTER_TABLES
         }
 
+    def history(self) -> DataFrame:
+        """The rolled-up rows that were delivered as a file, from which a new store starts."""
+        return self._table("turnover_store", STORE_SCHEMA)
+
     def store(self, *transaction_types: str) -> DataFrame:
-        """The rolled-up history, or its rows of the given types. Rows can be partial and can repeat."""
-        rows = self._table("turnover_store", STORE_SCHEMA)
+        """The rolled-up rows that reports read, or those of the given types. Rows can be partial and can repeat."""
+        live = VersionedTable.find(self.spark, f"{self.folder}/turnover_store")
+        rows = live.read(self.spark) if live else self.history()
         return rows.where(rows["transaction_type"].isin(*transaction_types)) if transaction_types else rows
 
     def budget_lines(self) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyflow.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_steps_of_block: ContextVar[list[str] | None] = ContextVar("steps_of_block", default=None)
+_recorded_steps: ContextVar[list[str] | None] = ContextVar("recorded_steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,27 +40,46 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage. It also gives Spark the true size of the rows, so that it broadcasts them
     only when they are small, and lets later steps read just the columns they need. The table stays
-    until the surrounding `temporary_steps` block ends, or for good if there is none.
+    until the `Steps` that recorded it are removed, or for good if there are none.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    if (steps := _steps_of_block.get()) is not None:
+    if (steps := _recorded_steps.get()) is not None:
         steps.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Steps:
+    """The tables that `materialize` wrote for one piece of work, to be removed when it is done with."""
+
+    def __init__(self):
+        self._folders: list[str] = []
+
+    @contextmanager
+    def recording(self) -> Iterator[None]:
+        """Take charge of the tables that this thread writes during a block."""
+        token = _recorded_steps.set(self._folders)
+        try:
+            yield
+        finally:
+            _recorded_steps.reset(token)
+
+    def remove(self, spark: SparkSession) -> None:
+        while self._folders:
+            folder = self._folders.pop()
+            Files(spark, folder).remove(folder)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove, when a block ends, the tables that `materialize` wrote during it. Results must be saved by then."""
-    steps: list[str] = []
-    token = _steps_of_block.set(steps)
+    steps = Steps()
     try:
-        yield
+        with steps.recording():
+            yield
     finally:
-        _steps_of_block.reset(token)
-        for folder in steps:
-            Files(spark, folder).remove(folder)
+        steps.remove(spark)
 
 
 @contextmanager

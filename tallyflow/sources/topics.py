@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyflow.schemas import MESSAGE_SCHEMA
-from tallyflow.sources.batches import Batch, write_counted
+from tallyflow.sources.batches import Batch, add_batch, write_counted
 from tallyflow.sources.files import Files
 
 
@@ -41,13 +40,15 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector on its class path.
 
-    Offsets that have aged out are passed over unless `fail_on_data_loss` is set. Publishing is
-    at least once: a batch that is retried after a crash is sent again.
+    Offsets that have aged out are passed over unless `fail_on_data_loss` is set. A busy partition
+    is read by several tasks, each with at most `messages_per_task`. Publishing is at least once: a
+    batch that is retried after a crash is sent again.
     """
 
     servers: str
     name: str
     fail_on_data_loss: bool = False
+    messages_per_task: int = 500_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -60,6 +61,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "maxRecordsPerPartition": str(self.messages_per_task),
             **({"maxOffsetsPerTrigger": str(intake_limit)} if intake_limit else {}),
             **self.options,
         }
@@ -132,17 +134,10 @@ class _FolderTopic(ABC):
         return self._load(reader, f"{folder}{slash}{{{name}}}" if is_file else self.path)
 
     def publish(self, messages: DataFrame, batch: Batch) -> int:
-        """Write a batch under a hidden name and then reveal it, so that readers get it whole."""
-        files = Files(messages.sparkSession, self.path)
-        folder = f"{self.path}/batch-{batch.writer}-{batch.number:012d}"
-        if files.exists(folder):
-            return 0
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        written = write_counted(messages, lambda counted: self._save(counted, draft))
-        return written if files.claim(draft, folder) else 0
+        return add_batch(messages, self.path, batch, self._save)
 
     def mark(self, spark: SparkSession) -> Hashable:
-        return Files(spark, self.path).extent(self.path)
+        return Files(spark, self.path).footprint(self.path)
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -26,6 +26,13 @@ from tallyflow.sources.batches import Batch, write_counted
 from tallyflow.sources.files import Files
 
 _WHOLE_TABLE = ""
+_PARTITIONED_WRITE = {
+    # Unlike Spark's default type, this one has file statistics that time filters can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.enabled": "true",
+    # Opening a file costs the same however little goes in, so small writes are kept parallel too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 class ConcurrentChange(RuntimeError):
@@ -49,11 +56,15 @@ class VersionedTable:
         if not self.path:
             raise ValueError("a table needs a path")
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> VersionedTable | None:
+        """The table that was written to `path`, or None if there is none."""
+        _, state = _latest_state(spark, path)
+        return cls(path, state["schema"], state["partition_by"], state["layout"]) if state else None
+
     def version(self, spark: SparkSession) -> Version:
         """The table as it stands now. A table that was never written is empty."""
-        files = Files(spark, self.path)
-        number = self._latest_number(files)
-        state = json.loads(files.read_text(self.version_file(number))) if number else {}
+        number, state = _latest_state(spark, self.path)
         if state.get("layout", self.layout) != self.layout:
             raise ValueError(f"{self.path} has the layout {state['layout']!r}, not {self.layout!r}")
         return Version(spark, self, number, state.get("writes", {}), state.get("batches", {}))
@@ -81,23 +92,10 @@ class VersionedTable:
         """Whether a row belongs to one of these partitions."""
         return F.col(self.partition_by).cast("string").isin(list(partitions))
 
-    def version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
-
     def folder(self, write: str, partition: str = _WHOLE_TABLE) -> str:
         folder = f"{self.path}/write={write}"
         return f"{folder}/{self.partition_by}={partition}" if partition else folder
 
-    def _latest_number(self, files: Files) -> int:
-        """Versions are numbered without gaps, so doubling steps find the last without a listing."""
-        number, step = 0, 1
-        while step:
-            if files.exists(self.version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
-
 
 @dataclass(frozen=True)
 class Version:
@@ -128,9 +126,7 @@ class Version:
         if folders:
             reader = reader.option("basePath", self.table.path)
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(
-            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        ):
+        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(*folders).to(StructType.fromDDL(self.table.schema))
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None) -> int:
@@ -166,19 +162,10 @@ class Version:
         column = self.table.partition_by
         if column is None:
             return write_counted(rows, lambda counted: counted.write.parquet(folder))
-        # Rebalancing gives a small partition one file and splits a large one by size. Opening a
-        # file costs the same however little goes in, so small writes are kept parallel too.
-        with scoped_settings(
-            rows.sparkSession,
-            {
-                "spark.sql.adaptive.enabled": "true",
-                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            },
-        ):
-            return write_counted(
-                rows.hint("rebalance", column),
-                lambda counted: counted.write.partitionBy(column).parquet(folder),
-            )
+        with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE):
+            # Rebalancing gives a small partition one file and splits a large one by size.
+            sized = rows.hint("rebalance", column)
+            return write_counted(sized, lambda counted: counted.write.partitionBy(column).parquet(folder))
 
     def _partitions_in(self, files: Files, write: str) -> list[str]:
         if self.table.partition_by is None:
@@ -199,13 +186,15 @@ class Version:
         for value in filled:
             writes.setdefault(value, []).append(write)
         state = {
+            "schema": self.table.schema,
+            "partition_by": self.table.partition_by,
             "layout": self.table.layout,
             "writes": {value: ids for value, ids in writes.items() if ids},
             "batches": {**self.batches, batch.writer: batch.number} if batch else self.batches,
         }
         draft = f"{self.table.path}/_versions/_draft-{uuid.uuid4().hex}"
         files.write_text(draft, json.dumps(state))
-        return files.claim(draft, self.table.version_file(self.number + 1))
+        return files.claim(draft, _version_file(self.table.path, self.number + 1))
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -214,3 +203,18 @@ def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     table = VersionedTable(path, schema, partition_by)
     table.overwrite(rows)
     return table.read(rows.sparkSession)
+
+
+def _version_file(path: str, number: int) -> str:
+    return f"{path}/_versions/{number:012d}.json"
+
+
+def _latest_state(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Versions are numbered without gaps, so doubling steps find the last without a listing."""
+    files, number, step = Files(spark, path), 0, 1
+    while step:
+        if files.exists(_version_file(path, number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return number, json.loads(files.read_text(_version_file(path, number))) if number else {}

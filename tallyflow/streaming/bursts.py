@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.money import cents, total
 from tallyflow.functions.utc import time_slot
 from tallyflow.operators.events import timed_events
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.topics import Topic
-from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.runner import StreamSettings, start_stateless
 
 _AMOUNTS = ("sales_turnover", "purchase_turnover")
@@ -25,19 +24,20 @@ class DocumentBursts:
 
     Spark's session windows need a watermark, which drops late events, and put a document in one
     task. Here each batch stores fragments per document, item and time slot as long as the gap. No
-    burst can end inside such a slot, so fragments add up to the same bursts in any order.
+    burst can end inside such a slot, so fragments add up to the same bursts in any order. The gap
+    must therefore stay the same for one `path`.
     """
 
     path: str
     gap_seconds: int = 30 * 60
 
     @property
-    def fragments(self) -> VersionedTable:
+    def fragments(self) -> AppendOnlyTable:
         schema = (
             "document_no string, slot bigint, item_no string, first_arrival timestamp, "
             "last_arrival timestamp, events bigint, sales_turnover double, purchase_turnover double"
         )
-        return VersionedTable(self.path, schema, layout=f"slots of {self.gap_seconds} seconds")
+        return AppendOnlyTable(self.path, schema)
 
     def add(self, events: DataFrame, batch: Batch) -> None:
         """Store the fragments of events that carry their `msg_time`."""

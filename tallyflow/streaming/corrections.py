@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,7 @@ from tallyflow.functions.utc import utc_day
 from tallyflow.operators.changes import decode, has_image, open_envelopes, typed_columns
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, classify
 from tallyflow.schemas import LEDGER, MEASURES, POSITION, POSITION_SCHEMA, TIME, columns_ddl, fields_ddl
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.topics import Topic
 from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.runner import StreamSettings, start_stateful
@@ -21,8 +23,8 @@ NET_KEY = ("day", "location_code", "transaction_type")
 NET_MEASURES = ("net_sales", "net_purchases", "net_quantity")
 
 
-def distinct_change_table(path: str) -> VersionedTable:
-    return VersionedTable(path, f"change_lsn string, op string, {fields_ddl(LEDGER.fields)}, {POSITION_SCHEMA}")
+def distinct_change_table(path: str) -> AppendOnlyTable:
+    return AppendOnlyTable(path, f"change_lsn string, op string, {fields_ddl(LEDGER.fields)}, {POSITION_SCHEMA}")
 
 
 def net_turnover_table(path: str) -> VersionedTable:
@@ -30,49 +32,51 @@ def net_turnover_table(path: str) -> VersionedTable:
     return VersionedTable(path, f"{key}, {columns_ddl(NET_MEASURES, 'double')}, net_entries bigint")
 
 
-def first_copies(messages: DataFrame, content: Column) -> DataFrame:
-    """The fields of `content`, a struct, for one copy of each distinct message text in a stream.
+def first_copies(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
+    """One of the rows of a stream that are equal in all columns but `ignoring`, in the batch that first has it.
 
-    State is keyed by the digest of the text and never expires, so copies are recognised
-    however far apart they arrive. Unlike `dropDuplicates`, an aggregation combines copies before
-    the shuffle, so a message that is resent a billion times does not flood one task. A text is
-    new when the batch that first saw it is also the last; in a stream, the current timestamp is
-    that of the batch and stays the same on a retry.
+    State never expires, so copies are recognised however far apart they arrive. Unlike
+    `dropDuplicates`, an aggregation combines copies before the shuffle, so a message that is resent
+    a billion times does not flood one task. A row is new when the batch that first saw it is also
+    the last; in a stream, the current timestamp is that of the batch and stays the same on a retry.
     """
-    stamped = messages.select(
-        digest("msg_value").alias("digest"),
-        content.alias("content"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    seen = stamped.groupBy("digest").agg(
-        F.first("content").alias("content"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    seen = (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*[name for name in rows.columns if name not in ignoring])
+        .agg(
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            *[F.first(name).alias(name) for name in ignoring],
+        )
     )
-    return seen.where("is_new").select("content.*")
+    return seen.where("is_new").select(*rows.columns)
 
 
 def start_deduplication(
-    spark: SparkSession, ledger: Topic, sink: VersionedTable, settings: StreamSettings
+    spark: SparkSession, ledger: Topic, sink: AppendOnlyTable, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each distinct ledger change to a `distinct_change_table` exactly once."""
-    changes = decode(ledger.stream(spark, settings.intake_limit), LEDGER.fields).where(has_image())
-    content = F.struct("change_lsn", "op", *[field.name for field in LEDGER.fields], *POSITION)
-    return start_stateful(first_copies(changes, content), settings, sink.append)
+    changes = decode(_digested(spark, ledger, settings), LEDGER.fields).where(has_image())
+    narrow = changes.select("digest", "change_lsn", "op", *[field.name for field in LEDGER.fields], *POSITION)
+    return start_stateful(first_copies(narrow, ignoring=POSITION).drop("digest"), settings, sink.append)
 
 
-def net_movements(changes: DataFrame, types: DocumentTypes = STANDARD_TYPES) -> DataFrame:
-    """What changes do to daily totals: each takes back its `before` row and adds its `after` row."""
+def net_movements(messages: DataFrame, types: DocumentTypes = STANDARD_TYPES, keep: Sequence[str] = ()) -> DataFrame:
+    """What ledger messages do to daily totals: each takes back its `before` row and adds its `after` row."""
     sides = [
         F.struct(F.lit(weight).alias("weight"), F.col(side).alias("row"))
         for side, weight in (("before", -1), ("after", 1))
     ]
-    entries = changes.select(F.inline(F.array(*sides))).select(
-        "weight", *typed_columns(F.col("row"), LEDGER.attributes)
+    entries = (
+        open_envelopes(messages, LEDGER.attributes)
+        .select(*keep, F.inline(F.array(*sides)))
+        .select(*keep, "weight", *typed_columns(F.col("row"), LEDGER.attributes))
     )
-    lines = classify(entries, types, keep=["weight"]).where(F.col(TIME).isNotNull())
+    lines = classify(entries, types, keep=[*keep, "weight"]).where(F.col(TIME).isNotNull())
     weighted = zip(MEASURES, NET_MEASURES, strict=True)
     return lines.withColumn("day", utc_day()).select(
+        *keep,
         *NET_KEY,
-        *[(F.col("weight") * or_zero(measure)).alias(name) for measure, name in weighted],
+        *[(F.col("weight") * or_zero(measure) + 0.0).alias(name) for measure, name in weighted],
         F.col("weight").cast("bigint").alias("net_entries"),
     )
 
@@ -90,15 +94,20 @@ def start_net_turnover(
     Amounts are stored unrounded, which keeps them independent of batch boundaries.
     """
 
-    def book(changes: DataFrame, batch: Batch) -> None:
+    def book(movements: DataFrame, batch: Batch) -> None:
         version = totals.version(spark)
         updated = (
             version.read()
-            .unionByName(net_movements(changes, types))
+            .unionByName(movements)
             .groupBy(*NET_KEY)
             .agg(*[total(name).alias(name) for name in NET_MEASURES], F.sum("net_entries").alias("net_entries"))
         )
         version.replace(version.partitions, updated, batch)
 
-    changes = open_envelopes(ledger.stream(spark, settings.intake_limit), LEDGER.attributes).where(has_image())
-    return start_stateful(first_copies(changes, F.struct("before", "after")), settings, book)
+    movements = net_movements(_digested(spark, ledger, settings), types, keep=["digest"])
+    return start_stateful(first_copies(movements).drop("digest"), settings, book)
+
+
+def _digested(spark: SparkSession, ledger: Topic, settings: StreamSettings) -> DataFrame:
+    """The ledger stream with a `digest` that tells message texts apart without keeping them in state."""
+    return ledger.stream(spark, settings.intake_limit).withColumn("digest", digest("msg_value"))

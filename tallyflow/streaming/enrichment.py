@@ -16,7 +16,7 @@ from tallyflow.operators.replica import Replica
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
 from tallyflow.schemas import MASTER_TABLES, SourceTable
 from tallyflow.sources.batches import Batch
-from tallyflow.sources.scratch import temporary_steps
+from tallyflow.sources.scratch import Steps, temporary_steps
 from tallyflow.sources.topics import Topic
 from tallyflow.streaming.replicas import start_master_upserts
 from tallyflow.streaming.runner import StreamSettings, start_stateless
@@ -41,20 +41,23 @@ class FoldedMasters:
 
     def __init__(self, topics: Mapping[SourceTable, Topic]):
         self.topics = topics
+        self._steps = Steps()
         self._marks: list | None = None
         self._snapshot: MasterSnapshot | None = None
 
     def current(self, spark: SparkSession) -> MasterSnapshot:
         marks = [topic.mark(spark) for topic in self.topics.values()]
         if None in marks or marks != self._marks:
-            self._snapshot, self._marks = MasterSnapshot.take(current_masters(spark, self.topics)), marks
+            self._steps.remove(spark)
+            with self._steps.recording():
+                self._snapshot, self._marks = MasterSnapshot.take(current_masters(spark, self.topics)), marks
         return self._snapshot
 
 
 class ReplicatedMasters:
     """Merges the master messages that are new into a replica before every batch.
 
-    A batch then costs the same however long the topics have grown, which a standing service needs.
+    Each master message is then parsed once however long the topics grow, which a standing service needs.
     """
 
     def __init__(self, topics: Mapping[SourceTable, Topic], replica: Replica, checkpoint: str):

@@ -8,24 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.events import decode_events
 from tallyflow.operators.store import RollupStore
-from tallyflow.schemas import POSITION
-from tallyflow.sources.batches import Batch
+from tallyflow.schemas import POSITION, REJECT_SCHEMA
+from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.scratch import cached
 from tallyflow.sources.topics import Topic
-from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.runner import StreamSettings, start_stateless
 
 
+def reject_table(path: str) -> AppendOnlyTable:
+    return AppendOnlyTable(path, REJECT_SCHEMA)
+
+
 def start_ingest(
     spark: SparkSession,
     feed: Topic,
     store: RollupStore,
-    rejects: VersionedTable,
+    rejects: AppendOnlyTable,
     settings: StreamSettings,
     merge: bool = False,
     compact_after: int = 60,
 ) -> StreamingQuery:
-    """Add each event to its own day, however late, and set messages without a valid time aside.
+    """Add each event to its own day, however late, and put messages without a valid time in a `reject_table`.
 
     By default a batch adds partial rows, which readers sum, and a day is compacted once it is
     spread over `compact_after` writes. With `merge` a batch is merged into the rows of its days at

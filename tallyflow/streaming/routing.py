@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.changes import decode, has_image
 from tallyflow.schemas import CAPTURED_TABLES, POSITION, POSITION_SCHEMA, SourceTable, fields_ddl
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.scratch import cached
 from tallyflow.sources.topics import Topic
-from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.runner import StreamSettings, start_stateless
 
 
@@ -26,15 +25,15 @@ class ChangeTables:
     path: str
     captured: Sequence[SourceTable] = CAPTURED_TABLES
 
-    def of(self, table: SourceTable) -> VersionedTable:
+    def of(self, table: SourceTable) -> AppendOnlyTable:
         """The typed changes of one source table."""
         schema = f"{POSITION_SCHEMA}, op string, {fields_ddl(table.fields)}"
-        return VersionedTable(f"{self.path}/tables/{table.name}", schema)
+        return AppendOnlyTable(f"{self.path}/tables/{table.name}", schema)
 
     @property
-    def tally(self) -> VersionedTable:
+    def tally(self) -> AppendOnlyTable:
         """How many messages each batch read per topic, captured or not."""
-        return VersionedTable(f"{self.path}/tally", "topic string, messages bigint")
+        return AppendOnlyTable(f"{self.path}/tally", "topic string, messages bigint")
 
 
 def start_routing(

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.operators.replica import master_replica
 from tallyflow.operators.store import RollupStore
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes
-from tallyflow.schemas import CAPTURED_TABLES, LEDGER, MASTER_TABLES, REJECT_SCHEMA, SourceTable
+from tallyflow.schemas import CAPTURED_TABLES, LEDGER, MASTER_TABLES, SourceTable
 from tallyflow.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, Topic
-from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.enrichment import ReplicatedMasters, json_sink, start_enrichment
-from tallyflow.streaming.ingest import start_ingest
+from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import StreamSettings
 
 _TOPIC_KINDS = {"kafka": KafkaTopic, "parquet": ParquetTopic, "json": JsonLinesTopic}
@@ -81,7 +80,7 @@ class Service:
             stack.callback(enrichment.stop)
             queries = [enrichment]
             if self.store:
-                rejects = VersionedTable(f"{self.state}/rejects", REJECT_SCHEMA)
+                rejects = reject_table(f"{self.state}/rejects")
                 ingest = start_ingest(spark, self.events, RollupStore(self.store), rejects, self._settings("ingest"))
                 stack.callback(ingest.stop)
                 queries.append(ingest)

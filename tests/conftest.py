@@ -11,6 +11,9 @@ from tallyflow.session import build_session, scoped_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_landing
 
+# Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms2g")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
             "spark.ui.showConsoleProgress": "false",
         },
     )
