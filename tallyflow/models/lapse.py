@@ -49,7 +49,9 @@ def _cases(sales: DataFrame, as_of: date, months: int) -> DataFrame:
         .where(F.col("day") < F.add_months(cutoff, months))
     )
     cases = days.groupBy("customer_no", "periods_back").agg(
-        F.count("age").alias("buying_days"), _features().alias("features"), F.every(F.col("age").isNotNull()).alias("lapsed")
+        F.count("age").alias("buying_days"),
+        _features().alias("features"),
+        F.every(F.col("age").isNotNull()).alias("lapsed"),
     )
     return cases.where(F.col("buying_days") > 0)
 

@@ -12,6 +12,7 @@ from tallyflow.session import scoped_settings
 
 _ANALYST_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.runSQLOnFiles": "false"}
 _CATALOG_QUESTION = re.compile(r"\s*(show|desc|describe)\s", re.IGNORECASE)
+_EXPLAIN = re.compile(r"\A\s*explain\s+((extended|formatted|cost)\s)?", re.IGNORECASE)
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 
 
@@ -36,13 +37,18 @@ class SqlSession:
         """The result of a statement, with times in UTC. `:name` markers are bound to values, not pasted."""
         arguments = dict(parameters) if parameters else None
         with scoped_settings(self._spark, _ANALYST_SETTINGS):
-            if not _CATALOG_QUESTION.match(statement):
-                # Spark runs a command as soon as it has parsed it, but can describe only a query.
-                try:
-                    self._spark.sql(f"DESCRIBE QUERY {statement}", arguments)
-                except ParseException as error:
-                    raise RefusedStatement(f"not a single read-only query: {error}") from error
-            result = self._spark.sql(statement, arguments)
+            if _CATALOG_QUESTION.match(statement):
+                return self._spark.sql(statement, arguments)
+            result = self._query(_EXPLAIN.sub("", statement), arguments)
+            return self._spark.sql(statement, arguments) if _EXPLAIN.match(statement) else result
+
+    def _query(self, statement: str, arguments: dict | None) -> DataFrame:
+        # Spark runs a command as soon as it has parsed it, but can describe only a query.
+        try:
+            self._spark.sql(f"DESCRIBE QUERY {statement}", arguments)
+        except ParseException as error:
+            raise RefusedStatement(f"not a single read-only query: {error}") from error
+        result = self._spark.sql(statement, arguments)
         if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
             raise RefusedStatement("queries may not call scripts or Java methods")
         return result

@@ -85,6 +85,38 @@ def fixed_histogram(rows: DataFrame, amount: str, low: float, high: float, bucke
     )
 
 
+def box_plot(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Per group: the `count`, exact quartiles, whiskers and `outliers` of amounts rounded to cents.
+
+    A quartile is the least amount with that share of the group at or below it. The whiskers reach
+    to the last amounts within one and a half box lengths of the box. No task holds a whole group.
+    """
+    value, count, quartiles = F.col("value"), F.col("count"), ("lower_quartile", "median", "upper_quartile")
+    window = SlicedWindow(keys, ["value"])
+    values = window.cut(rows.dropna(subset=[amount]).groupBy(*keys, whole_cents(F.col(amount)).alias("value")).count())
+    sizes = values.groupBy(*keys).agg(F.sum(count).alias("size"))
+    ranked = join_null_safe(window.sum_before(values, below=count), sizes, keys)
+    boxes = ranked.groupBy(*keys).agg(
+        *[
+            F.min(F.when((F.col("below") + count) * 4 >= F.col("size") * quarters, value)).alias(name)
+            for quarters, name in enumerate(quartiles, start=1)
+        ]
+    )
+    low, high = F.col("lower_quartile"), F.col("upper_quartile")
+    usual = value.between(low - 1.5 * (high - low), high + 1.5 * (high - low))
+    return (
+        join_null_safe(values, boxes, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(count).alias("count"),
+            (F.min(F.when(usual, value)) / 100).alias("lower_whisker"),
+            *[(F.max(name) / 100).alias(name) for name in quartiles],
+            (F.max(F.when(usual, value)) / 100).alias("upper_whisker"),
+            F.sum(F.when(usual, 0).otherwise(count)).alias("outliers"),
+        )
+    )
+
+
 def subtotals(leaves: DataFrame, levels: Sequence[str], metrics: Sequence[Column], amount: str) -> DataFrame:
     """Metrics for every node of a hierarchy, with its `depth` and the `parent_share` of one of them."""
     depth = len(levels) - F.bit_count(F.grouping_id())

@@ -42,7 +42,7 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int)
     The distinct values are ranked exactly. Only the lowest value of each score is then needed to
     score the rows, so they are never sorted or joined themselves.
     """
-    values = [F.struct(F.lit(name).alias("merit"), merit.cast("double").alias("value")) for name, merit in merits.items()]
+    values = [F.struct(F.lit(name).alias("merit"), merits[name].cast("double").alias("value")) for name in merits]
     window = SlicedWindow(["merit"], ["value"])
     counted = window.cut(rows.select(F.inline(F.array(*values))).groupBy("merit", "value").count())
     level = F.expr(f"lower * {int(levels)} div {max(rows.count(), 1)}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.labels import or_unknown
 from tallyflow.operators.joins import Lookup, attach
 from tallyflow.operators.masters import LABELS, MASTER_KEY
+from tallyflow.operators.turnover import is_type
 from tallyflow.schemas import (
     CATEGORY,
     CUSTOMER,
@@ -22,6 +23,8 @@ from tallyflow.schemas import (
     OTHER,
     POSITION,
     PRODUCT_GROUP,
+    PURCHASE_TYPES,
+    SALES_TYPES,
     SALESPERSON,
     VENDOR,
     SourceTable,
@@ -79,6 +82,20 @@ class MasterSnapshot:
         )
 
 
+def master_references(lines: DataFrame) -> DataFrame:
+    """Each turnover line once for every key that applies to its type, as `dimension` and `code`."""
+    sides = {CUSTOMER: SALES_TYPES, SALESPERSON: SALES_TYPES, VENDOR: PURCHASE_TYPES}
+    references = [
+        F.struct(
+            F.lit(table.name).alias("dimension"),
+            F.col(key).alias("code"),
+            (is_type(*sides[table]) if table in sides else F.lit(True)).alias("applies"),
+        )
+        for table, key in LINE_KEYS.items()
+    ]
+    return lines.select("*", F.inline(F.array(*references))).where("applies").drop("applies")
+
+
 def attach_item(rows: DataFrame, masters: MasterSnapshot, **further: Lookup) -> DataFrame:
     """Add the records `item`, `category` and `group` for `item_labels`, and any further lookups."""
     return attach(

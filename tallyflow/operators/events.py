@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ _JSON_FORMAT = {
 _WIRE_TYPE = f"struct<{columns_ddl((TIME, *DIMENSIONS), 'string')}, {columns_ddl(MEASURES, 'double')}>"
 
 
-def encode_events(events: DataFrame) -> DataFrame:
+def encode_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keyless messages of one JSON object each: fields in column order, nulls left out, time in UTC."""
-    return events.select(F.to_json(F.struct(*EVENT_COLUMNS), _JSON_FORMAT).alias("msg_value"))
+    return events.select(*keep, F.to_json(F.struct(*EVENT_COLUMNS), _JSON_FORMAT).alias("msg_value"))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

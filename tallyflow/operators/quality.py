@@ -1,4 +1,4 @@
-"""Checks on the topics themselves: faulty messages, drifting schemas and lost offsets."""
+"""Checks on the topics themselves: faulty messages, drifting schemas, and lost offsets or changes."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.jsontext import parse_object
+from tallyflow.functions.jsontext import digest, parse_object
 from tallyflow.operators.changes import UPDATE, envelope_type, has_image, open_envelopes
+from tallyflow.operators.ordering import SlicedWindow
 from tallyflow.schemas import LEDGER, POSITION, Field, SourceTable
 from tallyflow.sources.scratch import materialize
 
@@ -77,6 +78,40 @@ def field_changes(messages: DataFrame, table: SourceTable) -> DataFrame:
     return updates.select(*POSITION, F.inline(changed))
 
 
+def chain_breaks(messages: DataFrame, table: SourceTable) -> DataFrame:
+    """The changes whose `before` row is not the `after` row of their record's previous change.
+
+    The `fault` is unseen_row (the log had left no row), unretracted_row (it had, but the change
+    names none) or different_row. A resent message counts once, at its first position.
+    """
+    key = table.key.name
+
+    def fingerprint(side: str) -> Column:
+        values = [F.col(side)[f.source] + 0.0 if f.type == "double" else F.col(side)[f.source] for f in table.fields]
+        return F.when(F.col(side).isNotNull(), digest(F.to_json(F.struct(*values)))).alias(side)
+
+    changes = (
+        open_envelopes(messages, table.fields)
+        .withColumn(key, F.col("image")[table.key.source])
+        .dropna(subset=[key])
+        .groupBy(digest("msg_value"), key, "op", fingerprint("before"), fingerprint("after"))
+        .agg(F.min(F.struct(*POSITION)).alias("position"))
+        .select("position.*", key, "op", "before", "after")
+    )
+    window = SlicedWindow([key], POSITION)
+    linked = window.last_before(window.cut(changes), previous=F.struct("after", *POSITION))
+    named, left = F.col("before"), F.col("previous.after")
+    fault = F.when(left.isNull(), "unseen_row").when(named.isNull(), "unretracted_row").otherwise("different_row")
+    return linked.where(~named.eqNullSafe(left)).select(
+        *POSITION,
+        key,
+        "op",
+        fault.alias("fault"),
+        F.col("previous.msg_partition").alias("previous_partition"),
+        F.col("previous.msg_offset").alias("previous_offset"),
+    )
+
+
 def image_field_profile(messages: DataFrame) -> DataFrame:
     """Per topic, image field and JSON kind of its value: how often and from when to when it was seen.
 

@@ -38,9 +38,7 @@ class DocumentTypes:
             raise ValueError(f"the four document type codes must differ: {self}")
 
     def transaction_type(self, document_type: Column) -> Column:
-        names = F.map_from_arrays(
-            F.lit(list(astuple(self))), F.lit([SALE, SALE_RETURN, PURCHASE, PURCHASE_RETURN])
-        )
+        names = F.map_from_arrays(F.lit(list(astuple(self))), F.lit([SALE, SALE_RETURN, PURCHASE, PURCHASE_RETURN]))
         return F.coalesce(F.try_element_at(names, document_type), F.lit(OTHER))
 
 
@@ -52,9 +50,7 @@ def is_type(*transaction_types: str) -> Column:
     return F.col("transaction_type").isin(*transaction_types)
 
 
-def classify(
-    entries: DataFrame, types: DocumentTypes = STANDARD_TYPES, keep: Sequence[str] = POSITION
-) -> DataFrame:
+def classify(entries: DataFrame, types: DocumentTypes = STANDARD_TYPES, keep: Sequence[str] = POSITION) -> DataFrame:
     """One turnover line per decoded ledger entry, after the columns in `keep`.
 
     An entry belongs to the selling side, the buying side or neither. Each side has its amount and
@@ -87,9 +83,11 @@ def classify(
     )
 
 
-def turnover_lines(messages: DataFrame, types: DocumentTypes = STANDARD_TYPES) -> DataFrame:
+def turnover_lines(
+    messages: DataFrame, types: DocumentTypes = STANDARD_TYPES, keep: Sequence[str] = POSITION
+) -> DataFrame:
     """One turnover line per ledger message. A message without an image gives an empty OTHER line."""
-    return classify(decode(messages, LEDGER.attributes), types)
+    return classify(decode(messages, LEDGER.attributes), types, keep)
 
 
 def line_turnover() -> Column:

@@ -10,16 +10,23 @@ from tallyflow.functions.utc import TimeRange
 from tallyflow.operators.budgets import BUDGET_FIELDS, OK, budgets_in_force, check_budget_lines
 from tallyflow.operators.rollup import coarsen
 from tallyflow.schemas import SALES_TYPES
+from tallyflow.sources.csvfiles import read_lines
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import cached, new_folder
 from tallyflow.sources.versioned import publish_table
 
 
-def budget_csv_upload(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load uploaded budget files into an `accepted` and a `rejected` table, and return every line's status."""
+def budget_csv_upload(
+    spark: SparkSession, folder: str, output: str | None = None, uploads: str | None = None
+) -> DataFrame:
+    """Load uploaded budget files into an `accepted` and a `rejected` table, and return every line's status.
+
+    The lines come from the landing folder, or from the CSV files in the folder `uploads`.
+    """
     output = output or new_folder(spark, "budgets")
+    lines = read_lines(spark, uploads) if uploads else Landing(spark, folder).budget_lines()
     line, is_ok = ("file_name", "line_no", "status"), F.col("status") == OK
-    with cached(check_budget_lines(Landing(spark, folder).budget_lines())) as checked:
+    with cached(check_budget_lines(lines)) as checked:
         accepted = publish_table(checked.where(is_ok).select(*line, *BUDGET_FIELDS), f"{output}/accepted")
         rejected = publish_table(checked.where(~is_ok).select(*line, "line_text"), f"{output}/rejected")
     return accepted.unionByName(rejected.select(*line), allowMissingColumns=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,19 +103,8 @@ def stock_movement_balance(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are summed per day first, so even the busiest item has only one row per day in the window.
     """
-    quantity = F.col("total_quantity")
-    daily = (
-        Landing(spark, folder)
-        .store()
-        .dropna(subset=["item_no", "total_quantity"])
-        .groupBy("item_no", "location_code", utc_day().alias("day"))
-        .agg(
-            total(F.when(quantity > 0, quantity)).alias("quantity_in"),
-            total(F.when(quantity < 0, -quantity)).alias("quantity_out"),
-        )
-    )
     days = Window.partitionBy("item_no", "location_code").orderBy("day")
-    return daily.withColumns(
+    return _daily_movements(Landing(spark, folder).store()).withColumns(
         {
             "balance": denoise(F.sum(F.col("quantity_in") - F.col("quantity_out")).over(days)),
             "idle_days": F.datediff("day", F.lag("day").over(days)),
@@ -121,9 +112,43 @@ def stock_movement_balance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def frequent_item_sets(
-    spark: SparkSession, folder: str, min_baskets: int = 10, one_in: int = 10_000
-) -> DataFrame:
+def stock_aging(spark: SparkSession, folder: str, as_of: str = "2025-01-01", stale_days: int = 180) -> DataFrame:
+    """How old the stock of every item at every location is at `as_of`, and how much of it is stale.
+
+    Goods are taken to leave first in, first out, so what is on hand comes from the latest receipts.
+    """
+    received = F.col("quantity_in")
+    stock = Window.partitionBy("item_no", "location_code")
+    on_hand = F.sum(received - F.col("quantity_out")).over(stock)
+    received_later = F.sum(received).over(stock.orderBy(F.desc("day"))) - received
+    left, age = F.col("left"), F.datediff(F.lit(date.fromisoformat(as_of)), "day")
+    return (
+        _daily_movements(TimeRange(end=as_of).select(Landing(spark, folder).store()))
+        .withColumn("left", denoise(F.least(received, on_hand - received_later)))
+        .where(left > 0)
+        .groupBy("item_no", "location_code")
+        .agg(
+            F.sum(left).alias("on_hand"),
+            F.min("day").alias("oldest_receipt"),
+            (F.sum(left * age) / F.sum(left)).alias("mean_age_days"),
+            total(F.when(age > stale_days, left)).alias("stale_quantity"),
+        )
+    )
+
+
+def frequent_item_sets(spark: SparkSession, folder: str, min_baskets: int = 10, one_in: int = 10_000) -> DataFrame:
     """The sets of items that are on at least `min_baskets` invoices and on one in `one_in` of them."""
     lines = Landing(spark, folder).store(SALE).select("document_no", "item_no").toDF("basket", "item")
     return frequent_sets(lines, min_baskets, one_in)
+
+
+def _daily_movements(store: DataFrame) -> DataFrame:
+    quantity = F.col("total_quantity")
+    return (
+        store.dropna(subset=["item_no", "total_quantity"])
+        .groupBy("item_no", "location_code", utc_day().alias("day"))
+        .agg(
+            total(F.when(quantity > 0, quantity)).alias("quantity_in"),
+            total(F.when(quantity < 0, -quantity)).alias("quantity_out"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.money import cents, denoise, or_zero, ratio, total
@@ -88,10 +88,17 @@ def invoice_value_histogram(
     return histogram.withColumnsRenamed({"count": "invoices", "total": "sales"})
 
 
+def invoice_value_box_plot(spark: SparkSession, folder: str, dimension: str = "location_code") -> DataFrame:
+    """The spread of sales invoice values per location, for a box plot: exact quartiles, whiskers and outliers."""
+    rows = Landing(spark, folder).store(SALE).dropna(subset=["document_no"])
+    invoices = STORE_MODEL.answer(rows, ChartRequest(["total_sales_turnover"], [dimension, "document_no"]))
+    return charts.box_plot(invoices, [dimension], "total_sales_turnover").withColumnRenamed("count", "invoices")
+
+
 def weekday_location_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Every location's sales on each day of the week, Monday being 1, with empty cells as zeros."""
 
-    def cell(weekday: int):
+    def cell(weekday: int) -> Column:
         on_day = F.col("weekday") == weekday
         return F.struct(
             F.lit(weekday).alias("weekday"),

@@ -70,8 +70,7 @@ def adhoc_sql_session(
     With a `role`, the store holds only the rows that the role may see.
     """
     landing = Landing(spark, folder)
-    store = landing.store() if role is None else visible_to(landing.store(), landing.access_rules(), role)
-    session = SqlSession(spark, {"turnover_store": store, "lookup_entries": landing.lookups()})
+    session = SqlSession(spark, {"turnover_store": _store_for(landing, role), "lookup_entries": landing.lookups()})
     return session.run(statement, parameters)
 
 
@@ -110,10 +109,18 @@ def semantic_metrics(
     filters: Filters | None = None,
     start: Moment | None = None,
     end: Moment | None = None,
+    custom_dimensions: Mapping[str, str] | None = None,
+    custom_metrics: Mapping[str, str] | None = None,
+    role: str | None = None,
 ) -> DataFrame:
-    """Answer a chart request that names its metrics, dimensions, grain and filters."""
+    """Answer a chart request that names its metrics, dimensions, grain and filters.
+
+    Further dimensions and metrics can be defined as SQL expressions. With a `role`, only the rows
+    that the role may see count.
+    """
     request = ChartRequest(metrics, dimensions, grain, filters or {}, TimeRange(start, end))
-    return STORE_MODEL.answer(Landing(spark, folder).store(), request)
+    model = STORE_MODEL.extend(custom_dimensions, custom_metrics)
+    return model.answer(_store_for(Landing(spark, folder), role), request)
 
 
 def cross_filter_dashboard(spark: SparkSession, folder: str, selections: Filters | None = None) -> DataFrame:
@@ -179,3 +186,7 @@ def customer_sales_csv_export(spark: SparkSession, folder: str, output: str | No
     )
     write_csv(totals, output)
     return read_csv(spark, output, totals.schema)
+
+
+def _store_for(landing: Landing, role: str | None) -> DataFrame:
+    return landing.store() if role is None else visible_to(landing.store(), landing.access_rules(), role)

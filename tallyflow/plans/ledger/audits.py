@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyflow.functions.money import cents, total
 from tallyflow.functions.utc import period_start, utc_day
 from tallyflow.operators.changes import CREATE, decode, has_image, is_delete, latest_per_key
-from tallyflow.operators.quality import field_changes, image_field_profile, offset_gaps
+from tallyflow.operators.charts import share_of
+from tallyflow.operators.quality import chain_breaks, field_changes, image_field_profile, offset_gaps
 from tallyflow.operators.turnover import classify, line_turnover
 from tallyflow.schemas import LEDGER, POSITION
 from tallyflow.sources.landing import CHANGE_ARCHIVES, FEED_ARCHIVE, Landing
@@ -60,9 +61,33 @@ def ledger_field_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON kinds that each topic really carries, which fixed schemas would hide."""
-    landing = Landing(spark, folder)
-    archives = [landing.archive(name).read(spark) for name in CHANGE_ARCHIVES]
-    return image_field_profile(reduce(DataFrame.unionByName, archives))
+    return image_field_profile(_all_changes(Landing(spark, folder)))
+
+
+def change_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger changes that do not start from what the entry's previous change left behind.
+
+    Each marks a change that was lost or came out of order, and a place where net turnover is off.
+    """
+    return chain_breaks(Landing(spark, folder).ledger.read(spark), LEDGER)
+
+
+def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly each change topic is spread over its partitions, with the key that loads each the most."""
+    key, messages = F.col("msg_key"), F.col("messages")
+    return (
+        _all_changes(Landing(spark, folder))
+        .groupBy("topic", "msg_partition", "msg_key")
+        .agg(F.count("*").alias("messages"))
+        .groupBy("topic", "msg_partition")
+        .agg(
+            F.sum(messages).alias("messages"),
+            F.count(key).alias("record_keys"),
+            F.min_by(key, F.when(key.isNotNull(), F.struct(-messages, key))).alias("busiest_key"),
+            F.max(F.when(key.isNotNull(), messages)).alias("busiest_key_messages"),
+        )
+        .withColumn("topic_share", share_of("messages", "topic"))
+    )
 
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +130,7 @@ def late_posting_profile(spark: SparkSession, folder: str) -> DataFrame:
         percentile(95).alias("p95_delay"),
         F.max("delay").alias("max_delay"),
     )
+
+
+def _all_changes(landing: Landing) -> DataFrame:
+    return reduce(DataFrame.unionByName, [landing.archive(name).read(landing.spark) for name in CHANGE_ARCHIVES])

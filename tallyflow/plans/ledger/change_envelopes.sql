@@ -13,8 +13,8 @@ WITH messages AS (
            CASE WHEN json_type(body, '$.payload.after') = 'OBJECT' THEN body -> '$.payload.after' END AS after_row
     FROM parsed
 )
-SELECT source_table, topic, msg_partition, msg_offset, make_timestamp(epoch_us(msg_time)) AS msg_time, msg_value,
-       coalesce(json_type(body) = 'OBJECT', false) AS is_json,
+SELECT source_table, topic, msg_partition, msg_offset, make_timestamp(epoch_us(msg_time)) AS msg_time,
+       msg_key, msg_value, coalesce(json_type(body) = 'OBJECT', false) AS is_json,
        body ->> '$.payload.op' AS op,
        body ->> '$.payload.source.change_lsn' AS change_lsn,
        before_row, after_row, coalesce(after_row, before_row) AS image

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.utc import Moment, TimeRange
 from tallyflow.operators.changes import decode, keyed_changes
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
+from tallyflow.operators.events import encode_events
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.quality import with_ledger_faults
 from tallyflow.operators.replica import ledger_replica
@@ -34,6 +35,20 @@ def ledger_turnover_lines(spark: SparkSession, folder: str, types: DocumentTypes
     return turnover_lines(Landing(spark, folder).ledger.read(spark), types)
 
 
+def turnover_event_json(
+    spark: SparkSession,
+    folder: str,
+    start: Moment | None = None,
+    end: Moment | None = None,
+    types: DocumentTypes = STANDARD_TYPES,
+) -> DataFrame:
+    """The JSON event of every ledger message that arrived in a period, for a consumer that needs them sent again."""
+    landing = Landing(spark, folder)
+    messages = landing.ledger.read(spark).where(TimeRange(start, end).holds("msg_time"))
+    masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
+    return encode_events(enrich(turnover_lines(messages, types), masters), keep=POSITION)
+
+
 def turnover_event_table(
     spark: SparkSession,
     folder: str,

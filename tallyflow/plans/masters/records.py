@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.labels import loosely, or_unknown
 from tallyflow.functions.money import cents, total
 from tallyflow.operators.changes import decode
-from tallyflow.operators.enrichment import LINE_KEYS
+from tallyflow.operators.enrichment import LINE_KEYS, master_references
 from tallyflow.operators.history import version_history
 from tallyflow.operators.masters import (
     CUSTOMER_COLUMNS,
@@ -19,21 +19,8 @@ from tallyflow.operators.masters import (
     read_master_changes,
 )
 from tallyflow.operators.ordering import as_of_join
-from tallyflow.operators.turnover import is_type, line_turnover, turnover_lines
-from tallyflow.schemas import (
-    CUSTOMER,
-    ITEM,
-    ITEM_CATEGORY,
-    LEDGER,
-    POSITION,
-    PRODUCT_GROUP,
-    PURCHASE_TYPES,
-    SALES_TYPES,
-    SALESPERSON,
-    TIME,
-    UNKNOWN,
-    VENDOR,
-)
+from tallyflow.operators.turnover import line_turnover, turnover_lines
+from tallyflow.schemas import CUSTOMER, ITEM, ITEM_CATEGORY, LEDGER, POSITION, PRODUCT_GROUP, TIME, UNKNOWN
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import cached, materialize, new_folder
 from tallyflow.sources.versioned import publish_table
@@ -86,22 +73,10 @@ def unknown_label_causes(spark: SparkSession, folder: str) -> DataFrame:
     only in case or outer spaces) or no_master. Lines are summed per code before any join.
     """
     landing = Landing(spark, folder)
-    sides = {CUSTOMER: SALES_TYPES, SALESPERSON: SALES_TYPES, VENDOR: PURCHASE_TYPES}
-    pointers = [
-        F.struct(
-            F.lit(table.name).alias("dimension"),
-            F.col(key).alias("code"),
-            (is_type(*sides[table]) if table in sides else F.lit(True)).alias("applies"),
-        )
-        for table, key in LINE_KEYS.items()
-    ]
     used = (
-        turnover_lines(landing.ledger.read(spark))
-        .dropna(subset=[TIME])
-        .select(F.inline(F.array(*pointers)), line_turnover().alias("turnover"))
-        .where("applies")
+        master_references(turnover_lines(landing.ledger.read(spark)).dropna(subset=[TIME]))
         .groupBy(*MASTER_KEY)
-        .agg(F.count("*").alias("lines"), cents(total("turnover")).alias("turnover"))
+        .agg(F.count("*").alias("lines"), cents(total(line_turnover())).alias("turnover"))
     )
     masters = materialize(current_masters(spark, landing.masters(*LINE_KEYS)).select(*MASTER_KEY, "label"))
     similar = masters.select("dimension", loosely("code").alias("loose_code"), F.lit(True).alias("near")).distinct()
@@ -117,3 +92,18 @@ def unknown_label_causes(spark: SparkSession, folder: str) -> DataFrame:
         .join(similar, ["dimension", "loose_code"], "left")
         .select(*MASTER_KEY, cause.alias("cause"), "lines", "turnover")
     )
+
+
+def late_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The master records that arrived only after the ledger had used their code, and by how much.
+
+    Events in between were published with UNKNOWN labels, so the waits show how soon after an
+    ingest a label repair is worth running.
+    """
+    landing = Landing(spark, folder)
+    lines = turnover_lines(landing.ledger.read(spark), keep=["msg_time"])
+    uses = master_references(lines).groupBy(*MASTER_KEY).agg(F.min("msg_time").alias("first_use"))
+    changes = read_master_changes(spark, landing.masters(*LINE_KEYS))
+    arrivals = changes.groupBy(*MASTER_KEY).agg(F.min("msg_time").alias("first_arrival"))
+    wait = (F.unix_micros("first_arrival") - F.unix_micros("first_use")) / 1e6
+    return uses.join(arrivals, list(MASTER_KEY)).withColumn("wait_seconds", wait).where(wait > 0)

@@ -1,14 +1,9 @@
-WITH uses AS (
-    SELECT unnest(['item', 'location', 'customer', 'salesperson', 'vendor']) AS dimension,
-           unnest([item_no, location_code, customer_no, salesperson_code, vendor_no]) AS code, transaction_type,
-           (coalesce(sales_turnover, 0) + coalesce(purchase_turnover, 0))::DECIMAL(30, 6) AS turnover
-    FROM ledger_turnover_lines
+WITH codes AS (
+    SELECT dimension, code, count(*) AS lines,
+           round(sum((coalesce(sales_turnover, 0) + coalesce(purchase_turnover, 0))::DECIMAL(30, 6)), 2)::DOUBLE
+               AS turnover
+    FROM master_references
     WHERE __time IS NOT NULL
-), codes AS (
-    SELECT dimension, code, count(*) AS lines, round(sum(turnover), 2)::DOUBLE AS turnover
-    FROM uses
-    WHERE dimension IN ('item', 'location')
-       OR transaction_type LIKE if(dimension = 'vendor', 'PURCHASE%', 'SALE%')
     GROUP BY ALL
 )
 SELECT u.dimension, u.code,

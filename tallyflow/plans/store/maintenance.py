@@ -5,28 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import GRAINS, TimeRange
-from tallyflow.operators.charts import with_every
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.masters import current_masters
-from tallyflow.operators.rollup import coarsen, stored_totals, transactions
+from tallyflow.operators.rollup import coarsen, stored_totals
 from tallyflow.operators.store import RollupStore
-from tallyflow.operators.turnover import turnover_lines
-from tallyflow.schemas import (
-    CATEGORY,
-    COUNT,
-    CUSTOMER,
-    DIMENSIONS,
-    ITEM,
-    ITEM_CATEGORY,
-    OTHER,
-    PRODUCT_GROUP,
-    STORE_COLUMNS,
-    UNKNOWN,
-)
+from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
+from tallyflow.schemas import CATEGORY, CUSTOMER, ITEM, ITEM_CATEGORY, PRODUCT_GROUP, STORE_COLUMNS
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder, temporary_steps
@@ -42,10 +30,12 @@ def store_with_history(landing: Landing, path: str | None) -> RollupStore:
     return store
 
 
-def store_compaction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the partial rows that separate ingest batches left behind, and return the store."""
+def store_compaction(
+    spark: SparkSession, folder: str, output: str | None = None, days: Sequence[str] | None = None
+) -> DataFrame:
+    """Merge the partial rows that separate ingest batches left, on all or the given ISO days, and return the store."""
     store = store_with_history(Landing(spark, folder), output)
-    store.compact(spark)
+    store.compact(spark, days)
     return store.read(spark).select(*STORE_COLUMNS)
 
 
@@ -62,11 +52,12 @@ def store_backfill_days(
     output: str | None = None,
     start: str = "2024-12-01",
     end: str = "2025-01-01",
+    types: DocumentTypes = STANDARD_TYPES,
 ) -> DataFrame:
     """Rebuild the days from `start` up to `end` from the ledger, and return the store's daily totals."""
     landing = Landing(spark, folder)
     store = store_with_history(landing, output)
-    lines = TimeRange(start, end).select(turnover_lines(landing.ledger.read(spark)))
+    lines = TimeRange(start, end).select(turnover_lines(landing.ledger.read(spark), types))
     with temporary_steps(spark):
         masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
         store.backfill(enrich(lines, masters), date.fromisoformat(start), date.fromisoformat(end))
@@ -83,27 +74,3 @@ def store_month_grain(
     """Publish a smaller summary of the store for long-range dashboards, partitioned by its period."""
     summary = coarsen(Landing(spark, folder).store(), grain, dimensions)
     return publish_table(summary, output or new_folder(spark, "summary"), grain if grain in GRAINS else None)
-
-
-def store_dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """For each dimension: how many values it has, its busiest one, and how many events lack a real one."""
-    values = Landing(spark, folder).store().unpivot([COUNT], list(DIMENSIONS), "dimension", "value")
-    counted = (
-        with_every(values, "dimension", DIMENSIONS)
-        .groupBy("dimension", "value")
-        .agg(transactions().alias("events"))
-    )
-    value, events = F.col("value"), F.col("events")
-
-    def events_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, events).otherwise(0))
-
-    return counted.groupBy("dimension").agg(
-        F.count(value).alias("distinct_values"),
-        events_where(value.isNull()).alias("null_events"),
-        events_where(value == "").alias("empty_events"),
-        events_where(value == UNKNOWN).alias("unknown_events"),
-        events_where(value == OTHER).alias("other_events"),
-        F.min_by(value, F.when(value.isNotNull(), F.struct(-events, value))).alias("top_value"),
-        F.max(F.when(value.isNotNull(), events)).alias("top_events"),
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.money import cents
 from tallyflow.operators.changes import is_delete
-from tallyflow.operators.replica import master_replica
+from tallyflow.operators.replica import ledger_replica, master_replica
 from tallyflow.schemas import CAPTURED_TABLES, POSITION
 from tallyflow.sources.landing import CHANGE_ARCHIVES, Landing
 from tallyflow.sources.scratch import new_folder
@@ -21,7 +21,7 @@ from tallyflow.streaming.corrections import (
     start_net_turnover,
 )
 from tallyflow.streaming.monitoring import intake_table, start_intake_monitor
-from tallyflow.streaming.replicas import start_master_upserts
+from tallyflow.streaming.replicas import start_ledger_upserts, start_master_upserts
 from tallyflow.streaming.routing import ChangeTables, start_routing
 from tallyflow.streaming.runner import StreamSettings
 
@@ -67,6 +67,14 @@ def master_replica_stream(spark: SparkSession, folder: str, output: str | None =
     return replica.records(spark)
 
 
+def ledger_replica_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep a replica of the ledger current from its change stream, and return its live entries."""
+    output = output or new_folder(spark, "ledger")
+    replica = ledger_replica(f"{output}/replica")
+    start_ledger_upserts(spark, Landing(spark, folder).ledger, replica, _catch_up(output)).awaitTermination()
+    return replica.live(spark)
+
+
 def net_turnover_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Daily turnover by location and type that stays right under updates, deletes and resent messages."""
     output = output or new_folder(spark, "netting")

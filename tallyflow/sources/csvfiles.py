@@ -1,12 +1,15 @@
-"""CSV files that keep every value: quotes, line breaks, outer spaces, and null apart from empty text."""
+"""CSV files: uploads read line by line, and exports that keep every value, null apart from empty text."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyflow.sources.scratch import materialize
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -31,6 +34,29 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> N
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. A line that does not fit the schema is an error."""
     # Spark would read `""` as null too, unless null is given a spelling that no value has.
-    return spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True).csv(
-        folder, mode="FAILFAST"
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files in a folder, as `file_name`, `line_no` from 1 and `line_text`.
+
+    A large file is read in pieces by many tasks. Each numbers its own lines, and the lengths of the
+    earlier pieces are then added.
+    """
+    lines = materialize(
+        spark.read.text(folder).select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum("length").over(Window.partitionBy("file_name").orderBy("piece"))
+    shifts = (
+        lines.groupBy("file_name", "piece")
+        .agg(F.count("*").alias("length"), F.max("row").alias("last_row"))
+        .select("file_name", "piece", (last_line_no - F.col("last_row")).alias("shift"))
     )
+    numbered = lines.join(materialize(shifts), ["file_name", "piece"])
+    return numbered.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -46,13 +46,15 @@ class Service:
 
     @classmethod
     def from_toml(cls, text: str) -> Service:
-        """Read the settings from TOML, as in `examples/service.toml`. A missing one is an error."""
+        """Read the settings from TOML, as in `examples/service.toml`. A missing or unknown one is an error."""
         settings = tomllib.loads(text)
         described = settings.pop("topics", {})
         needed = [*[table.name for table in CAPTURED_TABLES], _EVENTS]
         missing = [f"topics.{name}" for name in needed if name not in described]
         if missing := missing + ([] if "state" in settings else ["state"]):
             raise ValueError(f"missing settings: {', '.join(missing)}")
+        if unknown := sorted(set(settings).difference(field.name for field in fields(cls))):
+            raise ValueError(f"unknown settings: {', '.join(unknown)}")
         topics = {name: _topic(**described[name]) for name in needed}
         return cls(
             ledger=topics[LEDGER.name],
