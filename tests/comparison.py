@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,19 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(plain_rows(result.toArrow()))
 
 
+def records_of(result: DataFrame) -> list[dict]:
+    """A result as sorted dictionaries."""
+    names = result.columns
+    return [dict(zip(names, row, strict=True)) for row in rows_of(result)]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by their exact values first, so that float noise cannot reorder them."""
 

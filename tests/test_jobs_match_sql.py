@@ -1,10 +1,12 @@
 """Every job with a fixed result against the SQL that states it."""
 
+import re
+
 import pytest
 
 from tallyflow.plans.catalog import jobs
 from tallyflow.plans.expected import expected_sql, sql_files
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 JOBS = jobs()
 STATED = sorted(set(JOBS) & set(sql_files()))
@@ -12,7 +14,9 @@ STATED = sorted(set(JOBS) & set(sql_files()))
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, expected_sql(name))
+    result = JOBS[name](spark, sample)
+    assert_matches_sql(result, sample, expected_sql(name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)
