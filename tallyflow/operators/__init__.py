@@ -1 +1 @@
-"""DataFrame transformations. They know nothing of paths, so batch jobs and streams share them."""
+"""The transformations and table updates that batch jobs and streams share."""
