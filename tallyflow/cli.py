@@ -16,6 +16,7 @@ from tallyflow.plans.catalog import jobs
 from tallyflow.plans.dashboards.exploration import adhoc_sql_session
 from tallyflow.session import build_session
 from tallyflow.sources.csvfiles import write_csv
+from tallyflow.sources.scratch import temporary_steps
 from tallyflow.sources.versioned import VersionedTable
 from tallyflow.streaming.service import Service
 
@@ -36,8 +37,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _list_jobs(arguments: argparse.Namespace, _: SessionMaker) -> None:
     if arguments.job is None:
-        for name, job in sorted(jobs().items()):
-            print(f"{name:<29} {inspect.getdoc(job).splitlines()[0]}")
+        summaries = [f"{name:<29} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in sorted(jobs().items())]
+        print("".join(summaries), end="")
         return
     job = _job(arguments.job)
     print(inspect.getdoc(job))
@@ -51,12 +52,16 @@ def _run_job(arguments: argparse.Namespace, session: SessionMaker) -> None:
     if unknown := [name for name, _ in arguments.settings if name not in known]:
         raise ValueError(f"{arguments.job} has no setting {', '.join(unknown)}; it has: {', '.join(known) or 'none'}")
     settings = {name: _setting_value(known[name], text) for name, text in arguments.settings}
-    _deliver(job(session(), arguments.folder, **settings), arguments)
+    spark = session()
+    with temporary_steps(spark):
+        _deliver(job(spark, arguments.folder, **settings), arguments)
 
 
 def _run_sql(arguments: argparse.Namespace, session: SessionMaker) -> None:
     parameters = {name: _json_or_text(text) for name, text in arguments.parameters}
-    _deliver(adhoc_sql_session(session(), arguments.folder, arguments.statement, parameters, arguments.role), arguments)
+    spark = session()
+    with temporary_steps(spark):
+        _deliver(adhoc_sql_session(spark, arguments.folder, arguments.statement, parameters, arguments.role), arguments)
 
 
 def _run_service(arguments: argparse.Namespace, session: SessionMaker) -> None:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.session import shuffle_partitions
 from tallyflow.sources.scratch import materialize
 
+# A task mines the baskets of one set only if they hold at most this many items. Busier sets are split first.
+ITEMS_PER_TASK = 200_000
+
 
 def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
     """The sets of two or more `item`s that enough `basket`s contain, with their support and lift.
 
-    FP-growth finds sets of any size without ever listing the pairs in a basket. Rare items, which
-    cannot be part of a frequent set, are removed before baskets are put together. A basket then
-    holds at most `one_in` times the mean basket length, however many lines its document has.
+    Rare items, which cannot be part of a frequent set, are removed before baskets are put together.
+    A basket then holds at most `one_in` times the mean basket length, however many lines its
+    document has.
     """
     contents = materialize(lines.select("basket", "item").dropna().distinct())
     basket_count = contents.agg(F.count_distinct("basket")).first()[0]
@@ -28,15 +31,9 @@ def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") >= 2)
+        .select("items")
     )
-    # The miner rounds its threshold up, so half a basket less keeps float error from raising it.
-    min_support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    partitions = shuffle_partitions(lines.sparkSession)
-    found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
-
-    sets = found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_sort("items").alias("item_set"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
-    )
+    sets = _mine(baskets, needed)
     support = F.col("baskets") / basket_count
     return (
         sets.withColumn("item", F.explode("item_set"))
@@ -44,3 +41,24 @@ def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
         .groupBy(*sets.columns)
         .agg(support.alias("support"), (support / F.product(F.col("item_baskets") / basket_count)).alias("lift"))
     )
+
+
+def _mine(baskets: DataFrame, needed: int) -> DataFrame:
+    """Every `item_set` of two or more that lies in at least `needed` of the `baskets`.
+
+    PrefixSpan grows only sets that are frequent, and takes a basket as a sequence of one step.
+    FP-growth is not used: it ships trees as deep as a basket is long, and a basket of a few
+    hundred items overflows the executor's stack.
+    """
+    count, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
+    miner = PrefixSpan(
+        # The miner rounds its threshold up, so half a basket less keeps float error from raising it.
+        minSupport=min((needed - 0.5) / max(count, 1), 1.0),
+        maxPatternLength=longest or 1,
+        maxLocalProjDBSize=ITEMS_PER_TASK,
+    )
+    sequences = baskets.repartition(shuffle_partitions(baskets.sparkSession)).select(F.array("items").alias("sequence"))
+    found = miner.findFrequentSequentialPatterns(sequences).withColumn("items", F.flatten("sequence"))
+    return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
+        F.array_sort("items").alias("item_set"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
+    )

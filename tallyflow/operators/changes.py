@@ -68,6 +68,12 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def may_have_op(op: str) -> Column:
+    """False only for a raw message that cannot have this `op`, which then need not be parsed."""
+    text = F.col("msg_value")
+    return text.contains(f'"{op}"') | text.contains(f'"\\u{ord(op):04x}"')
+
+
 def has_image() -> Column:
     return F.col("image_side").isNotNull()
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
-from tallyflow.operators.joins import Lookup, attach
+from tallyflow.operators.joins import BROADCAST_LIMIT, Lookup, attach
 from tallyflow.operators.masters import LABELS, MASTER_KEY
 from tallyflow.operators.turnover import is_type
 from tallyflow.schemas import (
@@ -50,10 +50,12 @@ _RECORD_OVERHEAD = 120
 class MasterSnapshot:
     """Master records in a stored table, with the size of each dimension in bytes.
 
-    `others` holds the labels of the records whose code is OTHER, in the dimensions that have one.
+    `small` holds at least the dimensions that can be broadcast, so that their lookups need not scan
+    the large ones. `others` holds the labels of each dimension's record with the code OTHER, if any.
     """
 
     records: DataFrame
+    small: DataFrame
     sizes: Mapping[str, int]
     others: Mapping[str, Row]
 
@@ -65,19 +67,22 @@ class MasterSnapshot:
     @classmethod
     def of_stored(cls, records: DataFrame) -> MasterSnapshot:
         """Measure master records that are read from a table already. One row per dimension is collected."""
-        size = F.sum(F.octet_length(F.concat_ws("", *MASTER_KEY, *LABELS)) + _RECORD_OVERHEAD)
+        length = F.sum(F.octet_length(F.concat_ws("", *MASTER_KEY, *LABELS)) + _RECORD_OVERHEAD)
         other = F.collect_list(F.when(F.col("code") == OTHER, F.struct(*LABELS)))
-        measured = records.groupBy("dimension").agg(size.alias("size"), other.alias("other")).collect()
+        measured = records.groupBy("dimension").agg(length.alias("size"), other.alias("other")).collect()
         sizes = {row.dimension: row.size for row in measured}
-        return cls(records, sizes, {row.dimension: row.other[0] for row in measured if row.other})
+        large = [name for name, size in sizes.items() if size > BROADCAST_LIMIT]
+        small = materialize(records.where(~F.col("dimension").isin(large)).hint("rebalance")) if large else records
+        return cls(records, small, sizes, {row.dimension: row.other[0] for row in measured if row.other})
 
     def lookup(self, codes: Mapping[SourceTable, Column | str]) -> Lookup:
         """The labels of the record that the first non-null one of these codes names in its table."""
         names = [table.name for table in codes]
-        records = self.records.where(F.col("dimension").isin(names))
+        size = sum(self.sizes.get(name, 0) for name in names)
+        records = (self.records if size > BROADCAST_LIMIT else self.small).where(F.col("dimension").isin(names))
         return Lookup(
             records.select(F.concat_ws(":", *MASTER_KEY), F.struct(*LABELS)),
-            sum(self.sizes.get(name, 0) for name in names),
+            size,
             F.coalesce(*[F.concat(F.lit(f"{table.name}:"), code) for table, code in codes.items()]),
         )
 

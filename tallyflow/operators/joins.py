@@ -89,6 +89,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group without putting the group in one task, as a window would.
+
+    Spark splits a hot key only in a join of two fresh shuffles. A plain join would reuse the
+    partitioning of the aggregation, while the null-safe one shuffles the totals anew.
+    """
+    return join_null_safe(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
 def lookup_label(rows: DataFrame, entries: DataFrame, map_name: str, code: str, label: str) -> DataFrame:
     """Add the column `label`, looking `code` up in one of the code-to-label maps; UNKNOWN without a match."""
     chosen = entries.where(F.col("lookup_name") == map_name)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.jsontext import digest, parse_object
-from tallyflow.operators.changes import UPDATE, envelope_type, has_image, open_envelopes
+from tallyflow.operators.changes import UPDATE, envelope_type, has_image, may_have_op, open_envelopes
 from tallyflow.operators.ordering import SlicedWindow
 from tallyflow.schemas import LEDGER, POSITION, Field, SourceTable
 from tallyflow.sources.scratch import materialize
@@ -71,7 +71,7 @@ def field_changes(messages: DataFrame, table: SourceTable) -> DataFrame:
         )
         return F.when(~old.eqNullSafe(new), values)
 
-    updates = open_envelopes(messages, table.fields).where(
+    updates = open_envelopes(messages.where(may_have_op(UPDATE)), table.fields).where(
         (F.col("op") == UPDATE) & F.col("before").isNotNull() & F.col("after").isNotNull()
     )
     changed = F.array_compact(F.array(*[change(field) for field in table.attributes]))

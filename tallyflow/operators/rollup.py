@@ -47,11 +47,6 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(TIME, *DIMENSIONS).agg(*stored_totals())
 
 
-def roll_up(events: DataFrame) -> DataFrame:
-    """Events folded into one stored row per time and combination of the dimensions."""
-    return merge_rows(as_stored_rows(events))
-
-
 def coarsen(rows: DataFrame, grain: str, dimensions: Sequence[str]) -> DataFrame:
     """Stored rows summed per period and the kept dimensions. The period column is named as the grain."""
     if unknown := sorted(set(dimensions).difference(DIMENSIONS)):

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import with_group_totals
 from tallyflow.schemas import DIMENSIONS
+from tallyflow.sources.scratch import materialize
 
 
 def rows_by_role(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -17,20 +19,20 @@ def rows_by_role(rows: DataFrame, rules: DataFrame) -> DataFrame:
     Rows meet roles through an equi-join on each role's first dimension, and the other dimensions
     then weed the pairs out, so a row is never tried against all roles.
     """
-    grants = rules.select("role_name", "dimension_name", "allowed_value").distinct()
     known = F.col("dimension_name").isin(*DIMENSIONS)
     named = rules.agg(F.collect_set(F.when(known, F.col("dimension_name")))).first()[0]
     dimensions = sorted(named) or DIMENSIONS[:1]
 
-    roles = (
-        rules.groupBy("role_name")
-        .agg(F.collect_set("dimension_name").alias("restricted"), F.bool_and(known).alias("valid"))
-        .where("valid")
+    grants = materialize(
+        with_group_totals(
+            rules.select("role_name", "dimension_name", "allowed_value").distinct(),
+            ["role_name"],
+            F.collect_set(F.when(known, F.col("dimension_name"))).alias("restricted"),
+            F.bool_and(known).alias("valid"),
+        ).where("valid")
     )
-    entrances = grants.join(roles, "role_name").where(F.col("dimension_name") == F.array_min("restricted"))
-    values = [
-        F.struct(F.lit(name).alias("dimension_name"), F.col(name).alias("allowed_value")) for name in dimensions
-    ]
+    entrances = grants.where(F.col("dimension_name") == F.array_min("restricted"))
+    values = [F.struct(F.lit(name).alias("dimension_name"), F.col(name).alias("allowed_value")) for name in dimensions]
     pairs = rows.select("*", F.inline(F.array(*values))).join(entrances, ["dimension_name", "allowed_value"])
     for name in dimensions[1:]:
         allowed = grants.where(F.col("dimension_name") == name).select(

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import TimeRange, utc_day
 from tallyflow.operators.enrichment import CUSTOMER_LABELS, MasterSnapshot, attach_item, item_labels
-from tallyflow.operators.rollup import merge_rows, roll_up
+from tallyflow.operators.rollup import as_stored_rows, merge_rows
 from tallyflow.schemas import CATEGORY, CUSTOMER, STORE_COLUMNS, STORE_SCHEMA, UNKNOWN
 from tallyflow.sources.batches import Batch
-from tallyflow.sources.scratch import cached, materialize
-from tallyflow.sources.versioned import VersionedTable
+from tallyflow.sources.scratch import materialize
+from tallyflow.sources.versioned import Version, VersionedTable
+
+# The tag of a write that has one row per time and combination of the dimensions.
+_MERGED = "merged-"
 
 
 @dataclass(frozen=True)
@@ -34,38 +37,50 @@ class RollupStore:
         """The rows as stored, with their `day`. Rows from different batches may still be partial."""
         return self.table.read(spark)
 
-    def load(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows that are rolled up already, such as the history from another store."""
+    def read_merged(self, spark: SparkSession) -> DataFrame:
+        """One row per time and combination of the dimensions. Only days that are not compact are shuffled."""
+        version = self.table.version(spark)
+        unmerged = _unmerged_days(version)
+        compact = version.read(set(version.partitions).difference(unmerged)).select(*STORE_COLUMNS)
+        return compact.unionByName(merge_rows(version.read(unmerged))) if unmerged else compact
+
+    def load(self, rows: DataFrame, batch: Batch | None = None, merge: bool = False) -> int:
+        """Add stored rows, such as the history from another store: as they are, or with partial ones merged."""
+        if merge:
+            return _swap_merged(self.table.version(rows.sparkSession), [], rows, batch)
         return self.table.append(_with_day(rows), batch)
 
     def ingest(self, events: DataFrame, batch: Batch | None = None) -> int:
         """Roll events up and add them to their days, at a cost that does not grow with the store."""
-        return self.load(roll_up(events), batch)
+        return self.load(as_stored_rows(events), batch, merge=True)
 
     def upsert(self, events: DataFrame, batch: Batch | None = None) -> int:
-        """Roll events up and merge them into the rows of their days. Other days are not touched."""
+        """Merge events, which are read twice, into the rows of their days. Other days are not touched."""
         version = self.table.version(events.sparkSession)
         if version.holds(batch):
             return 0
-        with cached(_with_day(roll_up(events))) as fresh:
-            days = self.table.partitions_of(fresh)
-            return version.replace(days, _with_day(merge_rows(fresh.unionByName(version.read(days)))), batch)
+        fresh = _with_day(as_stored_rows(events))
+        days = self.table.partitions_of(fresh)
+        return _swap_merged(version, days, fresh.unionByName(version.read(days)), batch)
 
     def fragmented_days(self, spark: SparkSession, writes: int = 2) -> list[str]:
         """The days whose rows are spread over at least this many writes."""
         return sorted(day for day, ids in self.table.version(spark).writes.items() if len(ids) >= writes)
 
     def compact(self, spark: SparkSession, days: Collection[str] | None = None) -> int:
-        """Merge the partial rows of the given ISO days, or of all. This can run beside the ingest."""
+        """Merge the partial rows of the given ISO days, or of all. This can run beside the ingest.
+
+        Days that are compact already are not read, so the cost follows what has come in since the last time.
+        """
         version = self.table.version(spark)
-        days = version.partitions if days is None else days
-        return version.replace(days, _with_day(merge_rows(version.read(days)))) if days else 0
+        due = [day for day in _unmerged_days(version) if days is None or day in days]
+        return _swap_merged(version, due, version.read(due)) if due else 0
 
     def backfill(self, events: DataFrame, start: date, end: date) -> int:
         """Replace the days from `start` up to but excluding `end` with the events of those days."""
         version = self.table.version(events.sparkSession)
         days = [day for day in version.partitions if start.isoformat() <= day < end.isoformat()]
-        return version.replace(days, _with_day(roll_up(TimeRange(start, end).select(events))))
+        return _swap_merged(version, days, as_stored_rows(TimeRange(start, end).select(events)))
 
     def repair_labels(self, masters: MasterSnapshot) -> DataFrame:
         """Label the rows that were ingested before their item or customer record, and return them.
@@ -87,6 +102,14 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_day())
 
 
+def _swap_merged(version: Version, days: Collection[str], rows: DataFrame, batch: Batch | None = None) -> int:
+    return version.replace(days, _with_day(merge_rows(rows)), batch, _MERGED)
+
+
+def _unmerged_days(version: Version) -> list[str]:
+    return [day for day, ids in version.writes.items() if len(ids) > 1 or not ids[0].startswith(_MERGED)]
+
+
 def _lacks_item() -> Column:
     """The mark that enrichment leaves on a row when it finds no item record."""
     return F.col(CATEGORY).isNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.money import whole_cents
 from tallyflow.functions.utc import utc_year
+from tallyflow.operators.joins import with_group_totals
 from tallyflow.operators.rollup import net_purchases
 from tallyflow.schemas import CATEGORY, PURCHASE, PURCHASE_TYPES
 from tallyflow.sources.landing import Landing
@@ -47,15 +48,12 @@ def purchase_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("total_purchase_turnover").alias("spend"), F.sum("total_quantity").alias("quantity"))
         .withColumn("unit_price", F.col("spend") / F.col("quantity"))
     )
-    markets = (
-        offers.groupBy("year", "item_no")
-        .agg(
-            F.count("*").alias("vendors"),
-            (F.sum("spend") / F.sum("quantity")).alias("item_price"),
-            F.min("unit_price").alias("best_price"),
-        )
-        .where(F.col("vendors") >= 2)
-        .drop("vendors")
+    compared = with_group_totals(
+        offers,
+        ["year", "item_no"],
+        F.count("*").alias("vendors"),
+        (F.sum("spend") / F.sum("quantity")).alias("item_price"),
+        F.min("unit_price").alias("best_price"),
     )
-    compared = offers.join(markets, ["year", "item_no"])
-    return compared.withColumn("price_index", F.try_divide("unit_price", "item_price"))
+    contested = compared.where(F.col("vendors") >= 2).drop("vendors")
+    return contested.withColumn("price_index", F.try_divide("unit_price", "item_price"))

@@ -89,11 +89,10 @@ def salesperson_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def return_to_sale_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer return with the latest earlier sale of the same item to the same customer."""
     landing = Landing(spark, folder)
-    line = [TIME, "document_no", "customer_no", "item_no"]
-    returns = landing.store(SALE_RETURN).groupBy(*line).agg((0.0 - net_sales()).alias("returned"))
-    matched = as_of_join(
-        returns, landing.store(SALE).select(*line), ["customer_no", "item_no"], TIME, ties=["document_no"]
-    )
+    pair = ["customer_no", "item_no"]
+    returns = landing.store(SALE_RETURN).groupBy(*pair, TIME, "document_no").agg((0.0 - net_sales()).alias("returned"))
+    sales = landing.store(SALE).select(*pair, TIME, "document_no").distinct()
+    matched = as_of_join(returns, sales, pair, TIME, ties=["document_no"])
     sale_time = F.col("match")[TIME]
     return matched.select(
         F.col(TIME).alias("return_time"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.money import cents, total
 from tallyflow.functions.utc import period_start, utc_day
-from tallyflow.operators.changes import CREATE, decode, has_image, is_delete, latest_per_key
+from tallyflow.operators.changes import CREATE, decode, has_image, is_delete, latest_per_key, may_have_op
 from tallyflow.operators.charts import share_of
 from tallyflow.operators.quality import chain_breaks, field_changes, image_field_profile, offset_gaps
 from tallyflow.operators.turnover import classify, line_turnover
@@ -105,7 +105,8 @@ def late_posting_profile(spark: SparkSession, folder: str) -> DataFrame:
     Entries are first counted per pair of days. The percentiles are read off those counts, so they
     are exact although no task holds a location's entries.
     """
-    changes = decode(Landing(spark, folder).ledger.read(spark), LEDGER.pick("posting_date", "location_code"))
+    messages = Landing(spark, folder).ledger.read(spark).where(may_have_op(CREATE))
+    changes = decode(messages, LEDGER.pick("posting_date", "location_code"))
     created = changes.where((F.col("op") == CREATE) & F.col("posting_date").isNotNull())
     delays = created.groupBy(
         period_start("month", "msg_time").alias("arrival_month"),

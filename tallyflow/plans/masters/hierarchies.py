@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.money import cents, or_zero, total
 from tallyflow.operators.hierarchy import ancestors, chain_ends
+from tallyflow.operators.joins import with_group_totals
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.rollup import coarsen, net_purchases, net_sales, transactions
 from tallyflow.schemas import CATEGORY, CUSTOMER, ITEM_CATEGORY, SALES_TYPES, SourceTable
@@ -20,10 +21,8 @@ def billing_group_turnover(spark: SparkSession, folder: str) -> DataFrame:
     payers = chain_ends(_links(landing, CUSTOMER)).withColumnsRenamed({"code": "customer_no", "end_code": "payer_no"})
     sales = landing.store(*SALES_TYPES).groupBy("customer_no").agg(net_sales().alias("sales"))
     members = materialize(payers.join(sales, "customer_no", "left"))
-    groups = members.groupBy("payer_no").agg(
-        F.count("*").alias("group_size"), cents(total("sales")).alias("group_sales")
-    )
-    return members.join(groups, "payer_no").select(
+    group = (F.count("*").alias("group_size"), cents(total("sales")).alias("group_sales"))
+    return with_group_totals(members, ["payer_no"], *group).select(
         "customer_no",
         "payer_no",
         "circular",

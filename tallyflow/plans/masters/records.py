@@ -22,7 +22,7 @@ from tallyflow.operators.ordering import as_of_join
 from tallyflow.operators.turnover import line_turnover, turnover_lines
 from tallyflow.schemas import CUSTOMER, ITEM, ITEM_CATEGORY, LEDGER, POSITION, PRODUCT_GROUP, TIME, UNKNOWN
 from tallyflow.sources.landing import Landing
-from tallyflow.sources.scratch import cached, materialize, new_folder
+from tallyflow.sources.scratch import cached, materialize, new_folder, temporary_steps
 from tallyflow.sources.versioned import publish_table
 
 
@@ -43,8 +43,9 @@ def customer_version_history(spark: SparkSession, folder: str, output: str | Non
     A change of name, city or country starts a version, and so do a delete and a return from one.
     """
     changes = read_master_changes(spark, Landing(spark, folder).masters(CUSTOMER))
-    history = version_history(changes, "code", ["label", "city", "country", "deleted"])
-    return publish_table(history.withColumnsRenamed(CUSTOMER_COLUMNS), output or new_folder(spark, "history"))
+    with temporary_steps(spark):
+        history = version_history(changes, "code", ["label", "city", "country", "deleted"])
+        return publish_table(history.withColumnsRenamed(CUSTOMER_COLUMNS), output or new_folder(spark, "history"))
 
 
 def item_as_of_arrival(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,18 +23,21 @@ from tallyflow.sources.versioned import publish_table
 SUMMARY_DIMENSIONS = ("item_no", CATEGORY, "customer_country", "location_code", "transaction_type")
 
 
-def store_with_history(landing: Landing, path: str | None) -> RollupStore:
+def store_with_history(landing: Landing, path: str | None, merge: bool = False) -> RollupStore:
     """The store at `path`, into which the landing folder's history is loaded on first use."""
     store = RollupStore(path or new_folder(landing.spark, "store"))
-    store.load(landing.history(), Batch("history", 0))
+    store.load(landing.history(), Batch("history", 0), merge)
     return store
 
 
 def store_compaction(
     spark: SparkSession, folder: str, output: str | None = None, days: Sequence[str] | None = None
 ) -> DataFrame:
-    """Merge the partial rows that separate ingest batches left, on all or the given ISO days, and return the store."""
-    store = store_with_history(Landing(spark, folder), output)
+    """Merge the partial rows that separate ingest batches left, on all or the given ISO days, and return the store.
+
+    History that is not in the store yet is compacted on its way in, which spares writing it twice.
+    """
+    store = store_with_history(Landing(spark, folder), output, merge=days is None)
     store.compact(spark, days)
     return store.read(spark).select(*STORE_COLUMNS)
 

@@ -1,13 +1,16 @@
-"""The way from ledger changes through published events into the store."""
+"""The way from ledger changes through published events into the store.
+
+These jobs take a backlog in one batch, or in batches of about `intake_limit` messages.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.events import decode_events
-from tallyflow.operators.rollup import merge_rows
 from tallyflow.operators.semantic import STORE_MODEL, ChartRequest
 from tallyflow.operators.store import RollupStore
+from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes
 from tallyflow.plans.store.maintenance import store_with_history
 from tallyflow.schemas import COUNT, EVENT_COLUMNS, TOTALS
 from tallyflow.sources.landing import Landing
@@ -19,13 +22,25 @@ from tallyflow.streaming.runner import StreamSettings
 from tallyflow.streaming.service import Service
 
 
-def turnover_event_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def turnover_event_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int | None = None,
+    types: DocumentTypes = STANDARD_TYPES,
+) -> DataFrame:
     """Stream the ledger into enriched turnover events, publish them as JSON and return them read back."""
-    return _events_in(spark, _publish_events(Landing(spark, folder), output or new_folder(spark, "enrichment")))
+    output = output or new_folder(spark, "enrichment")
+    return _events_in(spark, _publish_events(Landing(spark, folder), output, intake_limit, types))
 
 
 def live_enrichment_service(
-    spark: SparkSession, folder: str, output: str | None = None, endless: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    endless: bool = False,
+    trigger: str = StreamSettings.trigger,
+    types: DocumentTypes = STANDARD_TYPES,
 ) -> DataFrame:
     """Run the standing enrichment service on its one-minute trigger, and return what it has published.
 
@@ -33,33 +48,51 @@ def live_enrichment_service(
     its first trigger, which works off the whole backlog.
     """
     landing, output = Landing(spark, folder), output or new_folder(spark, "service")
-    events = JsonLinesTopic(f"{output}/events")
-    service = Service(landing.ledger, landing.masters(), events, f"{output}/state", intake_limit=None)
+    service = Service(
+        ledger=landing.ledger,
+        masters=landing.masters(),
+        events=JsonLinesTopic(f"{output}/events"),
+        state=f"{output}/state",
+        trigger=trigger,
+        intake_limit=None,
+        document_types=types,
+    )
     service.run(spark, until=lambda queries: not endless and all(query.lastProgress for query in queries))
-    return _events_in(spark, events)
+    return _events_in(spark, service.events)
 
 
-def rollup_ingest_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rollup_ingest_stream(
+    spark: SparkSession, folder: str, output: str | None = None, intake_limit: int | None = None
+) -> DataFrame:
     """Stream the published events into a new store, and return it with its partial rows summed."""
     output = output or new_folder(spark, "ingest")
     store = RollupStore(f"{output}/store")
-    _ingest(spark, Landing(spark, folder).feed, store, output)
-    return merge_rows(store.read(spark))
+    _ingest(spark, Landing(spark, folder).feed, store, output, intake_limit)
+    return store.read_merged(spark)
 
 
-def rollup_store_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rollup_store_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, intake_limit: int | None = None
+) -> DataFrame:
     """Merge the published events into the stored history, and return it with its partial rows summed."""
     landing, output = Landing(spark, folder), output or new_folder(spark, "upsert")
     store = store_with_history(landing, f"{output}/store")
-    _ingest(spark, landing.feed, store, output, merge=True)
-    return merge_rows(store.read(spark))
+    _ingest(spark, landing.feed, store, output, intake_limit, merge=True)
+    return store.read_merged(spark)
 
 
-def ledger_to_dashboard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def ledger_to_dashboard(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int | None = None,
+    types: DocumentTypes = STANDARD_TYPES,
+) -> DataFrame:
     """The whole flow: change topics to JSON events to the store to monthly turnover by category and country."""
     output = output or new_folder(spark, "flow")
     store = RollupStore(f"{output}/store")
-    _ingest(spark, _publish_events(Landing(spark, folder), output), store, output)
+    events = _publish_events(Landing(spark, folder), output, intake_limit, types)
+    _ingest(spark, events, store, output, intake_limit)
     request = ChartRequest(
         metrics=[*TOTALS, COUNT, "documents"],
         dimensions=["item_category_name", "customer_country", "transaction_type"],
@@ -68,12 +101,12 @@ def ledger_to_dashboard(spark: SparkSession, folder: str, output: str | None = N
     return STORE_MODEL.answer(store.read(spark), request)
 
 
-def _publish_events(landing: Landing, output: str) -> Topic:
+def _publish_events(landing: Landing, output: str, intake_limit: int | None, types: DocumentTypes) -> Topic:
     events = JsonLinesTopic(f"{output}/events")
     events.create(landing.spark)
-    settings = StreamSettings.catch_up(f"{output}/checkpoints/enrichment")
+    settings = StreamSettings.catch_up(f"{output}/checkpoints/enrichment", intake_limit)
     masters = FoldedMasters(landing.masters())
-    start_enrichment(landing.spark, landing.ledger, masters, json_sink(events), settings).awaitTermination()
+    start_enrichment(landing.spark, landing.ledger, masters, json_sink(events), settings, types).awaitTermination()
     return events
 
 
@@ -81,7 +114,8 @@ def _events_in(spark: SparkSession, topic: Topic) -> DataFrame:
     return decode_events(topic.read(spark)).select(*EVENT_COLUMNS)
 
 
-def _ingest(spark: SparkSession, feed: Topic, store: RollupStore, output: str, merge: bool = False) -> None:
-    rejects = reject_table(f"{output}/rejects")
-    settings = StreamSettings.catch_up(f"{output}/checkpoints/ingest")
-    start_ingest(spark, feed, store, rejects, settings, merge).awaitTermination()
+def _ingest(
+    spark: SparkSession, feed: Topic, store: RollupStore, output: str, intake_limit: int | None, merge: bool = False
+) -> None:
+    settings = StreamSettings.catch_up(f"{output}/checkpoints/ingest", intake_limit)
+    start_ingest(spark, feed, store, reject_table(f"{output}/rejects"), settings, merge).awaitTermination()

@@ -165,12 +165,18 @@ class ParquetTopic(_FolderTopic):
 
 @dataclass(frozen=True)
 class JsonLinesTopic(_FolderTopic):
-    """Keyless messages in text files, one JSON object per line. They have no position or arrival time."""
+    """Keyless messages in text files, one JSON object per line. They have no position or arrival time.
 
-    message_bytes: int = field(default=550, kw_only=True)
+    LZ4 makes the files about eight times smaller at no cost in time. Choose gzip or none for
+    readers other than Spark and Hadoop.
+    """
+
+    compression: str = "lz4"
+    message_bytes: int = field(default=80, kw_only=True)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         return reader.text(path).toDF("msg_value").to(StructType.fromDDL(MESSAGE_SCHEMA))
 
     def _save(self, messages: DataFrame, folder: str) -> None:
-        messages.select("msg_value").write.text(folder)
+        # A compressed file is read by one task, so files are kept small.
+        messages.select("msg_value").write.option("maxRecordsPerFile", 100_000).text(folder, self.compression)

@@ -129,15 +129,15 @@ class Version:
         with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(*folders).to(StructType.fromDDL(self.table.schema))
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None) -> int:
+    def replace(self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None, tag: str = "") -> int:
         """Swap what this version holds in `partitions` for `rows`, and return the rows written.
 
         Rows that another writer has appended since this version stay, so maintenance can run
-        beside a stream.
+        beside a stream. The id of the new write starts with `tag`.
         """
         if self.holds(batch):
             return 0
-        write = uuid.uuid4().hex
+        write = tag + uuid.uuid4().hex
         written = self._write(rows, self.table.folder(write))
         files = Files(self.spark, self.table.path)
         filled = self._partitions_in(files, write) if written else []

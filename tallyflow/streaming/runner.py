@@ -37,9 +37,9 @@ class StreamSettings:
             raise ValueError("the intake limit must be at least 1")
 
     @classmethod
-    def catch_up(cls, checkpoint: str) -> StreamSettings:
+    def catch_up(cls, checkpoint: str, intake_limit: int | None = None) -> StreamSettings:
         """Settings for working off a backlog of any size at full speed."""
-        return cls(checkpoint, trigger=None, intake_limit=None)
+        return cls(checkpoint, trigger=None, intake_limit=intake_limit)
 
 
 def start_stateless(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:

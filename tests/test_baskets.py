@@ -29,3 +29,10 @@ def test_frequent_sets(spark, min_baskets, one_in, needed):
     found = frequent_sets(frame(spark, lines, "basket string, item string"), min_baskets, one_in)
     assert max(size for _, size, *_ in expected) > 2
     assert_same_rows(rows_of(found), expected)
+
+
+def test_one_basket_may_hold_thousands_of_frequent_items(spark):
+    items = spark.range(6000).selectExpr("id", "format_string('%04d', id) AS item")
+    lines = items.selectExpr("explode(array('a' || (id div 2), 'b' || (id div 2), 'giant')) AS basket", "item")
+    found = frequent_sets(lines, min_baskets=3, one_in=10_000).select("item_set", "baskets")
+    assert rows_of(found) == [([f"{n:04d}", f"{n + 1:04d}"], 3) for n in range(0, 6000, 2)]

@@ -42,7 +42,7 @@ def test_sql_with_parameters(spark, folder, capsys):
 
 def test_a_table_is_read_by_path_and_tells_its_unused_folders(spark, folder, tmp_path, capsys):
     store = str(tmp_path / "store")
-    main(["run", "store_compaction", folder, f"output={store}", "--rows", "0"], spark)
+    main(["run", "store_compaction", folder, f"output={store}", 'days=["2024-01-01"]', "--rows", "0"], spark)
     main(["table", store], spark)
     assert "99.0" in capsys.readouterr().out
     main(["table", store, "--unused"], spark)

@@ -4,14 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators import joins
-from tallyflow.operators.joins import BROADCAST_LIMIT, Lookup, attach
+from tallyflow.operators.joins import BROADCAST_LIMIT, Lookup, attach, with_group_totals
+from tallyflow.session import scoped_settings
 from tests.comparison import plan_of, rows_of
 
 ROWS = 30_000
-
-
-def key_of(row: int) -> int | None:
-    return (7, None, row)[row % 3]
+KEYS = [(7, None, row)[row % 3] for row in range(ROWS)]
+EXPECTED = [(row, key, -key if key is not None and key < ROWS // 2 else None) for row, key in enumerate(KEYS)]
 
 
 def looked_up(spark, size: int):
@@ -20,9 +19,6 @@ def looked_up(spark, size: int):
     return attach(rows, found=Lookup(records, size, F.col("key")))
 
 
-EXPECTED = [(row, key := key_of(row), -key if key is not None and key < ROWS // 2 else None) for row in range(ROWS)]
-
-
 def test_small_records_are_broadcast_and_the_rows_stay_in_place(spark):
     result = looked_up(spark, BROADCAST_LIMIT)
     assert "hashpartitioning" not in plan_of(result)
@@ -36,3 +32,16 @@ def test_large_records_are_joined_with_hot_and_null_keys_spread(spark, as_if_lar
     assert "Broadcast" not in plan_of(result)
     assert rows_of(result) == EXPECTED
     assert max(size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())) < ROWS / 3
+
+
+def test_a_hot_group_is_split_when_it_gets_its_totals(spark, as_if_large):
+    small_limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    with scoped_settings(spark, small_limits):
+        result = with_group_totals(rows, ["key"], F.count("*"))
+        assert rows_of(result) == [(row, row, 1) if row % 3 else (row, -1, ROWS // 3) for row in range(ROWS)]
+        assert "skew=true" in plan_of(result)

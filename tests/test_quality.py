@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from tallyflow.functions.utc import to_datetime
-from tallyflow.operators.quality import chain_breaks, image_field_profile, offset_gaps
+from tallyflow.operators.quality import chain_breaks, field_changes, image_field_profile, offset_gaps
 from tallyflow.schemas import LEDGER
 from tests.builders import change, entry, frame, messages
 from tests.comparison import in_order, rows_of
@@ -31,6 +31,13 @@ def test_a_field_named_twice_counts_by_its_last_value(spark):
     assert rows_of(profile) == [("", "array", 1), ("a", "string", 1), ('b"', "string", 1), ("é", "null", 1)]
 
 
+def test_an_update_is_found_however_its_op_is_spelled(spark):
+    update = change(entry(quantity=2.0), entry(), "u")
+    look_alike = change(entry(item_no="u"), entry(), "d")
+    log = frame(spark, messages([update, update.replace('"u"', r'"\u0075"'), look_alike]))
+    assert rows_of(field_changes(log, LEDGER).select("msg_offset", "new_number")) == [(0, 2.0), (1, 2.0)]
+
+
 def test_only_lost_changes_break_a_chain(spark):
     first, second, lost = (entry(1, sales_amount=amount) for amount in (1.0, 2.0, 3.0))
     sound = [change(first), change(second, first, "u"), change(first)]

@@ -58,6 +58,14 @@ def test_compaction_merges_the_days_that_batches_have_fragmented(spark, store):
     assert content(spark, store) == [(MONDAY, 23.0, 6), (TUESDAY, 4.0, 1)]
 
 
+def test_compact_days_are_neither_compacted_nor_merged_again(spark, store):
+    store.ingest(sales(spark, WEDNESDAY, WEDNESDAY))
+    merged = rows_of(store.read_merged(spark))
+    assert [store.compact(spark) for _ in range(2)] == [2, 0]
+    assert "Exchange" not in plan_of(store.read_merged(spark))
+    assert rows_of(store.read_merged(spark)) == merged and len(merged) == 3
+
+
 def test_a_busy_day_is_split_over_files_and_a_quiet_one_is_not(spark, store):
     columns = [f"timestamp'{MONDAY}T00:00:00Z' AS {TIME}", "md5(string(id)) AS document_no", f"1L AS {COUNT}"]
     store.load(spark.range(40_000).selectExpr(*columns))

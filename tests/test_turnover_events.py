@@ -4,9 +4,10 @@ import json
 
 import pytest
 
+from tallyflow.operators import enrichment, joins
 from tallyflow.operators.changes import decode, latest_per_key
 from tallyflow.operators.events import decode_events
-from tallyflow.operators.rollup import roll_up
+from tallyflow.operators.rollup import as_stored_rows, merge_rows
 from tallyflow.operators.turnover import DocumentTypes, turnover_lines
 from tallyflow.plans.expected import expected_sql
 from tallyflow.plans.ledger.entries import turnover_event_json, turnover_event_table
@@ -119,7 +120,8 @@ def test_partners_follow_the_side_of_the_line(events):
 
 
 def test_rollup_folds_equal_events_and_leaves_out_those_without_time(events):
-    stored = {row[0]: row[1:] for row in rows_of(roll_up(events).select("document_no", *TOTALS, COUNT))}
+    rolled_up = merge_rows(as_stored_rows(events))
+    stored = {row[0]: row[1:] for row in rows_of(rolled_up.select("document_no", *TOTALS, COUNT))}
     assert len(stored) == 8
     assert stored["D1"] == (340.0, 0.0, -6.0, 3)
     assert stored["D6"] == (None, 0.0, 1.0, 1)
@@ -136,6 +138,12 @@ def test_events_survive_the_round_trip_through_json(spark, awkward):
     assert_matches_sql(decoded, awkward, expected_sql("turnover_event_table"))
 
 
+def test_large_and_small_dimensions_can_be_mixed(spark, sample, monkeypatch):
+    for module in (enrichment, joins):
+        monkeypatch.setattr(module, "BROADCAST_LIMIT", 25_000)
+    assert_matches_sql(turnover_event_table(spark, sample, cuts=()), sample, expected_sql("turnover_event_table"))
+
+
 def test_a_repeated_load_adds_nothing_and_the_table_is_plain_parquet(spark, landing, tmp_path, caplog):
     caplog.set_level("INFO", "tallyflow")
     for _ in range(2):
