@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRING_MARK = " "
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,6 +40,23 @@ def parse_object(text: Column, struct_type: str) -> Column:
     return F.inline(F.transform(F.array(parsed), unframe))
 
 
+def mark_strings(text: Column) -> Column:
+    """The same JSON with `STRING_MARK` as the first character of every string, names included.
+
+    A map of strings takes any field, but only with the mark does it still tell `1` from `"1"`.
+    Once escaped quotes are spelled otherwise, a space can follow every quote: after an opening
+    one it is part of the string, and after a closing one it means nothing.
+    """
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit("\\" + character), F.lit(unicode_escape(character)))
+    return F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
+
+
+def unicode_escape(character: str) -> str:
+    """The other way in which JSON can spell a character."""
+    return f"\\u{ord(character):04x}"
+
+
 def digest(text: Column | str) -> Column:
     """32 bytes that stand for a whole message text in shuffles and stream state: its SHA-256."""
     return F.unhex(F.sha2(text, 256))

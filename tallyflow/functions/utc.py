@@ -13,10 +13,9 @@ from tallyflow.schemas import TIME
 Moment = str | int | float | date | datetime
 
 GRAINS = ("day", "week", "month", "quarter", "year")
-CLOCK_GRAINS = {"second": 1, "minute": 60, "hour": 3600}
+GRAIN_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_SECONDS_PER_DAY = 86_400
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
 _ISO_CLOCK = r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_OFFSET = r"[+-]([01]\d|2[0-3]):[0-5]\d"
@@ -44,7 +43,7 @@ def time_slot(time: Column | str, seconds: int) -> Column:
 
 def utc_day(time: Column | str = TIME) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(time_slot(time, _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(time_slot(time, GRAIN_SECONDS["day"]).cast("int"))
 
 
 def utc_year(time: Column | str = TIME) -> Column:
@@ -52,16 +51,21 @@ def utc_year(time: Column | str = TIME) -> Column:
     return F.year(utc_day(time))
 
 
+def truncate(grain: str, time: Column | str = TIME) -> Column:
+    """A timestamp cut to the whole second, minute, hour or UTC day."""
+    return F.timestamp_seconds(time_slot(time, GRAIN_SECONDS[grain]) * GRAIN_SECONDS[grain])
+
+
 def period_start(grain: str, time: Column | str = TIME) -> Column:
     """Where the UTC period around a timestamp starts: a date, or a timestamp for grains below a day.
 
     Weeks start on Monday.
     """
-    if grain in CLOCK_GRAINS:
-        return F.timestamp_seconds(time_slot(time, CLOCK_GRAINS[grain]) * CLOCK_GRAINS[grain])
-    if grain not in GRAINS:
-        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join([*CLOCK_GRAINS, *GRAINS])}")
-    return utc_day(time) if grain == "day" else F.trunc(utc_day(time), grain)
+    if grain in GRAINS:
+        return utc_day(time) if grain == "day" else F.trunc(utc_day(time), grain)
+    if grain in GRAIN_SECONDS:
+        return truncate(grain, time)
+    raise ValueError(f"unknown grain {grain!r}; choose from {', '.join([*GRAIN_SECONDS, *GRAINS[1:]])}")
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -22,15 +22,15 @@ def segment(rows: DataFrame, measures: Sequence[str], segments: int, seed: int =
     logarithms = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in measures]
     moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms]).first()
     scaled = [
-        (value - mean) / spread if spread and spread > NOISE else None
+        (value - mean) / spread if spread and spread > NOISE else F.lit(0.0)
         for value, (mean, spread) in zip(logarithms, moments, strict=True)
     ]
-    if all(coordinate is None for coordinate in scaled):
+    points = rows.withColumn("point", F.array(*scaled)).withColumn("features", array_to_vector("point"))
+    # K-means fails when it is asked for more centres than there are different points.
+    possible = points.select("point").distinct().limit(segments).count()
+    if possible < 2:
         return rows.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
-
-    point = F.array(*[F.lit(0.0) if coordinate is None else coordinate for coordinate in scaled])
-    points = rows.withColumn("point", point).withColumn("features", array_to_vector("point"))
-    clustered = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="cluster").fit(points).transform(points)
+    clustered = KMeans(k=possible, seed=seed, tol=0.01, predictionCol="cluster").fit(points).transform(points)
 
     axes = range(len(measures))
     by_last_measure = Window.partitionBy(F.lit(0)).orderBy(F.reverse("centre"))

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.jsontext import parse_object
+from tallyflow.functions.jsontext import parse_object, unicode_escape
 from tallyflow.schemas import POSITION, Field
 
 SNAPSHOT, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
@@ -71,7 +71,7 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def may_have_op(op: str) -> Column:
     """False only for a raw message that cannot have this `op`, which then need not be parsed."""
     text = F.col("msg_value")
-    return text.contains(f'"{op}"') | text.contains(f'"\\u{ord(op):04x}"')
+    return text.contains(f'"{op}"') | text.contains(f'"{unicode_escape(op)}"')
 
 
 def has_image() -> Column:

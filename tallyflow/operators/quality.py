@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.jsontext import digest, parse_object
+from tallyflow.functions.jsontext import STRING_MARK, digest, mark_strings, parse_object
 from tallyflow.operators.changes import UPDATE, envelope_type, has_image, may_have_op, open_envelopes
 from tallyflow.operators.ordering import SlicedWindow
 from tallyflow.schemas import LEDGER, POSITION, Field, SourceTable
@@ -19,8 +19,8 @@ from tallyflow.sources.scratch import materialize
 # Offsets are unique in a partition, so at most this many runs of them start in one block.
 OFFSET_BLOCK = 1 << 20
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
-_TEXT_MARK = "~"
+# The kind of a JSON value by its first character, once strings are marked. All others are numbers.
+_JSON_KINDS = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def with_ledger_faults(messages: DataFrame) -> DataFrame:
@@ -115,55 +115,34 @@ def chain_breaks(messages: DataFrame, table: SourceTable) -> DataFrame:
 def image_field_profile(messages: DataFrame) -> DataFrame:
     """Per topic, image field and JSON kind of its value: how often and from when to when it was seen.
 
-    A map of strings takes any field but no longer tells `1` from `"1"`, so every JSON string in
-    the message, names included, first gets a mark as its first character.
+    A field that is named twice in one image counts once, by its last value.
     """
-    marked = F.regexp_replace("msg_value", _JSON_STRING, f'"{_TEXT_MARK}$1')
-    payload, before, after = (_TEXT_MARK + name for name in ("payload", "before", "after"))
-    rows = f"struct<`{before}`: map<string, string>, `{after}`: map<string, string>>"
-    parsed = messages.select("topic", "msg_time", parse_object(marked, f"struct<`{payload}`: {rows}>"))
-    image = F.coalesce(F.col("document")[payload][after], F.col("document")[payload][before])
-
-    # Most images have the same names and kinds, so they are counted by shape before fields are split out.
-    shapes = materialize(
-        parsed.where(image.isNotNull())
-        .select(
-            "topic",
-            "msg_time",
-            F.map_keys(image).alias("names"),
-            F.transform(F.map_values(image), _json_kind).alias("kinds"),
-        )
-        .groupBy("topic", "names", "kinds")
-        .agg(F.count("*").alias("images"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
-    )
-    last_place = -F.array_position(F.reverse("names"), F.col("name")).cast("int")
+    shapes = materialize(_image_shapes(messages))
+    start = F.substr("starts", -F.array_position(F.reverse("names"), F.col("name")).cast("int"), F.lit(1))
+    kind = F.coalesce(*[F.when(start == first, name) for first, name in _JSON_KINDS.items()], F.lit("number"))
     profile = (
         shapes.withColumn("name", F.explode(F.array_distinct("names")))
-        .groupBy(
-            "topic",
-            F.substr("name", F.lit(2)).alias("field_name"),
-            F.element_at("kinds", last_place).alias("json_kind"),
-        )
-        .agg(
-            F.sum("images").alias("images"),
-            F.min("first").alias("first_seen"),
-            F.max("last").alias("last_seen"),
-        )
+        .groupBy("topic", F.substr("name", F.lit(2)).alias("field_name"), kind.alias("json_kind"))
+        .agg(F.sum("images").alias("images"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
     topics = shapes.groupBy("topic").agg(F.sum("images").alias("all_images"))
     share = F.col("images") / F.col("all_images")
     return profile.join(topics, "topic").withColumn("share", share).drop("all_images")
 
 
-def _json_kind(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
+def _image_shapes(messages: DataFrame) -> DataFrame:
+    """Images counted by their marked field `names` and by the `starts` of their values, which few differ in."""
+    payload, before, after = (STRING_MARK + name for name in ("payload", "before", "after"))
+    rows = f"struct<`{before}`: map<string, string>, `{after}`: map<string, string>>"
+    parsed = parse_object(mark_strings(F.col("msg_value")), f"struct<`{payload}`: {rows}>")
+    image = F.coalesce(F.col("document")[payload][after], F.col("document")[payload][before])
+    starts = F.array_join(F.transform(F.map_values(image), lambda value: F.substring(value, 1, 1)), "", "n")
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == _TEXT_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+        messages.select("topic", "msg_time", parsed)
+        .where(image.isNotNull())
+        .withColumns({"names": F.map_keys(image), "starts": F.translate(starts, "-123456789", "0" * 10)})
+        .groupBy("topic", "names", "starts")
+        .agg(F.count("*").alias("images"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
     )
 
 

@@ -11,10 +11,10 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.utc import TimeRange, utc_day
+from tallyflow.functions.utc import GRAIN_SECONDS, TimeRange, truncate, utc_day
 from tallyflow.operators.enrichment import CUSTOMER_LABELS, MasterSnapshot, attach_item, item_labels
 from tallyflow.operators.rollup import as_stored_rows, merge_rows
-from tallyflow.schemas import CATEGORY, CUSTOMER, STORE_COLUMNS, STORE_SCHEMA, UNKNOWN
+from tallyflow.schemas import CATEGORY, CUSTOMER, STORE_COLUMNS, STORE_SCHEMA, TIME, UNKNOWN
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.versioned import Version, VersionedTable
@@ -25,9 +25,17 @@ _MERGED = "merged-"
 
 @dataclass(frozen=True)
 class RollupStore:
-    """Stored rows under `path`. Every change is one step that readers see whole or not at all."""
+    """Stored rows under `path`. Every change is one step that readers see whole or not at all.
+
+    Events keep their time to the millisecond, unless a `grain` of a second up to a day folds them further.
+    """
 
     path: str
+    grain: str | None = None
+
+    def __post_init__(self):
+        if self.grain not in (None, *GRAIN_SECONDS):
+            raise ValueError(f"the grain of a store is one of {', '.join(GRAIN_SECONDS)}, not {self.grain!r}")
 
     @property
     def table(self) -> VersionedTable:
@@ -52,14 +60,14 @@ class RollupStore:
 
     def ingest(self, events: DataFrame, batch: Batch | None = None) -> int:
         """Roll events up and add them to their days, at a cost that does not grow with the store."""
-        return self.load(as_stored_rows(events), batch, merge=True)
+        return self.load(self._rows(events), batch, merge=True)
 
     def upsert(self, events: DataFrame, batch: Batch | None = None) -> int:
         """Merge events, which are read twice, into the rows of their days. Other days are not touched."""
         version = self.table.version(events.sparkSession)
         if version.holds(batch):
             return 0
-        fresh = _with_day(as_stored_rows(events))
+        fresh = _with_day(self._rows(events))
         days = self.table.partitions_of(fresh)
         return _swap_merged(version, days, fresh.unionByName(version.read(days)), batch)
 
@@ -80,7 +88,7 @@ class RollupStore:
         """Replace the days from `start` up to but excluding `end` with the events of those days."""
         version = self.table.version(events.sparkSession)
         days = [day for day in version.partitions if start.isoformat() <= day < end.isoformat()]
-        return _swap_merged(version, days, as_stored_rows(TimeRange(start, end).select(events)))
+        return _swap_merged(version, days, self._rows(TimeRange(start, end).select(events)))
 
     def repair_labels(self, masters: MasterSnapshot) -> DataFrame:
         """Label the rows that were ingested before their item or customer record, and return them.
@@ -97,6 +105,9 @@ class RollupStore:
             version.replace(days, version.read(days).where(~unlabelled).unionByName(checked))
         return repaired.select(*STORE_COLUMNS)
 
+    def _rows(self, events: DataFrame) -> DataFrame:
+        return as_stored_rows(events.withColumn(TIME, truncate(self.grain)) if self.grain else events)
+
 
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_day())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.money import cents, denoise, or_zero, ratio, total
-from tallyflow.functions.utc import GRAINS, Moment, TimeRange, period_start, utc_year
+from tallyflow.functions.utc import GRAINS, Moment, TimeRange, period_start
 from tallyflow.operators import charts
 from tallyflow.operators.rollup import net_sales, stored_totals, transactions
 from tallyflow.operators.semantic import STORE_MODEL, ChartRequest
@@ -51,30 +51,33 @@ def time_range_kpis(
     return charts.by_time_range(Landing(spark, folder).store(), periods, metrics)
 
 
-def year_over_year(spark: SparkSession, folder: str, months_back: int = 12) -> DataFrame:
+def year_over_year(
+    spark: SparkSession, folder: str, dimensions: Sequence[str] = ("location_code", CATEGORY), months_back: int = 12
+) -> DataFrame:
     """Each month's sales by location and category against the same month one year earlier."""
-    keys = ["location_code", CATEGORY]
     monthly = (
         Landing(spark, folder)
         .store(*SALES_TYPES)
-        .groupBy(period_start("month").alias("month"), *keys)
+        .groupBy(period_start("month").alias("month"), *dimensions)
         .agg(cents(net_sales()).alias("net_sales"))
     )
     return (
-        monthly.withColumn("prior_sales", charts.months_earlier("net_sales", "month", keys, months_back))
+        monthly.withColumn("prior_sales", charts.months_earlier("net_sales", "month", dimensions, months_back))
         .withColumn("change", cents(F.col("net_sales") - F.col("prior_sales")))
         .withColumn("growth", ratio(F.col("change"), F.col("prior_sales")))
     )
 
 
-def pivot_type_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_type_by_year(
+    spark: SparkSession, folder: str, dimensions: Sequence[str] = ("year", "item_group_name")
+) -> DataFrame:
     """Turnover by year and product group with one column per transaction type, null where there is none."""
     turnover = or_zero("total_sales_turnover") + or_zero("total_purchase_turnover")
     cells = [
         denoise(F.sum(F.when(is_type(kind), turnover))).alias(kind.lower())
         for kind in (*SALES_TYPES, *PURCHASE_TYPES)
     ]
-    groups = Landing(spark, folder).store().groupBy(utc_year().alias("year"), "item_group_name")
+    groups = Landing(spark, folder).store().groupBy(*[STORE_MODEL.dimension(name).alias(name) for name in dimensions])
     return groups.agg(*cells, transactions().alias("transactions"))
 
 

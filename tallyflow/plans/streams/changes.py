@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.money import cents
 from tallyflow.operators.changes import is_delete
 from tallyflow.operators.replica import ledger_replica, master_replica
-from tallyflow.schemas import CAPTURED_TABLES, POSITION
+from tallyflow.schemas import CAPTURED_TABLES, MASTER_TABLES, POSITION, SourceTable
 from tallyflow.sources.landing import CHANGE_ARCHIVES, Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.streaming.corrections import (
@@ -25,17 +25,16 @@ from tallyflow.streaming.replicas import start_ledger_upserts, start_master_upse
 from tallyflow.streaming.routing import ChangeTables, start_routing
 from tallyflow.streaming.runner import StreamSettings
 
-_BY_TOPIC = {table.topic: table for table in CAPTURED_TABLES}
-
 
 def change_topic_routing(
-    spark: SparkSession, folder: str, output: str | None = None, topics: Sequence[str] = tuple(_BY_TOPIC)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    topics: Sequence[str] = tuple(table.topic for table in CAPTURED_TABLES),
 ) -> DataFrame:
     """Split all change messages into a typed table for each of the `topics`, and report on every topic seen."""
-    if not topics or not set(topics) <= set(_BY_TOPIC):
-        raise ValueError(f"choose the topics to capture from {', '.join(_BY_TOPIC)}")
     landing, output = Landing(spark, folder), output or new_folder(spark, "routing")
-    tables = ChangeTables(output, [_BY_TOPIC[topic] for topic in topics])
+    tables = ChangeTables(output, _tables_of(topics, CAPTURED_TABLES))
     sources = [landing.archive(name) for name in CHANGE_ARCHIVES]
     start_routing(spark, sources, tables, _catch_up(output)).awaitTermination()
 
@@ -59,12 +58,22 @@ def change_topic_routing(
     return seen.join(written, "topic", "left").fillna(0)
 
 
-def master_replica_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Keep all seven dimensions in one stored replica that takes in only new messages, and return it."""
+def master_replica_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    topics: Sequence[str] = tuple(table.topic for table in MASTER_TABLES),
+    keep_deleted: bool = True,
+) -> DataFrame:
+    """Keep master tables in one stored replica that takes in only new messages, and return it.
+
+    One `output` serves one choice of `topics`.
+    """
     output = output or new_folder(spark, "masters")
     replica = master_replica(f"{output}/replica")
-    start_master_upserts(spark, Landing(spark, folder).masters(), replica, _catch_up(output)).awaitTermination()
-    return replica.records(spark)
+    sources = Landing(spark, folder).masters(*_tables_of(topics, MASTER_TABLES))
+    start_master_upserts(spark, sources, replica, _catch_up(output)).awaitTermination()
+    return replica.records(spark) if keep_deleted else replica.live(spark)
 
 
 def ledger_replica_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -101,5 +110,12 @@ def intake_windows_stream(spark: SparkSession, folder: str, output: str | None =
     return windows.read(spark)
 
 
+def _tables_of(topics: Sequence[str], tables: Sequence[SourceTable]) -> list[SourceTable]:
+    chosen = [table for table in tables if table.topic in topics]
+    if not chosen or len(chosen) < len(set(topics)):
+        raise ValueError(f"choose topics from {', '.join(table.topic for table in tables)}")
+    return chosen
+
+
 def _catch_up(output: str) -> StreamSettings:
     return StreamSettings.catch_up(f"{output}/checkpoint")

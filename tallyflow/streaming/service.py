@@ -35,6 +35,7 @@ class Service:
     events: Topic
     state: str
     store: str | None = None
+    store_grain: str | None = None
     trigger: str = StreamSettings.trigger
     intake_limit: int | None = StreamSettings.intake_limit
     document_types: DocumentTypes = STANDARD_TYPES
@@ -83,7 +84,8 @@ class Service:
             queries = [enrichment]
             if self.store:
                 rejects = reject_table(f"{self.state}/rejects")
-                ingest = start_ingest(spark, self.events, RollupStore(self.store), rejects, self._settings("ingest"))
+                store = RollupStore(self.store, self.store_grain)
+                ingest = start_ingest(spark, self.events, store, rejects, self._settings("ingest"))
                 stack.callback(ingest.stop)
                 queries.append(ingest)
             yield queries

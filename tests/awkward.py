@@ -36,7 +36,8 @@ LOCATIONS = ["L01", "L02", "l01", *_ODD_CODES]
 SELLERS = ["S1", "S2", "S3", *_ODD_CODES]
 COUNTRIES = ["XA", "XB", "xa", "UNKNOWN", *_ODD_CODES]
 LABELS = [
-    *["UNKNOWN", "Anvil", " Anvil ", None, "", "  ", "\t", " n/a ", "NON AFFECTÉ", "non affecté", " NA"],
+    *["UNKNOWN", "Anvil", " Anvil ", None, "", "  ", "\t", " n/a ", "NON AFFECTÉ"],
+    *["non affecte\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}NA"],
     *['say "hi", \\ back\\', "two\nlines", "cr\r\nlf\r", "～", "\U0001f527", "Quai%", "Quai Est", "x' OR '1'='1"],
 ]
 AMOUNTS = [100.0, 0.1, 0.2, -0.3, 0.005, -0.005, 1.005, 0.0, -0.0, -100.0, 99.995, 1900.0, 33.33, None]

@@ -13,6 +13,8 @@ from tests.builders import write_landing
 
 # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
 SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms2g")
+# Plan small tables like large ones: nothing is broadcast by size, and partitions are not merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -62,10 +64,5 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like large ones: nothing is broadcast by size, and partitions are not merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield

@@ -22,7 +22,7 @@ def outcomes(spark, function, inputs, kind: str = "string") -> dict:
 
 def test_placeholders_become_unknown_and_look_alikes_stay(spark):
     placeholders = [None, "", "  ", " N/A ", "na", "NAV", "Non affecter", "NON AFFECTÉ"]
-    labels = ["  Bob ", "unknown", "\t", " NA", "non affecté", "navy"]
+    labels = ["  Bob ", "unknown", "\t", "\N{NO-BREAK SPACE}NA", "non affecte\N{COMBINING ACUTE ACCENT}", "navy"]
     cases = dict.fromkeys(placeholders, "UNKNOWN") | {label: label for label in labels}
     assert outcomes(spark, clean_label, cases) == cases
 

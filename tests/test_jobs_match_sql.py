@@ -1,33 +1,49 @@
-"""Every job with a fixed result against the SQL that states it."""
+"""Every job against the SQL that states its result: on sample, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyflow.plans.catalog import jobs
 from tallyflow.plans.expected import expected_sql, sql_files
+from tallyflow.session import scoped_settings
 from tests.comparison import assert_matches_sql, plan_of
+from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
 STATED = sorted(set(JOBS) & set(sql_files()))
+CASES = [
+    *[("sample", name) for name in STATED],
+    *[("awkward", name) for name in STATED],
+    *[("empty", name) for name in sorted(JOBS)],
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample, name):
-    result = JOBS[name](spark, sample)
-    assert_matches_sql(result, sample, expected_sql(name))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+def check(spark, folder: str, name: str, settings: dict) -> None:
+    with scoped_settings(spark, settings):
+        result = JOBS[name](spark, folder)
+        if name in STATED:
+            assert_matches_sql(result, folder, expected_sql(name))
+        else:
+            assert result.isEmpty()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, expected_sql(name))
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Small jobs spend their time on planning, so the selected cases run side by side, each in its own session."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def start(tables: str, name: str):
+        settings = AS_IF_LARGE if tables == "awkward" else {}
+        return pool.submit(check, spark.newSession(), request.getfixturevalue(tables), name, settings)
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_matches_sql(result, empty, expected_sql(name))
-    else:
-        assert result.isEmpty()
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["tables"], case["name"]): start(**case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_matches_its_sql(outcomes, tables, name):
+    outcomes[tables, name].result()

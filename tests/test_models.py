@@ -90,6 +90,12 @@ def test_models_cope_with_a_single_sale(spark, tmp_path):
     assert rows_of(predictions.cross_sell_suggestions(spark, folder)) == []
 
 
+def test_equal_customers_share_a_segment_even_if_segments_stay_unused(spark, tmp_path):
+    rows = [stored(sales=sales, customer_no=customer) for customer, sales in (("A", 9.0), ("B", 1.0), ("C", 9.0))]
+    segments = predictions.customer_segments(spark, write_landing(tmp_path, turnover_store=rows))
+    assert rows_of(segments.select("customer_no", "segment")) == [("A", 2), ("B", 1), ("C", 2)]
+
+
 def test_most_items_get_their_own_category_back(spark, large_sample):
     items = table_of(predictions.item_category_suggestion(spark, large_sample))
     labelled = items[items.category_code != "UNKNOWN"]

@@ -15,7 +15,7 @@ from tallyflow.plans.store.maintenance import store_compaction
 from tallyflow.schemas import CATEGORY, COUNT, EVENT_SCHEMA, SALE, STORE_SCHEMA, TIME
 from tallyflow.session import scoped_settings
 from tallyflow.sources.batches import Batch
-from tests.builders import frame, stored, write_landing
+from tests.builders import frame, stored, utc, write_landing
 from tests.comparison import plan_of, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-03-04", "2024-03-05", "2024-03-06"
@@ -50,6 +50,14 @@ def test_an_upsert_merges_once_and_leaves_other_days_alone(spark, store):
     assert folders(spark, store, TUESDAY) == before
 
 
+def test_a_store_with_a_grain_folds_the_events_of_one_period(spark, tmp_path):
+    store = RollupStore(str(tmp_path), grain="hour")
+    store.ingest(sales(spark, f"{MONDAY}T10:00", f"{MONDAY}T10:59:59.999", f"{MONDAY}T11:00"))
+    assert rows_of(store.read(spark).select(TIME, COUNT)) == [(utc(f"{MONDAY}T10:00"), 2), (utc(f"{MONDAY}T11:00"), 1)]
+    with pytest.raises(ValueError, match="not 'month'"):
+        RollupStore(str(tmp_path), grain="month")
+
+
 def test_compaction_merges_the_days_that_batches_have_fragmented(spark, store):
     store.ingest(sales(spark, MONDAY, MONDAY))
     assert store.fragmented_days(spark) == [MONDAY]

@@ -7,7 +7,7 @@ import pytest
 from tallyflow.operators.store import RollupStore
 from tallyflow.plans.catalog import jobs
 from tallyflow.plans.expected import expected_sql
-from tallyflow.schemas import COUNT, ITEM, POSITION, VENDOR
+from tallyflow.schemas import COUNT, CUSTOMER, ITEM, POSITION, VENDOR
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.streaming.enrichment import FoldedMasters, start_enrichment
@@ -128,6 +128,18 @@ def test_only_the_chosen_topics_get_a_table(spark, awkward, tmp_path):
     assert [path.name for path in (tmp_path / "tables").iterdir()] == ["location"]
 
 
+def test_a_late_earlier_change_does_not_bring_a_deleted_customer_back(spark, tmp_path):
+    def customers_after(first: int, *changes: str):
+        folder = write_landing(tmp_path / "landing", customer_changes=messages(changes, CUSTOMER.topic, first))
+        live = JOBS["master_replica_stream"](spark, folder, str(tmp_path), [CUSTOMER.topic], keep_deleted=False)
+        return rows_of(live.select("code", "label"))
+
+    acme = row_of(CUSTOMER, "C1", "Acme")
+    assert customers_after(5, change(None, acme, "d"), None) == []
+    assert customers_after(0, change(acme)) == []
+    assert customers_after(9, change(row_of(CUSTOMER, "C1", "Acme anew"))) == [("C1", "Acme anew")]
+
+
 def test_a_stream_does_not_start_with_a_setting_missing(spark, empty):
     landing, settings = Landing(spark, empty), StreamSettings("checkpoint")
     assert (settings.trigger, settings.intake_limit) == ("1 minute", 10_000)
