@@ -74,8 +74,8 @@ def _read_table(arguments: argparse.Namespace, session: SessionMaker) -> None:
     if table is None:
         raise ValueError(f"there is no versioned table at {arguments.path}")
     if arguments.unused:
-        for folder in table.version(spark).unused_folders():
-            print(folder)
+        for path in table.version(spark).unused_paths():
+            print(path)
     else:
         _deliver(table.read(spark), arguments)
 
@@ -155,6 +155,6 @@ def _parser() -> argparse.ArgumentParser:
 
     table = commands.add_parser("table", parents=[result], help="read a versioned table, such as the store")
     table.add_argument("path")
-    table.add_argument("--unused", action="store_true", help="list the folders that its current version does not read")
+    table.add_argument("--unused", action="store_true", help="list the paths that its current version does not need")
     table.set_defaults(command=_read_table)
     return parser

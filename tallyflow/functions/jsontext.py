@@ -47,9 +47,10 @@ def mark_strings(text: Column) -> Column:
     Once escaped quotes are spelled otherwise, a space can follow every quote: after an opening
     one it is part of the string, and after a closing one it means nothing.
     """
+    respelled = text
     for character in ("\\", '"'):
-        text = F.replace(text, F.lit("\\" + character), F.lit(unicode_escape(character)))
-    return F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
+        respelled = F.replace(respelled, F.lit("\\" + character), F.lit(unicode_escape(character)))
+    return F.replace(F.when(text.contains("\\"), respelled).otherwise(text), F.lit('"'), F.lit('"' + STRING_MARK))
 
 
 def unicode_escape(character: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
-from tallyflow.operators.joins import BROADCAST_LIMIT, Lookup, attach
+from tallyflow.operators.joins import Lookup, attach, broadcast_limit, broadcast_size
 from tallyflow.operators.masters import LABELS, MASTER_KEY
 from tallyflow.operators.turnover import is_type
 from tallyflow.schemas import (
@@ -42,9 +42,6 @@ LINE_KEYS = {
 # The event columns that are copied from a customer record.
 CUSTOMER_LABELS = {"customer_name": "label", "customer_city": "city", "customer_country": "country"}
 
-# What a record takes in a broadcast hash table beyond its text.
-_RECORD_OVERHEAD = 120
-
 
 @dataclass(frozen=True)
 class MasterSnapshot:
@@ -67,11 +64,10 @@ class MasterSnapshot:
     @classmethod
     def of_stored(cls, records: DataFrame) -> MasterSnapshot:
         """Measure master records that are read from a table already. One row per dimension is collected."""
-        length = F.sum(F.octet_length(F.concat_ws("", *MASTER_KEY, *LABELS)) + _RECORD_OVERHEAD)
-        other = F.collect_list(F.when(F.col("code") == OTHER, F.struct(*LABELS)))
-        measured = records.groupBy("dimension").agg(length.alias("size"), other.alias("other")).collect()
+        other = F.collect_list(F.when(F.col("code") == OTHER, F.struct(*LABELS))).alias("other")
+        measured = records.groupBy("dimension").agg(broadcast_size(*MASTER_KEY, *LABELS).alias("size"), other).collect()
         sizes = {row.dimension: row.size for row in measured}
-        large = [name for name, size in sizes.items() if size > BROADCAST_LIMIT]
+        large = [name for name, size in sizes.items() if size > broadcast_limit(records.sparkSession)]
         small = materialize(records.where(~F.col("dimension").isin(large)).hint("rebalance")) if large else records
         return cls(records, small, sizes, {row.dimension: row.other[0] for row in measured if row.other})
 
@@ -79,9 +75,9 @@ class MasterSnapshot:
         """The labels of the record that the first non-null one of these codes names in its table."""
         names = [table.name for table in codes]
         size = sum(self.sizes.get(name, 0) for name in names)
-        records = (self.records if size > BROADCAST_LIMIT else self.small).where(F.col("dimension").isin(names))
+        records = self.records if size > broadcast_limit(self.records.sparkSession) else self.small
         return Lookup(
-            records.select(F.concat_ws(":", *MASTER_KEY), F.struct(*LABELS)),
+            records.where(F.col("dimension").isin(names)).select(F.concat_ws(":", *MASTER_KEY), F.struct(*LABELS)),
             size,
             F.coalesce(*[F.concat(F.lit(f"{table.name}:"), code) for table, code in codes.items()]),
         )

@@ -9,15 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
+from tallyflow.functions.money import or_zero
 from tallyflow.session import shuffle_partitions
 from tallyflow.sources.scratch import materialize
 
-# Records that measure up to this many bytes are sent to every executor.
+# Records that measure up to this many bytes are sent to every executor, unless the setting says otherwise.
 BROADCAST_LIMIT = 128 << 20
+BROADCAST_LIMIT_SETTING = "spark.tallyflow.broadcastLimit"
 # Up to this many rows pick their records out of a large table before the join, which spares it a shuffle.
 FEW_ROWS = 200_000
 
+# The limit in a session that has switched automatic broadcasts off: enough for the setup tables.
+_CAUTIOUS_LIMIT = 1 << 20
+# What a record takes in a broadcast hash table beyond its text.
+_RECORD_OVERHEAD = 120
 _SAMPLED_PER_PARTITION = 1_000
+_SALTS_PER_PARTITION = 16
 _KEY, _SALT, _ROW = "_key", "_salt", "_row"
 
 
@@ -40,7 +47,7 @@ def attach(rows: DataFrame, **lookups: Lookup) -> DataFrame:
     the rows are written once, sampled for their busy keys, and shuffled with those keys salted.
     Shuffles come first, while the rows are still narrow.
     """
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
     large = {name: lookup for name, lookup in lookups.items() if lookup.size > limit}
     if large:
         rows = _attach_by_shuffle(materialize(rows), large)
@@ -51,35 +58,55 @@ def attach(rows: DataFrame, **lookups: Lookup) -> DataFrame:
     return rows
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The greatest `broadcast_size` that may be sent to every executor."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return 0 if switched_off else BROADCAST_LIMIT
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_CAUTIOUS_LIMIT if switched_off else BROADCAST_LIMIT)))
+
+
+def broadcast_size(*texts: str) -> Column:
+    """Aggregate: about how many bytes rows of these text columns take when they are broadcast."""
+    return or_zero(F.sum(F.octet_length(F.concat_ws("", *texts)) + _RECORD_OVERHEAD))
 
 
 def _attach_by_shuffle(stored: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
-    count, salts = stored.count(), shuffle_partitions(stored.sparkSession)
+    count = stored.count()
     # Rows are numbered as they leave their files, so a task that runs again salts them the same way.
-    rows = stored.withColumn(_ROW, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts)))
+    rows = stored.withColumn(_ROW, F.hash(F.monotonically_increasing_id()))
     for name, lookup in lookups.items():
         keys, records = stored.select(lookup.pointer.alias(_KEY)), lookup.records.toDF(_KEY, name)
         if count <= FEW_ROWS:
             records = records.join(keys.distinct(), _KEY, "left_semi")
-        scattered = F.col(_KEY).isNull() | F.col(_KEY).isin(busy_keys(keys, count))
-        copies = records.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(scattered, salts - 1).otherwise(0))))
-        salted = rows.withColumn(_KEY, lookup.pointer).withColumn(_SALT, F.when(scattered, F.col(_ROW)).otherwise(0))
+        salts = _salts_per_key(keys, count)
+        copies = records.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn(_KEY, lookup.pointer).withColumn(_SALT, F.pmod(_ROW, salts))
         rows = salted.join(copies, [_KEY, _SALT], "left").drop(_KEY, _SALT)
     return rows.drop(_ROW)
 
 
-def busy_keys(keys: DataFrame, count: int) -> list:
-    """The values of a single column of `count` rows that would each fill half a shuffle partition or more.
+def _salts_per_key(keys: DataFrame, count: int) -> Column:
+    """Over how many salts a key is spread: one, unless a sample shows it to fill half a shuffle partition.
 
-    They are read off a sample, and there are at most about twice as many of them as partitions.
+    At most about twice as many keys as partitions can be that busy. Each gets salts in proportion
+    to its rows, rounded up to a power of two so that a few set lookups tell the keys apart.
     """
     partitions = shuffle_partitions(keys.sparkSession)
-    sampled = min(count, _SAMPLED_PER_PARTITION * partitions)
-    tallies = keys.dropna().sample(sampled / max(count, 1), seed=0).groupBy(*keys.columns).count()
-    return [key for key, _ in tallies.where(F.col("count") * 2 * partitions >= sampled).collect()]
+    sampled = max(min(count, _SAMPLED_PER_PARTITION * partitions), 1)
+    filled = F.col("count") * partitions / sampled
+    tiers = (
+        keys.sample(sampled / max(count, 1), seed=0)
+        .groupBy(_KEY)
+        .count()
+        .where(filled >= 0.5)
+        .groupBy(F.ceil(F.log2(filled * _SALTS_PER_PARTITION)))
+        .agg(F.collect_list(_KEY), F.bool_or(F.col(_KEY).isNull()))
+        .collect()
+    )
+    choices = [
+        F.when(F.when(F.col(_KEY).isNull(), with_null).otherwise(F.col(_KEY).isin(busy)), 2**power)
+        for power, busy, with_null in tiers
+    ]
+    return F.coalesce(*choices, F.lit(1))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

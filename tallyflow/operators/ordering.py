@@ -64,30 +64,31 @@ class SlicedWindow:
         accumulate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        earlier_rows = Window.partitionBy(_SLICE, *self.keys).orderBy(_ROW)
-        earlier_slices = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(_SLICE)
-
-        def before(value: Column, window) -> Column:
-            return accumulate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        summaries = rows.groupBy(_SLICE, *self.keys).agg(
-            *[summarize(value).alias(name) for name, value in values.items()]
-        )
+        tails = self._last_groups(rows).groupBy(_SLICE, *self.keys)
+        summaries = tails.agg(*[summarize(value).alias(name) for name, value in values.items()])
+        # There is one summary per slice, so they fit in one task and can be broadcast.
+        all_slices = Window.partitionBy(F.lit(0)).orderBy(_SLICE)
+        slices_of_group = Window.partitionBy(F.lit(0), *self.keys).orderBy(_SLICE)
         carried = summaries.select(
-            _SLICE,
+            F.lead(_SLICE).over(all_slices).alias(_SLICE),
             *self.keys,
-            F.struct(*[before(F.col(name), earlier_slices).alias(name) for name in values]).alias(_CARRY),
-            F.row_number().over(earlier_slices).alias("_piece"),
+            F.struct(*[accumulate(F.col(name)).over(slices_of_group).alias(name) for name in values]).alias(_CARRY),
         )
-        # Only one group can cross each bound between slices, so fewer rows than slices are left.
-        carried = F.broadcast(carried.where(F.col("_piece") > 1).drop("_piece"))
-        local = rows.withColumns({name: before(value, earlier_rows) for name, value in values.items()})
+        earlier_rows = Window.partitionBy(_SLICE, *self.keys).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
+        local = rows.withColumns({name: accumulate(value).over(earlier_rows) for name, value in values.items()})
         return (
-            join_null_safe(local, carried, [_SLICE, *self.keys], "left")
+            join_null_safe(local, F.broadcast(carried), [_SLICE, *self.keys], "left")
             .withColumns({name: combine(F.col(name), F.col(_CARRY)[name]) for name in values})
             .drop(_CARRY)
         )
 
+    def _last_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of each slice's last group, which is the only one that can go on in the next slice."""
+        if not self.keys:
+            return rows
+        last = rows.groupBy(_SLICE).agg(F.max_by(F.struct(*self.keys), _ROW).alias("last")).select(_SLICE, "last.*")
+        return join_null_safe(rows, F.broadcast(last), [_SLICE, *self.keys])
+
 
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import with_group_totals
+from tallyflow.operators.joins import broadcast_limit, broadcast_size, with_group_totals
 from tallyflow.schemas import DIMENSIONS
 from tallyflow.sources.scratch import materialize
 
@@ -20,9 +20,6 @@ def rows_by_role(rows: DataFrame, rules: DataFrame) -> DataFrame:
     then weed the pairs out, so a row is never tried against all roles.
     """
     known = F.col("dimension_name").isin(*DIMENSIONS)
-    named = rules.agg(F.collect_set(F.when(known, F.col("dimension_name")))).first()[0]
-    dimensions = sorted(named) or DIMENSIONS[:1]
-
     grants = materialize(
         with_group_totals(
             rules.select("role_name", "dimension_name", "allowed_value").distinct(),
@@ -31,6 +28,11 @@ def rows_by_role(rows: DataFrame, rules: DataFrame) -> DataFrame:
             F.bool_and(known).alias("valid"),
         ).where("valid")
     )
+    named, size = grants.agg(F.collect_set("dimension_name"), broadcast_size("role_name", "allowed_value")).first()
+    dimensions = sorted(named) or DIMENSIONS[:1]
+    if size <= broadcast_limit(rows.sparkSession):
+        grants = F.broadcast(grants)
+
     entrances = grants.where(F.col("dimension_name") == F.array_min("restricted"))
     values = [F.struct(F.lit(name).alias("dimension_name"), F.col(name).alias("allowed_value")) for name in dimensions]
     pairs = rows.select("*", F.inline(F.array(*values))).join(entrances, ["dimension_name", "allowed_value"])

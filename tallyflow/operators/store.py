@@ -102,7 +102,7 @@ class RollupStore:
         repaired = suspects.where("repaired")
         if days := self.table.partitions_of(repaired):
             checked = suspects.where(self.table.in_partitions(days)).drop("repaired")
-            version.replace(days, version.read(days).where(~unlabelled).unionByName(checked))
+            version.replace(days, checked, keep=~unlabelled)
         return repaired.select(*STORE_COLUMNS)
 
     def _rows(self, events: DataFrame) -> DataFrame:

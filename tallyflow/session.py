@@ -23,9 +23,6 @@ RECOMMENDED_SETTINGS = {
     # Every stream works in a copy of the session. Without isolation the copies share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Upload only what a batch changed in stream state, and write keys without looking them up first.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

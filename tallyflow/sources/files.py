@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
+def glob_escape(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds `root`."""
 
@@ -26,11 +32,18 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def remove(self, folder: str) -> None:
-        self._fs.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        """Delete a draft or scratch table that the caller has just written under a name of its own."""
+        self._fs.delete(self._path(path), True)
 
     def names(self, folder: str) -> list[str]:
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path(f"{glob_escape(folder)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
 
     def footprint(self, path: str) -> tuple[int, int, int]:
         """How many files and bytes lie under a path, and when an entry of it last changed."""

@@ -7,7 +7,7 @@ one small numbered file then says which folders make up the table and which batc
     <path>/write=<id>/<partition column>=<value>/part-*.parquet
     <path>/_versions/<number>.json
 
-Nothing is ever deleted, so a running query keeps the version that it started with.
+No data is ever deleted, so a running query keeps the version that it started with.
 """
 
 from __future__ import annotations
@@ -129,16 +129,30 @@ class Version:
         with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(*folders).to(StructType.fromDDL(self.table.schema))
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None, tag: str = "") -> int:
+    def replace(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        batch: Batch | None = None,
+        tag: str = "",
+        keep: Column | None = None,
+    ) -> int:
         """Swap what this version holds in `partitions` for `rows`, and return the rows written.
 
-        Rows that another writer has appended since this version stay, so maintenance can run
-        beside a stream. The id of the new write starts with `tag`.
+        Stored rows that meet `keep` are copied over without a shuffle. Rows that another writer has
+        appended since this version stay, so maintenance can run beside a stream. The id of the new
+        write starts with `tag`.
         """
         if self.holds(batch):
             return 0
+        rows = rows.to(StructType.fromDDL(self.table.schema))
+        if self.table.partition_by:
+            # Rebalancing gives a small partition one file and splits a large one by size.
+            rows = rows.hint("rebalance", self.table.partition_by)
+        if keep is not None:
+            rows = rows.unionByName(self.read(partitions).where(keep))
         write = tag + uuid.uuid4().hex
-        written = self._write(rows, self.table.folder(write))
+        written = write_counted(rows, lambda counted: self._save(counted, self.table.folder(write)))
         files = Files(self.spark, self.table.path)
         filled = self._partitions_in(files, write) if written else []
         dropped = {value: set(self.writes.get(value, ())) for value in partitions}
@@ -149,23 +163,18 @@ class Version:
                 return 0
         return written
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that this version does not read, for a retention job to remove once old."""
-        files = Files(self.spark, self.table.path)
-        names = files.names(self.table.path) if files.exists(self.table.path) else []
-        writes = [name.removeprefix("write=") for name in names if name.startswith("write=")]
-        stored = {self.table.folder(w, value) for w in writes for value in self._partitions_in(files, w)}
-        return sorted(stored.difference(self.folders()))
+    def unused_paths(self) -> list[str]:
+        """The data folders and version files that this version does not need, for a retention job."""
+        files, path = Files(self.spark, self.table.path), self.table.path
+        writes = [name.removeprefix("write=") for name in files.names(path) if name.startswith("write=")]
+        stored = {self.table.folder(write, value) for write in writes for value in self._partitions_in(files, write)}
+        versions = [f"{path}/_versions/{name}" for name in files.names(f"{path}/_versions")]
+        earlier = [version for version in versions if version < _version_file(path, self.number)]
+        return sorted([*earlier, *stored.difference(self.folders())])
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        rows = rows.to(StructType.fromDDL(self.table.schema))
-        column = self.table.partition_by
-        if column is None:
-            return write_counted(rows, lambda counted: counted.write.parquet(folder))
-        with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE):
-            # Rebalancing gives a small partition one file and splits a large one by size.
-            sized = rows.hint("rebalance", column)
-            return write_counted(sized, lambda counted: counted.write.partitionBy(column).parquet(folder))
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE if self.table.partition_by else {}):
+            rows.write.parquet(folder, partitionBy=self.table.partition_by)
 
     def _partitions_in(self, files: Files, write: str) -> list[str]:
         if self.table.partition_by is None:
@@ -194,7 +203,10 @@ class Version:
         }
         draft = f"{self.table.path}/_versions/_draft-{uuid.uuid4().hex}"
         files.write_text(draft, json.dumps(state))
-        return files.claim(draft, _version_file(self.table.path, self.number + 1))
+        if files.claim(draft, _version_file(self.table.path, self.number + 1)):
+            return True
+        files.remove(draft)
+        return False
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -210,11 +222,7 @@ def _version_file(path: str, number: int) -> str:
 
 
 def _latest_state(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """Versions are numbered without gaps, so doubling steps find the last without a listing."""
-    files, number, step = Files(spark, path), 0, 1
-    while step:
-        if files.exists(_version_file(path, number + step)):
-            number, step = number + step, step * 2
-        else:
-            step //= 2
+    files = Files(spark, path)
+    name = files.last_name(f"{path}/_versions", "*.json")
+    number = int(name.removesuffix(".json")) if name else 0
     return number, json.loads(files.read_text(_version_file(path, number))) if number else {}

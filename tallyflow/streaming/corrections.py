@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,23 +34,30 @@ def net_turnover_table(path: str) -> VersionedTable:
     return VersionedTable(path, f"{key}, {columns_ddl(NET_MEASURES, 'double')}, net_entries bigint")
 
 
-def first_copies(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
-    """One of the rows of a stream that are equal in all columns but `ignoring`, in the batch that first has it.
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One of the rows of a stream that share a `digest`, in the batch that first has it.
 
-    State never expires, so copies are recognised however far apart they arrive. Unlike
-    `dropDuplicates`, an aggregation combines copies before the shuffle, so a message that is resent
-    a billion times does not flood one task. A row is new when the batch that first saw it is also
-    the last; in a stream, the current timestamp is that of the batch and stays the same on a retry.
+    State holds only the digests and never expires, so copies are recognised however far apart they arrive.
     """
-    seen = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*[name for name in rows.columns if name not in ignoring])
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            *[F.first(name).alias(name) for name in ignoring],
-        )
-    )
-    return seen.where("is_new").select(*rows.columns)
+    return thin_copies(rows).dropDuplicates(["digest"]).drop("digest")
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose `digest` their task has just seen.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle, so without this step a message
+    that is resent a billion times would flood one task.
+    """
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for chunk in chunks:
+            digests = pc.unique(chunk["digest"])
+            fresh = digests if previous is None else digests.filter(pc.invert(pc.is_in(digests, previous)))
+            yield chunk.take(pc.index_in(fresh, chunk["digest"]))
+            previous = digests
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def start_deduplication(
@@ -57,7 +66,7 @@ def start_deduplication(
     """Append each distinct ledger change to a `distinct_change_table` exactly once."""
     changes = decode(_digested(spark, ledger, settings), LEDGER.fields).where(has_image())
     narrow = changes.select("digest", "change_lsn", "op", *[field.name for field in LEDGER.fields], *POSITION)
-    return start_stateful(first_copies(narrow, ignoring=POSITION).drop("digest"), settings, sink.append)
+    return start_stateful(first_copies(narrow), settings, sink.append)
 
 
 def net_movements(messages: DataFrame, types: DocumentTypes = STANDARD_TYPES, keep: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +114,9 @@ def start_net_turnover(
         version.replace(version.partitions, updated, batch)
 
     movements = net_movements(_digested(spark, ledger, settings), types, keep=["digest"])
-    return start_stateful(first_copies(movements).drop("digest"), settings, book)
+    # The two movements of an update share their message, so each is told apart by its weight.
+    sided = F.concat("digest", F.col("net_entries").cast("string").cast("binary"))
+    return start_stateful(first_copies(movements.withColumn("digest", sided)), settings, book)
 
 
 def _digested(spark: SparkSession, ledger: Topic, settings: StreamSettings) -> DataFrame:

@@ -14,8 +14,12 @@ from tallyflow.sources.scratch import cached
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the keys in state would cost a lookup before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ def start_stateless(rows: DataFrame, settings: StreamSettings, handle: BatchHand
 
 
 def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
-    """Hand the groups of a streaming aggregation that each batch has changed to `handle`.
+    """Hand the rows that each batch of a stream with state has added or changed to `handle`.
 
     No stream here has a watermark, because no message is ever too late. State therefore only
     grows, and goes to RocksDB instead of the heap unless the session names a state store.
@@ -66,7 +70,7 @@ def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandl
                 handle(changed, batch)
 
     spark = rows.sparkSession
-    with scoped_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+    with scoped_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
         return _start(rows, settings, once, "update")
 
 

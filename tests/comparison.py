@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,10 +39,8 @@ def records_of(result: DataFrame) -> list[dict]:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan of a result, with the details of every step."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The text that `explain("formatted")` prints. Printed text cannot be captured safely among threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def in_order(rows) -> list[tuple]:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyflow.session import build_session, scoped_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_landing
@@ -14,7 +15,11 @@ from tests.builders import write_landing
 # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
 SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms2g")
 # Plan small tables like large ones: nothing is broadcast by size, and partitions are not merged.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")

@@ -40,14 +40,15 @@ def test_sql_with_parameters(spark, folder, capsys):
     assert "L02" in printed and "L01" not in printed
 
 
-def test_a_table_is_read_by_path_and_tells_its_unused_folders(spark, folder, tmp_path, capsys):
+def test_a_table_is_read_by_path_and_tells_its_unused_paths(spark, folder, tmp_path, capsys):
     store = str(tmp_path / "store")
     main(["run", "store_compaction", folder, f"output={store}", 'days=["2024-01-01"]', "--rows", "0"], spark)
     main(["table", store], spark)
     assert "99.0" in capsys.readouterr().out
     main(["table", store, "--unused"], spark)
-    (unused,) = capsys.readouterr().out.splitlines()
-    assert unused.startswith(store) and unused.endswith("day=2024-01-01")
+    version, data = capsys.readouterr().out.splitlines()
+    assert version == f"{store}/_versions/000000000001.json"
+    assert data.startswith(store) and data.endswith("day=2024-01-01")
 
 
 @pytest.mark.parametrize(

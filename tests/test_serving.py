@@ -91,6 +91,7 @@ def test_the_grain_and_dimensions_of_a_summary_are_settings(spark, folder):
 
 def test_filters_and_column_choices_reach_the_scan(spark, folder):
     pushed = re.search("PushedFilters: (.*)", plan_of(drill_to_detail(spark, folder)))[1]
-    assert all(test in pushed for test in ("EqualTo(location_code,L01)", "LessThan(__time", "GreaterThanOrEqual(__time"))
+    for condition in ("EqualTo(location_code,L01)", "GreaterThanOrEqual(__time", "LessThan(__time"):
+        assert condition in pushed
     read = re.search("ReadSchema: struct<(.*)>", plan_of(category_share(spark, folder)))[1]
     assert len(read.split(",")) == 4

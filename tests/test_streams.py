@@ -10,6 +10,7 @@ from tallyflow.plans.expected import expected_sql
 from tallyflow.schemas import COUNT, CUSTOMER, ITEM, POSITION, VENDOR
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
+from tallyflow.streaming.corrections import thin_copies
 from tallyflow.streaming.enrichment import FoldedMasters, start_enrichment
 from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import StreamSettings
@@ -66,6 +67,18 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, tmp_path):
     assert set(rows_of(distinct.select(*shared))) < set(every_copy)
 
 
+def test_a_flood_of_copies_leaves_each_task_once(spark):
+    rows = spark.range(90_000, numPartitions=2).selectExpr("binary(string(if(id % 3 = 0, 0, id))) AS digest", "id")
+    assert rows_of(thin_copies(rows).select("id")) == [(n,) for n in range(90_000) if n % 3 or n in (0, 45_000)]
+
+
+def test_an_update_that_changes_no_amount_nets_to_nothing(spark, tmp_path):
+    sale, renumbered = entry(), entry(document_no="D2")
+    log = messages([change(sale), change(renumbered, sale, "u"), change(renumbered, sale, "u")])
+    totals = JOBS["net_turnover_stream"](spark, write_landing(tmp_path, value_entry_changes=log))
+    assert rows_of(totals.select("net_sales", "net_entries")) == [(100.0, 1)]
+
+
 def test_a_return_pushes_a_customer_out_of_the_ranking(spark, tmp_path):
     def leader_after(*events: str):
         folder = write_landing(tmp_path / "landing", turnover_feed=messages(events))

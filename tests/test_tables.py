@@ -1,5 +1,6 @@
 """Stored tables and scratch space: what readers see while writers work, fail or repeat themselves."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -48,7 +49,15 @@ def test_a_reader_keeps_the_version_that_it_started_with(spark, table, rows):
     table.version(spark).replace(["1"], rows((1, "new")))
     assert rows_of(earlier) == [(1, "a"), (2, "b")]
     assert rows_of(table.read(spark)) == [(1, "new"), (2, "b")]
-    assert table.version(spark).unused_folders() == replaced
+    assert table.version(spark).unused_paths() == [f"{table.path}/_versions/000000000001.json", *replaced]
+
+
+def test_a_table_lives_on_without_its_unused_paths(spark, table, rows):
+    table.overwrite(rows((1, "new")))
+    for path in map(Path, table.version(spark).unused_paths()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    table.append(rows((2, "later")))
+    assert rows_of(table.read(spark)) == [(1, "new"), (2, "later")]
 
 
 def test_rows_appended_during_a_replacement_stay(spark, table, rows):

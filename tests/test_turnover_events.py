@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from tallyflow.operators import enrichment, joins
 from tallyflow.operators.changes import decode, latest_per_key
 from tallyflow.operators.events import decode_events
+from tallyflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyflow.operators.rollup import as_stored_rows, merge_rows
 from tallyflow.operators.turnover import DocumentTypes, turnover_lines
 from tallyflow.plans.expected import expected_sql
@@ -27,6 +27,7 @@ from tallyflow.schemas import (
     TOTALS,
     VENDOR,
 )
+from tallyflow.session import scoped_settings
 from tests.builders import change, entry, frame, messages, millis, row_of, utc, write_landing
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -138,10 +139,9 @@ def test_events_survive_the_round_trip_through_json(spark, awkward):
     assert_matches_sql(decoded, awkward, expected_sql("turnover_event_table"))
 
 
-def test_large_and_small_dimensions_can_be_mixed(spark, sample, monkeypatch):
-    for module in (enrichment, joins):
-        monkeypatch.setattr(module, "BROADCAST_LIMIT", 25_000)
-    assert_matches_sql(turnover_event_table(spark, sample, cuts=()), sample, expected_sql("turnover_event_table"))
+def test_large_and_small_dimensions_can_be_mixed(spark, sample):
+    with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: "25000"}):
+        assert_matches_sql(turnover_event_table(spark, sample, cuts=()), sample, expected_sql("turnover_event_table"))
 
 
 def test_a_repeated_load_adds_nothing_and_the_table_is_plain_parquet(spark, landing, tmp_path, caplog):
