@@ -20,7 +20,8 @@ def seed_topic(
 
     Changes keep their partition and order, and only move up behind that partition's snapshot. A
     row that changes later is put in the partition of its first change, so that every reader gets
-    the snapshot first. The other rows are hashed over `partitions`.
+    the snapshot first. The other rows are hashed over `partitions`. Order lies in the positions, so
+    publish the messages to a topic that keeps them, such as a `ParquetTopic`.
     """
     key = table.key.name
     homes = keyed_changes(changes, [table.key]).groupBy(key).agg(F.min("msg_partition").alias("home"))

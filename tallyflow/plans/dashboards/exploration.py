@@ -115,8 +115,8 @@ def semantic_metrics(
 ) -> DataFrame:
     """Answer a chart request that names its metrics, dimensions, grain and filters.
 
-    Further dimensions and metrics can be defined as SQL expressions. With a `role`, only the rows
-    that the role may see count.
+    With a `role`, only the rows that the role may see count. Further dimensions and metrics can be
+    defined as SQL expressions; these are trusted like code and must not come from the role's users.
     """
     request = ChartRequest(metrics, dimensions, grain, filters or {}, TimeRange(start, end))
     model = STORE_MODEL.extend(custom_dimensions, custom_metrics)

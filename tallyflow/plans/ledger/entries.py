@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,18 +59,20 @@ def turnover_event_table(
 ) -> DataFrame:
     """Load enriched events into a typed table in which each can be traced to its ledger message.
 
-    Messages are split into loads by their arrival at the `cuts`. Each load is appended once and
-    logs its row count, so a run that broke off can simply be repeated.
+    Messages are split into loads by their arrival at the `cuts`, and each load logs its row count.
+    Messages that an earlier run has loaded are left out, so a run can be repeated after a failure
+    or to take in what is new.
     """
-    landing = Landing(spark, folder)
+    landing, run = Landing(spark, folder), uuid.uuid4().hex
     table = AppendOnlyTable(output or new_folder(spark, "events"), TRACED_EVENT_SCHEMA)
-    messages = landing.ledger.read(spark)
-    masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
-    for number, arrival in enumerate(TimeRange.split_at(*cuts)):
-        with temporary_steps(spark):
-            events = enrich(turnover_lines(messages.where(arrival.holds("msg_time")), types), masters)
-            written = table.append(events, Batch("loads", number))
-        _log.info("load %d wrote %d events to %s", number, written, table.path)
+    lines = turnover_lines(landing.ledger.read(spark), types, keep=[*POSITION, "msg_time"])
+    if not (loaded := table.read(spark)).isEmpty():
+        lines = lines.join(loaded, list(POSITION), "left_anti")
+    with temporary_steps(spark):
+        masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
+        for number, arrival in enumerate(TimeRange.split_at(*cuts)):
+            written = table.append(enrich(lines.where(arrival.holds("msg_time")), masters), Batch(run, number))
+            _log.info("load %d wrote %d events to %s", number, written, table.path)
     return table.read(spark)
 
 

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from tallyflow.operators.joins import BROADCAST_LIMIT_SETTING
+from tallyflow.plans.store.maintenance import store_with_history
 from tallyflow.session import build_session, scoped_settings
+from tallyflow.sources.landing import Landing
 from tests.awkward import awkward_tables
 from tests.builders import write_landing
 
@@ -62,6 +64,14 @@ def awkward(tmp_path_factory) -> str:
     return write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def live(spark, tmp_path_factory) -> str:
+    """Awkward tables whose history has been loaded into a rollup store, which reports then read."""
+    folder = write_landing(tmp_path_factory.mktemp("live"), **awkward_tables(seed=11))
+    store_with_history(Landing(spark, folder), f"{folder}/turnover_store")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_landing(tmp_path_factory.mktemp("empty"))

@@ -1,4 +1,4 @@
-"""Every job against the SQL that states its result: on sample, awkward and empty tables."""
+"""Every job against the SQL that states its result: on sample, awkward and empty tables and on a live store."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -13,9 +13,11 @@ from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
 STATED = sorted(set(JOBS) & set(sql_files()))
+REPORTS = [name for name in STATED if re.search("analytics|dashboards|health", JOBS[name].__module__)]
 CASES = [
     *[("sample", name) for name in STATED],
     *[("awkward", name) for name in STATED],
+    *[("live", name) for name in REPORTS],
     *[("empty", name) for name in sorted(JOBS)],
 ]
 

@@ -152,6 +152,13 @@ def test_a_repeated_load_adds_nothing_and_the_table_is_plain_parquet(spark, land
     assert [record.args[1] for record in caplog.records] == [12, 0]
 
 
+def test_a_later_run_loads_only_the_new_messages(spark, tmp_path):
+    for offset, cuts in enumerate([(), ("2024-11-01",)]):
+        folder = write_landing(tmp_path / "landing", value_entry_changes=messages([change(entry())], first=offset))
+        table = turnover_event_table(spark, folder, str(tmp_path / "events"), cuts)
+    assert rows_of(table.select("msg_offset")) == [(0,), (1,)]
+
+
 def test_document_type_codes_are_settings(spark):
     ledger = frame(spark, messages([change(entry(document_type=code)) for code in (2, 12, 14)]))
     lines = turnover_lines(ledger, DocumentTypes(sales_invoice=12, sales_credit_memo=14))
