@@ -24,8 +24,8 @@ def parse_object(text: Column, struct_type: str) -> Column:
     frame whose end must be reached. It also reports syntax and type faults alike, so the rare
     faulty text is scanned once more for its syntax alone.
 
-    The result is a generator that yields one row per input row. Spark does not push filters
-    through generators, which keeps later filters on the document from parsing the text again.
+    The result is a generator that yields one row per input row. Spark does not copy a generator
+    into later filters, which keeps those on the document from parsing the text again.
     """
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(framed, f"values array<{struct_type}>, closed boolean, fault string", _STRICT)

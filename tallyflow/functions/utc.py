@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -68,6 +69,15 @@ def period_start(grain: str, time: Column | str = TIME) -> Column:
     raise ValueError(f"unknown grain {grain!r}; choose from {', '.join([*GRAIN_SECONDS, *GRAINS[1:]])}")
 
 
+def periods_of(day: str, grains: Sequence[str]) -> Column:
+    """Generator: the `grain` and `period_start` of the period around a date, for each of the grains."""
+    if unknown := sorted(set(grains).difference(GRAINS)):
+        raise ValueError(f"unknown grains {', '.join(unknown)}; choose from {', '.join(GRAINS)}")
+    starts = {grain: F.col(day) if grain == "day" else F.trunc(day, grain) for grain in grains}
+    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    return F.inline(F.array(*periods))
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real `yyyy-MM-dd` date, or null for any other text."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))

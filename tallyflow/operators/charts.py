@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
 from tallyflow.functions.money import or_zero, ratio, total, whole_cents
-from tallyflow.functions.utc import GRAINS, TimeRange
+from tallyflow.functions.utc import TimeRange, periods_of
 from tallyflow.operators.joins import join_null_safe
 from tallyflow.operators.ordering import SlicedWindow, top_per_group
 from tallyflow.operators.rollup import coarsen, stored_totals
@@ -33,16 +33,7 @@ def with_every(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
 
 def trend(store: DataFrame, grains: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """The stored totals per `grain` and `period_start`. Days are summed once and then regrouped."""
-    if unknown := sorted(set(grains).difference(GRAINS)):
-        raise ValueError(f"unknown grains {', '.join(unknown)}; choose from {', '.join(GRAINS)}")
-    periods = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            (F.col("day") if grain == "day" else F.trunc("day", grain)).alias("period_start"),
-        )
-        for grain in grains
-    ]
-    days = coarsen(store, "day", dimensions).select("*", F.inline(F.array(*periods)))
+    days = coarsen(store, "day", dimensions).select("*", periods_of("day", grains))
     return days.groupBy("grain", "period_start", *dimensions).agg(*stored_totals())
 
 

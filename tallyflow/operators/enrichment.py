@@ -84,7 +84,7 @@ class MasterSnapshot:
 
 
 def master_references(lines: DataFrame) -> DataFrame:
-    """Each turnover line once for every key that applies to its type, as `dimension` and `code`."""
+    """Each turnover line or stored row once for every key that applies to its type, as `dimension` and `code`."""
     sides = {CUSTOMER: SALES_TYPES, SALESPERSON: SALES_TYPES, VENDOR: PURCHASE_TYPES}
     references = [
         F.struct(

@@ -16,6 +16,8 @@ from tallyflow.functions.money import or_zero
 SKETCH_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
+# A stored quantile summary of this size is off by about 0.3% of the ranks.
+QUANTILE_SKETCH_SIZE = 1_000
 # A histogram bin's count is read off this many finer quantiles.
 _STEPS_PER_BIN = 20
 
@@ -50,6 +52,18 @@ def overlap_sizes(first: Column, second: Column) -> tuple[Column, Column, Column
     )
 
 
+def quantile_sketch(amount: Column) -> Column:
+    """Aggregate: a KLL summary of the non-null amounts, which can be stored and merged."""
+    return F.kll_sketch_agg_double(amount, QUANTILE_SKETCH_SIZE)
+
+
+def merged_quantiles(sketch: str, fractions: Mapping[str, float]) -> list[Column]:
+    """Aggregates: the number of `events` and the named quantiles over several `quantile_sketch` summaries."""
+    merged = F.kll_merge_agg_double(sketch)
+    estimates = [F.kll_sketch_get_quantile_double(merged, F.lit(at)).alias(name) for name, at in fractions.items()]
+    return [F.kll_sketch_get_n_double(merged).alias("events"), *estimates]
+
+
 def quantiles(rows: DataFrame, keys: Sequence[str], amount: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group: the exact number of non-null amounts as `events`, and one column per named fraction."""
     estimates = F.percentile_approx(amount, list(fractions.values()), QUANTILE_ACCURACY)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.utc import TimeRange, period_start, utc_year
+from tallyflow.functions.utc import TimeRange, period_start, periods_of, utc_day, utc_year
 from tallyflow.operators import sketches
 from tallyflow.operators.events import timed_events
 from tallyflow.operators.ordering import top_per_group
@@ -16,6 +18,8 @@ from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.sources.versioned import publish_table
 
+FRACTIONS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+
 
 def approx_distinct_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Distinct customers and documents per location, by month and by year.
@@ -32,13 +36,9 @@ def approx_distinct_customers(spark: SparkSession, folder: str, output: str | No
             transactions().alias("transactions"),
         )
     )
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("period_start"))
-        for grain in ("month", "year")
-    ]
     return (
         publish_table(monthly, output or new_folder(spark, "sketches"))
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", periods_of("month", ["month", "year"]))
         .groupBy("grain", "period_start", "location_code")
         .agg(
             sketches.merged_distinct_count("customers").alias("customers"),
@@ -66,11 +66,25 @@ def approx_customer_overlap(spark: SparkSession, folder: str, year: int = 2024)
 def approx_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles and the 95th percentile of sale line amounts, per month and item category."""
     sales = timed_events(Landing(spark, folder).feed.read(spark)).where(is_type(SALE))
-    return sketches.quantiles(
-        sales.withColumn("month", period_start("month")),
-        ["month", CATEGORY],
-        "sales_turnover",
-        {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95},
+    by_month = sales.withColumn("month", period_start("month"))
+    return sketches.quantiles(by_month, ["month", CATEGORY], "sales_turnover", FRACTIONS)
+
+
+def approx_quantile_trend(
+    spark: SparkSession, folder: str, output: str | None = None, grains: Sequence[str] = ("week", "month", "year")
+) -> DataFrame:
+    """Quantiles of sale line amounts per location at any grain, merged from one stored summary per day."""
+    daily = (
+        timed_events(Landing(spark, folder).feed.read(spark))
+        .where(is_type(SALE) & F.col("sales_turnover").isNotNull())
+        .groupBy(utc_day().alias("day"), "location_code")
+        .agg(sketches.quantile_sketch(F.col("sales_turnover")).alias("amounts"))
+    )
+    return (
+        publish_table(daily, output or new_folder(spark, "sketches"))
+        .select("*", periods_of("day", grains))
+        .groupBy("grain", "period_start", "location_code")
+        .agg(*sketches.merged_quantiles("amounts", FRACTIONS))
     )
 
 

@@ -10,6 +10,7 @@ from tallyflow.functions.money import cents, total
 from tallyflow.operators.changes import decode
 from tallyflow.operators.enrichment import LINE_KEYS, master_references
 from tallyflow.operators.history import version_history
+from tallyflow.operators.joins import with_group_totals
 from tallyflow.operators.masters import (
     CUSTOMER_COLUMNS,
     LABELS,
@@ -108,3 +109,16 @@ def late_master_records(spark: SparkSession, folder: str) -> DataFrame:
     arrivals = changes.groupBy(*MASTER_KEY).agg(F.min("msg_time").alias("first_arrival"))
     wait = (F.unix_micros("first_arrival") - F.unix_micros("first_use")) / 1e6
     return uses.join(arrivals, list(MASTER_KEY)).withColumn("wait_seconds", wait).where(wait > 0)
+
+
+def duplicate_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Live customers that share a known name and a country with others, apart from case and outer spaces.
+
+    Each is listed with the first number of its group, under which their turnover could be joined.
+    """
+    customers = current_masters(spark, Landing(spark, folder).masters(CUSTOMER)).withColumnsRenamed(CUSTOMER_COLUMNS)
+    named = materialize(customers.where(~F.col("deleted") & (F.col("customer_name") != UNKNOWN)))
+    likeness = {"name": loosely("customer_name"), "country": loosely("customer_country")}
+    group = (F.min("customer_no").alias("first_customer_no"), F.count("*").alias("records"))
+    grouped = with_group_totals(named.withColumns(likeness), list(likeness), *group)
+    return grouped.where(F.col("records") > 1).select(*CUSTOMER_COLUMNS.values(), "first_customer_no", "records")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyflow.functions.money import cents, total
 from tallyflow.functions.utc import Moment, TimeRange, utc_day
 from tallyflow.operators.charts import with_every
+from tallyflow.operators.enrichment import LINE_KEYS, master_references
+from tallyflow.operators.masters import MASTER_KEY, current_masters
 from tallyflow.operators.rollup import net_purchases, net_sales, transactions
 from tallyflow.operators.turnover import line_turnover, turnover_lines
 from tallyflow.schemas import COUNT, DIMENSIONS, OTHER, TIME, UNKNOWN
@@ -80,3 +82,20 @@ def store_ledger_reconciliation(
         .withColumn("difference", difference)
         .withColumn("agrees", (F.col("difference") == 0) & (F.col("ledger_events") == F.col("stored_events")))
     )
+
+
+def outdated_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored names that differ from their code's current one, and so split a chart that groups by name.
+
+    Rows are summed per code and name before they meet the master records.
+    """
+    landing = Landing(spark, folder)
+    names = [F.when(F.col("dimension") == table.name, F.col(f"{table.name}_name")) for table in LINE_KEYS]
+    labelled = (
+        master_references(landing.store())
+        .groupBy(*MASTER_KEY, F.coalesce(*names).alias("stored_label"))
+        .agg(transactions().alias("events"), F.min(utc_day()).alias("first_day"), F.max(utc_day()).alias("last_day"))
+    )
+    masters = current_masters(spark, landing.masters(*LINE_KEYS))
+    compared = labelled.join(masters.select(*MASTER_KEY, F.col("label").alias("current_label")), list(MASTER_KEY))
+    return compared.where(~F.col("stored_label").eqNullSafe(F.col("current_label")))

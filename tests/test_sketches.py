@@ -78,15 +78,7 @@ def test_summaries_stay_small_and_close_with_many_values(spark):
     assert estimates == pytest.approx([600_000, 600_000, 100_000, 300_000, 200_000, 300_000, 0, 0, 300_000], rel=0.05)
 
 
-def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
-    truth = exact(
-        folder,
-        f"""SELECT date_trunc('month', __time)::DATE, {CATEGORY}, list_sort(list(sales_turnover))
-            FROM ({expected_sql("timed_events")})
-            WHERE transaction_type = 'SALE' AND sales_turnover IS NOT NULL GROUP BY ALL""",
-        2,
-    )
-    estimates = keyed(rows_of(summaries.approx_sale_quantiles(spark, folder)), 2)
+def assert_within_one_percent_of_their_rank(estimates: dict, truth: dict) -> None:
     assert estimates.keys() == truth.keys()
     for key, (amounts,) in truth.items():
         count, *quantiles = estimates[key]
@@ -96,6 +88,28 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
             assert amounts[max(low, 1) - 1] <= estimate <= amounts[min(high, count) - 1]
 
 
+def test_quantiles(spark, folder):
+    truth = exact(
+        folder,
+        f"""SELECT date_trunc('month', __time)::DATE, {CATEGORY}, list_sort(list(sales_turnover))
+            FROM ({expected_sql("timed_events")})
+            WHERE transaction_type = 'SALE' AND sales_turnover IS NOT NULL GROUP BY ALL""",
+        2,
+    )
+    assert_within_one_percent_of_their_rank(keyed(rows_of(summaries.approx_sale_quantiles(spark, folder)), 2), truth)
+
+
+def test_quantiles_merged_from_daily_summaries(spark, folder):
+    truth = exact(
+        folder,
+        f"""SELECT grain, date_trunc(grain, __time)::DATE, location_code, list_sort(list(sales_turnover))
+            FROM (SELECT *, unnest(['week', 'month', 'year']) AS grain FROM ({expected_sql("timed_events")}))
+            WHERE transaction_type = 'SALE' AND sales_turnover IS NOT NULL GROUP BY ALL""",
+        3,
+    )
+    assert_within_one_percent_of_their_rank(keyed(rows_of(summaries.approx_quantile_trend(spark, folder)), 3), truth)
+
+
 def assert_bins_fit(bins: list[tuple], amounts: list[float]) -> None:
     numbers, lowers, uppers, counts = zip(*bins, strict=True)
     assert numbers == tuple(range(1, len(bins) + 1)) and len(bins) <= 50

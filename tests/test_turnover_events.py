@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tallyflow.functions.utc import TimeRange
 from tallyflow.operators.changes import decode, latest_per_key
 from tallyflow.operators.events import decode_events
 from tallyflow.operators.joins import BROADCAST_LIMIT_SETTING
@@ -28,8 +29,9 @@ from tallyflow.schemas import (
     VENDOR,
 )
 from tallyflow.session import scoped_settings
+from tallyflow.sources.landing import Landing
 from tests.builders import change, entry, frame, messages, millis, row_of, utc, write_landing
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 FIRST, SECOND = "2024-01-01", "2024-01-02T00:00:00.123"
 U = "UNKNOWN"
@@ -176,6 +178,13 @@ def test_a_field_is_never_filled_from_the_other_row(spark):
     ]
 
 
+def test_a_filter_on_arrival_reaches_the_scan_and_one_on_content_parses_nothing_again(spark, landing):
+    lines = turnover_lines(Landing(spark, landing).ledger.read(spark), keep=["msg_time"])
+    plan = plan_of(lines.where(TimeRange(end="2024-11-01").holds("msg_time")).where("transaction_type = 'SALE'"))
+    assert "LessThan(msg_time" in plan
+    assert plan.count("from_json") == plan_of(lines).count("from_json") > 0
+
+
 def test_the_latest_row_follows_log_order_however_rows_are_shuffled(spark):
     log = spark.range(20_000).selectExpr("id % 2 AS key", "id % 3 AS msg_partition", "id AS msg_offset").repartition(7)
     assert rows_of(latest_per_key(log, ["key"])) == [(0, 2, 19_994), (1, 2, 19_997)]
