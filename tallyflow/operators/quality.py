@@ -17,7 +17,7 @@ from tallyflow.schemas import LEDGER, POSITION, Field, SourceTable
 from tallyflow.sources.scratch import materialize
 
 # Offsets are unique in a partition, so at most this many runs of them start in one block.
-OFFSET_BLOCK = 1 << 20
+OFFSET_BLOCK = 1 << 16
 
 # The kind of a JSON value by its first character, once strings are marked. All others are numbers.
 _JSON_KINDS = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}

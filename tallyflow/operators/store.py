@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.utc import GRAIN_SECONDS, TimeRange, truncate, utc_day
 from tallyflow.operators.enrichment import CUSTOMER_LABELS, MasterSnapshot, attach_item, item_labels
 from tallyflow.operators.rollup import as_stored_rows, merge_rows
-from tallyflow.schemas import CATEGORY, CUSTOMER, STORE_COLUMNS, STORE_SCHEMA, TIME, UNKNOWN
+from tallyflow.schemas import CATEGORY, CUSTOMER, OTHER, STORE_COLUMNS, STORE_SCHEMA, TIME, UNKNOWN
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.versioned import Version, VersionedTable
@@ -85,7 +85,10 @@ class RollupStore:
         return _swap_merged(version, due, version.read(due)) if due else 0
 
     def backfill(self, events: DataFrame, start: date, end: date) -> int:
-        """Replace the days from `start` up to but excluding `end` with the events of those days."""
+        """Replace the days from `start` up to but excluding `end` with the events of those days.
+
+        Let the streams catch up first: an event that they ingest afterwards would count a second time.
+        """
         version = self.table.version(events.sparkSession)
         days = [day for day in version.partitions if start.isoformat() <= day < end.isoformat()]
         return _swap_merged(version, days, self._rows(TimeRange(start, end).select(events)))
@@ -97,7 +100,7 @@ class RollupStore:
         joined, and only days with a repair are rewritten.
         """
         version = self.table.version(masters.records.sparkSession)
-        unlabelled = _lacks_item() | _lacks_customer()
+        unlabelled = _lacks_item() | _lacks_customer(masters)
         suspects = materialize(_relabel(version.read().where(unlabelled), masters))
         repaired = suspects.where("repaired")
         if days := self.table.partitions_of(repaired):
@@ -126,16 +129,20 @@ def _lacks_item() -> Column:
     return F.col(CATEGORY).isNull()
 
 
-def _lacks_customer() -> Column:
-    """The mark that enrichment leaves on a row when it finds no customer record."""
-    return reduce(and_, [F.col(name).eqNullSafe(UNKNOWN) for name in CUSTOMER_LABELS])
+def _lacks_customer(masters: MasterSnapshot) -> Column:
+    """The mark that enrichment leaves on a row when it finds no customer record.
+
+    All purchases bear it too, with the customer OTHER. They count only if there is such a record.
+    """
+    marked = reduce(and_, [F.col(name).eqNullSafe(UNKNOWN) for name in CUSTOMER_LABELS])
+    return marked if CUSTOMER.name in masters.others else marked & ~F.col("customer_no").eqNullSafe(OTHER)
 
 
 def _relabel(rows: DataFrame, masters: MasterSnapshot) -> DataFrame:
     """The rows with the labels that they lack and that are known now, and whether each was `repaired`."""
     item_due = _lacks_item() & F.col("item").isNotNull()
     customer_labels = {name: F.col(f"customer.{label}") for name, label in CUSTOMER_LABELS.items()}
-    customer_due = _lacks_customer() & reduce(or_, [label != UNKNOWN for label in customer_labels.values()])
+    customer_due = _lacks_customer(masters) & reduce(or_, [label != UNKNOWN for label in customer_labels.values()])
     updates = {
         name: F.when(due, label).otherwise(F.col(name))
         for due, labels in ((item_due, item_labels()), (customer_due, customer_labels))

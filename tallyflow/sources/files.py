@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import threading
 
 from pyspark.sql import SparkSession
@@ -11,11 +10,6 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
-def glob_escape(path: str) -> str:
-    """A glob pattern that matches exactly this path."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
 class Files:
     """The Hadoop file system that holds `root`."""
 
@@ -42,14 +36,9 @@ class Files:
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern."""
-        matches = self._fs.globStatus(self._path(f"{glob_escape(folder)}/{pattern}"))
+        matches = self._fs.globStatus(self._path(f"{folder}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
-    def footprint(self, path: str) -> tuple[int, int, int]:
-        """How many files and bytes lie under a path, and when an entry of it last changed."""
-        summary, status = self._fs.getContentSummary(self._path(path)), self._fs.getFileStatus(self._path(path))
-        return summary.getFileCount(), summary.getLength(), status.getModificationTime()
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -137,7 +137,8 @@ class _FolderTopic(ABC):
         return add_batch(messages, self.path, batch, self._save)
 
     def mark(self, spark: SparkSession) -> Hashable:
-        return Files(spark, self.path).footprint(self.path)
+        """Files are added but never changed, so the names of the visible ones tell the topic's state."""
+        return frozenset(self.read(spark).inputFiles())
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from tallyflow.schemas import POSITION, REJECT_SCHEMA
 from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.scratch import cached
 from tallyflow.sources.topics import Topic
+from tallyflow.sources.versioned import ConcurrentChange
 from tallyflow.streaming.runner import StreamSettings, start_stateless
 
 
@@ -41,7 +44,9 @@ def start_ingest(
         with cached(decoded):
             rejects.append(decoded.where(rejected).hint("rebalance"), batch)
             (store.upsert if merge else store.ingest)(decoded, batch)
-        store.compact(spark, store.fragmented_days(spark, compact_after))
+        # A maintenance job that has just replaced one of these days must not stop the stream.
+        with suppress(ConcurrentChange):
+            store.compact(spark, store.fragmented_days(spark, compact_after))
 
     messages = feed.stream(spark, settings.intake_limit).select(*POSITION, "msg_value")
     decoded = decode_events(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))

@@ -98,6 +98,17 @@ def test_a_repair_is_written_back_and_a_second_one_finds_nothing(spark, store):
     assert rows_of(store.read(spark).select("item_name", CATEGORY)) == [(None, None), (None, None), ("Saw", "K1")]
 
 
+@pytest.mark.parametrize("code", ["C1", "OTHER"])
+def test_a_repair_labels_the_rows_of_any_customer_that_is_known_now(spark, tmp_path, code):
+    unknown = dict.fromkeys(["customer_name", "customer_city", "customer_country"], "UNKNOWN") | {CATEGORY: "K1"}
+    store = RollupStore(str(tmp_path))
+    store.load(frame(spark, [stored(customer_no=number, **unknown) for number in ("C1", "OTHER", None)], STORE_SCHEMA))
+    customer = {"dimension": "customer", "code": code, "label": "Acme", "city": "UNKNOWN", "country": "XA"}
+    repaired = store.repair_labels(MasterSnapshot.take(frame(spark, [customer], MASTER_SCHEMA)))
+    assert rows_of(repaired.select("customer_no", "customer_name")) == [(code, "Acme")]
+    assert store.read(spark).count() == 3
+
+
 def test_reports_follow_a_store_in_the_landing_folder_and_read_only_their_days(spark, tmp_path):
     folder = write_landing(tmp_path, turnover_store=HISTORY)
     live = RollupStore(f"{folder}/turnover_store")

@@ -10,6 +10,7 @@ from tallyflow.plans.expected import expected_sql
 from tallyflow.schemas import COUNT, CUSTOMER, ITEM, POSITION, VENDOR
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
+from tallyflow.sources.versioned import ConcurrentChange
 from tallyflow.streaming.corrections import thin_copies
 from tallyflow.streaming.enrichment import FoldedMasters, start_enrichment
 from tallyflow.streaming.ingest import reject_table, start_ingest
@@ -135,6 +136,15 @@ def test_the_ingest_sets_bad_messages_aside_and_compacts_as_it_goes(spark, tmp_p
     assert rows_of(rejects.read(spark).select("msg_offset", "reason")) == [(1, "bad_time"), (3, "bad_time")]
 
 
+def test_the_ingest_goes_on_when_maintenance_gets_to_a_day_first(spark, tmp_path, monkeypatch):
+    def overtaken(*_):
+        raise ConcurrentChange
+
+    monkeypatch.setattr(RollupStore, "compact", overtaken)
+    folder = write_landing(tmp_path, turnover_feed=messages([event()]))
+    assert rows_of(JOBS["rollup_ingest_stream"](spark, folder).select(COUNT)) == [(1,)]
+
+
 def test_only_the_chosen_topics_get_a_table(spark, awkward, tmp_path):
     report = JOBS["change_topic_routing"](spark, awkward, str(tmp_path), topics=["erp.location"])
     assert rows_of(report.where("captured OR rows_written > 0").select("topic")) == [("erp.location",)]
