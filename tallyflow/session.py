@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# JSON messages compress about fifteenfold, so a small split already holds a lot of parsing.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +19,7 @@ RECOMMENDED_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # JSON messages compress about fifteenfold, so a small split already holds a lot of parsing.
-    "spark.sql.files.openCostInBytes": "512k",
+    **SMALL_SPLITS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream works in a copy of the session. Without isolation the copies share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -54,3 +55,8 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `scoped_settings`, but only for the settings that the session has not set itself."""
+    return scoped_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()})

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.session import scoped_settings
+from tallyflow.session import SMALL_SPLITS, scoped_defaults
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import cached
 
@@ -69,8 +69,7 @@ def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandl
             if changed.count():
                 handle(changed, batch)
 
-    spark = rows.sparkSession
-    with scoped_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+    with scoped_defaults(rows.sparkSession, _STATE_DEFAULTS):
         return _start(rows, settings, once, "update")
 
 
@@ -81,10 +80,7 @@ def _start(rows: DataFrame, settings: StreamSettings, handle: BatchHandler, mode
         handle(batch_rows, Batch(query_id, number))
 
     trigger = {"processingTime": settings.trigger} if settings.trigger else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", settings.checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(deliver)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", settings.checkpoint).trigger(**trigger)
+    # A stream keeps the settings that are in force when it starts.
+    with scoped_defaults(rows.sparkSession, SMALL_SPLITS):
+        return writer.foreachBatch(deliver).start()

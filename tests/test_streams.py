@@ -80,6 +80,13 @@ def test_an_update_that_changes_no_amount_nets_to_nothing(spark, tmp_path):
     assert rows_of(totals.select("net_sales", "net_entries")) == [(100.0, 1)]
 
 
+def test_state_goes_to_rocksdb_without_a_change_to_the_callers_session(spark, awkward, tmp_path):
+    before = spark.conf.getAll
+    JOBS["intake_windows_stream"](spark, awkward, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_return_pushes_a_customer_out_of_the_ranking(spark, tmp_path):
     def leader_after(*events: str):
         folder = write_landing(tmp_path / "landing", turnover_feed=messages(events))
