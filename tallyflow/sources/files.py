@@ -20,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
