@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.labels import or_unknown
 from tallyflow.operators.ordering import SlicedWindow, top_per_group
 from tallyflow.schemas import CATEGORY, TIME, UNKNOWN
+from tallyflow.session import shuffle_partitions
 from tallyflow.sources.scratch import materialize
 
 # A customer's own taste is blended with this many purchases of the average customer.
@@ -39,11 +40,9 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
     # Places are listed in blocks, so that the busiest customer does not need one huge array.
     last = F.col("items") + count - 1
-    candidates = (
-        tastes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANK_BLOCK))))
-        .withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + _RANK_BLOCK - 1, last))))
-        .join(shelves, ["shelf", "rank"])
-    )
+    blocks = tastes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANK_BLOCK))))
+    places = blocks.withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + _RANK_BLOCK - 1, last))))
+    candidates = read_shelves(places, shelves, count)
     favour = F.when(F.col("shelf") == _WHOLE_RANGE, 0).otherwise(F.col("items") * F.col("shelf_share"))
     weighed = (
         candidates.groupBy("customer_no", "item_no")
@@ -56,6 +55,18 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     )
 
 
+def read_shelves(places: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Each customer's places with the items that stand there.
+
+    Everybody reads the first `count` ranks, and ever fewer read on. An item is therefore copied in inverse
+    proportion to its rank, and its readers are dealt over the copies.
+    """
+    partitions = shuffle_partitions(places.sparkSession)
+    copies = F.ceil(partitions * count / F.greatest(F.col("rank"), F.lit(max(count, 1))))
+    copied = shelves.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return places.withColumn("copy", F.pmod(F.xxhash64("customer_no"), copies)).join(copied, ["shelf", "rank", "copy"])
+
+
 def _shelves(bought: DataFrame) -> DataFrame:
     """Every item on its two shelves, with its `rank` from 0 and its shares of buyers."""
     category_shelf = F.concat(F.lit("category "), or_unknown(F.col("filed")[CATEGORY]))
@@ -67,7 +78,7 @@ def _shelves(bought: DataFrame) -> DataFrame:
     sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     return materialize(
         window.sum_before(shelved, rank=F.lit(1))
-        .join(sizes, "shelf")
+        .join(materialize(sizes), "shelf")
         .select(
             "shelf",
             "rank",

@@ -13,7 +13,11 @@ from tallyflow.sources.scratch import materialize
 
 # A day's weight in a series' level halves with every so many days of age.
 HALF_LIFE_DAYS = 120
+# A month's factor is drawn toward 1 as if so many ordinary days of it had been seen too.
+PRIOR_DAYS = 3
 _YEAR = 364
+# Percentiles take whole numbers as weights, so a day without age counts this many times.
+_FULL_WEIGHT = 1_000_000
 
 
 def forecast_daily(
@@ -23,7 +27,7 @@ def forecast_daily(
 
     Only earlier days are learned from, with missing ones as zeros. A single series is too noisy to
     show its own seasons, so the patterns come from the sum of all. The band spans the middle
-    `coverage` of the series' errors on that weekday during the last year.
+    `coverage` of the series' errors on that weekday, which are weighted by age like the level.
     """
     past = daily.where(F.col("day") < start)
     history = materialize(fill_calendar(past, [key], amount, start - timedelta(days=1)))
@@ -35,12 +39,8 @@ def forecast_daily(
         or_zero(ratio(F.sum(weight * F.col(amount)), F.sum(weight * pattern))).alias("level")
     )
     forecast = F.col("level") * pattern + 0.0
-    errors = (
-        history.where(age <= _YEAR)
-        .join(levels, key)
-        .groupBy(key, F.weekday("day").alias("weekday"))
-        .agg(F.percentile(F.col(amount) - forecast, [(1 - coverage) / 2, (1 + coverage) / 2]).alias("errors"))
-    )
+    band = F.percentile(F.col(amount) - forecast, [(1 - coverage) / 2, (1 + coverage) / 2], F.ceil(weight * _FULL_WEIGHT))
+    errors = history.join(levels, key).groupBy(key, F.weekday("day").alias("weekday")).agg(band.alias("errors"))
     return (
         levels.dropna(subset=[key])
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -61,22 +61,24 @@ def _calendar_pattern(totals: DataFrame) -> Column:
     """The factor by which a `day` differs from an average one, for its weekday and its month.
 
     Days are measured against the mean of the year around them, which keeps growth out of the
-    seasons. With less than a year of history, only the weekdays count. `totals` has one row per day.
+    seasons. A day is evidence of its month's season only as far as that year is known, so a short
+    history gives nearly flat months. `totals` has one row per day.
     """
     year_around = Window.partitionBy(F.lit(0)).orderBy("day_no").rowsBetween(-_YEAR // 2, _YEAR // 2 - 1)
     cycles = {"weekday": F.weekday("day"), "month": F.month("day") - 1}
     positions = [F.struct(F.lit(name).alias("cycle"), place.alias("place")) for name, place in cycles.items()]
     measured = (
-        totals.withColumn("usual", F.avg("amount").over(year_around))
-        .select("amount", "usual", F.inline(F.array(*positions)))
+        totals.withColumns({"usual": F.avg("amount").over(year_around), "known": F.count("*").over(year_around) / _YEAR})
+        .select("amount", "usual", "known", F.inline(F.array(*positions)))
         .groupBy("cycle", "place")
-        .agg(ratio(F.sum("amount"), F.sum("usual")).alias("factor"), F.count("*").alias("days"))
+        .agg(ratio(F.sum("amount"), F.sum("usual")).alias("factor"), F.sum(F.col("known") ** 2).alias("evidence"))
+        .dropna()
         .collect()
     )
 
-    def factor(cycle: str) -> Column:
-        known = {row.place: row.factor for row in measured if row.cycle == cycle and row.factor is not None}
+    def factor(cycle: str, prior_days: float) -> Column:
+        rows = [row for row in measured if row.cycle == cycle]
+        known = {row.place: 1 + (row.factor - 1) * row.evidence / (row.evidence + prior_days) for row in rows}
         return F.lit([known.get(place, 1.0) for place in range(12)])[cycles[cycle]]
 
-    has_a_year = sum(row.days for row in measured if row.cycle == "month") >= _YEAR
-    return factor("weekday") * factor("month") if has_a_year else factor("weekday")
+    return factor("weekday", 0) * factor("month", PRIOR_DAYS)

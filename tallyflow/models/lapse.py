@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from tallyflow.functions.utc import utc_day
 from tallyflow.sources.scratch import materialize
 
-# How many earlier periods the model learns from.
 TRAINING_PERIODS = 3
 _RECENT_SPANS = (30, 90, 180, 365)
 
 
-def lapse_risk(sales: DataFrame, as_of: date, months: int = 3) -> DataFrame:
+def lapse_risk(sales: DataFrame, as_of: date, months: int = 3, training_periods: int = TRAINING_PERIODS) -> DataFrame:
     """For every customer with a sale before `as_of`: the `risk` of none in the next months.
 
-    The model is a logistic regression. It learns from the same question asked at earlier dates,
-    whose answers were all known by `as_of`. Later sales only fill `lapsed`, the true outcome.
+    The model is a logistic regression. It learns from the same question asked about every customer at
+    the start of each of the last `training_periods` periods, whose answers were all known by `as_of`.
+    Features always cover a customer's whole history. Later sales only fill `lapsed`, the true outcome.
     """
-    cases = materialize(_cases(sales, as_of, months)).withColumn("features", array_to_vector("features"))
+    cases = materialize(_cases(sales, as_of, months, training_periods))
+    cases = cases.withColumn("features", array_to_vector("features"))
     current = cases.where(F.col("periods_back") == 0)
     training = cases.where(F.col("periods_back") > 0).withColumn("label", F.col("lapsed").cast("double"))
 
@@ -37,14 +38,14 @@ def lapse_risk(sales: DataFrame, as_of: date, months: int = 3) -> DataFrame:
     return scored.select("customer_no", "lapsed", F.round("risk", 8).alias("risk"))
 
 
-def _cases(sales: DataFrame, as_of: date, months: int) -> DataFrame:
+def _cases(sales: DataFrame, as_of: date, months: int, periods: int) -> DataFrame:
     """Every customer as seen at `as_of` and at each earlier date, with what they did next."""
     cutoff = F.add_months(F.lit(as_of), -months * F.col("periods_back"))
     days = (
         sales.dropna(subset=["customer_no"])
         .select("customer_no", utc_day().alias("day"))
         .distinct()
-        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(periods))))
         .withColumn("age", F.when(F.col("day") < cutoff, F.datediff(cutoff, "day")))
         .where(F.col("day") < F.add_months(cutoff, months))
     )

@@ -12,7 +12,7 @@ from tallyflow.functions.utc import TimeRange, utc_day
 from tallyflow.models.categories import suggest_categories
 from tallyflow.models.cross_sell import recommend
 from tallyflow.models.forecast import forecast_daily
-from tallyflow.models.lapse import lapse_risk
+from tallyflow.models.lapse import TRAINING_PERIODS, lapse_risk
 from tallyflow.models.segments import segment
 from tallyflow.operators.customers import buying_profiles
 from tallyflow.operators.masters import current_masters, records_of
@@ -38,9 +38,14 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
     return segment(profiles, ["recency_days", "invoices", "net_sales"], segments)
 
 
-def customer_lapse_risk(spark: SparkSession, folder: str, as_of: str = "2024-10-01") -> DataFrame:
-    """Each customer's risk of buying nothing in the quarter from `as_of`, beside whether that came true."""
-    return lapse_risk(Landing(spark, folder).store(SALE), date.fromisoformat(as_of))
+def customer_lapse_risk(
+    spark: SparkSession, folder: str, as_of: str = "2024-10-01", training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
+    """Each customer's risk of buying nothing in the quarter from `as_of`, beside whether that came true.
+
+    The model is fitted on the outcomes of the `training_periods` quarters before.
+    """
+    return lapse_risk(Landing(spark, folder).store(SALE), date.fromisoformat(as_of), training_periods=training_periods)
 
 
 def item_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:

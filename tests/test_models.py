@@ -1,15 +1,18 @@
 """Learned models: their accuracy on data that they have not seen, and the rules that hold on any data."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import to_datetime
 from tallyflow.models.categories import suggest_categories
-from tallyflow.models.cross_sell import SMOOTHING
+from tallyflow.models.cross_sell import SMOOTHING, read_shelves
+from tallyflow.models.forecast import forecast_daily
 from tallyflow.plans.estimates import predictions
 from tallyflow.plans.expected import expected_sql
 from tallyflow.schemas import CATEGORY, TIME
@@ -60,6 +63,39 @@ def test_the_forecast_beats_each_locations_mean(spark, large_sample):
     assert 0.7 < days.actual.between(days.lower_bound, days.upper_bound).mean() < 0.93
 
 
+def december_forecast(spark, history_days: int, amount) -> tuple:
+    """The forecast and its bounds for 10 December 2024 from one made-up series that ends in October."""
+    start = date(2024, 11, 1)
+    days = [start - timedelta(days=age) for age in range(1, history_days + 1)]
+    daily = frame(spark, [("L1", day, amount(day)) for day in days], "key string, day date, amount double")
+    return rows_of(forecast_daily(daily, "key", "amount", start, 40))[-1][2:]
+
+
+def test_one_more_day_of_history_hardly_changes_a_forecast(spark):
+    shorter, longer = (december_forecast(spark, days, lambda day: 180.0 if day.month == 12 else 100.0) for days in (363, 364))
+    assert shorter[0] == pytest.approx(longer[0], rel=0.01) and longer[0] > 130
+
+
+def test_errors_of_more_than_a_year_ago_still_widen_the_band(spark):
+    def erratic_long_ago(day: date) -> float:
+        return 100.0 if day >= date(2023, 11, 1) else 1_000.0 * (day.weekday() == 1) + 100.0
+
+    forecast, lower, upper = december_forecast(spark, 1_500, erratic_long_ago)
+    assert upper > forecast + 100
+
+
+def test_the_periods_that_the_lapse_model_learns_from_are_a_setting(spark, sample):
+    risks = predictions.customer_lapse_risk(spark, sample, training_periods=0)
+    assert rows_of(risks.select("risk").distinct()) == [(0.5,)]
+
+
+def test_the_readers_of_a_shelfs_first_place_are_spread_over_tasks(spark, as_if_large):
+    places = spark.range(8_000).selectExpr("string(id) AS customer_no", "'all' AS shelf", "0L AS rank")
+    read = read_shelves(places, spark.range(50).selectExpr("'all' AS shelf", "id AS rank"), 10)
+    sizes = [size for _, size in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 8_000 and max(sizes) < 4_000
+
+
 def test_lapsed_customers_have_the_higher_risks(spark, large_sample):
     customers = table_of(predictions.customer_lapse_risk(spark, large_sample))
     statement = f"""SELECT customer_no, NOT bool_or(quarter = '2024-10-01') FROM ({expected_sql("stored_rows")})
