@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.session import shuffle_partitions
 from tallyflow.sources.scratch import materialize
 
-# A task mines the baskets of one set only if they hold at most this many items. Busier sets are split first.
-ITEMS_PER_TASK = 200_000
+# The longest baskets are held as the bits of one number per item.
+_MAX_LONG_BASKETS = 62
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
@@ -18,21 +18,19 @@ def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
 
     Rare items, which cannot be part of a frequent set, are removed before baskets are put together.
     A basket then holds at most `one_in` times the mean basket length, however many lines its
-    document has.
+    document has. The longest few, too few to make a set frequent alone, are never split into sets:
+    they only count toward the sets of the others.
     """
     contents = materialize(lines.select("basket", "item").dropna().distinct())
     basket_count = contents.agg(F.count_distinct("basket")).first()[0]
     needed = max(min_baskets, -(-basket_count // one_in), 1)
-    items = materialize(
-        contents.groupBy("item").agg(F.count("*").alias("item_baskets")).where(F.col("item_baskets") >= needed)
-    )
-    baskets = materialize(
-        contents.join(items, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
-    )
+    lengths = contents.groupBy("basket").count().orderBy(F.desc("count"), "basket")
+    longest = [row.basket for row in lengths.take(min(needed - 1, _MAX_LONG_BASKETS))]
+    bit = F.coalesce(*[F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(longest)], F.lit(0))
+    counted = contents.groupBy("item").agg(F.count("*").alias("item_baskets"), F.sum(bit).alias("in_longest"))
+    items = materialize(counted.where(F.col("item_baskets") >= needed))
+    members = F.collect_list(F.struct(F.col("item").alias("name"), "in_longest"))
+    baskets = contents.where(bit == 0).join(items, "item").groupBy("basket").agg(members.alias("items"))
     sets = _mine(baskets, needed)
     support = F.col("baskets") / basket_count
     return (
@@ -46,19 +44,29 @@ def frequent_sets(lines: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
 def _mine(baskets: DataFrame, needed: int) -> DataFrame:
     """Every `item_set` of two or more that lies in at least `needed` of the `baskets`.
 
-    PrefixSpan grows only sets that are frequent, and takes a basket as a sequence of one step.
-    FP-growth is not used: it ships trees as deep as a basket is long, and a basket of a few
-    hundred items overflows the executor's stack.
+    Sets grow by one item per step, in ascending order. A row is a frequent set with the later `items` of
+    a basket that keep it frequent, so a basket only ever meets sets of its own items. Equal rows are one
+    row with a weight, and counts are partial sums, so a busy item fills no task.
     """
-    count, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
-    miner = PrefixSpan(
-        # The miner rounds its threshold up, so half a basket less keeps float error from raising it.
-        minSupport=min((needed - 0.5) / max(count, 1), 1.0),
-        maxPatternLength=longest or 1,
-        maxLocalProjDBSize=ITEMS_PER_TASK,
-    )
-    sequences = baskets.repartition(shuffle_partitions(baskets.sparkSession)).select(F.array("items").alias("sequence"))
-    found = miner.findFrequentSequentialPatterns(sequences).withColumn("items", F.flatten("sequence"))
-    return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_sort("items").alias("item_set"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
+    rows = baskets.select(F.slice("items", 1, 0).alias("item_set"), "items", F.lit(1).alias("weight"))
+    grown, weight, found = F.array_append("item_set", F.col("item")), F.sum("weight").alias("weight"), []
+    in_longest = F.aggregate("item_set", F.col("item.in_longest"), lambda bits, item: bits.bitwiseAND(item.in_longest))
+    while True:
+        ordered = rows.where(F.size("items") >= 2).groupBy("item_set", F.sort_array("items").alias("items")).agg(weight)
+        projections = materialize(
+            ordered.select("*", F.posexplode("items").alias("place", "item"))
+            .where(F.col("place") < F.size("items") - 1)
+            .groupBy(grown.alias("item_set"), F.slice("items", F.col("place") + 2, F.size("items")).alias("items"))
+            .agg(weight)
+            .withColumn("projection", F.monotonically_increasing_id())
+        )
+        if found and projections.isEmpty():
+            break
+        tried = projections.select("projection", "item_set", "weight", F.explode("items").alias("item"))
+        counted = tried.groupBy("item_set", "item").agg((F.sum("weight") + F.bit_count(in_longest)).alias("baskets"))
+        found.append(materialize(counted.where(F.col("baskets") >= needed)))
+        frequent = tried.join(found[-1], ["item_set", "item"], "left_semi")
+        rows = frequent.groupBy("projection", "item_set", "weight").agg(F.collect_list("item").alias("items"))
+    return reduce(DataFrame.union, found).select(
+        grown["name"].alias("item_set"), F.size(grown).alias("set_size"), "baskets"
     )
