@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Iterator
+from functools import cache, reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 STRING_MARK = " "
 
@@ -12,6 +19,11 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A name that no text can know, so that none can close the frame around it or forge its end.
+_FRAME = f"f{secrets.token_hex(8)}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# How Spark spells the numbers whose spelling it may change, between line breaks.
+_RESPELLED = r'\n(?:0|-?\d++\.\d[\dE-]*+|"?-?Infinity"?)\n'
 
 
 def parse_object(text: Column, struct_type: str) -> Column:
@@ -20,24 +32,56 @@ def parse_object(text: Column, struct_type: str) -> Column:
     `document` has the given struct type and is null unless the text is exactly one complete JSON
     object. A field of the wrong type is null while its neighbours are kept, and sets `mistyped`.
 
-    `from_json` alone ignores whatever follows the first value, so the text is parsed inside a
-    frame whose end must be reached. It also reports syntax and type faults alike, so the rare
-    faulty text is scanned once more for its syntax alone.
+    `from_json` alone ignores whatever follows the first value, so the text is parsed as the first of
+    two elements of a frame. It also reports syntax and type faults alike, and respells a number
+    in a text field. Only the rare text that shows signs of either is scanned once more.
 
     The result is a generator that yields one row per input row. Spark does not copy a generator
     into later filters, which keeps those on the document from parsing the text again.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"values array<{struct_type}>, closed boolean, fault string", _STRICT)
-    syntax_holds = F.from_json(framed, "closed boolean", _STRICT)["closed"]
+    paths = _text_fields(struct_type)
+    element_type = f"struct<{_FRAME}: boolean, {struct_type.removeprefix('struct<')}"
+
+    def parse(json: Column, element: str) -> Column:
+        framed = F.concat(F.lit(f'{{"{_FRAME}":['), json, F.lit(f',{{"{_FRAME}":true}}]}}'))
+        return F.from_json(framed, f"{_FRAME} array<{element}>, fault string", _STRICT)
+
+    def is_closed(frame: Column) -> Column:
+        return F.get(frame[_FRAME], 1)[_FRAME]
 
     def unframe(frame: Column) -> Column:
-        faulty = frame["fault"].isNotNull()
-        complete = F.when(faulty, syntax_holds).otherwise(frame["closed"])
-        document = F.when(complete & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
-        return F.struct(document.alias("document"), faulty.alias("mistyped"))
+        faulty, document = frame["fault"].isNotNull(), F.get(frame[_FRAME], 0)
+        complete = F.when(faulty, is_closed(parse(text, f"struct<{_FRAME}: boolean>"))).otherwise(is_closed(frame))
+        if paths:
+            texts = F.concat_ws("\n", F.lit(""), *[reduce(getitem, path, document) for path in paths], F.lit(""))
+            names = "|".join(sorted({re.escape(path[-1]) for path in paths}))
+            quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+            document = F.when(texts.rlike(_RESPELLED), F.get(parse(quoted, element_type)[_FRAME], 0)).otherwise(document)
+        return F.struct(F.when(complete, document).alias("document"), faulty.alias("mistyped"))
+
+    def without_frame(result: Column) -> Column:
+        return result.dropFields(f"document.{_FRAME}")
+
+    return F.inline(F.transform(F.transform(F.array(parse(text, element_type)), unframe), without_frame))
+
+
+@cache
+def _text_fields(struct_type: str) -> list[tuple[str, ...]]:
+    """The paths to the string fields of a struct type and of the structs in it."""
+
+    def below(struct: StructType) -> Iterator[tuple[str, ...]]:
+        for field in struct:
+            if isinstance(field.dataType, StructType):
+                yield from ((field.name, *path) for path in below(field.dataType))
+            elif isinstance(field.dataType, StringType):
+                yield (field.name,)
+
+    return list(below(StructType.fromDDL(struct_type)))
+
 
-    return F.inline(F.transform(F.array(parsed), unframe))
+def quote_numbers(text: Column) -> Column:
+    """The same JSON with every number as a string, spelled as it was sent."""
+    return F.regexp_replace(text, rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})', '$1"$2"')
 
 
 def mark_strings(text: Column) -> Column:

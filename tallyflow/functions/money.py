@@ -38,7 +38,10 @@ def whole_cents(amount: Column) -> Column:
 
     Whole numbers add and compare exactly, so rankings and thresholds work on these.
     """
-    return F.rint((amount + F.signum(amount) * (NOISE / 2)) * 100) + 0.0
+    scaled = (F.abs(amount) + NOISE / 2) * 100
+    # `rint` sends an exact half to the even neighbour, and very large amounts are too coarse for the nudge above.
+    nearest = F.rint(scaled)
+    return F.signum(amount) * (nearest + (scaled - nearest == 0.5).cast("int")) + 0.0
 
 
 def cents(amount: Column) -> Column:

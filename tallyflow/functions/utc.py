@@ -37,6 +37,12 @@ def instant(moment: Moment) -> Column:
     return F.timestamp_micros(F.lit((to_datetime(moment) - _EPOCH) // timedelta(microseconds=1)))
 
 
+def wall_clock_millis(time: Column) -> Column:
+    """A timestamp without a zone, taken as UTC, in epoch milliseconds rounded down."""
+    minutes = (F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000 + F.floor(F.extract(F.lit("SECOND"), time) * 1000).cast("bigint")
+
+
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number of the slot that holds a timestamp, with slots of equal length counted from 1970."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.jsontext import STRING_MARK, digest, mark_strings, parse_object
-from tallyflow.operators.changes import UPDATE, envelope_type, has_image, may_have_op, open_envelopes
+from tallyflow.operators.changes import UPDATE, envelope_type, has_image, may_have_op, open_envelopes, typed_columns
 from tallyflow.operators.ordering import SlicedWindow
 from tallyflow.schemas import LEDGER, POSITION, Field, SourceTable
 from tallyflow.sources.scratch import materialize
@@ -26,16 +26,17 @@ _JSON_KINDS = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean
 def with_ledger_faults(messages: DataFrame) -> DataFrame:
     """Add the first `reason` why a ledger message is unfit for turnover; null for a sound one.
 
-    The reasons are tombstone, not_json, no_image, wrong_type and no_posting_date.
+    The reasons are tombstone, not_json, no_image, wrong_type and no_posting_date. A number that is no
+    date of the years 1 to 9999 counts as no posting date, as it does when the message is decoded.
     """
-    (posting_date,) = LEDGER.pick("posting_date")
+    (posting_date,) = typed_columns(F.col("image"), LEDGER.pick("posting_date"))
     numbers = [field for field in LEDGER.attributes if field.type != "string"]
     reason = (
         F.when(F.col("msg_value").isNull(), "tombstone")
         .when(~F.col("is_json"), "not_json")
         .when(~has_image(), "no_image")
         .when(F.when(F.col("mistyped"), _image_lost_a_value(numbers)), "wrong_type")
-        .when(F.col("image")[posting_date.source].isNull(), "no_posting_date")
+        .when(posting_date.isNull(), "no_posting_date")
     )
     return open_envelopes(messages, numbers).select(*messages.columns, reason.alias("reason"))
 

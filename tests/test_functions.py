@@ -29,6 +29,7 @@ def test_placeholders_become_unknown_and_look_alikes_stay(spark):
 
 def test_half_a_cent_rounds_away_from_zero(spark):
     cases = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.125: 0.13, 0.0049: 0.0, 1e8 + 0.005: 1e8 + 0.01, None: None}
+    cases |= {1e10 + 0.125: 1e10 + 0.13, -1e12 - 0.625: -1e12 - 0.63}
     assert outcomes(spark, cents, cases, "double") == cases
     assert str(outcomes(spark, cents, [-0.001], "double")[-0.001]) == "0.0"
 
@@ -83,8 +84,12 @@ def test_only_one_complete_json_object_is_read(spark):
         '{"n": {"s": "inner"}, "s": 12}': {"n": None, "s": "12"},
         '{"n": 1.5, "s": "kept"}': {"n": None, "s": "kept"},
         "{}": {"n": None, "s": None},
+        '{"s": "1.5", "more": "\\"s\\": 1"}': {"n": None, "s": "1.5"},
     }
+    numbers = ["1.50", "1e3", "12345678.90", "-0", "1e999"]
+    cases |= {f'{{"s" : {number}, "n": 2}}': {"n": 2, "s": number} for number in numbers}
     broken = [None, "", "null", "5", '[{"n": 1}]', '{"n": 1', '{"n": 1}x', "{}{}", "{},{}", "{'n': 1}", '{"n": NaN}']
+    broken += ['{"n": 1}],"x":[1', '{"n": "1"}],"x":[1', '{"n": 1}]}', '{"n": 1},{}]}', '{"s": 1.5.0}']
     cases |= dict.fromkeys(broken)
     assert outcomes(spark, lambda text: parse_object(text, "struct<n: int, s: string>"), cases) == cases
 
