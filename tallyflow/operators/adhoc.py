@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.session import scoped_settings
-
 _ANALYST_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.runSQLOnFiles": "false"}
 _CATALOG_QUESTION = re.compile(r"\s*(show|desc|describe)\s", re.IGNORECASE)
 _EXPLAIN = re.compile(r"\A\s*explain\s+((extended|formatted|cost)\s)?", re.IGNORECASE)
@@ -21,26 +19,29 @@ class RefusedStatement(ValueError):
 
 
 class SqlSession:
-    """Answers queries over the given tables, which it registers as temporary views.
+    """Answers queries over the tables that `open_tables` reads with the Spark session it is given.
 
-    Statements that write or change settings, reads of files by path and calls to scripts or Java
-    methods are refused. Whatever else is in the Spark session's catalog stays readable, so give
-    each analyst a session of their own.
+    That session is a new one with the caller's settings and views of its own, so no analyst can see or replace
+    another's tables, in any thread. Statements that write or change settings, reads of files by path and calls
+    to scripts or Java methods are refused. Tables of a shared metastore stay readable.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
-        self._spark = spark
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
+    def __init__(self, spark: SparkSession, open_tables: Callable[[SparkSession], Mapping[str, DataFrame]]):
+        self._spark = spark.newSession()
+        inherited = self._spark.conf.getAll
+        for key, value in (spark.conf.getAll | _ANALYST_SETTINGS).items():
+            if inherited.get(key) != value:
+                self._spark.conf.set(key, value)
+        for name, rows in open_tables(self._spark).items():
+            rows.createTempView(name)
 
     def run(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """The result of a statement, with times in UTC. `:name` markers are bound to values, not pasted."""
         arguments = dict(parameters) if parameters else None
-        with scoped_settings(self._spark, _ANALYST_SETTINGS):
-            if _CATALOG_QUESTION.match(statement):
-                return self._spark.sql(statement, arguments)
-            result = self._query(_EXPLAIN.sub("", statement), arguments)
-            return self._spark.sql(statement, arguments) if _EXPLAIN.match(statement) else result
+        if _CATALOG_QUESTION.match(statement):
+            return self._spark.sql(statement, arguments)
+        result = self._query(_EXPLAIN.sub("", statement), arguments)
+        return self._spark.sql(statement, arguments) if _EXPLAIN.match(statement) else result
 
     def _query(self, statement: str, arguments: dict | None) -> DataFrame:
         # Spark runs a command as soon as it has parsed it, but can describe only a query.

@@ -9,6 +9,9 @@ from tallyflow.operators.joins import broadcast_limit, broadcast_size, with_grou
 from tallyflow.schemas import DIMENSIONS
 from tallyflow.sources.scratch import materialize
 
+# A role with up to this many rules is turned into a filter; one with more is joined.
+FILTER_RULES = 10_000
+
 
 def rows_by_role(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once for every `role_name` that may see it.
@@ -46,5 +49,17 @@ def rows_by_role(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def visible_to(rows: DataFrame, rules: DataFrame, role: str) -> DataFrame:
-    """The rows that one role may see, to put under any chart or SQL. A role without rules sees none."""
-    return rows_by_role(rows, rules.where(F.col("role_name") == role)).drop("role_name")
+    """The rows that one role may see, to put under any chart or SQL. A role without rules sees none.
+
+    Its rules become a filter that reaches the file scan.
+    """
+    own = rules.where(F.col("role_name") == role)
+    grants = own.select("dimension_name", "allowed_value").take(FILTER_RULES + 1)
+    if len(grants) > FILTER_RULES:
+        return rows_by_role(rows, own).drop("role_name")
+    restricted = {name for name, _ in grants}
+    if not restricted or not restricted.issubset(DIMENSIONS):
+        return rows.where(F.lit(False))
+    for dimension in sorted(restricted):
+        rows = rows.where(F.col(dimension).isin([value for name, value in grants if name == dimension]))
+    return rows

@@ -64,14 +64,21 @@ def adhoc_sql_session(
     statement: str = TEAM_SALES_STATEMENT,
     parameters: Mapping[str, object] | None = None,
     role: str | None = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
 ) -> DataFrame:
     """Answer any read-only SQL on `turnover_store` and `lookup_entries`; by default, sales per team.
 
-    With a `role`, the store holds only the rows that the role may see.
+    With a `role`, the store holds only the rows that the role may see. With `start` or `end` it holds only
+    that period, and other days are not read.
     """
-    landing = Landing(spark, folder)
-    session = SqlSession(spark, {"turnover_store": _store_for(landing, role), "lookup_entries": landing.lookups()})
-    return session.run(statement, parameters)
+
+    def open_tables(session: SparkSession) -> dict[str, DataFrame]:
+        landing = Landing(session, folder)
+        store = TimeRange(start, end).select(_store_for(landing, role))
+        return {"turnover_store": store, "lookup_entries": landing.lookups()}
+
+    return SqlSession(spark, open_tables).run(statement, parameters)
 
 
 def sql_template_key_accounts(
@@ -89,7 +96,8 @@ def sql_template_key_accounts(
         "type": transaction_type,
         "factor": factor,
     }
-    session = SqlSession(spark, {"turnover_store": Landing(spark, folder).store()})
+    period = TimeRange(start, end)
+    session = SqlSession(spark, lambda own: {"turnover_store": period.select(Landing(own, folder).store())})
     return session.run(KEY_ACCOUNTS_TEMPLATE, parameters)
 
 

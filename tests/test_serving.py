@@ -1,14 +1,17 @@
 """What dashboard users can ask for, and what they cannot."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyflow.operators.adhoc import RefusedStatement
+from tallyflow.operators import security
+from tallyflow.operators.adhoc import RefusedStatement, SqlSession
 from tallyflow.plans.dashboards.charts import category_share
 from tallyflow.plans.dashboards.exploration import adhoc_sql_session, drill_to_detail, semantic_metrics
 from tallyflow.plans.store.maintenance import store_month_grain
+from tallyflow.sources.landing import Landing
 from tests.builders import stored, utc, write_landing
 from tests.comparison import plan_of, rows_of
 
@@ -66,6 +69,26 @@ def test_a_role_cannot_get_around_its_rules(spark, folder):
         adhoc_sql_session(spark, folder, f"SELECT * FROM parquet.`{folder}/turnover_store.parquet`", role="quay")
 
 
+def test_interleaved_sessions_keep_their_own_rows(spark, folder):
+    def session_on(condition: str) -> SqlSession:
+        return SqlSession(spark, lambda own: {"turnover_store": Landing(own, folder).store().where(condition)})
+
+    sessions = [session_on("location_code = 'L01'"), session_on("true")] * 4
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda session: session.run("TABLE turnover_store").count(), sessions)
+    assert list(counts) == [2, 3] * 4
+    assert not spark.catalog.tableExists("turnover_store")
+
+
+def test_a_roles_rules_reach_the_scan_and_equal_their_join(spark, folder, awkward, monkeypatch):
+    assert re.search(r"PushedFilters: .*location_code,L01", plan_of(semantic_metrics(spark, folder, role="quay")))
+    store, rules = Landing(spark, awkward).store(), Landing(spark, awkward).access_rules()
+    roles = [role for (role,) in rows_of(rules.select("role_name").distinct())]
+    filtered = [rows_of(security.visible_to(store, rules, role)) for role in roles]
+    monkeypatch.setattr(security, "FILTER_RULES", 0)
+    assert any(filtered) and filtered == [rows_of(security.visible_to(store, rules, role)) for role in roles]
+
+
 def test_a_chart_can_use_and_filter_on_definitions_of_its_own(spark, folder):
     chart = semantic_metrics(
         spark,
