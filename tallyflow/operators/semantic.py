@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.money import denoise, ratio, total_or_null
+from tallyflow.functions.money import cents, denoise, ratio, total_or_null
 from tallyflow.functions.utc import TimeRange, period_start, utc_day, utc_year
 from tallyflow.operators.rollup import net_purchases, net_sales, transactions
 from tallyflow.operators.turnover import is_type
@@ -142,3 +142,13 @@ STORE_MODEL = SemanticModel(
         "turnover_per_document": lambda: ratio(_turnover(), _documents()),
     },
 )
+
+# For tables that people compare cell by cell, where sales are whole cents.
+SALES_MODEL = SemanticModel(
+    STORE_MODEL.dimensions,
+    {
+        **STORE_MODEL.metrics,
+        "net_sales": lambda: cents(net_sales()),
+        "sales_per_document": lambda: ratio(cents(net_sales()), _documents()),
+    },
+)
