@@ -1,4 +1,4 @@
-"""Change messages: decoding their envelopes, folding them into current rows and writing new ones.
+"""Change messages: decoding their envelopes and folding them into current rows.
 
 A change message is `{"payload": {"before": row, "after": row, "op": ...}}`. Its *image* is the
 `after` row, or the `before` row when there is none, as in a delete.
@@ -18,6 +18,7 @@ SNAPSHOT, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
 
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+_OFFSET_BLOCK = 1 << 12
 
 
 def envelope_type(fields: Iterable[Field]) -> str:
@@ -100,23 +101,25 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, "latest.*").select(*changes.columns)
 
 
-def snapshot_key(key: Field) -> Column:
-    """The message key of a table row."""
-    return F.to_json(F.struct(_wire_row([key]).alias("payload")))
+def not_yet_loaded(messages: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The messages whose position is not among the `loaded` rows.
 
-
-def snapshot_value(fields: Sequence[Field]) -> Column:
-    """A table row as the change message that a snapshot sends for it."""
-    payload = F.struct(
-        F.lit(None).cast("string").alias("before"),
-        _wire_row(fields).alias("after"),
-        F.lit(SNAPSHOT).alias("op"),
-    )
-    return F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"})
-
-
-def _wire_row(fields: Sequence[Field]) -> Column:
-    def on_wire(field: Field) -> Column:
-        return F.unix_millis(field.name) if field.type == "timestamp" else F.col(field.name).cast(field.type)
-
-    return F.struct(*[on_wire(field).alias(field.source) for field in fields])
+    Blocks of offsets are counted on both sides, which reads only the two position columns. Texts are then read,
+    and positions compared, only from each partition's first incomplete block on.
+    """
+    if loaded.isEmpty():
+        return messages
+    offset = F.col("msg_offset")
+    sides = messages.select(*POSITION, F.lit(1).alias("due")).union(loaded.select(*POSITION, F.lit(-1)))
+    blocks = sides.groupBy("msg_partition", (offset - F.pmod(offset, _OFFSET_BLOCK)).alias("start"))
+    incomplete = blocks.agg(F.sum("due").alias("due"), F.bit_xor(F.xxhash64(offset)).alias("unpaired"))
+    starts = incomplete.where((F.col("due") != 0) | (F.col("unpaired") != 0)).groupBy("msg_partition").min("start")
+    tail = _any_of([(F.col("msg_partition") == partition) & (offset >= start) for partition, start in starts.collect()])
+    return messages.where(tail).join(loaded.where(tail), list(POSITION), "left_anti")
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs, since a chain of thousands would overflow the optimiser's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import or_unknown
-from tallyflow.operators.joins import Lookup, attach, broadcast_limit, broadcast_size
+from tallyflow.operators.joins import Derived, Lookup, attach, broadcast_limit, broadcast_size
 from tallyflow.operators.masters import LABELS, MASTER_KEY
 from tallyflow.operators.turnover import is_type
 from tallyflow.schemas import (
@@ -71,19 +74,50 @@ class MasterSnapshot:
         small = materialize(records.where(~F.col("dimension").isin(large)).hint("rebalance")) if large else records
         return cls(records, small, sizes, {row.dimension: row.other[0] for row in measured if row.other})
 
+    def overlaid(self, changed: DataFrame) -> MasterSnapshot:
+        """This snapshot with some records replaced or added. Only those are measured, so sizes become upper bounds."""
+        newer = MasterSnapshot.of_stored(changed.select(*self.records.columns))
+
+        def over(old: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(old.join(new, list(MASTER_KEY), "left_anti"))
+
+        return MasterSnapshot(
+            over(self.records, newer.records),
+            materialize(over(self.small, newer.small)),
+            Counter(self.sizes) + Counter(newer.sizes),
+            {**self.others, **newer.others},
+        )
+
     def lookup(self, codes: Mapping[SourceTable, Column | str]) -> Lookup:
         """The labels of the record that the first non-null one of these codes names in its table."""
-        names = [table.name for table in codes]
+        pointer = F.coalesce(*[F.concat(F.lit(f"{table.name}:"), code) for table, code in codes.items()])
+        names, shared = {table.name for table in codes}, self._shared_dimensions
+        if names & set(self.sizes) <= set(shared):
+            return Lookup(*self._shared_records, pointer, _as_labels)
+        return Lookup(*self._keyed(sorted(names)), pointer, _as_labels)
+
+    @cached_property
+    def _shared_dimensions(self) -> list[str]:
+        """The smallest dimensions that fit in one broadcast, which Spark then builds once for all their lookups."""
+        names, limit = sorted(self.sizes, key=self.sizes.get), broadcast_limit(self.records.sparkSession)
+        return [name for name, size in zip(names, accumulate(map(self.sizes.get, names))) if size <= limit]
+
+    @cached_property
+    def _shared_records(self) -> tuple[DataFrame, int]:
+        return self._keyed(self._shared_dimensions)
+
+    def _keyed(self, names: list[str]) -> tuple[DataFrame, int]:
         size = sum(self.sizes.get(name, 0) for name in names)
         records = self.records if size > broadcast_limit(self.records.sparkSession) else self.small
-        return Lookup(
-            records.where(F.col("dimension").isin(names)).select(F.concat_ws(":", *MASTER_KEY), F.struct(*LABELS)),
-            size,
-            F.coalesce(*[F.concat(F.lit(f"{table.name}:"), code) for table, code in codes.items()]),
-        )
+        # Spark would prune a struct differently for each lookup, and then could not share the broadcast.
+        return records.where(F.col("dimension").isin(names)).select(F.concat_ws(":", *MASTER_KEY), F.array(*LABELS)), size
+
+
+def _as_labels(values: Column) -> Column:
+    return F.when(values.isNotNull(), F.struct(*[values[place].alias(name) for place, name in enumerate(LABELS)]))
 
 
-def master_references(lines: DataFrame) -> DataFrame:
+def master_references(lines: DataFrame, keys: Mapping[SourceTable, str] = LINE_KEYS) -> DataFrame:
     """Each turnover line or stored row once for every key that applies to its type, as `dimension` and `code`."""
     sides = {CUSTOMER: SALES_TYPES, SALESPERSON: SALES_TYPES, VENDOR: PURCHASE_TYPES}
     references = [
@@ -92,12 +126,12 @@ def master_references(lines: DataFrame) -> DataFrame:
             F.col(key).alias("code"),
             (is_type(*sides[table]) if table in sides else F.lit(True)).alias("applies"),
         )
-        for table, key in LINE_KEYS.items()
+        for table, key in keys.items()
     ]
     return lines.select("*", F.inline(F.array(*references))).where("applies").drop("applies")
 
 
-def attach_item(rows: DataFrame, masters: MasterSnapshot, **further: Lookup) -> DataFrame:
+def attach_item(rows: DataFrame | Derived, masters: MasterSnapshot, **further: Lookup) -> DataFrame:
     """Add the records `item`, `category` and `group` for `item_labels`, and any further lookups."""
     return attach(
         attach(rows, item=masters.lookup({ITEM: "item_no"}), **further),
@@ -117,7 +151,7 @@ def item_labels() -> dict[str, Column]:
     }
 
 
-def enrich(lines: DataFrame, masters: MasterSnapshot) -> DataFrame:
+def enrich(lines: DataFrame | Derived, masters: MasterSnapshot) -> DataFrame:
     """One event per turnover line: its position and the event columns. A label without record is UNKNOWN.
 
     A line has a customer or a vendor but never both, so one join serves the two, and even the

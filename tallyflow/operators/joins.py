@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.labels import or_unknown
 from tallyflow.functions.money import or_zero
 from tallyflow.session import shuffle_partitions
-from tallyflow.sources.scratch import materialize
+from tallyflow.sources.scratch import cached
 
 # Records that measure up to this many bytes are sent to every executor, unless the setting says otherwise.
 BROADCAST_LIMIT = 128 << 20
@@ -32,30 +32,39 @@ _KEY, _SALT, _ROW = "_key", "_salt", "_row"
 class Lookup:
     """Something to look up: `records` has a unique key and a value, and measures `size` bytes.
 
-    `pointer` is the expression that gives the key for a row.
+    `pointer` is the expression that gives the key for a row, and `unpack` turns the value into what the row gets.
     """
 
     records: DataFrame
     size: int
     pointer: Column
+    unpack: Callable[[Column], Column] = lambda value: value
 
 
-def attach(rows: DataFrame, **lookups: Lookup) -> DataFrame:
+@dataclass(frozen=True)
+class Derived:
+    """Rows that a costly step, such as parsing, makes of `source`. They are counted and sampled before that step."""
+
+    source: DataFrame
+    step: Callable[[DataFrame], DataFrame]
+
+
+def attach(rows: DataFrame | Derived, **lookups: Lookup) -> DataFrame:
     """Add, under each given name, the value that a row points at, or null. No row is added or dropped.
 
     Records that are small enough are broadcast, and the rows stay where they are. For the others
-    the rows are written once, sampled for their busy keys, and shuffled with those keys salted.
-    Shuffles come first, while the rows are still narrow.
+    the rows are sampled for their busy keys, and shuffled with those keys salted. Shuffles come
+    first, while the rows are still narrow.
     """
-    limit = broadcast_limit(rows.sparkSession)
+    origin = rows if isinstance(rows, Derived) else Derived(rows, lambda same: same)
+    limit = broadcast_limit(origin.source.sparkSession)
     large = {name: lookup for name, lookup in lookups.items() if lookup.size > limit}
-    if large:
-        rows = _attach_by_shuffle(materialize(rows), large)
+    rows = _attach_by_shuffle(origin, large) if large else origin.step(origin.source)
     for name, lookup in lookups.items():
         if name not in large:
             records = F.broadcast(lookup.records.toDF(_KEY, name))
             rows = rows.join(records, lookup.pointer == F.col(_KEY), "left").drop(_KEY)
-    return rows
+    return rows.withColumns({name: lookup.unpack(F.col(name)) for name, lookup in lookups.items()})
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -69,39 +78,38 @@ def broadcast_size(*texts: str) -> Column:
     return or_zero(F.sum(F.octet_length(F.concat_ws("", *texts)) + _RECORD_OVERHEAD))
 
 
-def _attach_by_shuffle(stored: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
-    count = stored.count()
-    # Rows are numbered as they leave their files, so a task that runs again salts them the same way.
-    rows = stored.withColumn(_ROW, F.hash(F.monotonically_increasing_id()))
+def _attach_by_shuffle(origin: Derived, lookups: dict[str, Lookup]) -> DataFrame:
+    count, plain = origin.source.count(), origin.step(origin.source)
+    sampled = max(min(count, _SAMPLED_PER_PARTITION * shuffle_partitions(plain.sparkSession)), 1)
+    sample = origin.step(origin.source.sample(sampled / max(count, 1), seed=0))
+    # The salt depends on a row's values alone, so a task that runs again deals the rows the same way.
+    rows = plain.withColumn(_ROW, F.hash(*plain.columns))
     for name, lookup in lookups.items():
-        keys, records = stored.select(lookup.pointer.alias(_KEY)), lookup.records.toDF(_KEY, name)
+        key, records = lookup.pointer.alias(_KEY), lookup.records.toDF(_KEY, name)
         if count <= FEW_ROWS:
-            records = records.join(keys.distinct(), _KEY, "left_semi")
-        salts = _salts_per_key(keys, count)
+            records = records.join(plain.select(key).distinct(), _KEY, "left_semi")
+        salts = _salts_per_key(sample.select(key))
         copies = records.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         salted = rows.withColumn(_KEY, lookup.pointer).withColumn(_SALT, F.pmod(_ROW, salts))
         rows = salted.join(copies, [_KEY, _SALT], "left").drop(_KEY, _SALT)
     return rows.drop(_ROW)
 
 
-def _salts_per_key(keys: DataFrame, count: int) -> Column:
+def _salts_per_key(sample: DataFrame) -> Column:
     """Over how many salts a key is spread: one, unless a sample shows it to fill half a shuffle partition.
 
     At most about twice as many keys as partitions can be that busy. Each gets salts in proportion
     to its rows, rounded up to a power of two so that a few set lookups tell the keys apart.
     """
-    partitions = shuffle_partitions(keys.sparkSession)
-    sampled = max(min(count, _SAMPLED_PER_PARTITION * partitions), 1)
-    filled = F.col("count") * partitions / sampled
-    tiers = (
-        keys.sample(sampled / max(count, 1), seed=0)
-        .groupBy(_KEY)
-        .count()
-        .where(filled >= 0.5)
-        .groupBy(F.ceil(F.log2(filled * _SALTS_PER_PARTITION)))
-        .agg(F.collect_list(_KEY), F.bool_or(F.col(_KEY).isNull()))
-        .collect()
-    )
+    with cached(sample.groupBy(_KEY).count()) as counts:
+        filled = F.col("count") * shuffle_partitions(sample.sparkSession) / counts.agg(F.sum("count")).scalar()
+        tiers = (
+            counts.withColumn("filled", filled)
+            .where(F.col("filled") >= 0.5)
+            .groupBy(F.ceil(F.log2(F.col("filled") * _SALTS_PER_PARTITION)))
+            .agg(F.collect_list(_KEY), F.bool_or(F.col(_KEY).isNull()))
+            .collect()
+        )
     choices = [
         F.when(F.when(F.col(_KEY).isNull(), with_null).otherwise(F.col(_KEY).isin(busy)), 2**power)
         for power, busy, with_null in tiers

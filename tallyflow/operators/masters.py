@@ -19,7 +19,7 @@ from tallyflow.schemas import (
     SourceTable,
     columns_ddl,
 )
-from tallyflow.sources.topics import Topic
+from tallyflow.sources.topics import Topic, in_log_order
 
 MASTER_KEY = ("dimension", "code")
 LABELS = ("label", "category_code", "group_code", "city", "country")
@@ -74,7 +74,7 @@ def master_changes(messages: DataFrame, tables: Sequence[SourceTable]) -> DataFr
 
 def read_master_changes(spark: SparkSession, topics: Mapping[SourceTable, Topic]) -> DataFrame:
     """`master_changes` over everything that the topics hold now."""
-    messages = by_dimension({table: topic.read(spark) for table, topic in topics.items()})
+    messages = by_dimension({table: in_log_order(topic).read(spark) for table, topic in topics.items()})
     return master_changes(messages, list(topics))
 
 

@@ -7,8 +7,10 @@ size, runs the window inside each slice, and hands one summary row from slice to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate as running_totals
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,6 +92,24 @@ class SlicedWindow:
         return join_null_safe(rows, F.broadcast(last), [_SLICE, *self.keys])
 
 
+def portions(rows: DataFrame, order: Sequence[str], size: int) -> Iterator[tuple[DataFrame, int]]:
+    """The sorted rows in consecutive portions of `size`, each with its count. A portion reads only its own files."""
+    ordered, file = SlicedWindow([], order).cut(rows), F.col("_metadata.file_name")
+    summary = ordered.groupBy(file.alias("name")).agg(F.min(_ROW).alias("first"), F.count("*").alias("rows"))
+    files = sorted(summary.collect(), key=lambda entry: entry.first)
+    before = list(running_totals((entry.rows for entry in files), initial=0))
+
+    def locate(rank: int) -> tuple[int, int]:
+        place = bisect_right(before, rank) - 1
+        return place, files[place].first + rank - before[place]
+
+    for start in range(0, before[-1], size):
+        count = min(size, before[-1] - start)
+        (first_file, first), (last_file, last) = locate(start), locate(start + count - 1)
+        names = [entry.name for entry in files[first_file : last_file + 1]]
+        yield ordered.where(file.isin(names) & F.col(_ROW).between(first, last)).drop(_SLICE, _ROW), count
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]
 ) -> DataFrame:

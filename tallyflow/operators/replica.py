@@ -15,7 +15,8 @@ from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import cached
 from tallyflow.sources.versioned import VersionedTable
 
-_RECENT = "-1"
+# The partition of the records that have changed since their bucket was written.
+RECENT = "-1"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Replica:
         version = self.table.version(changes.sparkSession)
         if version.holds(batch):
             return
-        recent = version.read([_RECENT]).drop("bucket")
+        recent = version.read([RECENT]).drop("bucket")
         pending = latest_per_key(recent.unionByName(changes.select(*recent.columns)), self.keys)
         with cached(pending.withColumn("bucket", self._bucket())) as latest:
             sizes = dict(latest.groupBy(F.col("bucket").cast("string")).count().collect())
@@ -60,17 +61,22 @@ class Replica:
                 rivals = stored.join(latest, list(self.keys), "left_semi") if stays_recent else stored
                 latest = latest_per_key(rivals.unionByName(latest), self.keys)
             if stays_recent:
-                version.replace([_RECENT], latest.withColumn("bucket", F.lit(int(_RECENT))), batch)
+                version.replace([RECENT], latest.withColumn("bucket", F.lit(int(RECENT))), batch)
             else:
-                version.replace([_RECENT, *sizes], latest, batch)
+                version.replace([RECENT, *sizes], latest, batch)
+
+    @staticmethod
+    def stamped(rows: DataFrame, batch: Batch) -> DataFrame:
+        """Rows that a stream has computed, as changes whose position is their batch: those of a later one win."""
+        return rows.withColumns({"msg_partition": F.lit(0), "msg_offset": F.lit(batch.number)})
 
     def records(self, spark: SparkSession) -> DataFrame:
         """Every record ever seen, deleted ones included."""
         version = self.table.version(spark)
-        buckets = [bucket for bucket in version.partitions if bucket != _RECENT]
-        if not buckets or _RECENT not in version.partitions:
+        buckets = [bucket for bucket in version.partitions if bucket != RECENT]
+        if not buckets or RECENT not in version.partitions:
             return version.read().drop("bucket")
-        recent = version.read([_RECENT])
+        recent = version.read([RECENT])
         return recent.unionByName(version.read(buckets).join(recent, list(self.keys), "left_anti")).drop("bucket")
 
     def live(self, spark: SparkSession) -> DataFrame:

@@ -2,16 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow.functions.money import or_zero
-from tallyflow.functions.utc import Moment, instant
-from tallyflow.operators.changes import keyed_changes, snapshot_key, snapshot_value
+from tallyflow.functions.utc import Moment, instant, wall_clock_millis
+from tallyflow.operators.changes import SNAPSHOT, keyed_changes
 from tallyflow.operators.ordering import SlicedWindow
 from tallyflow.schemas import SourceTable
 from tallyflow.sources.scratch import materialize
 
+_JSON = {"ignoreNullFields": "false", "timeZone": "UTC"}
+_EPOCH_MILLIS = {
+    "timestamp": F.unix_millis,
+    "timestamp_ntz": wall_clock_millis,
+    "date": lambda day: F.unix_date(day).cast("bigint") * 86_400_000,
+}
+
+
+def snapshot_messages(rows: DataFrame, key: Sequence[str], topic: str) -> DataFrame:
+    """Every row of any table as a snapshot message, with a null key if the table has none.
+
+    Times travel as epoch milliseconds, and numbers that are not finite as null. Each task fills a partition of
+    its own, so nothing is shuffled.
+    """
+    fields = {name: _on_wire(name, kind).alias(name) for name, kind in rows.dtypes}
+    if missing := [name for name in key if name not in fields]:
+        raise ValueError(f"the table of {topic} has no column {', '.join(missing)}")
+    return rows.select(
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("msg_partition"),
+        (F.monotonically_increasing_id() % 2**33).alias("msg_offset"),
+        F.now().alias("msg_time"),
+        (_message_key([fields[name] for name in key]) if key else F.lit(None).cast("string")).alias("msg_key"),
+        _message_value(list(fields.values())).alias("msg_value"),
+    )
+
+
+def read_snapshot(messages: DataFrame, table: StructType) -> DataFrame:
+    """`topic`, `msg_key`, `op` and the row of each message of a table with this schema. Times stay in milliseconds."""
+    row = StructType(
+        [StructField(f.name, LongType() if f.dataType.simpleString() in _EPOCH_MILLIS else f.dataType) for f in table]
+    )
+    envelope = StructType().add("payload", StructType().add("op", "string").add("after", row))
+    payloads = messages.select("topic", "msg_key", F.from_json("msg_value", envelope)["payload"].alias("payload"))
+    return payloads.select("topic", "msg_key", "payload.op", "payload.after.*")
+
 
 def seed_topic(
     rows: DataFrame, changes: DataFrame, table: SourceTable, taken_at: Moment, partitions: int = 8
@@ -23,7 +63,7 @@ def seed_topic(
     the snapshot first. The other rows are hashed over `partitions`. Order lies in the positions, so
     publish the messages to a topic that keeps them, such as a `ParquetTopic`.
     """
-    key = table.key.name
+    key, fields = table.key.name, [_on_wire(field.name, field.type).alias(field.source) for field in table.fields]
     homes = keyed_changes(changes, [table.key]).groupBy(key).agg(F.min("msg_partition").alias("home"))
     partition = F.coalesce("home", F.pmod(F.xxhash64(key), F.lit(partitions)))
     window = SlicedWindow(["msg_partition"], [key])
@@ -32,8 +72,8 @@ def seed_topic(
         "msg_partition",
         "msg_offset",
         instant(taken_at).alias("msg_time"),
-        snapshot_key(table.key).alias("msg_key"),
-        snapshot_value(table.fields).alias("msg_value"),
+        _message_key(fields[:1]).alias("msg_key"),
+        _message_value(fields).alias("msg_value"),
     )
 
     first_offsets = changes.groupBy("msg_partition").agg(F.min("msg_offset").alias("first"))
@@ -44,3 +84,19 @@ def seed_topic(
         "msg_offset", F.col("msg_offset") + F.col("shift")
     )
     return snapshot.unionByName(moved.select(*snapshot.columns)).withColumn("topic", F.lit(table.topic))
+
+
+def _on_wire(name: str, kind: str) -> Column:
+    value = F.col(f"`{name.replace('`', '``')}`")
+    if kind in ("float", "double"):
+        return F.when(F.abs(value) < math.inf, value.cast(kind))
+    return _EPOCH_MILLIS[kind](value) if kind in _EPOCH_MILLIS else value
+
+
+def _message_key(fields: Sequence[Column]) -> Column:
+    return F.to_json(F.struct(F.struct(*fields).alias("payload")), _JSON)
+
+
+def _message_value(fields: Sequence[Column]) -> Column:
+    before, after = F.lit(None).cast("string").alias("before"), F.struct(*fields).alias("after")
+    return F.to_json(F.struct(F.struct(before, after, F.lit(SNAPSHOT).alias("op")).alias("payload")), _JSON)

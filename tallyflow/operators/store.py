@@ -28,6 +28,7 @@ class RollupStore:
     """Stored rows under `path`. Every change is one step that readers see whole or not at all.
 
     Events keep their time to the millisecond, unless a `grain` of a second up to a day folds them further.
+    The grain is recorded with the store, and using the store with another one is an error.
     """
 
     path: str
@@ -37,9 +38,15 @@ class RollupStore:
         if self.grain not in (None, *GRAIN_SECONDS):
             raise ValueError(f"the grain of a store is one of {', '.join(GRAIN_SECONDS)}, not {self.grain!r}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> RollupStore:
+        """The store at `path` with the grain that it has, or a new one without a grain."""
+        table = VersionedTable.find(spark, path)
+        return cls(path, table and table.layout or None)
+
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.path, f"{STORE_SCHEMA}, day date", "day")
+        return VersionedTable(self.path, f"{STORE_SCHEMA}, day date", "day", layout=self.grain or "")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as stored, with their `day`. Rows from different batches may still be partial."""
@@ -54,13 +61,14 @@ class RollupStore:
 
     def load(self, rows: DataFrame, batch: Batch | None = None, merge: bool = False) -> int:
         """Add stored rows, such as the history from another store: as they are, or with partial ones merged."""
+        rows = self._at_grain(rows)
         if merge:
             return _swap_merged(self.table.version(rows.sparkSession), [], rows, batch)
         return self.table.append(_with_day(rows), batch)
 
     def ingest(self, events: DataFrame, batch: Batch | None = None) -> int:
         """Roll events up and add them to their days, at a cost that does not grow with the store."""
-        return self.load(self._rows(events), batch, merge=True)
+        return self.load(as_stored_rows(events), batch, merge=True)
 
     def upsert(self, events: DataFrame, batch: Batch | None = None) -> int:
         """Merge events, which are read twice, into the rows of their days. Other days are not touched."""
@@ -109,7 +117,10 @@ class RollupStore:
         return repaired.select(*STORE_COLUMNS)
 
     def _rows(self, events: DataFrame) -> DataFrame:
-        return as_stored_rows(events.withColumn(TIME, truncate(self.grain)) if self.grain else events)
+        return as_stored_rows(self._at_grain(events))
+
+    def _at_grain(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(TIME, truncate(self.grain)) if self.grain else rows
 
 
 def _with_day(rows: DataFrame) -> DataFrame:

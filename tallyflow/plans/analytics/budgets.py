@@ -1,7 +1,9 @@
-"""Uploaded budgets and how sales compare with them."""
+"""Uploaded files, and how sales compare with uploaded budgets."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from tallyflow.functions.money import cents, denoise, or_zero, ratio
 from tallyflow.functions.utc import TimeRange
 from tallyflow.operators.budgets import BUDGET_FIELDS, OK, budgets_in_force, check_budget_lines
 from tallyflow.operators.rollup import coarsen
+from tallyflow.operators.uploads import UploadColumn, check_lines
 from tallyflow.schemas import SALES_TYPES
 from tallyflow.sources.csvfiles import read_lines
 from tallyflow.sources.landing import Landing
-from tallyflow.sources.scratch import cached, new_folder
+from tallyflow.sources.scratch import cached, new_folder, temporary_steps
 from tallyflow.sources.versioned import publish_table
 
+UPLOAD_COLUMNS = {"amount": "decimal(12,2)", "customer_no": "bigint", "period": "timestamp", "currency": "string"}
+
 
 def budget_csv_upload(
     spark: SparkSession, folder: str, output: str | None = None, uploads: str | None = None
@@ -32,6 +37,31 @@ def budget_csv_upload(
     return accepted.unionByName(rejected.select(*line), allowMissingColumns=True)
 
 
+def declared_schema_upload(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    uploads: str | None = None,
+    columns: Mapping[str, str] = UPLOAD_COLUMNS,
+    required: Sequence[str] = ("amount", "period"),
+) -> DataFrame:
+    """Load any CSV files under declared `columns` and their types, and return every line's values and faults.
+
+    Lines without faults go to the typed table `accepted`, and the others with their text to `rejected`.
+    """
+    if undeclared := sorted(set(required).difference(columns)):
+        raise ValueError(f"required columns are not declared: {', '.join(undeclared)}")
+    output = output or new_folder(spark, "upload")
+    declared = [UploadColumn(name, kind, name in required) for name, kind in columns.items()]
+    line, sound = ("file_name", "line_no", "values.*"), F.size("faults") == 0
+    with temporary_steps(spark):
+        lines = read_lines(spark, uploads) if uploads else Landing(spark, folder).budget_lines()
+        with cached(check_lines(lines, declared)) as checked:
+            accepted = publish_table(checked.where(sound).select(*line), f"{output}/accepted")
+            rejected = publish_table(checked.where(~sound).select(*line, "faults", "line_text"), f"{output}/rejected")
+    return accepted.withColumn("faults", F.array().cast("array<string>")).union(rejected.drop("line_text"))
+
+
 def budget_vs_actual(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Every customer's monthly sales in a year against the latest uploaded budget, where there is one."""
     landing = Landing(spark, folder)

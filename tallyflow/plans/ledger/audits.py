@@ -12,7 +12,8 @@ from tallyflow.functions.utc import period_start, utc_day
 from tallyflow.operators.changes import CREATE, decode, has_image, is_delete, latest_per_key, may_have_op
 from tallyflow.operators.charts import share_of
 from tallyflow.operators.quality import chain_breaks, field_changes, image_field_profile, offset_gaps
-from tallyflow.operators.turnover import classify, line_turnover
+from tallyflow.operators.restatement import restatements
+from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, classify, line_turnover
 from tallyflow.schemas import LEDGER, POSITION
 from tallyflow.sources.landing import CHANGE_ARCHIVES, FEED_ARCHIVE, Landing
 from tallyflow.sources.scratch import materialize
@@ -135,3 +136,10 @@ def late_posting_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _all_changes(landing: Landing) -> DataFrame:
     return reduce(DataFrame.unionByName, [landing.archive(name).read(landing.spark) for name in CHANGE_ARCHIVES])
+
+
+def month_close_restatement(
+    spark: SparkSession, folder: str, closing_day: int = 6, types: DocumentTypes = STANDARD_TYPES
+) -> DataFrame:
+    """How each month's turnover changed after its close, through added, corrected, deleted and moved entries."""
+    return restatements(Landing(spark, folder).ledger.read(spark), closing_day, types)

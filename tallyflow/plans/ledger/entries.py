@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import Moment, TimeRange
-from tallyflow.operators.changes import decode, keyed_changes
+from tallyflow.operators.changes import decode, keyed_changes, not_yet_loaded
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.events import encode_events
+from tallyflow.operators.evolution import EvolvingTable
+from tallyflow.operators.joins import Derived
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.quality import with_ledger_faults
 from tallyflow.operators.replica import ledger_replica
@@ -21,6 +24,9 @@ from tallyflow.schemas import LEDGER, POSITION, TRACED_EVENT_SCHEMA
 from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder, temporary_steps
+from tallyflow.sources.versioned import publish_table
+
+ADDED_FIELDS = {"cost_posted": "Cost Posted", "return_reason": "Return Reason Code", "description": "Description"}
 
 _log = logging.getLogger(__name__)
 
@@ -47,7 +53,7 @@ def turnover_event_json(
     landing = Landing(spark, folder)
     messages = landing.ledger.read(spark).where(TimeRange(start, end).holds("msg_time"))
     masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
-    return encode_events(enrich(turnover_lines(messages, types), masters), keep=POSITION)
+    return encode_events(enrich(Derived(messages, partial(turnover_lines, types=types)), masters), keep=POSITION)
 
 
 def turnover_event_table(
@@ -65,13 +71,12 @@ def turnover_event_table(
     """
     landing, run = Landing(spark, folder), uuid.uuid4().hex
     table = AppendOnlyTable(output or new_folder(spark, "events"), TRACED_EVENT_SCHEMA)
-    lines = turnover_lines(landing.ledger.read(spark), types, keep=[*POSITION, "msg_time"])
-    if not (loaded := table.read(spark)).isEmpty():
-        lines = lines.join(loaded, list(POSITION), "left_anti")
+    messages = not_yet_loaded(landing.ledger.read(spark), table.read(spark))
     with temporary_steps(spark):
         masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
         for number, arrival in enumerate(TimeRange.split_at(*cuts)):
-            written = table.append(enrich(lines.where(arrival.holds("msg_time")), masters), Batch(run, number))
+            lines = Derived(messages.where(arrival.holds("msg_time")), partial(turnover_lines, types=types))
+            written = table.append(enrich(lines, masters), Batch(run, number))
             _log.info("load %d wrote %d events to %s", number, written, table.path)
     return table.read(spark)
 
@@ -79,14 +84,32 @@ def turnover_event_table(
 def ledger_message_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sort ledger messages into accepted and quarantined ones, and return the latter with their reason.
 
-    One pass writes both tables, as the folders `verdict=accepted` and `verdict=quarantine` of a new `output`.
+    Each run replaces the tables `accepted` and `quarantine` under `output`.
     """
     output = output or new_folder(spark, "validation")
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
-    checked = with_ledger_faults(Landing(spark, folder).ledger.read(spark)).withColumn("verdict", verdict)
-    checked.write.partitionBy("verdict").parquet(output)
-    quarantined = spark.read.schema(checked.schema).parquet(output).where(F.col("verdict") == "quarantine")
-    return quarantined.select(*POSITION, "reason", "msg_value")
+    checked, sound = with_ledger_faults(Landing(spark, folder).ledger.read(spark)), F.col("reason").isNull()
+    publish_table(checked.where(sound).drop("reason"), f"{output}/accepted")
+    return publish_table(checked.where(~sound), f"{output}/quarantine").select(*POSITION, "reason", "msg_value")
+
+
+def ledger_schema_evolution(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    cuts: Sequence[Moment] = ("2024-10-01",),
+    shown: Mapping[str, str] = ADDED_FIELDS,
+) -> DataFrame:
+    """Load ledger changes into a typed table that gains a text column for each field that the source adds.
+
+    Loads are split by arrival at the `cuts`. The table comes back with the added fields that `shown` names.
+    """
+    table = EvolvingTable(output or new_folder(spark, "evolving"), LEDGER.fields)
+    messages = Landing(spark, folder).ledger.read(spark)
+    for load_no, arrival in enumerate(TimeRange.split_at(*cuts), start=1):
+        table.load(messages.where(arrival.holds("msg_time")), load_no)
+    added = {field: F.col(column) for field, column in table.added_fields(spark).items()}
+    chosen = [added.get(field, F.lit(None).cast("string")).alias(name) for name, field in shown.items()]
+    return table.read(spark).select(*POSITION, "load_no", "entry_no", "posting_date", "sales_amount", *chosen, "added_columns")
 
 
 def ledger_replica_merge(

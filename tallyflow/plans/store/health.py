@@ -12,7 +12,7 @@ from tallyflow.operators.enrichment import LINE_KEYS, master_references
 from tallyflow.operators.masters import MASTER_KEY, current_masters
 from tallyflow.operators.rollup import net_purchases, net_sales, transactions
 from tallyflow.operators.turnover import line_turnover, turnover_lines
-from tallyflow.schemas import COUNT, DIMENSIONS, OTHER, TIME, UNKNOWN
+from tallyflow.schemas import CATEGORY, COUNT, DIMENSIONS, GROUP, ITEM_CATEGORY, OTHER, PRODUCT_GROUP, TIME, UNKNOWN
 from tallyflow.sources.landing import Landing
 
 
@@ -90,12 +90,14 @@ def outdated_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     Rows are summed per code and name before they meet the master records.
     """
     landing = Landing(spark, folder)
-    names = [F.when(F.col("dimension") == table.name, F.col(f"{table.name}_name")) for table in LINE_KEYS]
+    keys = {**LINE_KEYS, ITEM_CATEGORY: CATEGORY, PRODUCT_GROUP: GROUP}
+    name_columns = {table: f"{table.name}_name" for table in keys} | {PRODUCT_GROUP: "item_group_name"}
+    names = [F.when(F.col("dimension") == table.name, F.col(name)) for table, name in name_columns.items()]
     labelled = (
-        master_references(landing.store())
+        master_references(landing.store(), keys)
         .groupBy(*MASTER_KEY, F.coalesce(*names).alias("stored_label"))
         .agg(transactions().alias("events"), F.min(utc_day()).alias("first_day"), F.max(utc_day()).alias("last_day"))
     )
-    masters = current_masters(spark, landing.masters(*LINE_KEYS))
+    masters = current_masters(spark, landing.masters(*keys))
     compared = labelled.join(masters.select(*MASTER_KEY, F.col("label").alias("current_label")), list(MASTER_KEY))
     return compared.where(~F.col("stored_label").eqNullSafe(F.col("current_label")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import GRAINS, TimeRange
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
+from tallyflow.operators.joins import Derived
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.rollup import coarsen, stored_totals
 from tallyflow.operators.store import RollupStore
@@ -23,21 +24,18 @@ from tallyflow.sources.versioned import publish_table
 SUMMARY_DIMENSIONS = ("item_no", CATEGORY, "customer_country", "location_code", "transaction_type")
 
 
-def store_with_history(landing: Landing, path: str | None, merge: bool = False) -> RollupStore:
-    """The store at `path`, into which the landing folder's history is loaded on first use."""
-    store = RollupStore(path or new_folder(landing.spark, "store"))
-    store.load(landing.history(), Batch("history", 0), merge)
+def store_with_history(landing: Landing, path: str | None) -> RollupStore:
+    """The store at `path`, into which the landing folder's history is loaded as it is on first use."""
+    store = RollupStore.open(landing.spark, path or new_folder(landing.spark, "store"))
+    store.load(landing.history(), Batch("history", 0))
     return store
 
 
 def store_compaction(
     spark: SparkSession, folder: str, output: str | None = None, days: Sequence[str] | None = None
 ) -> DataFrame:
-    """Merge the partial rows that separate ingest batches left, on all or the given ISO days, and return the store.
-
-    History that is not in the store yet is compacted on its way in, which spares writing it twice.
-    """
-    store = store_with_history(Landing(spark, folder), output, merge=days is None)
+    """Merge the partial rows that separate ingest batches left, on all or the given ISO days, and return the store."""
+    store = store_with_history(Landing(spark, folder), output)
     store.compact(spark, days)
     return store.read(spark).select(*STORE_COLUMNS)
 
@@ -60,7 +58,7 @@ def store_backfill_days(
     """Rebuild the days from `start` up to `end` from the ledger, and return the store's daily totals."""
     landing = Landing(spark, folder)
     store = store_with_history(landing, output)
-    lines = TimeRange(start, end).select(turnover_lines(landing.ledger.read(spark), types))
+    lines = Derived(landing.ledger.read(spark), lambda sent: TimeRange(start, end).select(turnover_lines(sent, types)))
     with temporary_steps(spark):
         masters = MasterSnapshot.take(current_masters(spark, landing.masters()))
         store.backfill(enrich(lines, masters), date.fromisoformat(start), date.fromisoformat(end))

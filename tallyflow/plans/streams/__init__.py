@@ -1 +1,5 @@
-"""The streaming jobs, run over what a landing folder holds. Run again, they resume from `output`."""
+"""The streaming jobs, run over what a landing folder holds. Run again, they resume from `output`.
+
+No batch has more than `intake_limit` messages. Without a `trigger` a job works off the backlog and returns;
+with one, such as "1 minute", it looks for new messages that often and runs without end.
+"""

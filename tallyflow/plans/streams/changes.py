@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.money import cents
 from tallyflow.operators.changes import is_delete
 from tallyflow.operators.replica import ledger_replica, master_replica
-from tallyflow.schemas import CAPTURED_TABLES, MASTER_TABLES, POSITION, SourceTable
+from tallyflow.schemas import CAPTURED_TABLES, CUSTOMER, MASTER_TABLES, POSITION, Field, SourceTable
 from tallyflow.sources.landing import CHANGE_ARCHIVES, Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.streaming.corrections import (
@@ -20,23 +22,48 @@ from tallyflow.streaming.corrections import (
     start_deduplication,
     start_net_turnover,
 )
+from tallyflow.streaming.mirrors import RECORD_KEY, Mirror, start_mirroring
 from tallyflow.streaming.monitoring import intake_table, start_intake_monitor
 from tallyflow.streaming.replicas import start_ledger_upserts, start_master_upserts
 from tallyflow.streaming.routing import ChangeTables, start_routing
-from tallyflow.streaming.runner import StreamSettings
+from tallyflow.streaming.runner import CATCH_UP_LIMIT, StreamSettings
+from tallyflow.streaming.waiting import CustomerWait, start_customer_wait
+
+# Topics under their usual names, or any topic names with the source table that each one captures.
+Topics = Sequence[str] | Mapping[str, str]
+
+MIRROR_TARGETS = {
+    "erp.value_entry": "ledger",
+    "erp.item": "articles",
+    "erp.customer": "partners",
+    "erp.vendor": "partners",
+    "erp.payment_terms": "terms",
+    "cdc.depot-2.Stock_Move": "moves",
+}
+MIRROR_FIELDS = {
+    "ledger": [("Document No_", "label")],
+    "partners": [("Name", "label")],
+    **dict.fromkeys(["articles", "terms", "moves"], [("Description", "label")]),
+}
 
 
 def change_topic_routing(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    topics: Sequence[str] = tuple(table.topic for table in CAPTURED_TABLES),
+    topics: Topics = tuple(table.topic for table in CAPTURED_TABLES),
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
 ) -> DataFrame:
-    """Split all change messages into a typed table for each of the `topics`, and report on every topic seen."""
+    """Split all change messages into a typed table for each of the `topics`, and report on every topic seen.
+
+    Topics with names of your own are given as a mapping to their tables, such as `{"prod.Item": "item"}`.
+    """
     landing, output = Landing(spark, folder), output or new_folder(spark, "routing")
     tables = ChangeTables(output, _tables_of(topics, CAPTURED_TABLES))
     sources = [landing.archive(name) for name in CHANGE_ARCHIVES]
-    start_routing(spark, sources, tables, _catch_up(output)).awaitTermination()
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_routing(spark, sources, tables, settings).awaitTermination()
 
     rows = [
         tables.of(table)
@@ -62,8 +89,10 @@ def master_replica_stream(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    topics: Sequence[str] = tuple(table.topic for table in MASTER_TABLES),
+    topics: Topics = tuple(table.topic for table in MASTER_TABLES),
     keep_deleted: bool = True,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
 ) -> DataFrame:
     """Keep master tables in one stored replica that takes in only new messages, and return it.
 
@@ -72,50 +101,121 @@ def master_replica_stream(
     output = output or new_folder(spark, "masters")
     replica = master_replica(f"{output}/replica")
     sources = Landing(spark, folder).masters(*_tables_of(topics, MASTER_TABLES))
-    start_master_upserts(spark, sources, replica, _catch_up(output)).awaitTermination()
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_master_upserts(spark, sources, replica, settings).awaitTermination()
     return replica.records(spark) if keep_deleted else replica.live(spark)
 
 
-def ledger_replica_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def ledger_replica_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
+) -> DataFrame:
     """Keep a replica of the ledger current from its change stream, and return its live entries."""
     output = output or new_folder(spark, "ledger")
     replica = ledger_replica(f"{output}/replica")
-    start_ledger_upserts(spark, Landing(spark, folder).ledger, replica, _catch_up(output)).awaitTermination()
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_ledger_upserts(spark, Landing(spark, folder).ledger, replica, settings).awaitTermination()
     return replica.live(spark)
 
 
-def net_turnover_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def net_turnover_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
+) -> DataFrame:
     """Daily turnover by location and type that stays right under updates, deletes and resent messages."""
     output = output or new_folder(spark, "netting")
     totals = net_turnover_table(f"{output}/totals")
-    start_net_turnover(spark, Landing(spark, folder).ledger, totals, _catch_up(output)).awaitTermination()
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_net_turnover(spark, Landing(spark, folder).ledger, totals, settings).awaitTermination()
     return totals.read(spark).withColumns({name: cents(F.col(name)) for name in ("net_sales", "net_purchases")})
 
 
-def resent_change_dedup_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def resent_change_dedup_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
+) -> DataFrame:
     """Pass each ledger change on once, although the capture side resends messages after a restart."""
     output = output or new_folder(spark, "distinct")
     sink = distinct_change_table(f"{output}/changes")
-    start_deduplication(spark, Landing(spark, folder).ledger, sink, _catch_up(output)).awaitTermination()
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_deduplication(spark, Landing(spark, folder).ledger, sink, settings).awaitTermination()
     return sink.read(spark).select(
         "change_lsn", "op", "entry_no", "posting_date", "document_type", "sales_amount", *POSITION
     )
 
 
-def intake_windows_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def intake_windows_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
+) -> DataFrame:
     """The ledger topic's messages by kind, in one-hour windows that start every quarter of an hour."""
     output = output or new_folder(spark, "intake")
     windows = intake_table(f"{output}/windows")
-    start_intake_monitor(spark, Landing(spark, folder).ledger, windows, _catch_up(output)).awaitTermination()
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_intake_monitor(spark, Landing(spark, folder).ledger, windows, settings).awaitTermination()
     return windows.read(spark)
 
 
-def _tables_of(topics: Sequence[str], tables: Sequence[SourceTable]) -> list[SourceTable]:
-    chosen = [table for table in tables if table.topic in topics]
-    if not chosen or len(chosen) < len(set(topics)):
-        raise ValueError(f"choose topics from {', '.join(table.topic for table in tables)}")
-    return chosen
+def mapped_topic_mirror_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    targets: Mapping[str, str] = MIRROR_TARGETS,
+    fields: Mapping[str, Sequence[Sequence[str]]] = MIRROR_FIELDS,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
+) -> DataFrame:
+    """Mirror any change topics into current tables, and return the records of all of them.
+
+    `targets` gives each topic's table. `fields` lists for each table a field's name in the message, its
+    column name and, unless it is text, its type.
+    """
+    landing, output = Landing(spark, folder), output or new_folder(spark, "mirror")
+    mirror = Mirror(f"{output}/tables", targets, {table: [Field(*field) for field in fields[table]] for table in fields})
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_mirroring(spark, [landing.archive(name) for name in CHANGE_ARCHIVES], mirror, settings).awaitTermination()
+    tables = [mirror.replica(table).live(spark).withColumn("target_table", F.lit(table)) for table in mirror.tables]
+    columns = dict.fromkeys(field.name for table in mirror.tables for field in mirror.fields[table])
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return records.select(*RECORD_KEY, "target_table", *columns, *POSITION)
 
 
-def _catch_up(output: str) -> StreamSettings:
-    return StreamSettings.catch_up(f"{output}/checkpoint")
+def sales_await_customer_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    wait_hours: float = 168,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
+) -> DataFrame:
+    """Hold each sale until its customer's record arrives, `wait_hours` at most, and return the released lines."""
+    landing, output = Landing(spark, folder), output or new_folder(spark, "waiting")
+    wait, customers = CustomerWait(output, timedelta(hours=wait_hours)), landing.masters(CUSTOMER)[CUSTOMER]
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
+    start_customer_wait(spark, landing.ledger, customers, wait, settings).awaitTermination()
+    wait.release_all(spark)
+    return wait.read(spark)
+
+
+def _tables_of(topics: Topics, tables: Sequence[SourceTable]) -> list[SourceTable]:
+    if isinstance(topics, Mapping):
+        own = {name: topic for topic, name in topics.items()}
+        chosen = [replace(table, own_topic=own[table.name]) for table in tables if table.name in own]
+    else:
+        chosen = [table for table in tables if table.topic in topics]
+    if not chosen or len(chosen) < len(set(topics)):
+        usual, names = (", ".join(getattr(table, part) for table in tables) for part in ("topic", "name"))
+        raise ValueError(f"choose topics from {usual}, or map each of your own to another one of {names}")
+    return chosen

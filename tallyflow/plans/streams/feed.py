@@ -8,25 +8,35 @@ from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.streaming.bursts import DocumentBursts, start_document_bursts
 from tallyflow.streaming.rankings import CustomerRanking, start_customer_ranking
-from tallyflow.streaming.runner import StreamSettings
+from tallyflow.streaming.runner import CATCH_UP_LIMIT, StreamSettings
 
 
 def live_top_customers_stream(
-    spark: SparkSession, folder: str, output: str | None = None, places: int = 10
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    places: int = 10,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
 ) -> DataFrame:
     """Each day's best customers by net sales, corrected as returns and late events arrive."""
     output = output or new_folder(spark, "ranking")
-    ranking, settings = CustomerRanking(output, places), StreamSettings.catch_up(f"{output}/checkpoint")
+    ranking, settings = CustomerRanking(output, places), StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
     start_customer_ranking(spark, Landing(spark, folder).feed, ranking, settings).awaitTermination()
     return ranking.ranking.read(spark)
 
 
 def document_bursts_stream(
-    spark: SparkSession, folder: str, output: str | None = None, gap_minutes: int = 30
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    gap_minutes: int = 30,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
 ) -> DataFrame:
     """One summary for each burst of a document's lines, which keeps later corrections apart from its posting."""
     output = f"{output or new_folder(spark, 'bursts')}/{gap_minutes}-minutes"
-    bursts = DocumentBursts(f"{output}/fragments", gap_minutes * 60)
-    settings = StreamSettings.catch_up(f"{output}/checkpoint")
+    bursts = DocumentBursts(output, gap_minutes * 60)
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
     start_document_bursts(spark, Landing(spark, folder).feed, bursts, settings).awaitTermination()
     return bursts.read(spark)

@@ -1,24 +1,24 @@
-"""The way from ledger changes through published events into the store.
-
-These jobs take a backlog in one batch, or in batches of about `intake_limit` messages.
-"""
+"""The way from ledger changes through published events into the store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.events import decode_events
+from tallyflow.operators.events import decode_events, encode_events
 from tallyflow.operators.semantic import STORE_MODEL, ChartRequest
 from tallyflow.operators.store import RollupStore
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes
 from tallyflow.plans.store.maintenance import store_with_history
-from tallyflow.schemas import COUNT, EVENT_COLUMNS, TOTALS
+from tallyflow.schemas import COUNT, EVENT_COLUMNS, POSITION, POSITION_SCHEMA, TOTALS
+from tallyflow.sources.batches import AppendOnlyTable, Batch
 from tallyflow.sources.landing import Landing
-from tallyflow.sources.scratch import new_folder
+from tallyflow.sources.scratch import materialize, new_folder
 from tallyflow.sources.topics import JsonLinesTopic, Topic
 from tallyflow.streaming.enrichment import FoldedMasters, json_sink, start_enrichment
 from tallyflow.streaming.ingest import reject_table, start_ingest
-from tallyflow.streaming.runner import StreamSettings
+from tallyflow.streaming.runner import CATCH_UP_LIMIT, StreamSettings, supervise
 from tallyflow.streaming.service import Service
 
 
@@ -26,12 +26,47 @@ def turnover_event_stream(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    intake_limit: int | None = None,
+    intake_limit: int = StreamSettings.intake_limit,
+    trigger: str = StreamSettings.trigger,
+    endless: bool = False,
+    catch_up: bool = False,
+    types: DocumentTypes = STANDARD_TYPES,
+) -> DataFrame:
+    """Stream the ledger into enriched turnover events, publish them as JSON and return them read back.
+
+    The backlog is worked off without pauses, in batches of `intake_limit` or, with `catch_up`, in large ones.
+    An `endless` stream then looks for new messages at every `trigger`.
+    """
+    landing, output = Landing(spark, folder), output or new_folder(spark, "enrichment")
+    _start_publishing(landing, output, None, CATCH_UP_LIMIT if catch_up else intake_limit, types).awaitTermination()
+    if endless:
+        _start_publishing(landing, output, trigger, intake_limit, types).awaitTermination()
+    return _events_in(spark, _event_topic(output))
+
+
+def turnover_catch_up_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = StreamSettings.intake_limit,
+    trigger: str | None = None,
     types: DocumentTypes = STANDARD_TYPES,
 ) -> DataFrame:
-    """Stream the ledger into enriched turnover events, publish them as JSON and return them read back."""
-    output = output or new_folder(spark, "enrichment")
-    return _events_in(spark, _publish_events(Landing(spark, folder), output, intake_limit, types))
+    """Work off a ledger backlog in log order within the intake limit, and return each event with its batch."""
+    landing, output = Landing(spark, folder), output or new_folder(spark, "backlog")
+    schema = f"{POSITION_SCHEMA}, batch_id bigint, batch_events bigint, msg_value string"
+    published = AppendOnlyTable(f"{output}/events", schema)
+
+    def publish(events: DataFrame, batch: Batch) -> int:
+        origin = {"batch_id": F.lit(batch.number), "batch_events": F.lit(batch.size)}
+        return published.append(encode_events(events, keep=POSITION).withColumns(origin), batch)
+
+    settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit, sort_backlog=True)
+    start_enrichment(spark, landing.ledger, FoldedMasters(landing.masters()), publish, settings, types).awaitTermination()
+    messages = published.read(spark)
+    batch_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("batch_id")).cast("bigint")
+    batches = materialize(messages.select("batch_id").distinct().withColumn("batch_no", batch_no))
+    return decode_events(messages.join(batches, "batch_id")).select(*POSITION, "batch_no", "batch_events", *EVENT_COLUMNS)
 
 
 def live_enrichment_service(
@@ -40,6 +75,7 @@ def live_enrichment_service(
     output: str | None = None,
     endless: bool = False,
     trigger: str = StreamSettings.trigger,
+    intake_limit: int = StreamSettings.intake_limit,
     types: DocumentTypes = STANDARD_TYPES,
 ) -> DataFrame:
     """Run the standing enrichment service on its one-minute trigger, and return what it has published.
@@ -51,10 +87,11 @@ def live_enrichment_service(
     service = Service(
         ledger=landing.ledger,
         masters=landing.masters(),
-        events=JsonLinesTopic(f"{output}/events"),
+        events=_event_topic(output),
         state=f"{output}/state",
         trigger=trigger,
-        intake_limit=None,
+        intake_limit=intake_limit,
+        sort_backlog=not endless,
         document_types=types,
     )
     service.run(spark, until=lambda queries: not endless and all(query.lastProgress for query in queries))
@@ -62,22 +99,30 @@ def live_enrichment_service(
 
 
 def rollup_ingest_stream(
-    spark: SparkSession, folder: str, output: str | None = None, intake_limit: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
 ) -> DataFrame:
     """Stream the published events into a new store, and return it with its partial rows summed."""
     output = output or new_folder(spark, "ingest")
-    store = RollupStore(f"{output}/store")
-    _ingest(spark, Landing(spark, folder).feed, store, output, intake_limit)
+    store = RollupStore.open(spark, f"{output}/store")
+    _start_ingest(spark, Landing(spark, folder).feed, store, output, trigger, intake_limit).awaitTermination()
     return store.read_merged(spark)
 
 
 def rollup_store_upsert(
-    spark: SparkSession, folder: str, output: str | None = None, intake_limit: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
 ) -> DataFrame:
     """Merge the published events into the stored history, and return it with its partial rows summed."""
     landing, output = Landing(spark, folder), output or new_folder(spark, "upsert")
     store = store_with_history(landing, f"{output}/store")
-    _ingest(spark, landing.feed, store, output, intake_limit, merge=True)
+    _start_ingest(spark, landing.feed, store, output, trigger, intake_limit, merge=True).awaitTermination()
     return store.read_merged(spark)
 
 
@@ -85,14 +130,17 @@ def ledger_to_dashboard(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    intake_limit: int | None = None,
+    intake_limit: int = CATCH_UP_LIMIT,
+    trigger: str | None = None,
     types: DocumentTypes = STANDARD_TYPES,
 ) -> DataFrame:
     """The whole flow: change topics to JSON events to the store to monthly turnover by category and country."""
     output = output or new_folder(spark, "flow")
-    store = RollupStore(f"{output}/store")
-    events = _publish_events(Landing(spark, folder), output, intake_limit, types)
-    _ingest(spark, events, store, output, intake_limit)
+    store = RollupStore.open(spark, f"{output}/store")
+    publishing = _start_publishing(Landing(spark, folder), output, trigger, intake_limit, types)
+    if not trigger:
+        publishing.awaitTermination()
+    supervise(publishing, _start_ingest(spark, _event_topic(output), store, output, trigger, intake_limit))
     request = ChartRequest(
         metrics=[*TOTALS, COUNT, "documents"],
         dimensions=["item_category_name", "customer_country", "transaction_type"],
@@ -101,21 +149,26 @@ def ledger_to_dashboard(
     return STORE_MODEL.answer(store.read(spark), request)
 
 
-def _publish_events(landing: Landing, output: str, intake_limit: int | None, types: DocumentTypes) -> Topic:
-    events = JsonLinesTopic(f"{output}/events")
+def _event_topic(output: str) -> Topic:
+    return JsonLinesTopic(f"{output}/events")
+
+
+def _start_publishing(
+    landing: Landing, output: str, trigger: str | None, intake_limit: int, types: DocumentTypes
+) -> StreamingQuery:
+    events = _event_topic(output)
     events.create(landing.spark)
-    settings = StreamSettings.catch_up(f"{output}/checkpoints/enrichment", intake_limit)
+    settings = StreamSettings(f"{output}/checkpoints/enrichment", trigger, intake_limit)
     masters = FoldedMasters(landing.masters())
-    start_enrichment(landing.spark, landing.ledger, masters, json_sink(events), settings, types).awaitTermination()
-    return events
+    return start_enrichment(landing.spark, landing.ledger, masters, json_sink(events), settings, types)
 
 
 def _events_in(spark: SparkSession, topic: Topic) -> DataFrame:
     return decode_events(topic.read(spark)).select(*EVENT_COLUMNS)
 
 
-def _ingest(
-    spark: SparkSession, feed: Topic, store: RollupStore, output: str, intake_limit: int | None, merge: bool = False
-) -> None:
-    settings = StreamSettings.catch_up(f"{output}/checkpoints/ingest", intake_limit)
-    start_ingest(spark, feed, store, reject_table(f"{output}/rejects"), settings, merge).awaitTermination()
+def _start_ingest(
+    spark: SparkSession, feed: Topic, store: RollupStore, output: str, trigger: str | None, limit: int, merge: bool = False
+) -> StreamingQuery:
+    settings = StreamSettings(f"{output}/checkpoints/ingest", trigger, limit)
+    return start_ingest(spark, feed, store, reject_table(f"{output}/rejects"), settings, merge)

@@ -32,16 +32,20 @@ class Field:
 
 @dataclass(frozen=True)
 class SourceTable:
-    """An ERP table whose changes are captured. `link` points at another row of the same table."""
+    """An ERP table whose changes are captured. `link` points at another row of the same table.
+
+    Its topic is `erp.` and its name, unless `own_topic` gives another.
+    """
 
     name: str
     key: Field
     attributes: tuple[Field, ...]
     link: Field | None = None
+    own_topic: str | None = None
 
     @property
     def topic(self) -> str:
-        return f"erp.{self.name}"
+        return self.own_topic or f"erp.{self.name}"
 
     @property
     def fields(self) -> tuple[Field, ...]:

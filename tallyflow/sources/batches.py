@@ -15,10 +15,14 @@ from tallyflow.sources.files import Files
 
 @dataclass(frozen=True)
 class Batch:
-    """One delivery of a stream or loader. Numbers rise per writer and repeat only on a retry."""
+    """One delivery of a stream or loader. Numbers rise per writer and repeat only on a retry.
+
+    `size` is the number of its rows, where the writer has counted them.
+    """
 
     writer: str
     number: int
+    size: int | None = None
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

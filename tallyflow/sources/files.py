@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,14 +51,23 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Write a file. Without `overwrite`, an existing one is an error."""
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole, unless its name is taken."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if self.claim(draft, path):
+            return True
+        self.remove(draft)
+        return False
+
     def claim(self, draft: str, name: str) -> bool:
         """Give a finished file or folder its final name, unless that name is taken."""
         with _RENAME_LOCK:

@@ -48,7 +48,7 @@ class Landing:
         """The change topics of the given master tables, or of all. The small ones share an archive."""
         return {
             table: self.archive(f"{table.name}_changes")
-            if table in (ITEM, CUSTOMER, VENDOR)
+            if table.name in (ITEM.name, CUSTOMER.name, VENDOR.name)
             else self.archive("setup_changes", table.topic)
             for table in tables or MASTER_TABLES
         }
@@ -63,6 +63,10 @@ class Landing:
         rows = live.read(self.spark) if live else self.history()
         return rows.where(rows["transaction_type"].isin(*transaction_types)) if transaction_types else rows
 
+    def source_table(self, name: str) -> DataFrame:
+        """A table of the user's own, with whatever columns it has."""
+        return self.spark.read.parquet(self._path(name))
+
     def budget_lines(self) -> DataFrame:
         return self._table("budget_upload", "file_name string, line_no bigint, line_text string")
 

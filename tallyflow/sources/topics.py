@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from tallyflow.sources.files import Files
 class Topic(Protocol):
     """A log of messages that jobs read whole, follow as a stream or publish to."""
 
+    has_positions: ClassVar[bool]
+
     def create(self, spark: SparkSession) -> None:
         """Make sure that the topic exists, so that readers can start before the first message."""
 
@@ -27,7 +29,7 @@ class Topic(Protocol):
         """Every message that the topic holds now."""
 
     def stream(self, spark: SparkSession, intake_limit: int | None = None) -> DataFrame:
-        """The messages from the earliest on, about `intake_limit` of them per batch."""
+        """The messages from the earliest on, about `intake_limit` of them per delivery."""
 
     def publish(self, messages: DataFrame, batch: Batch) -> int:
         """Add messages and return their number."""
@@ -36,6 +38,13 @@ class Topic(Protocol):
         """A value that changes whenever the topic does, or None if there is no cheap way to tell."""
 
 
+def in_log_order(topic: Topic) -> Topic:
+    """The topic itself, for a reader that must tell which of two changes is the later."""
+    if not topic.has_positions:
+        raise ValueError(f"{topic} has no positions, so the order of its changes is unknown")
+    return topic
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector on its class path.
@@ -45,6 +54,8 @@ class KafkaTopic:
     batch that is retried after a crash is sent again.
     """
 
+    has_positions: ClassVar[bool] = True
+
     servers: str
     name: str
     fail_on_data_loss: bool = False
@@ -106,8 +117,8 @@ class KafkaTopic:
 class _FolderTopic(ABC):
     """A topic in a file or folder, to which each batch is published exactly once.
 
-    A file stream takes whole files, at least one per batch. The intake limit is therefore turned
-    into bytes by `message_bytes`, the usual stored size of a message.
+    A file stream delivers whole files, at least one at a time. `message_bytes`, the usual stored size of a
+    message, brings a delivery near the intake limit; one that exceeds it is then taken in several batches.
     """
 
     path: str
@@ -138,7 +149,8 @@ class _FolderTopic(ABC):
 
     def mark(self, spark: SparkSession) -> Hashable:
         """Files are added but never changed, so the names of the visible ones tell the topic's state."""
-        return frozenset(self.read(spark).inputFiles())
+        names = self.read(spark)._jdf.inputFiles()
+        return len(names), getattr(spark.sparkContext._jvm, "scala.Predef").genericWrapArray(names).hashCode()
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -153,6 +165,8 @@ class _FolderTopic(ABC):
 class ParquetTopic(_FolderTopic):
     """Messages archived with their positions. `name` picks one topic out of an archive that mixes several."""
 
+    has_positions: ClassVar[bool] = True
+
     name: str | None = None
     message_bytes: int = field(default=50, kw_only=True)
 
@@ -172,6 +186,8 @@ class JsonLinesTopic(_FolderTopic):
     readers other than Spark and Hadoop.
     """
 
+    has_positions: ClassVar[bool] = False
+
     compression: str = "lz4"
     message_bytes: int = field(default=80, kw_only=True)
 

@@ -6,6 +6,7 @@ one small numbered file then says which folders make up the table and which batc
 
     <path>/write=<id>/<partition column>=<value>/part-*.parquet
     <path>/_versions/<number>.json
+    <path>/_latest              a recent number, from which readers find the last without a listing
 
 No data is ever deleted, so a running query keeps the version that it started with.
 """
@@ -15,8 +16,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -201,12 +204,12 @@ class Version:
             "writes": {value: ids for value, ids in writes.items() if ids},
             "batches": {**self.batches, batch.writer: batch.number} if batch else self.batches,
         }
-        draft = f"{self.table.path}/_versions/_draft-{uuid.uuid4().hex}"
-        files.write_text(draft, json.dumps(state))
-        if files.claim(draft, _version_file(self.table.path, self.number + 1)):
-            return True
-        files.remove(draft)
-        return False
+        if not files.publish_text(_version_file(self.table.path, self.number + 1), json.dumps(state)):
+            return False
+        # The hint only saves time, so a clash with another writer does no harm.
+        with suppress(Py4JJavaError):
+            files.write_text(f"{self.table.path}/_latest", str(self.number + 1), overwrite=True)
+        return True
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -223,6 +226,16 @@ def _version_file(path: str, number: int) -> str:
 
 def _latest_state(spark: SparkSession, path: str) -> tuple[int, dict]:
     files = Files(spark, path)
-    name = files.last_name(f"{path}/_versions", "*.json")
-    number = int(name.removesuffix(".json")) if name else 0
+    number = _hinted_number(files, path) or int((files.last_name(f"{path}/_versions", "*.json") or "0").split(".")[0])
+    while files.exists(_version_file(path, number + 1)):
+        number += 1
     return number, json.loads(files.read_text(_version_file(path, number))) if number else {}
+
+
+def _hinted_number(files: Files, path: str) -> int:
+    """The version that the hint names, or 0 if the hint is missing, half written or too old."""
+    try:
+        number = int(files.read_text(f"{path}/_latest")) if files.exists(f"{path}/_latest") else 0
+    except (Py4JJavaError, ValueError):
+        return 0
+    return number if files.exists(_version_file(path, number)) else 0

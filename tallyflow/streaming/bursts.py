@@ -11,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.money import cents, total
 from tallyflow.functions.utc import time_slot
 from tallyflow.operators.events import timed_events
+from tallyflow.operators.replica import Replica
+from tallyflow.schemas import POSITION, POSITION_SCHEMA
 from tallyflow.sources.batches import AppendOnlyTable, Batch
+from tallyflow.sources.scratch import cached
 from tallyflow.sources.topics import Topic
 from tallyflow.streaming.runner import StreamSettings, start_stateless
 
@@ -25,7 +28,7 @@ class DocumentBursts:
     Spark's session windows need a watermark, which drops late events, and put a document in one
     task. Here each batch stores fragments per document, item and time slot as long as the gap. No
     burst can end inside such a slot, so fragments add up to the same bursts in any order. The gap
-    must therefore stay the same for one `path`.
+    must therefore stay the same for one `path`. A batch sums up anew only the documents that it touches.
     """
 
     path: str
@@ -37,10 +40,19 @@ class DocumentBursts:
             "document_no string, slot bigint, item_no string, first_arrival timestamp, "
             "last_arrival timestamp, events bigint, sales_turnover double, purchase_turnover double"
         )
-        return AppendOnlyTable(self.path, schema)
+        return AppendOnlyTable(f"{self.path}/fragments", schema)
+
+    @property
+    def summaries(self) -> Replica:
+        """Each burst under its first slot. One that a late event has joined to an earlier burst is deleted."""
+        schema = (
+            "document_no string, slot bigint, first_arrival timestamp, last_arrival timestamp, events bigint, "
+            f"distinct_items bigint, sales_turnover double, purchase_turnover double, deleted boolean, {POSITION_SCHEMA}"
+        )
+        return Replica(f"{self.path}/summaries", schema, ["document_no", "slot"])
 
     def add(self, events: DataFrame, batch: Batch) -> None:
-        """Store the fragments of events that carry their `msg_time`."""
+        """Take in events that carry their `msg_time`."""
         lines = events.withColumns(
             {
                 "slot": time_slot("msg_time", self.gap_seconds),
@@ -49,27 +61,38 @@ class DocumentBursts:
                 "events": F.lit(1),
             }
         )
-        self.fragments.append(lines.groupBy("document_no", "slot", "item_no").agg(*_span(), *_sums()), batch)
+        with cached(lines.groupBy("document_no", "slot", "item_no").agg(*_span(), *_sums())) as fresh:
+            self.fragments.append(fresh.sortWithinPartitions("document_no"), batch)
+            # Document numbers mostly rise, so their range lets the scan pass over old files.
+            numbers = F.col("document_no").between(*fresh.agg(F.min("document_no"), F.max("document_no")).first())
+            stored = self.fragments.read(events.sparkSession).where(numbers)
+            with cached(stored.join(fresh.select("document_no").distinct(), "document_no", "left_semi")) as touched:
+                self.summaries.merge(Replica.stamped(self._bursts(touched), batch), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One summary per burst so far, open ones included."""
-        fragments = self.fragments.read(spark)
+        amounts = [cents(F.col(name)).alias(name) for name in _AMOUNTS]
+        bursts = self.summaries.live(spark)
+        return bursts.select("document_no", "first_arrival", "last_arrival", "events", "distinct_items", *amounts)
+
+    def _bursts(self, fragments: DataFrame) -> DataFrame:
+        """A row for every slot of some whole documents: the burst that it opens, or else a deletion."""
         # A document has at most one row per slot here, however many lines it has.
         in_order = Window.partitionBy("document_no").orderBy("slot")
         pause = F.unix_micros("first_arrival") - F.unix_micros(F.lag("last_arrival").over(in_order))
         slots = (
             fragments.groupBy("document_no", "slot")
             .agg(*_span())
-            .withColumn("opens", pause > self.gap_seconds * 1_000_000)
-            .select("document_no", "slot", F.count_if("opens").over(in_order).alias("burst"))
+            .withColumn("opening", F.when(pause <= self.gap_seconds * 1_000_000, None).otherwise(F.col("slot")))
+            .select("document_no", "slot", F.max("opening").over(in_order).alias("burst"))
         )
         bursts = (
             fragments.join(slots, ["document_no", "slot"])
-            .groupBy("document_no", "burst")
+            .groupBy("document_no", F.col("burst").alias("slot"))
             .agg(*_span(), *_sums(), F.count_distinct("item_no").alias("distinct_items"))
         )
-        amounts = [cents(F.col(name)).alias(name) for name in _AMOUNTS]
-        return bursts.select("document_no", "first_arrival", "last_arrival", "events", "distinct_items", *amounts)
+        joined = slots.where(F.col("slot") != F.col("burst")).drop("burst")
+        return bursts.unionByName(joined, allowMissingColumns=True).withColumn("deleted", F.col("events").isNull())
 
 
 def _span() -> list[Column]:
@@ -84,5 +107,8 @@ def start_document_bursts(
     spark: SparkSession, feed: Topic, bursts: DocumentBursts, settings: StreamSettings
 ) -> StreamingQuery:
     """Add every timed event that belongs to a document to the bursts."""
-    events = timed_events(feed.stream(spark, settings.intake_limit)).where(F.col("document_no").isNotNull())
-    return start_stateless(events.select("document_no", "item_no", "msg_time", *_AMOUNTS), settings, bursts.add)
+
+    def add(messages: DataFrame, batch: Batch) -> None:
+        bursts.add(timed_events(messages).where(F.col("document_no").isNotNull()), batch)
+
+    return start_stateless(settings.follow(spark, feed).select(*POSITION, "msg_time", "msg_value"), settings, add)

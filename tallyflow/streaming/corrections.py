@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,27 +35,14 @@ def net_turnover_table(path: str) -> VersionedTable:
 def first_copies(rows: DataFrame) -> DataFrame:
     """One of the rows of a stream that share a `digest`, in the batch that first has it.
 
-    State holds only the digests and never expires, so copies are recognised however far apart they arrive.
+    State never expires, so copies are recognised however far apart they arrive. This is an aggregation
+    because a stream's `dropDuplicates` combines nothing before its shuffle: a message that is resent a
+    billion times would flood one task.
     """
-    return thin_copies(rows).dropDuplicates(["digest"]).drop("digest")
-
-
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the rows whose `digest` their task has just seen.
-
-    A stream's `dropDuplicates` combines nothing before its shuffle, so without this step a message
-    that is resent a billion times would flood one task.
-    """
-
-    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = None
-        for chunk in chunks:
-            digests = pc.unique(chunk["digest"])
-            fresh = digests if previous is None else digests.filter(pc.invert(pc.is_in(digests, previous)))
-            yield chunk.take(pc.index_in(fresh, chunk["digest"]))
-            previous = digests
-
-    return rows.mapInArrow(thin, rows.schema)
+    # In a stream the current time is that of the batch, also when the batch is run again.
+    stamped = rows.select("digest", F.struct(*rows.drop("digest").columns).alias("row"), F.now().alias("seen"))
+    copies = stamped.groupBy("digest").agg(F.min("row").alias("row"), (F.min("seen") == F.max("seen")).alias("new"))
+    return copies.where("new").select("row.*")
 
 
 def start_deduplication(
@@ -121,4 +106,4 @@ def start_net_turnover(
 
 def _digested(spark: SparkSession, ledger: Topic, settings: StreamSettings) -> DataFrame:
     """The ledger stream with a `digest` that tells message texts apart without keeping them in state."""
-    return ledger.stream(spark, settings.intake_limit).withColumn("digest", digest("msg_value"))
+    return settings.follow(spark, ledger).withColumn("digest", digest("msg_value"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.events import encode_events
+from tallyflow.operators.joins import Derived
 from tallyflow.operators.masters import current_masters
-from tallyflow.operators.replica import Replica
+from tallyflow.operators.replica import RECENT, Replica
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
-from tallyflow.schemas import MASTER_TABLES, SourceTable
+from tallyflow.schemas import MASTER_TABLES, POSITION, SourceTable
 from tallyflow.sources.batches import Batch
-from tallyflow.sources.scratch import Steps, temporary_steps
+from tallyflow.sources.scratch import Steps
 from tallyflow.sources.topics import Topic
 from tallyflow.streaming.replicas import start_master_upserts
 from tallyflow.streaming.runner import StreamSettings, start_stateless
@@ -58,22 +60,30 @@ class ReplicatedMasters:
     """Merges the master messages that are new into a replica before every batch.
 
     Each master message is then parsed once however long the topics grow, which a standing service needs.
+    The replica's buckets are measured only when they are rewritten; in between only its recent changes are.
     """
 
     def __init__(self, topics: Mapping[SourceTable, Topic], replica: Replica, checkpoint: str):
         self.topics = topics
         self._replica, self._settings = replica, StreamSettings.catch_up(checkpoint)
-        self._steps = Steps()
         self._version: int | None = None
+        self._folders: list[str] | None = None
+        self._settled: MasterSnapshot | None = None
         self._snapshot: MasterSnapshot | None = None
+        self._settled_steps, self._recent_steps = Steps(), Steps()
 
     def current(self, spark: SparkSession) -> MasterSnapshot:
         start_master_upserts(spark, self.topics, self._replica, self._settings).awaitTermination()
-        version = self._replica.table.version(spark).number
-        if version != self._version:
-            self._steps.remove(spark)
-            with self._steps.recording():
-                self._snapshot, self._version = MasterSnapshot.of_stored(self._replica.records(spark)), version
+        version = self._replica.table.version(spark)
+        buckets = set(version.partitions) - {RECENT}
+        if version.folders(buckets) != self._folders:
+            self._settled_steps.remove(spark)
+            with self._settled_steps.recording():
+                self._settled, self._folders = MasterSnapshot.of_stored(version.read(buckets)), version.folders(buckets)
+        if version.number != self._version:
+            self._recent_steps.remove(spark)
+            with self._recent_steps.recording():
+                self._snapshot, self._version = self._settled.overlaid(version.read([RECENT])), version.number
         return self._snapshot
 
 
@@ -105,9 +115,8 @@ def start_enrichment(
     if missing := [name for name, part in parts.items() if part is None]:
         raise ValueError(f"the enrichment stream has no {', no '.join(missing)}")
 
-    def publish(lines: DataFrame, batch: Batch) -> None:
-        snapshot = masters.current(spark)
-        with temporary_steps(spark):
-            report(batch, sink(enrich(lines, snapshot), batch))
+    def publish(messages: DataFrame, batch: Batch) -> None:
+        lines = Derived(messages, partial(turnover_lines, types=types))
+        report(batch, sink(enrich(lines, masters.current(spark)), batch))
 
-    return start_stateless(turnover_lines(ledger.stream(spark, settings.intake_limit), types), settings, publish)
+    return start_stateless(settings.follow(spark, ledger).select(*POSITION, "msg_value"), settings, publish)

@@ -40,14 +40,12 @@ def start_ingest(
     """
     rejected = F.col("reason").isNotNull()
 
-    def fold(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded):
+    def fold(messages: DataFrame, batch: Batch) -> None:
+        with cached(decode_events(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))) as decoded:
             rejects.append(decoded.where(rejected).hint("rebalance"), batch)
             (store.upsert if merge else store.ingest)(decoded, batch)
         # A maintenance job that has just replaced one of these days must not stop the stream.
         with suppress(ConcurrentChange):
             store.compact(spark, store.fragmented_days(spark, compact_after))
 
-    messages = feed.stream(spark, settings.intake_limit).select(*POSITION, "msg_value")
-    decoded = decode_events(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
-    return start_stateless(decoded, settings, fold)
+    return start_stateless(settings.follow(spark, feed).select(*POSITION, "msg_value"), settings, fold)

@@ -50,4 +50,4 @@ def start_intake_monitor(
         unchanged = version.read().join(changed, "window_start", "left_anti")
         version.replace(version.partitions, unchanged.unionByName(changed).hint("rebalance"), batch)
 
-    return start_stateful(intake_windows(topic.stream(spark, settings.intake_limit)), settings, refresh)
+    return start_stateful(intake_windows(settings.follow(spark, topic)), settings, refresh)

@@ -13,7 +13,7 @@ from tallyflow.functions.utc import utc_day
 from tallyflow.operators.events import timed_events
 from tallyflow.operators.ordering import top_per_group
 from tallyflow.operators.turnover import is_type
-from tallyflow.schemas import SALES_TYPES
+from tallyflow.schemas import POSITION, SALES_TYPES
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import cached
 from tallyflow.sources.topics import Topic
@@ -67,8 +67,10 @@ def start_customer_ranking(
     spark: SparkSession, feed: Topic, ranking: CustomerRanking, settings: StreamSettings
 ) -> StreamingQuery:
     """Refresh the ranking as sales, returns and late events arrive."""
-    events = timed_events(feed.stream(spark, settings.intake_limit))
-    sales = events.where(is_type(*SALES_TYPES) & F.col("customer_no").isNotNull()).select(
-        utc_day().alias("day"), "customer_no", F.col("sales_turnover").alias("net_sales"), F.lit(1).alias("events")
-    )
-    return start_stateless(sales, settings, ranking.add)
+
+    def add(messages: DataFrame, batch: Batch) -> None:
+        events = timed_events(messages).where(is_type(*SALES_TYPES) & F.col("customer_no").isNotNull())
+        amounts = F.col("sales_turnover").alias("net_sales"), F.lit(1).alias("events")
+        ranking.add(events.select(utc_day().alias("day"), "customer_no", *amounts), batch)
+
+    return start_stateless(settings.follow(spark, feed).select(*POSITION, "msg_value"), settings, add)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.changes import keyed_changes
 from tallyflow.operators.masters import by_dimension, master_changes
 from tallyflow.operators.replica import Replica
-from tallyflow.schemas import LEDGER, SourceTable
-from tallyflow.sources.topics import Topic
+from tallyflow.schemas import LEDGER, POSITION, SourceTable
+from tallyflow.sources.batches import Batch
+from tallyflow.sources.topics import Topic, in_log_order
 from tallyflow.streaming.runner import StreamSettings, start_stateless
 
 
@@ -19,14 +20,20 @@ def start_master_upserts(
     spark: SparkSession, topics: Mapping[SourceTable, Topic], replica: Replica, settings: StreamSettings
 ) -> StreamingQuery:
     """Merge master changes into a `master_replica`, reading each message only once."""
-    streams = {table: topic.stream(spark, settings.intake_limit) for table, topic in topics.items()}
-    changes = master_changes(by_dimension(streams), list(topics)).drop("msg_time")
-    return start_stateless(changes, settings, replica.merge)
+
+    def merge(messages: DataFrame, batch: Batch) -> None:
+        replica.merge(master_changes(messages, list(topics)), batch)
+
+    streams = {table: settings.follow(spark, in_log_order(topic)) for table, topic in topics.items()}
+    return start_stateless(by_dimension(streams), settings, merge)
 
 
 def start_ledger_upserts(
     spark: SparkSession, ledger: Topic, replica: Replica, settings: StreamSettings
 ) -> StreamingQuery:
     """Merge ledger changes into a `ledger_replica`."""
-    changes = keyed_changes(ledger.stream(spark, settings.intake_limit), LEDGER.fields)
-    return start_stateless(changes, settings, replica.merge)
+
+    def merge(messages: DataFrame, batch: Batch) -> None:
+        replica.merge(keyed_changes(messages, LEDGER.fields), batch)
+
+    return start_stateless(settings.follow(spark, in_log_order(ledger)).select(*POSITION, "msg_value"), settings, merge)

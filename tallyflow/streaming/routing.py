@@ -59,6 +59,6 @@ def start_routing(
             for topic in smaller:
                 write(rest, topic, batch)
 
-    streams = [source.stream(spark, settings.intake_limit) for source in sources]
+    streams = [settings.follow(spark, source) for source in sources]
     messages = reduce(DataFrame.unionByName, streams).select("topic", *POSITION, "msg_value")
     return start_stateless(messages, settings, route)

@@ -1,19 +1,29 @@
-"""What all streams share: their settings and the hand-over of micro-batches."""
+"""What all streams share: their settings and the hand-over of batches that keep the intake limit."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.operators.ordering import portions
+from tallyflow.schemas import POSITION
 from tallyflow.session import SMALL_SPLITS, scoped_defaults
 from tallyflow.sources.batches import Batch
-from tallyflow.sources.scratch import cached
+from tallyflow.sources.files import Files
+from tallyflow.sources.scratch import cached, temporary_steps
+from tallyflow.sources.topics import Topic
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
+# Enough messages to keep a cluster busy, and few enough to cache or to do again after a failure.
+CATCH_UP_LIMIT = 50_000_000
+
+# Each delivery of a source has this many batch numbers to itself.
+_BATCHES_PER_DELIVERY = 10**9
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -26,34 +36,35 @@ _STATE_DEFAULTS = {
 class StreamSettings:
     """Where a stream records its progress, how often it looks for messages and how many it takes.
 
-    Without a `trigger` the stream works off what is there and stops. Without an `intake_limit` it
-    takes everything in one batch.
+    Without a `trigger` the stream works off what is there and stops. No batch has more than `intake_limit`
+    messages. With `sort_backlog` all that is waiting is one delivery, so that batches follow log order
+    even where a topic's files do not.
     """
 
     checkpoint: str
     trigger: str | None = "1 minute"
-    intake_limit: int | None = 10_000
+    intake_limit: int = 10_000
+    sort_backlog: bool = False
 
     def __post_init__(self):
         if not self.checkpoint:
             raise ValueError("a stream needs a checkpoint folder")
-        if self.intake_limit is not None and self.intake_limit < 1:
+        if not self.intake_limit or self.intake_limit < 1:
             raise ValueError("the intake limit must be at least 1")
 
     @classmethod
-    def catch_up(cls, checkpoint: str, intake_limit: int | None = None) -> StreamSettings:
-        """Settings for working off a backlog of any size at full speed."""
-        return cls(checkpoint, trigger=None, intake_limit=intake_limit)
-
+    def catch_up(cls, checkpoint: str) -> StreamSettings:
+        """Settings for working off a backlog of any size at full speed, in large batches."""
+        return cls(checkpoint, trigger=None, intake_limit=CATCH_UP_LIMIT)
 
-def start_stateless(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
-    """Hand every batch of a stream without state to `handle`, skipping empty ones."""
+    def follow(self, spark: SparkSession, topic: Topic) -> DataFrame:
+        """A topic's messages as a stream with deliveries of a fitting size."""
+        return topic.stream(spark, None if self.sort_backlog else self.intake_limit)
 
-    def unless_empty(batch_rows: DataFrame, batch: Batch) -> None:
-        if not batch_rows.isEmpty():
-            handle(batch_rows, batch)
 
-    return _start(rows, settings, unless_empty, "append")
+def start_stateless(messages: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
+    """Hand a stream without state to `handle` in batches, none empty. Messages are counted, so decode them there."""
+    return _start(messages, settings, "append", partial(_hand_over, settings, handle))
 
 
 def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
@@ -63,17 +74,49 @@ def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandl
     grows, and goes to RocksDB instead of the heap unless the session names a state store.
     """
 
-    def once(batch_rows: DataFrame, batch: Batch) -> None:
-        # State is saved as the batch is computed: exactly once, even if the sink has it already.
-        with cached(batch_rows) as changed:
-            if changed.count():
-                handle(changed, batch)
+    def once(delivered: DataFrame, delivery: Batch) -> None:
+        # State is saved as the rows are computed: exactly once, even if the sink has them already.
+        with cached(delivered) as changed:
+            _hand_over(settings, handle, changed, delivery)
 
     with scoped_defaults(rows.sparkSession, _STATE_DEFAULTS):
-        return _start(rows, settings, once, "update")
+        return _start(rows, settings, "update", once)
+
 
+def supervise(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. One that fails stops the others and raises."""
+    try:
+        while not all([query.awaitTermination(0.1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
-def _start(rows: DataFrame, settings: StreamSettings, handle: BatchHandler, mode: str) -> StreamingQuery:
+
+def _hand_over(settings: StreamSettings, handle: BatchHandler, rows: DataFrame, delivery: Batch) -> None:
+    """Pass a delivery on as one batch or, if it exceeds the limit, as several in log order.
+
+    The limit is recorded first and each batch once it is done. After a stop the delivery is therefore cut
+    in the same places, whatever the settings are by then, and goes on where it was.
+    """
+    if not (count := rows.count()):
+        return
+    files, record = Files(rows.sparkSession, settings.checkpoint), f"{settings.checkpoint}/batches/{delivery.number}"
+    files.publish_text(record, str(settings.intake_limit))
+    limit, first = int(files.read_text(record)), delivery.number * _BATCHES_PER_DELIVERY
+    if count <= limit:
+        handle(rows, Batch(delivery.writer, first, count))
+        return
+    # Rows without positions are ordered by their values, which is as repeatable.
+    order = list(dict.fromkeys(name for name in (*POSITION, *rows.columns) if name in rows.columns))
+    with temporary_steps(rows.sparkSession):
+        for step, (portion, size) in enumerate(portions(rows, order, limit)):
+            if not files.exists(f"{record}.{step}"):
+                handle(portion, Batch(delivery.writer, first + step, size))
+                files.write_text(f"{record}.{step}", "")
+
+
+def _start(rows: DataFrame, settings: StreamSettings, mode: str, handle: BatchHandler) -> StreamingQuery:
     def deliver(batch_rows: DataFrame, number: int) -> None:
         # The query id lasts as long as the checkpoint, and so do the batch numbers.
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -14,7 +14,7 @@ from tallyflow.operators.replica import master_replica
 from tallyflow.operators.store import RollupStore
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes
 from tallyflow.schemas import CAPTURED_TABLES, LEDGER, MASTER_TABLES, SourceTable
-from tallyflow.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, Topic
+from tallyflow.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, Topic, in_log_order
 from tallyflow.streaming.enrichment import ReplicatedMasters, json_sink, start_enrichment
 from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import StreamSettings
@@ -37,13 +37,16 @@ class Service:
     store: str | None = None
     store_grain: str | None = None
     trigger: str = StreamSettings.trigger
-    intake_limit: int | None = StreamSettings.intake_limit
+    intake_limit: int = StreamSettings.intake_limit
     document_types: DocumentTypes = STANDARD_TYPES
     master_buckets: int = 8
+    sort_backlog: bool = False
 
     def __post_init__(self):
         if not self.state or not self.trigger:
             raise ValueError("the service needs a state folder and a trigger")
+        for topic in self.masters.values():
+            in_log_order(topic)
 
     @classmethod
     def from_toml(cls, text: str) -> Service:
@@ -98,7 +101,7 @@ class Service:
                     break
 
     def _settings(self, stream: str) -> StreamSettings:
-        return StreamSettings(f"{self.state}/checkpoints/{stream}", self.trigger, self.intake_limit)
+        return StreamSettings(f"{self.state}/checkpoints/{stream}", self.trigger, self.intake_limit, self.sort_backlog)
 
 
 def _topic(kind: str = "", **settings) -> Topic:

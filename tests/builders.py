@@ -23,6 +23,9 @@ LANDING_SCHEMAS = {
     "budget_upload": "file_name string, line_no bigint, line_text string",
     "lookup_entries": "lookup_name string, lookup_key string, lookup_label string",
     "access_rules": "rule_id bigint, role_name string, dimension_name string, allowed_value string",
+    "customer": "c_custkey bigint, c_name string",
+    "orders": "o_orderkey bigint, o_orderdate timestamp",
+    "lineitem": "l_orderkey bigint, l_quantity double",
 }
 
 _ARROW_TYPES = {

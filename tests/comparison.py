@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+CASE_SETTING = "spark.tests.case"
 
 
 def ask_duckdb(folder: str | Path, statement: str) -> pa.Table:
@@ -43,6 +49,24 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, list[str]]]:
+    """Collect the plan of every file write, also in streams, under the `CASE_SETTING` of its session."""
+    plans = defaultdict(list)
+
+    def spying(name: str):
+        write = getattr(DataFrameWriter, name)
+
+        def record(writer, *arguments, **options):
+            plans[writer._df.sparkSession.conf.get(CASE_SETTING, "")].append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return patch.object(DataFrameWriter, name, record)
+
+    with spying("parquet"), spying("text"), spying("csv"):
+        yield plans
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by their exact values first, so that float noise cannot reorder them."""
 

@@ -8,7 +8,7 @@ import pytest
 from tallyflow.plans.catalog import jobs
 from tallyflow.plans.expected import expected_sql, sql_files
 from tallyflow.session import scoped_settings
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import CASE_SETTING, assert_matches_sql, plan_of, written_plans
 from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
@@ -22,14 +22,15 @@ CASES = [
 ]
 
 
-def check(spark, folder: str, name: str, settings: dict) -> None:
-    with scoped_settings(spark, settings):
+def check(spark, folder: str, name: str, settings: dict, written: dict) -> None:
+    with scoped_settings(spark, settings | {CASE_SETTING: name}):
         result = JOBS[name](spark, folder)
         if name in STATED:
             assert_matches_sql(result, folder, expected_sql(name))
         else:
             assert result.isEmpty()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        for plan in (plan_of(result), *written[name]):
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,9 @@ def outcomes(request, spark):
 
     def start(tables: str, name: str):
         settings = AS_IF_LARGE if tables == "awkward" else {}
-        return pool.submit(check, spark.newSession(), request.getfixturevalue(tables), name, settings)
+        return pool.submit(check, spark.newSession(), request.getfixturevalue(tables), name, settings, written)
 
-    with ThreadPoolExecutor(6) as pool:
+    with written_plans() as written, ThreadPoolExecutor(6) as pool:
         yield {(case["tables"], case["name"]): start(**case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

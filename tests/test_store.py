@@ -10,12 +10,12 @@ from tallyflow.operators.enrichment import MasterSnapshot
 from tallyflow.operators.masters import MASTER_SCHEMA
 from tallyflow.operators.store import RollupStore
 from tallyflow.plans.dashboards.charts import time_range_kpis
-from tallyflow.plans.dashboards.exploration import drill_to_detail
-from tallyflow.plans.store.maintenance import store_compaction
+from tallyflow.plans.dashboards.exploration import adhoc_sql_session, drill_to_detail, sql_template_key_accounts
+from tallyflow.plans.store.maintenance import store_backfill_days, store_compaction
 from tallyflow.schemas import CATEGORY, COUNT, EVENT_SCHEMA, SALE, STORE_SCHEMA, TIME
 from tallyflow.session import scoped_settings
 from tallyflow.sources.batches import Batch
-from tests.builders import frame, stored, utc, write_landing
+from tests.builders import change, entry, frame, messages, millis, stored, utc, write_landing
 from tests.comparison import plan_of, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-03-04", "2024-03-05", "2024-03-06"
@@ -58,6 +58,23 @@ def test_a_store_with_a_grain_folds_the_events_of_one_period(spark, tmp_path):
         RollupStore(str(tmp_path), grain="month")
 
 
+def test_maintenance_keeps_the_grain_that_the_store_has(spark, tmp_path):
+    hourly = RollupStore(str(tmp_path / "store"), grain="hour")
+    hourly.ingest(sales(spark, MONDAY))
+    log = messages(change(entry(posting_date=millis(f"{MONDAY}T10:{minute}"))) for minute in (10, 20))
+    store_backfill_days(spark, write_landing(tmp_path, value_entry_changes=log), hourly.path, MONDAY, TUESDAY)
+    assert rows_of(hourly.read(spark).select(TIME, COUNT)) == [(utc(f"{MONDAY}T10:00"), 2)]
+    with pytest.raises(ValueError, match="'hour'"):
+        RollupStore(hourly.path).ingest(sales(spark, MONDAY))
+
+
+def test_the_compaction_job_replaces_stored_days(spark, tmp_path):
+    store = RollupStore(str(tmp_path / "store"))
+    assert store_compaction(spark, write_landing(tmp_path, turnover_store=HISTORY), store.path).count() == 2
+    replaced = [path for path in store.table.version(spark).unused_paths() if "day=" in path]
+    assert [spark.read.parquet(path).count() for path in replaced] == [2, 1]
+
+
 def test_compaction_merges_the_days_that_batches_have_fragmented(spark, store):
     store.ingest(sales(spark, MONDAY, MONDAY))
     assert store.fragmented_days(spark) == [MONDAY]
@@ -118,5 +135,7 @@ def test_reports_follow_a_store_in_the_landing_folder_and_read_only_their_days(s
 
     figures = time_range_kpis(spark, folder, {"week": (MONDAY, "2024-03-11")})
     assert rows_of(figures) == [("week", 17.0, 0.0, 6, 0)]
-    for report in (figures, drill_to_detail(spark, folder, {}, MONDAY, "2024-03-11")):
+    week = {"start": MONDAY, "end": "2024-03-11"}
+    typed = adhoc_sql_session(spark, folder, **week), sql_template_key_accounts(spark, folder, **week)
+    for report in (figures, drill_to_detail(spark, folder, {}, **week), *typed):
         assert re.search(r"PartitionFilters: .*>= 2024-03-04.*<= 2024-03-10", plan_of(report))

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut into batches and wherever they are stopped."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from tallyflow.schemas import COUNT, CUSTOMER, ITEM, POSITION, VENDOR
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
 from tallyflow.sources.versioned import ConcurrentChange
-from tallyflow.streaming.corrections import thin_copies
+from tallyflow.streaming.bursts import DocumentBursts
+from tallyflow.streaming.corrections import first_copies
 from tallyflow.streaming.enrichment import FoldedMasters, start_enrichment
 from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import StreamSettings
 from tests.awkward import awkward_tables
 from tests.builders import change, entry, event, messages, row_of, write_landing
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 JOBS = jobs()
 STREAMED = ("value_entry_changes", "turnover_feed")
@@ -54,6 +56,8 @@ def run_in_three_deliveries(spark, tmp_path: Path, name: str):
         "intake_windows_stream",
         "live_top_customers_stream",
         "document_bursts_stream",
+        "mapped_topic_mirror_stream",
+        "sales_await_customer_stream",
     ],
 )
 def test_batches_and_a_crash_do_not_change_the_result(spark, tmp_path, name):
@@ -70,7 +74,9 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, tmp_path):
 
 def test_a_flood_of_copies_leaves_each_task_once(spark):
     rows = spark.range(90_000, numPartitions=2).selectExpr("binary(string(if(id % 3 = 0, 0, id))) AS digest", "id")
-    assert rows_of(thin_copies(rows).select("id")) == [(n,) for n in range(90_000) if n % 3 or n in (0, 45_000)]
+    distinct = first_copies(rows)
+    assert rows_of(distinct) == [(n,) for n in range(90_000) if n % 3 or n == 0]
+    assert re.search(r"ShuffleQueryStage.*rowCount=6.00E\+4", plan_of(distinct))
 
 
 def test_an_update_that_changes_no_amount_nets_to_nothing(spark, tmp_path):
@@ -106,6 +112,15 @@ def test_a_late_event_joins_two_bursts(spark, tmp_path):
     assert bursts_after("2024-12-02T10:30") == [(3, 1)]
 
 
+def test_a_batch_sums_up_only_the_documents_that_it_touches(spark, tmp_path):
+    for documents in (["D1", "D2", "D3"], ["D1", "D3"]):
+        folder = write_landing(tmp_path / "landing", turnover_feed=messages(event(document_no=d) for d in documents))
+        JOBS["document_bursts_stream"](spark, folder, str(tmp_path))
+    summaries = DocumentBursts(f"{tmp_path}/30-minutes").summaries.live(spark)
+    rewritten = summaries.selectExpr("document_no", "events", "msg_offset > 0")
+    assert rows_of(rewritten) == [("D1", 2, True), ("D2", 1, False), ("D3", 2, True)]
+
+
 def test_each_batch_sees_master_data_as_it_then_stands(spark, tmp_path):
     landing = Landing(spark, write_landing(tmp_path / "landing"))
     masters, names, reported = FoldedMasters(landing.masters()), [], []
