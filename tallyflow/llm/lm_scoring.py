@@ -82,8 +82,7 @@ def train_corpus_model(
         F.sum("count"), F.count("*"), F.sum(F.when(F.col("token") == _END, F.col("count")))
     ).fillna(0).first()
 
-    repeated = counts.where((F.col("count") > 1) & (F.col("token") != _END)).withColumn("repeated", F.col("count") > 1)
-    top = most_frequent(repeated, frequent_tokens, ["repeated"]).toArrow()
+    top = most_frequent(counts.where((F.col("count") > 1) & (F.col("token") != _END)), frequent_tokens).toArrow()
     top = top.sort_by([("count", "descending"), ("token", "ascending")])
     top_counts = np.append(ends, top["count"].to_numpy())
     ranks = np.arange(len(top_counts))

@@ -32,12 +32,13 @@ def join_spread(
     return dealt.drop("slices").join(copied.drop("slices"), [key, "slice"], how).drop("slice")
 
 
-def most_frequent(counts: DataFrame, limit: int, by: Sequence[str]) -> DataFrame:
+def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
     """The rows with the highest `count` in each group, at most `limit`. Equal counts stay or go together.
 
     The cut is found on the number of rows per count, so no task ranks a whole group.
     """
     histogram = counts.groupBy(*by, "count").agg(F.count("*").alias("rows"))
-    ranked = histogram.withColumn("rank", F.sum("rows").over(Window.partitionBy(*by).orderBy(F.desc("count"))))
-    cuts = ranked.where(F.col("rank") <= limit).groupBy(*by).agg(F.min("count").alias("cut"))
-    return counts.join(cuts, list(by)).where(F.col("count") >= F.col("cut")).drop("cut")
+    rank = F.sum("rows").over(Window.partitionBy(F.lit(0), *by).orderBy(F.desc("count")))
+    cuts = histogram.withColumn("rank", rank).where(F.col("rank") <= limit).groupBy(*by).agg(F.min("count").alias("cut"))
+    with_cuts = counts.join(cuts, list(by)) if by else counts.withColumn("cut", cuts.scalar())
+    return with_cuts.where(F.col("count") >= F.col("cut")).drop("cut")
