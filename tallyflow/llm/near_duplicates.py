@@ -5,7 +5,8 @@ No step lists the pairs of a bucket, and no bucket is capped:
 1. Equal texts are linked to their first document, which alone goes on.
 2. The documents of a bucket are compared with its first one. That settles most buckets, however large.
 3. Where the others of a bucket still lie in several components, those components are compared in tiles
-   of bounded size, and each tile returns only the few links that connect them.
+   of bounded size, and each tile returns only the few links that connect them. A large crowd, such as pages
+   with the same boilerplate, first loses the documents that have too much text of their own to be linked.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tallyflow.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_groups, st
 
 # A short document still takes a row and a column of a tile's matrix, so a side of a tile holds about this many at most.
 _SIDE_DOCUMENTS = 400
+# Beyond this many sides, counting a crowd's shingles is cheaper than sending each document to a tile per side.
+_MANY_SIDES = 16
 
 
 def near_duplicate_groups(
@@ -88,7 +91,14 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, t
     if open_members.count() == 0:
         return components
     sizes = linkable.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    tiles = _tiles(store(open_members.join(sizes, "node")), tile_shingles).join(texts, "node")
+    weight = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _SIDE_DOCUMENTS))
+    open_members = store(open_members.join(sizes, "node").withColumn("weight", weight))
+    sides = _with_sides(open_members)
+    if not (crowded := sides.where(F.col("outer_sides") > _MANY_SIDES)).isEmpty():
+        hopeful = crowded.join(_hopeful(crowded, texts, similarity), "node", "left_semi")
+        thinned = sides.where(F.col("outer_sides") <= _MANY_SIDES).unionByName(hopeful)
+        sides = _with_sides(store(thinned.select(*open_members.columns)))
+    tiles = _tiles(sides).join(texts, "node")
     bridges = map_groups(tiles.drop("node"), ["crowd", "tile"], partial(_link_tile, similarity), LINK_SCHEMA)
     return connected_components(bridges.union(components))
 
@@ -128,14 +138,9 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return crowds.select("crowd", "node", "component").distinct()
 
 
-def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Send each member to tiles such that any two of a crowd that lie in different components share one.
-
-    A crowd is hashed into sides of bounded weight, and a tile is two sides. The heaviest component has sides
-    of its own that never meet each other, so a huge group of copies with a few outsiders costs linear work.
-    """
-    weight = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _SIDE_DOCUMENTS))
-    weights = members.groupBy("crowd", "component").agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
+def _with_sides(members: DataFrame) -> DataFrame:
+    """Add each crowd's `heaviest` component, and how many sides of bounded weight it and the others need."""
+    weights = members.groupBy("crowd", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
     crowds = store(
         weights.groupBy("crowd").agg(
             F.max_by("component", "weight").alias("heaviest"),
@@ -144,12 +149,34 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
             F.sum("size").alias("size"),
         )
     )
+    return store(join_spread(members, crowds.drop("size"), "crowd", "node", sizes=crowds))
+
+
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share enough shingles with all other components together. No other can link to one of them."""
+
+    def shingles_of(block: pa.RecordBatch) -> Columns:
+        owners, hashes = similarity.hashed_sets(block["text"])
+        return [*block.select(["node", "component"]).take(owners).columns, np.bincount(owners)[owners], hashes.view(np.int64)]
+
+    documents = members.select("node", "component").distinct().join(texts, "node")
+    shingles = store(map_blocks(documents, shingles_of, "node bigint, component bigint, set_size bigint, shingle bigint"))
+    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"), F.count("*").alias("size"))
+    shared = store(spread.where("shared"))
+    counted = join_spread(shingles, shared.select("shingle"), "shingle", "node", sizes=shared).groupBy("node")
+    return counted.agg((100 * F.count("*") >= similarity.percent * F.min("set_size")).alias("enough")).where("enough")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Send each member to tiles such that any two of a crowd that lie in different components share one.
+
+    A crowd is hashed into its sides, and a tile is two sides. Those of the heaviest component never meet
+    each other, so a huge group of copies with a few outsiders costs linear work.
+    """
     inner, outer, is_inner = F.col("inner_sides"), F.col("outer_sides"), F.col("component") == F.col("heaviest")
     side = F.when(is_inner, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
     facing = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    sides = join_spread(members, crowds.drop("size"), "crowd", "node", sizes=crowds).select(
-        "crowd", "node", "component", side.alias("side"), F.explode(facing).alias("facing")
-    )
+    sides = members.where(outer > 0).withColumn("side", side).withColumn("facing", F.explode(facing))
     return sides.select("crowd", F.sort_array(F.array("side", "facing")).alias("tile"), "node", "component")
 
 

@@ -62,13 +62,17 @@ class Similarity:
         band_misses = 1 - (self.percent / 100) ** self.band_width
         return math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1
 
-    def buckets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The size of each text's set, and a row with the bucket of each of its bands."""
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of its text and a 64-bit hash for each distinct shingle of each text."""
         words = Words(pc.ascii_lower(texts))
         firsts, lengths = words.phrases(self.shingle_words)
         owners, shingles = words.owners[firsts], words.phrase_hashes(firsts, lengths)
         distinct = ~pd.Index(shingles ^ scramble(owners)).duplicated()
-        owners, shingles = owners[distinct], shingles[distinct]
+        return owners[distinct], shingles[distinct]
+
+    def buckets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The size of each text's set, and a row with the bucket of each of its bands."""
+        owners, shingles = self.hashed_sets(texts)
         sketches = fast_sketches(owners, shingles, len(texts), self.bands * self.band_width)
         buckets = scramble(np.arange(self.bands))
         for coordinates in np.split(sketches, self.band_width, axis=1):

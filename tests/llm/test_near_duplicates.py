@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyflow.llm import near_duplicates
 from tallyflow.llm.arrays import scramble
 from tallyflow.llm.components import LINK_SCHEMA, connected_components
 from tallyflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -42,7 +43,7 @@ def test_the_threshold_itself_links():
     assert STRICT.holds(pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""])).tolist() == [True, False, False]
 
 
-@pytest.mark.parametrize("similarity, tile_shingles", [(STRICT, 300_000), (Similarity(band_width=2), 1_500)])
+@pytest.mark.parametrize("similarity, tile_shingles", [(STRICT, 300_000), (Similarity(band_width=2), 1_500), (STRICT, 200)])
 def test_groups_equal_brute_force(spark, similarity, tile_shingles):
     source = random.Random(2)
     popular, boilerplate, drifting = prose(source, 150), prose(source, 100), prose(source, 200)
@@ -58,6 +59,15 @@ def test_groups_equal_brute_force(spark, similarity, tile_shingles):
     assert bag(found.collect()) == bag(brute_force(rows, similarity))
 
 
+def test_pages_that_only_share_boilerplate_reach_no_tile(spark, monkeypatch):
+    source, tiled, tiles = random.Random(16), [], near_duplicates._tiles
+    boilerplate = prose(source, 100)
+    rows = [(number, f"{boilerplate} {prose(source, 25)}") for number in range(900)]
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members: tiled.append(members.count()) or tiles(members))
+    assert near_duplicate_groups(table(spark, rows), STRICT, tile_shingles=50).where("kept").count() == 900
+    assert tiled[0] < 100
+
+
 def test_a_long_chain_over_many_tasks_is_one_component(spark):
     nodes = random.Random(3).sample(range(1_000), 60)
     links = [*zip(nodes, nodes[1:]), *((2_000 + leaf, 1_999) for leaf in range(200))]
