@@ -58,7 +58,10 @@ def find_contamination(
 def cut_contamination(marked: DataFrame) -> DataFrame:
     """Add `clean_text` to the result of `find_contamination`: the text without its spans. Null stays null."""
     cut = with_computed(
-        marked, lambda texts, spans: [Words(texts, NOT_ALPHANUMERIC).without(*flat_spans(spans))], "clean_text string", "spans"
+        marked,
+        lambda texts, spans: [Words(texts, NOT_ALPHANUMERIC).without(*flat_spans(spans))],
+        "clean_text string",
+        "spans",
     )
     return cut.withColumn("clean_text", F.coalesce("clean_text", "text"))
 

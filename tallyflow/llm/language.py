@@ -86,11 +86,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Count words and n-grams in the rows that have a `text` and a `lang`.
 
-    A language with more than `documents_per_language` rows is thinned to about that many by a hash of the text.
-    The model keeps `max_entries` at most: the most frequent words and n-grams of each language, in equal shares.
+    A language with more than `documents_per_language` rows is thinned to about that many by a hash, and copies of
+    a text count once. The model keeps `max_entries` at most: the most frequent words and n-grams of each language,
+    in equal shares.
     """
     spark = documents.sparkSession
-    labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    draw = (F.pmod(F.xxhash64("doc_id", "text"), 2**40) / 2**40).alias("draw")
+    labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string"), draw)
+    labelled = labelled.dropna(subset=["lang", "text"])
     sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
@@ -98,9 +101,10 @@ def train_language_model(
         [(lang, number, documents_per_language / count) for number, (lang, count) in enumerate(sizes)],
         "lang string, language int, share double",
     )
-    sample = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), 2**40) < F.col("share") * 2**40)
+    drawn = labelled.join(F.broadcast(shares), "lang").where(F.col("draw") < F.col("share"))
+    sample = drawn.select("language", "text").distinct()
     with temporary_steps(spark):
-        words = map_blocks(sample.select("language", "text"), _count_words, "language int, word binary, count bigint")
+        words = map_blocks(sample, _count_words, "language int, word binary, count bigint")
         words = words.groupBy("language", "word").agg(F.sum("count").alias("count"))
         features = map_partitions(words.sortWithinPartitions("language", "word"), _count_features, _COUNTS_SCHEMA)
         counts = store(features.groupBy("language", "length", "feature").agg(F.sum("count").alias("count")))

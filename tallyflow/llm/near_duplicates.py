@@ -157,11 +157,14 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     def shingles_of(block: pa.RecordBatch) -> Columns:
         owners, hashes = similarity.hashed_sets(block["text"])
-        return [*block.select(["node", "component"]).take(owners).columns, np.bincount(owners)[owners], hashes.view(np.int64)]
+        rows = block.select(["node", "component"]).take(owners)
+        return [*rows.columns, np.bincount(owners)[owners], hashes.view(np.int64)]
 
     documents = members.select("node", "component").distinct().join(texts, "node")
-    shingles = store(map_blocks(documents, shingles_of, "node bigint, component bigint, set_size bigint, shingle bigint"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"), F.count("*").alias("size"))
+    schema = "node bigint, component bigint, set_size bigint, shingle bigint"
+    shingles = store(map_blocks(documents, shingles_of, schema))
+    in_several = F.min("component") != F.max("component")
+    spread = shingles.groupBy("shingle").agg(in_several.alias("shared"), F.count("*").alias("size"))
     shared = store(spread.where("shared"))
     counted = join_spread(shingles, shared.select("shingle"), "shingle", "node", sizes=shared).groupBy("node")
     return counted.agg((100 * F.count("*") >= similarity.percent * F.min("set_size")).alias("enough")).where("enough")

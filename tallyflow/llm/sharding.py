@@ -71,7 +71,8 @@ def assign_shards(documents: DataFrame, shards: int, overhead: int = 16, groups_
     size = F.octet_length(text).cast("bigint") + overhead
     # Each group is cut into pieces by id, so that no task has to number all copies of one text.
     piece = F.struct(
-        F.unhex(F.sha2(text, 256)).alias("digest"), F.pmod(F.xxhash64("doc_id"), shuffle_partitions(spark)).alias("salt")
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        F.pmod(F.xxhash64("doc_id"), shuffle_partitions(spark)).alias("salt"),
     )
     pieces = documents.select(piece.alias("piece"), size.alias("size")).groupBy("piece.digest", "piece.salt")
     weighed = pieces.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))

@@ -39,6 +39,7 @@ def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> Data
     """
     histogram = counts.groupBy(*by, "count").agg(F.count("*").alias("rows"))
     rank = F.sum("rows").over(Window.partitionBy(F.lit(0), *by).orderBy(F.desc("count")))
-    cuts = histogram.withColumn("rank", rank).where(F.col("rank") <= limit).groupBy(*by).agg(F.min("count").alias("cut"))
+    within_limit = histogram.withColumn("rank", rank).where(F.col("rank") <= limit)
+    cuts = within_limit.groupBy(*by).agg(F.min("count").alias("cut"))
     with_cuts = counts.join(cuts, list(by)) if by else counts.withColumn("cut", cuts.scalar())
     return with_cuts.where(F.col("count") >= F.col("cut")).drop("cut")

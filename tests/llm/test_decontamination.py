@@ -54,7 +54,8 @@ def test_hits_equal_brute_force(spark, sizes):
     rows = []
     for number in range(60):
         quoted = source.choice(items[:12])[1].split()[source.randint(0, 2) :]
-        rows.append((number, f"{prose(source, source.randint(0, 400))} {', '.join(quoted).upper()}. {prose(source, 3)}"))
+        opening = prose(source, source.randint(0, 400))
+        rows.append((number, f"{opening} {', '.join(quoted).upper()}. {prose(source, 3)}"))
     first_half, second_half = np.array_split(items[0][1].split(), 2)
     rows += [(60, " ".join(first_half)), (61, " ".join(second_half)), (62, f"{prose(source, 30_000)} {items[5][1]}")]
     rows = with_odd_rows(rows)

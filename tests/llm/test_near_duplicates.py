@@ -40,10 +40,13 @@ def test_sketches_fill_and_estimate_the_similarity(common, own):
 def test_the_threshold_itself_links():
     words = [f"w{number}" for number in range(22)]
     whole, at_threshold, below = (" ".join(words[:count]) for count in (22, 19, 18))
-    assert STRICT.holds(pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""])).tolist() == [True, False, False]
+    linked = STRICT.holds(pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""]))
+    assert linked.tolist() == [True, False, False]
 
 
-@pytest.mark.parametrize("similarity, tile_shingles", [(STRICT, 300_000), (Similarity(band_width=2), 1_500), (STRICT, 200)])
+@pytest.mark.parametrize(
+    "similarity, tile_shingles", [(STRICT, 300_000), (Similarity(band_width=2), 1_500), (STRICT, 200)]
+)
 def test_groups_equal_brute_force(spark, similarity, tile_shingles):
     source = random.Random(2)
     popular, boilerplate, drifting = prose(source, 150), prose(source, 100), prose(source, 200)

@@ -28,7 +28,8 @@ def test_ties_hot_vectors_and_odd_rows_equal_brute_force(spark):
 
 def test_far_clusters_are_not_sent_to_each_other(spark, monkeypatch):
     random = np.random.default_rng(8)
-    rows = list(enumerate((1_000 * np.eye(6, dtype=int).repeat(150, axis=0) + random.integers(-9, 9, (900, 6))).tolist()))
+    centres = 1_000 * np.eye(6, dtype=int).repeat(150, axis=0)
+    rows = list(enumerate((centres + random.integers(-9, 9, centres.shape)).tolist()))
     sent, send = [], nearest._sent
 
     def counting(*arguments):

@@ -44,7 +44,8 @@ def test_stored_tokens_are_those_of_the_tokenizer(spark, sample, documents):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.WORD_TOKENIZER)))
     ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in documents.text]
     starts = np.cumsum([0, *map(len, ids)])
-    assert rows_of(queries.token_files(spark, sample)) == list(zip(documents.doc_id, starts, map(len, ids), map(zlib.crc32, ids)))
+    expected = zip(documents.doc_id, starts, map(len, ids), map(zlib.crc32, ids))
+    assert rows_of(queries.token_files(spark, sample)) == list(expected)
 
 
 def test_byte_tokens_are_those_of_tiktoken_without_a_shuffle(spark, sample, documents):
@@ -79,6 +80,7 @@ def test_the_model_beats_word_frequencies_on_held_out_texts(spark, sample, docum
 
 
 def test_held_out_toxic_texts_score_higher(spark, sample, documents):
-    rows = held_out(queries.toxicity(spark, sample), documents, 3, 1).merge(pq.read_table(f"{sample}/labels.parquet").to_pandas())
+    labels = pq.read_table(f"{sample}/labels.parquet").to_pandas()
+    rows = held_out(queries.toxicity(spark, sample), documents, 3, 1).merge(labels)
     toxic, clean = (rows.score[rows.toxic == label].to_numpy() for label in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.85 and (rows.predicted == rows.toxic).mean() > 0.92

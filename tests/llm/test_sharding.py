@@ -22,7 +22,8 @@ def test_differencing_is_tighter_than_greedy_filling():
 @pytest.mark.parametrize("groups_per_task", [50_000, 300])
 def test_shards_are_even_gapless_and_keep_copies_together(spark, groups_per_task):
     source = random.Random(10)
-    texts = [f"{number}" + "é" * source.randint(0, 400) for number in range(1_200)] + ["copy" * 25] * 600 + ["x" * 70_000]
+    texts = [f"{number}" + "é" * source.randint(0, 400) for number in range(1_200)]
+    texts += ["copy" * 25] * 600 + ["x" * 70_000]
     rows = with_odd_rows(list(enumerate(source.sample(texts, len(texts)))))
     found = assign_shards(table(spark, rows), 5, groups_per_task=groups_per_task).collect()
 
