@@ -56,7 +56,8 @@ def parse_object(text: Column, struct_type: str) -> Column:
             texts = F.concat_ws("\n", F.lit(""), *[reduce(getitem, path, document) for path in paths], F.lit(""))
             names = "|".join(sorted({re.escape(path[-1]) for path in paths}))
             quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-            document = F.when(texts.rlike(_RESPELLED), F.get(parse(quoted, element_type)[_FRAME], 0)).otherwise(document)
+            as_sent = F.get(parse(quoted, element_type)[_FRAME], 0)
+            document = F.when(texts.rlike(_RESPELLED), as_sent).otherwise(document)
         return F.struct(F.when(complete, document).alias("document"), faulty.alias("mistyped"))
 
     def without_frame(result: Column) -> Column:

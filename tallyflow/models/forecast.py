@@ -39,7 +39,8 @@ def forecast_daily(
         or_zero(ratio(F.sum(weight * F.col(amount)), F.sum(weight * pattern))).alias("level")
     )
     forecast = F.col("level") * pattern + 0.0
-    band = F.percentile(F.col(amount) - forecast, [(1 - coverage) / 2, (1 + coverage) / 2], F.ceil(weight * _FULL_WEIGHT))
+    edges = [(1 - coverage) / 2, (1 + coverage) / 2]
+    band = F.percentile(F.col(amount) - forecast, edges, F.ceil(weight * _FULL_WEIGHT))
     errors = history.join(levels, key).groupBy(key, F.weekday("day").alias("weekday")).agg(band.alias("errors"))
     return (
         levels.dropna(subset=[key])
@@ -68,7 +69,8 @@ def _calendar_pattern(totals: DataFrame) -> Column:
     cycles = {"weekday": F.weekday("day"), "month": F.month("day") - 1}
     positions = [F.struct(F.lit(name).alias("cycle"), place.alias("place")) for name, place in cycles.items()]
     measured = (
-        totals.withColumns({"usual": F.avg("amount").over(year_around), "known": F.count("*").over(year_around) / _YEAR})
+        totals.withColumn("usual", F.avg("amount").over(year_around))
+        .withColumn("known", F.count("*").over(year_around) / _YEAR)
         .select("amount", "usual", "known", F.inline(F.array(*positions)))
         .groupBy("cycle", "place")
         .agg(ratio(F.sum("amount"), F.sum("usual")).alias("factor"), F.sum(F.col("known") ** 2).alias("evidence"))

@@ -91,7 +91,9 @@ def pivot(
     entries = with_every(numbered.withColumn("entry", F.struct("column_no", "cell")), "row_total", [True])
     rows = entries.groupBy("row_total", "row_value").agg(F.map_from_entries(F.collect_list("entry")).alias("cells"))
     columns = [
-        F.col("cells")[number][name].alias(f"{name}_{number}") for number in range(1, header.count() + 1) for name in metrics
+        F.col("cells")[number][name].alias(f"{name}_{number}")
+        for number in range(1, header.count() + 1)
+        for name in metrics
     ]
     return rows.select("row_total", "row_value", *columns), header
 

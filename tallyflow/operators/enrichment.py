@@ -110,7 +110,8 @@ class MasterSnapshot:
         size = sum(self.sizes.get(name, 0) for name in names)
         records = self.records if size > broadcast_limit(self.records.sparkSession) else self.small
         # Spark would prune a struct differently for each lookup, and then could not share the broadcast.
-        return records.where(F.col("dimension").isin(names)).select(F.concat_ws(":", *MASTER_KEY), F.array(*LABELS)), size
+        keyed = records.where(F.col("dimension").isin(names)).select(F.concat_ws(":", *MASTER_KEY), F.array(*LABELS))
+        return keyed, size
 
 
 def _as_labels(values: Column) -> Column:

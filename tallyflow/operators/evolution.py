@@ -37,7 +37,7 @@ class EvolvingTable:
         return {field: f"added_{number}" for number, field in sorted(self.catalogue.read(spark).collect())}
 
     def load(self, messages: DataFrame, load_no: int) -> None:
-        """Append the messages that have an image. Earlier loads' files stay as they are; a repeated load does nothing."""
+        """Append the messages that have an image. Earlier files stay as they are; a repeated load does nothing."""
         spark, batch = messages.sparkSession, Batch("load", load_no)
         known = self.added_fields(spark)
         names = _with_scalars(messages).select(F.explode(F.map_keys("scalars")).alias("marked")).distinct()

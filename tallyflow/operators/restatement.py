@@ -52,5 +52,8 @@ def restatements(messages: DataFrame, closing_day: int, types: DocumentTypes) ->
     case = f"struct<month: date, cause: string, reported: {kind}, final: {kind}>"
     is_added = F.col("until").isNull() & ~F.col("accounted_for")
     cases = F.inline(F.array(F.when(reported, as_reported.cast(case)), F.when(is_added, as_added.cast(case))))
-    sums = [cents(total(F.col(side)[name])).alias(f"{side}_{name}") for side in ("reported", "final") for name in _AMOUNTS]
-    return standing.select(cases).dropna(subset=["month"]).groupBy("month", "cause").agg(F.count("*").alias("entries"), *sums)
+    sums = [
+        cents(total(F.col(side)[name])).alias(f"{side}_{name}") for side in ("reported", "final") for name in _AMOUNTS
+    ]
+    by_cause = standing.select(cases).dropna(subset=["month"]).groupBy("month", "cause")
+    return by_cause.agg(F.count("*").alias("entries"), *sums)

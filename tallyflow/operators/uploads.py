@@ -64,11 +64,14 @@ def check_lines(lines: DataFrame, columns: Sequence[UploadColumn]) -> DataFrame:
     A fault is the name of a column that is unreadable, or required and empty. A line that does not split into
     as many fields as its header has no values and the one fault `shape`.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("text"))
+    firsts = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("text")
+    )
     headers = materialize(firsts)
     names = csv_fields(F.col("text"))
     places = F.array(*[F.array_position(names, column.name).cast("int") - 1 for column in columns])
-    layouts = headers.select("file_name", F.struct("line_no", F.array_size(names).alias("width"), places.alias("places")))
+    layout = F.struct("line_no", F.array_size(names).alias("width"), places.alias("places"))
+    layouts = headers.select("file_name", layout)
     size = headers.agg(broadcast_size("file_name", "text")).first()[0]
     placed = attach(lines.where(F.col("line_text") != ""), header=Lookup(layouts, size, F.col("file_name")))
 

@@ -109,7 +109,8 @@ def ledger_schema_evolution(
         table.load(messages.where(arrival.holds("msg_time")), load_no)
     added = {field: F.col(column) for field, column in table.added_fields(spark).items()}
     chosen = [added.get(field, F.lit(None).cast("string")).alias(name) for name, field in shown.items()]
-    return table.read(spark).select(*POSITION, "load_no", "entry_no", "posting_date", "sales_amount", *chosen, "added_columns")
+    declared = ("entry_no", "posting_date", "sales_amount")
+    return table.read(spark).select(*POSITION, "load_no", *declared, *chosen, "added_columns")
 
 
 def ledger_replica_merge(

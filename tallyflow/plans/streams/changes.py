@@ -183,7 +183,8 @@ def mapped_topic_mirror_stream(
     column name and, unless it is text, its type.
     """
     landing, output = Landing(spark, folder), output or new_folder(spark, "mirror")
-    mirror = Mirror(f"{output}/tables", targets, {table: [Field(*field) for field in fields[table]] for table in fields})
+    declared = {table: [Field(*field) for field in fields[table]] for table in fields}
+    mirror = Mirror(f"{output}/tables", targets, declared)
     settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit)
     start_mirroring(spark, [landing.archive(name) for name in CHANGE_ARCHIVES], mirror, settings).awaitTermination()
     tables = [mirror.replica(table).live(spark).withColumn("target_table", F.lit(table)) for table in mirror.tables]

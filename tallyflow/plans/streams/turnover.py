@@ -62,11 +62,13 @@ def turnover_catch_up_stream(
         return published.append(encode_events(events, keep=POSITION).withColumns(origin), batch)
 
     settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit, sort_backlog=True)
-    start_enrichment(spark, landing.ledger, FoldedMasters(landing.masters()), publish, settings, types).awaitTermination()
+    masters = FoldedMasters(landing.masters())
+    start_enrichment(spark, landing.ledger, masters, publish, settings, types).awaitTermination()
     messages = published.read(spark)
     batch_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("batch_id")).cast("bigint")
     batches = materialize(messages.select("batch_id").distinct().withColumn("batch_no", batch_no))
-    return decode_events(messages.join(batches, "batch_id")).select(*POSITION, "batch_no", "batch_events", *EVENT_COLUMNS)
+    numbered = decode_events(messages.join(batches, "batch_id"))
+    return numbered.select(*POSITION, "batch_no", "batch_events", *EVENT_COLUMNS)
 
 
 def live_enrichment_service(
@@ -168,7 +170,13 @@ def _events_in(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def _start_ingest(
-    spark: SparkSession, feed: Topic, store: RollupStore, output: str, trigger: str | None, limit: int, merge: bool = False
+    spark: SparkSession,
+    feed: Topic,
+    store: RollupStore,
+    output: str,
+    trigger: str | None,
+    limit: int,
+    merge: bool = False,
 ) -> StreamingQuery:
     settings = StreamSettings(f"{output}/checkpoints/ingest", trigger, limit)
     return start_ingest(spark, feed, store, reject_table(f"{output}/rejects"), settings, merge)

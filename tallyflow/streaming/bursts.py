@@ -47,7 +47,8 @@ class DocumentBursts:
         """Each burst under its first slot. One that a late event has joined to an earlier burst is deleted."""
         schema = (
             "document_no string, slot bigint, first_arrival timestamp, last_arrival timestamp, events bigint, "
-            f"distinct_items bigint, sales_turnover double, purchase_turnover double, deleted boolean, {POSITION_SCHEMA}"
+            "distinct_items bigint, sales_turnover double, purchase_turnover double, "
+            f"deleted boolean, {POSITION_SCHEMA}"
         )
         return Replica(f"{self.path}/summaries", schema, ["document_no", "slot"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -62,7 +63,7 @@ class CustomerWait:
         spark = sales.sparkSession
         with temporary_steps(spark), cached(versions):
             self.customers.append(versions, batch)
-            earliest = F.timestamp_micros(F.lit(versions.agg(F.min(F.unix_micros("msg_time"))).first()[0]).cast("bigint"))
+            earliest = _arrival(versions, F.min)
             overtaken = self.released.live(spark).where(F.col("released_at") >= earliest)
             overtaken = overtaken.join(versions.select("customer_no").distinct(), "customer_no", "left_semi")
             lines = sales.withColumnsRenamed(dict(zip(POSITION, _LINE_KEY))).select(*_LINE)
@@ -91,7 +92,8 @@ class CustomerWait:
         wait = self.longest // timedelta(microseconds=1)
         versions = versions.withColumn("arrival", F.col("msg_time"))
         first_then_last = F.struct(-F.unix_micros("msg_time"), *POSITION)
-        firsts = versions.groupBy("customer_no").agg(F.max_by(F.struct(*versions.columns), first_then_last).alias("first"))
+        first = F.max_by(F.struct(*versions.columns), first_then_last)
+        firsts = versions.groupBy("customer_no").agg(first.alias("first"))
         awaited = firsts.select("first.*").withColumn("msg_time", F.timestamp_micros(F.unix_micros("msg_time") - wait))
         matched = as_of_join(lines, versions.union(awaited), ["customer_no"], "msg_time", POSITION)
 
@@ -122,8 +124,13 @@ def start_customer_wait(
         labels = [F.col(label).alias(name) for name, label in CUSTOMER_LABELS.items()]
         changes = master_changes(messages.where(~from_ledger), [CUSTOMER])
         versions = changes.select(F.col("code").alias("customer_no"), "msg_time", *POSITION, *labels)
-        now = messages.agg(F.max(F.unix_micros("msg_time"))).first()[0]
-        wait.add(lines.where(is_type(*SALES_TYPES)), versions, F.timestamp_micros(F.lit(now)), batch)
+        wait.add(lines.where(is_type(*SALES_TYPES)), versions, _arrival(messages, F.max), batch)
 
-    streams = {LEDGER: settings.follow(spark, in_log_order(ledger)), CUSTOMER: settings.follow(spark, in_log_order(customers))}
+    topics = {LEDGER: ledger, CUSTOMER: customers}
+    streams = {table: settings.follow(spark, in_log_order(topic)) for table, topic in topics.items()}
     return start_stateless(by_dimension(streams), settings, add)
+
+
+def _arrival(messages: DataFrame, pick: Callable[[Column], Column]) -> Column:
+    """The first or last arrival time as a constant, which Spark can push into a file scan. Null without messages."""
+    return F.timestamp_micros(F.lit(messages.agg(pick(F.unix_micros("msg_time"))).first()[0]).cast("bigint"))

@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyflow.operators import enrichment
 from tallyflow.operators.changes import not_yet_loaded
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
 from tallyflow.operators.joins import Derived
@@ -92,10 +91,11 @@ def test_one_master_change_is_measured_alone(spark, tmp_path, monkeypatch):
         return write_landing(tmp_path / "landing", vendor_changes=messages(changes, VENDOR.topic, first))
 
     replica = Replica(str(tmp_path / "replica"), MASTER_SCHEMA, MASTER_KEY, recent_limit=5)
-    masters = ReplicatedMasters(Landing(spark, vendors(0, *"abcdefgh")).masters(VENDOR), replica, str(tmp_path / "state"))
+    topics = Landing(spark, vendors(0, *"abcdefgh")).masters(VENDOR)
+    masters = ReplicatedMasters(topics, replica, str(tmp_path / "state"))
     masters.current(spark)
     measure, measured = MasterSnapshot.of_stored, []
-    monkeypatch.setattr(enrichment.MasterSnapshot, "of_stored", lambda rows: measured.append(rows.count()) or measure(rows))
+    monkeypatch.setattr(MasterSnapshot, "of_stored", lambda rows: measured.append(rows.count()) or measure(rows))
     vendors(8, "z")
     assert rows_of(masters.current(spark).records.select("label")) == [(name,) for name in "bcdefghz"]
     assert measured == [1]

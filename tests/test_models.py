@@ -72,7 +72,10 @@ def december_forecast(spark, history_days: int, amount) -> tuple:
 
 
 def test_one_more_day_of_history_hardly_changes_a_forecast(spark):
-    shorter, longer = (december_forecast(spark, days, lambda day: 180.0 if day.month == 12 else 100.0) for days in (363, 364))
+    def busy_december(day: date) -> float:
+        return 180.0 if day.month == 12 else 100.0
+
+    shorter, longer = (december_forecast(spark, days, busy_december) for days in (363, 364))
     assert shorter[0] == pytest.approx(longer[0], rel=0.01) and longer[0] > 130
 
 

@@ -32,7 +32,7 @@ def test_renamed_items_categories_and_groups_are_outdated(run):
     names = {"item_name": "Saw", "item_category_name": "Fasteners", "item_group_name": "Nails"}
     row = {"item_no": "I1", CATEGORY: "K4", GROUP: "G1", **names}
     tables = {
-        "turnover_store": [stored("2024-01-01", count=2, **row), stored("2024-01-05", **row | {"item_name": "Hacksaw"})],
+        "turnover_store": [stored(count=2, **row), stored("2024-01-05", **row | {"item_name": "Hacksaw"})],
         "item_changes": messages([change(row_of(ITEM, "I1", "Hacksaw"))], ITEM.topic),
         "setup_changes": [
             *messages([change(row_of(ITEM_CATEGORY, "K4", "Fixings"))], ITEM_CATEGORY.topic),
@@ -52,8 +52,9 @@ def test_a_closed_month_is_restated_by_cause(run):
         return entry(number, sales_amount=amount, posting_date=millis(day))
 
     in_time = [change(sale(number, 10.0 * number)) for number in (1, 2, 3, 4)]
-    late = [change(sale(2, 25.0), op="u"), change(None, sale(3, 30.0), "d"), change(sale(4, 40.0, "2024-09-02"), op="u")]
-    log = [*messages(in_time, at="2024-09-05T23:59:59"), *messages([*late, change(sale(5, 7.0))], first=4, at="2024-09-06")]
+    late = [change(sale(2, 25.0), op="u"), change(None, sale(3, 30.0), "d")]
+    late += [change(sale(4, 40.0, "2024-09-02"), op="u"), change(sale(5, 7.0))]
+    log = [*messages(in_time, at="2024-09-05T23:59:59"), *messages(late, first=4, at="2024-09-06")]
     august = date(2024, 8, 1)
     assert run("month_close_restatement", {"value_entry_changes": log}) == [
         (august, "added", 1, 0, 0, 7, 0),
@@ -113,8 +114,10 @@ def test_a_pivot_keeps_cases_apart_and_counts_a_customer_once_in_totals(run):
 
 
 def test_an_upload_is_read_by_its_header_and_every_fault_is_named(run):
-    texts = ["note,period,amount,amount,customer_no", 'x,1704067200000,"-1.5",9,007', "", "x,2024-02-30,1.234,9,C1", ",,,,", "a,b"]
-    lines = [("a.csv", number, text) for number, text in enumerate(texts, 5)] + [("b.csv", 1, '"open'), ("b.csv", 2, "1")]
+    texts = ["note,period,amount,amount,customer_no", 'x,1704067200000,"-1.5",9,007']
+    texts += ["", "x,2024-02-30,1.234,9,C1", ",,,,", "a,b"]
+    lines = [("a.csv", number, text) for number, text in enumerate(texts, 5)]
+    lines += [("b.csv", 1, '"open'), ("b.csv", 2, "1")]
     assert run("declared_schema_upload", {"budget_upload": lines}) == [
         ("a.csv", 6, Decimal("-1.50"), 7, utc("2024-01-01"), None, []),
         ("a.csv", 8, None, None, None, None, ["amount", "customer_no", "period"]),
@@ -179,7 +182,8 @@ def test_sales_wait_for_their_customer_in_whichever_order_they_are_read(run, tmp
 def test_the_oldest_stock_leaves_first(run):
     moves = [("2024-01-01", 10.0), ("2024-12-22", 4.0), ("2024-12-30", -9.0), ("2025-01-01", -5.0)]
     rows = [stored(day, total_quantity=quantity, item_no="I1", location_code="L1") for day, quantity in moves]
-    assert run("stock_aging", {"turnover_store": rows}) == [("I1", "L1", 5.0, date(2024, 1, 1), (366 + 4 * 10) / 5, 1.0)]
+    mean_age = (366 + 4 * 10) / 5
+    assert run("stock_aging", {"turnover_store": rows}) == [("I1", "L1", 5.0, date(2024, 1, 1), mean_age, 1.0)]
 
 
 def test_a_box_plot_sets_a_far_invoice_apart(run):
@@ -216,11 +220,14 @@ def test_only_a_record_that_follows_its_first_use_is_late(run):
         "item_changes": messages([change(row_of(ITEM, "I1"))], ITEM.topic, at="2024-08-01T10:02"),
         "customer_changes": messages([change(row_of(CUSTOMER, "C1"))], CUSTOMER.topic, at="2024-08-01T10:00"),
     }
-    assert run("late_master_records", tables) == [("item", "I1", utc("2024-08-01T10:00"), utc("2024-08-01T10:02"), 120.0)]
+    used, arrived = utc("2024-08-01T10:00"), utc("2024-08-01T10:02")
+    assert run("late_master_records", tables) == [("item", "I1", used, arrived, 120.0)]
 
 
 def test_customers_with_one_name_and_country_are_duplicates(run):
-    records = [("C1", "Acme", "Ulm", "XA"), ("C2", " ACME", "Pau", "xa"), ("C3", "Acme", "Ulm", "XB"), ("C4", "n/a"), ("C5", "")]
-    log = [*(change(row_of(CUSTOMER, *record)) for record in records), change(None, row_of(CUSTOMER, "C0", "Acme", "", "XA"), "d")]
+    records = [("C1", "Acme", "Ulm", "XA"), ("C2", " ACME", "Pau", "xa"), ("C3", "Acme", "Ulm", "XB")]
+    records += [("C4", "n/a"), ("C5", "")]
+    log = [change(row_of(CUSTOMER, *record)) for record in records]
+    log.append(change(None, row_of(CUSTOMER, "C0", "Acme", "", "XA"), "d"))
     found = run("duplicate_customer_records", {"customer_changes": messages(log, CUSTOMER.topic)})
     assert found == [(*records[0], "C1", 2), (*records[1], "C1", 2)]
