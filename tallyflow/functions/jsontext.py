@@ -6,7 +6,7 @@ import re
 import secrets
 from collections.abc import Iterator
 from functools import cache, reduce
-from operator import getitem
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ _STRICT = {
 # A name that no text can know, so that none can close the frame around it or forge its end.
 _FRAME = f"f{secrets.token_hex(8)}"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# How Spark spells the numbers whose spelling it may change, between line breaks.
-_RESPELLED = r'\n(?:0|-?\d++\.\d[\dE-]*+|"?-?Infinity"?)\n'
+# How Spark spells the numbers whose spelling it may change.
+_RESPELLED = r'\A(?:0|-?\d++\.\d[\dE-]*+|"?-?Infinity"?)\z'
+_ODD_NUMBERS = ["0", '"Infinity"', '"-Infinity"']
 
 
 def parse_object(text: Column, struct_type: str) -> Column:
@@ -53,11 +54,10 @@ def parse_object(text: Column, struct_type: str) -> Column:
         faulty, document = frame["fault"].isNotNull(), F.get(frame[_FRAME], 0)
         complete = F.when(faulty, is_closed(parse(text, f"struct<{_FRAME}: boolean>"))).otherwise(is_closed(frame))
         if paths:
-            texts = F.concat_ws("\n", F.lit(""), *[reduce(getitem, path, document) for path in paths], F.lit(""))
             names = "|".join(sorted({re.escape(path[-1]) for path in paths}))
             quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
             as_sent = F.get(parse(quoted, element_type)[_FRAME], 0)
-            document = F.when(texts.rlike(_RESPELLED), as_sent).otherwise(document)
+            document = F.when(_looks_respelled(document, paths), as_sent).otherwise(document)
         return F.struct(F.when(complete, document).alias("document"), faulty.alias("mistyped"))
 
     def without_frame(result: Column) -> Column:
@@ -66,6 +66,25 @@ def parse_object(text: Column, struct_type: str) -> Column:
     return F.inline(F.transform(F.transform(F.array(parse(text, element_type)), unframe), without_frame))
 
 
+@cache
+def parse_message(struct_type: str) -> Column:
+    """`parse_object` of `msg_value`. The expression is built once, since a stream needs it for every batch."""
+    return parse_object(F.col("msg_value"), struct_type)
+
+
+def _looks_respelled(struct: Column, paths: list[tuple[str, ...]]) -> Column:
+    """Whether a text field may have been sent as a number. Cheap tests spare nearly all texts the pattern."""
+
+    def any_leaf(row: Column) -> Column:
+        leaves = [row[name] for name, *rest in paths if not rest]
+        return reduce(or_, [(leaf.contains(".") | leaf.isin(_ODD_NUMBERS)) & leaf.rlike(_RESPELLED) for leaf in leaves])
+
+    tests = [F.exists(F.when(struct.isNotNull(), F.array(struct)), any_leaf)] if min(map(len, paths)) == 1 else []
+    for name in dict.fromkeys(path[0] for path in paths if len(path) > 1):
+        tests.append(_looks_respelled(struct[name], [path[1:] for path in paths if path[0] == name]))
+    return reduce(or_, tests)
+
+
 @cache
 def _text_fields(struct_type: str) -> list[tuple[str, ...]]:
     """The paths to the string fields of a struct type and of the structs in it."""

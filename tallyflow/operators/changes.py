@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.jsontext import parse_object, unicode_escape
+from tallyflow.functions.jsontext import parse_message, unicode_escape
 from tallyflow.schemas import POSITION, Field
 
 SNAPSHOT, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
@@ -37,7 +37,7 @@ def open_envelopes(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """
     payload = F.col("document.payload")
     before, after = payload["before"], payload["after"]
-    return messages.select("*", parse_object(F.col("msg_value"), envelope_type(fields))).select(
+    return messages.select("*", parse_message(envelope_type(fields))).select(
         *messages.columns,
         F.col("document").isNotNull().alias("is_json"),
         "mistyped",

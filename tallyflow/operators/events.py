@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.generators import once
-from tallyflow.functions.jsontext import parse_object
+from tallyflow.functions.jsontext import parse_message
 from tallyflow.functions.utc import parse_iso_time
 from tallyflow.schemas import DIMENSIONS, EVENT_COLUMNS, MEASURES, TIME, columns_ddl
 
@@ -30,7 +30,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
     The reasons are no_value, not_json, no_time and bad_time. A bad measure is merely null.
     """
-    parsed = messages.select("*", parse_object(F.col("msg_value"), _WIRE_TYPE))
+    parsed = messages.select("*", parse_message(_WIRE_TYPE))
     document = F.col("document")
     timed = parsed.withColumn(TIME, once(parse_iso_time(document[TIME])))
     reason = (

@@ -119,10 +119,14 @@ class _FolderTopic(ABC):
 
     A file stream delivers whole files, at least one at a time. `message_bytes`, the usual stored size of a
     message, brings a delivery near the intake limit; one that exceeds it is then taken in several batches.
+
+    A stream remembers the names of the files of the last `remembered_days`. Once it has started, it passes over
+    a file that turns up dated earlier than that.
     """
 
     path: str
     message_bytes: int = field(kw_only=True)
+    remembered_days: int = field(default=366, kw_only=True)
 
     def __post_init__(self):
         if not self.path:
@@ -135,8 +139,7 @@ class _FolderTopic(ABC):
         return self._load(spark.read.option("recursiveFileLookup", True), self.path)
 
     def stream(self, spark: SparkSession, intake_limit: int | None = None) -> DataFrame:
-        # By default Spark ignores a file that is dated a week before the newest one it has seen.
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{self.remembered_days}d")
         if intake_limit:
             reader = reader.option("maxBytesPerTrigger", intake_limit * self.message_bytes)
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
