@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     links = store(links)
     tasks = links.count() // links_per_task + 1
     while True:
-        links = store(map_partitions(links.repartition(tasks, "node"), _contract_partition, LINK_SCHEMA))
+        links = store(map_partitions(links.repartition(tasks, "node"), _stars_of_partition, LINK_SCHEMA))
         ends = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         lowest = store(ends.groupBy("node").agg(F.min("parent").alias("component"), F.max("parent").alias("highest")))
         if lowest.where(F.col("component") != F.col("highest")).count() == 0:
@@ -48,7 +48,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[linked], nodes[parents[linked]]
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _stars_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     if held := list(batches):
         links = pa.Table.from_batches(held)
         yield stars(links["node"].to_numpy(), links["parent"].to_numpy())
