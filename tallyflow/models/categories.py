@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import join_salted
 from tallyflow.sources.scratch import materialize
 
 # A word counts as if it had also been seen this many times across categories in their usual mix.
@@ -32,7 +33,7 @@ def suggest_categories(items: DataFrame) -> DataFrame:
         F.explode(F.lit(largest).cast("array<string>")).alias("code"),
         F.lit(0).alias("count"),
     )
-    evidence = words.join(counts, "word").drop("word").unionByName(unsupported).join(sizes, "code")
+    evidence = join_salted(words, counts, "word").drop("word").unionByName(unsupported).join(sizes, "code")
 
     own = F.col("code").eqNullSafe(F.col("own_code")).cast("int")
     prior = (F.col("size") - own) / (labelled - F.col("own_code").isNotNull().cast("int"))

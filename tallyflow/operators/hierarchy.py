@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import join_salted
 from tallyflow.sources.scratch import materialize
 
 
@@ -68,7 +69,7 @@ def _follow(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         ended = F.coalesce("ahead.ended", F.lit(True))
         step = materialize(
-            moving.join(ahead, "end_code", "left").select(
+            join_salted(moving, ahead, "end_code", "left").select(
                 "code",
                 F.coalesce("ahead.end_code", "end_code").alias("end_code"),
                 (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),

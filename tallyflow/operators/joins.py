@@ -25,7 +25,7 @@ _CAUTIOUS_LIMIT = 1 << 20
 _RECORD_OVERHEAD = 120
 _SAMPLED_PER_PARTITION = 1_000
 _SALTS_PER_PARTITION = 16
-_KEY, _SALT, _ROW = "_key", "_salt", "_row"
+_KEY, _SALT = "_key", "_salt"
 
 
 @dataclass(frozen=True)
@@ -78,21 +78,35 @@ def broadcast_size(*texts: str) -> Column:
     return or_zero(F.sum(F.octet_length(F.concat_ws("", *texts)) + _RECORD_OVERHEAD))
 
 
+def join_salted(rows: DataFrame, records: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the busy keys of `rows`, which are read more than once, over many tasks."""
+    salts = _salts_per_key(_sample(rows, rows.count()).select(F.col(key).alias(_KEY)))
+    return _salted(rows, F.col(key), rows.columns, records.withColumnRenamed(key, _KEY), salts, how)
+
+
 def _attach_by_shuffle(origin: Derived, lookups: dict[str, Lookup]) -> DataFrame:
-    count, plain = origin.source.count(), origin.step(origin.source)
-    sampled = max(min(count, _SAMPLED_PER_PARTITION * shuffle_partitions(plain.sparkSession)), 1)
-    sample = origin.step(origin.source.sample(sampled / max(count, 1), seed=0))
-    # The salt depends on a row's values alone, so a task that runs again deals the rows the same way.
-    rows = plain.withColumn(_ROW, F.hash(*plain.columns))
+    count = origin.source.count()
+    rows = plain = origin.step(origin.source)
+    sample = origin.step(_sample(origin.source, count))
     for name, lookup in lookups.items():
         key, records = lookup.pointer.alias(_KEY), lookup.records.toDF(_KEY, name)
         if count <= FEW_ROWS:
             records = records.join(plain.select(key).distinct(), _KEY, "left_semi")
-        salts = _salts_per_key(sample.select(key))
-        copies = records.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = rows.withColumn(_KEY, lookup.pointer).withColumn(_SALT, F.pmod(_ROW, salts))
-        rows = salted.join(copies, [_KEY, _SALT], "left").drop(_KEY, _SALT)
-    return rows.drop(_ROW)
+        rows = _salted(rows, lookup.pointer, plain.columns, records, _salts_per_key(sample.select(key)), "left")
+    return rows
+
+
+def _sample(rows: DataFrame, count: int) -> DataFrame:
+    return rows.sample(min(_SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession) / max(count, 1), 1.0), seed=0)
+
+
+def _salted(
+    rows: DataFrame, pointer: Column, identity: Sequence[str], records: DataFrame, salts: Column, how: str
+) -> DataFrame:
+    copies = records.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The salt depends on a row's values alone, so a task that runs again deals the rows the same way.
+    dealt = rows.withColumn(_KEY, pointer).withColumn(_SALT, F.pmod(F.hash(*identity), salts))
+    return dealt.join(copies, [_KEY, _SALT], how).drop(_KEY, _SALT)
 
 
 def _salts_per_key(sample: DataFrame) -> Column:

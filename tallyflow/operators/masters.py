@@ -19,6 +19,7 @@ from tallyflow.schemas import (
     SourceTable,
     columns_ddl,
 )
+from tallyflow.sources.scratch import materialize
 from tallyflow.sources.topics import Topic, in_log_order
 
 MASTER_KEY = ("dimension", "code")
@@ -103,8 +104,10 @@ def item_hierarchy(masters: DataFrame) -> DataFrame:
         group_code="group_code",
         deleted="deleted",
     )
-    categories = records_of(masters, ITEM_CATEGORY, category_code="code", category_name="label")
-    groups = records_of(masters, PRODUCT_GROUP, group_code="code", group_name="label")
+    # Stored apart, the setup tables have a known small size, so items are not shuffled by their few categories.
+    setup = materialize(masters.where(F.col("dimension").isin(ITEM_CATEGORY.name, PRODUCT_GROUP.name)))
+    categories = records_of(setup, ITEM_CATEGORY, category_code="code", category_name="label")
+    groups = records_of(setup, PRODUCT_GROUP, group_code="code", group_name="label")
     return (
         items.join(categories, "category_code", "left")
         .join(groups, "group_code", "left")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.sources.files import Files
@@ -45,16 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage. It also gives Spark the true size of the rows, so that it broadcasts them
     only when they are small, and lets later steps read just the columns they need. The table stays
-    until the `Steps` that recorded it are removed, or for good if there are none.
+    until the `Steps` that recorded it are removed, or else until Python exits.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     if (steps := _recorded_steps.get()) is not None:
         steps.append(folder)
+    else:
+        atexit.register(_remove_if_reachable, Files(spark, folder), folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _remove_if_reachable(files: Files, folder: str) -> None:
+    """At exit the JVM or the file system may be gone already."""
+    with suppress(Py4JError, OSError):
+        files.remove(folder)
+
+
 class Steps:
     """The tables that `materialize` wrote for one piece of work, to be removed when it is done with."""
 
