@@ -18,7 +18,7 @@ from tallyflow.llm.nearest import top_inner_products
 from tallyflow.llm.sharding import assign_shards
 from tallyflow.llm.similarity import Similarity
 from tallyflow.llm.substrings import remove_repeated_passages
-from tallyflow.llm.token_files import TextEncoder, read_token_files, write_token_files
+from tallyflow.llm.token_files import LETTERS_THEN_STOPS, TextEncoder, read_token_files, write_token_files
 from tallyflow.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyflow.llm.vocabulary import tokenizer_file
 from tallyflow.sources.scratch import new_folder
@@ -66,7 +66,8 @@ def token_files(
 ) -> DataFrame:
     """Write the corpus as binary token files, and report what reading them back gives for each document."""
     output = output or new_folder(spark, "tokens")
-    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_folder), end_id=2, by_word=True)
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_folder)
+    encoder = TextEncoder(tokenizer, end_id=2, by_word=True, plain_word=LETTERS_THEN_STOPS)
     write_token_files(read_table(spark, folder, "documents"), output, encoder)
     stored = read_token_files(spark, output, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

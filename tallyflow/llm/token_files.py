@@ -12,6 +12,7 @@ The manifest is written last, so a folder that has one is complete.
 
 from __future__ import annotations
 
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tallyflow.llm.arrays import begins_run, byte_strings, flat_bytes, lists, offsets_of
 from tallyflow.llm.tasks import Columns, blocks, map_partitions, store
@@ -36,6 +38,9 @@ from tallyflow.llm.words import Words
 from tallyflow.sources.files import Files
 from tallyflow.sources.scratch import temporary_steps
 
+# ASCII letters and closing punctuation, which a lower-casing word tokenizer takes as two pre-tokens.
+LETTERS_THEN_STOPS = rb"([A-Za-z]+)([.,;:!?]*)"
+
 _KINDS = ("tokens", "offsets", "ids")
 _PART_SCHEMA = "part string, dtype string, documents bigint, tokens bigint"
 _TOKENS_PER_BATCH = 1 << 20
@@ -45,12 +50,14 @@ class TextEncoder:
     """A tokenizer file of the `tokenizers` library that ends every document with `end_id`.
 
     With `by_word`, each distinct word is encoded once, which is several times faster. That is right only for
-    a tokenizer which drops white space and never looks across it.
+    a tokenizer which drops white space and never looks across it. A word that matches `plain_word` also skips
+    the normaliser and the pre-tokeniser, so the pattern's groups must, in lower case, be its pre-tokens.
     """
 
-    def __init__(self, path: str | Path, end_id: int, by_word: bool = False):
+    def __init__(self, path: str | Path, end_id: int, by_word: bool = False, plain_word: bytes | None = None):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id, self._by_word = end_id, by_word
+        self._plain_word = plain_word and re.compile(plain_word)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,9 +66,13 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _known_words(self) -> Memo:
-        return Memo(self._packed_ids)
+        return Memo(self._word_ids)
 
     @cached_property
     def dtype(self) -> str:
@@ -81,6 +92,14 @@ class TextEncoder:
         ids = np.insert(np.frombuffer(packed, np.uint32), offsets[1:] // 4, self._end_id)
         return ids.astype(self.dtype), np.diff(offsets) // 4 + 1
 
+    def _word_ids(self, word: bytes) -> bytes:
+        if not (plain := self._plain_word and self._plain_word.fullmatch(word)):
+            return self._packed_ids(word)
+        pretokens = [group.lower() for group in plain.groups() if group]
+        if pretokens != [word]:
+            return b"".join(map(self._known_words.__getitem__, pretokens))
+        return array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+
     def _packed_ids(self, text: bytes) -> bytes:
         return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
@@ -121,7 +140,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if urlparse(uri).scheme == "file":
         return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _write_part(uri: str, encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

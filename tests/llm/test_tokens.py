@@ -11,12 +11,12 @@ from tokenizers import Tokenizer
 
 from tallyflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from tallyflow.llm.queries import BYTE_RANKS, WORD_TOKENIZER
-from tallyflow.llm.token_files import TextEncoder, read_token_files, write_token_files
+from tallyflow.llm.token_files import LETTERS_THEN_STOPS, TextEncoder, read_token_files, write_token_files
 from tallyflow.llm.vocabulary import Memo, tokenizer_file
 from tests.llm.corpus import bag, prose, table, with_odd_rows
 
 TRICKY = ["It's  ΟΔΟΣ İ é ́x", "<|endoftext|> <unk> ▁", "a\x1cb\x85c d  \n\n e ", "x" * 5_000, "1234567"]
-TEXTS = st.text(st.one_of(st.sampled_from(" \n\t'stdl."), st.characters(max_codepoint=0x7FF)), max_size=60)
+TEXTS = st.text(st.one_of(st.sampled_from(" \n\t'stdlJS.,!"), st.characters(max_codepoint=0x7FF)), max_size=60)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,19 @@ def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches():
         bpe.decode(pa.array([[299]]))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = tokenizer_file(WORD_TOKENIZER)
+    return TextEncoder(path, 2), TextEncoder(path, 2, by_word=True, plain_word=LETTERS_THEN_STOPS)
+
+
+@settings(deadline=None, max_examples=500)
+@given(text=st.one_of(TEXTS, st.text("abST' .,;:!?1")))
+def test_the_short_cuts_for_words_change_no_id(encoders, text):
+    whole, by_word = (encoder.encode(pa.array([text]))[0].tolist() for encoder in encoders)
+    assert by_word == whole
+
+
 def test_a_memo_stays_within_its_capacity():
     memo = Memo(len, capacity=8)
     assert [memo["x" * size] for size in range(100)] == list(range(100))
