@@ -7,11 +7,12 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from tallyflow.llm.arrays import begins_run
-from tallyflow.llm.tasks import Columns
+from tallyflow.llm.tasks import Columns, map_groups
 
-PARCEL_SCHEMA = "destination bigint, numbers binary, strings binary"
+PARCEL_SCHEMA = "destination int, numbers binary, strings binary"
 
 
 def pack(
@@ -30,9 +31,14 @@ def pack(
     ]
 
 
+def deliver(parcels: DataFrame, destinations: int, receive: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """What `receive` makes of each destination's parcels. No two destinations share a shuffle partition."""
+    return map_groups(parcels.repartitionById(destinations, "destination"), ["destination"], receive, schema)
+
+
 def unpack(parcels: pa.Table, fields: int) -> tuple[np.ndarray, bytes]:
     """The records' numbers, as one array for each of their `fields`, and their strings, end to end."""
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(data), np.uint8).reshape(8 * fields, -1) for data in parcels["numbers"].to_pylist()]
-    numbers = np.ascontiguousarray(np.hstack(planes).T).view(np.int64)
+    planes = [np.frombuffer(decompress(data), np.uint8) for data in parcels["numbers"].to_pylist()]
+    numbers = np.vstack([plane.reshape(8 * fields, -1).T for plane in planes]).copy().view(np.int64)
     return np.ascontiguousarray(numbers.T), b"".join(map(decompress, parcels["strings"].drop_null().to_pylist()))

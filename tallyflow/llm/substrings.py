@@ -33,18 +33,9 @@ from tallyflow.llm.arrays import (
     span_lists,
     varies_in_group,
 )
-from tallyflow.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from tallyflow.llm.parcels import PARCEL_SCHEMA, deliver, pack, unpack
 from tallyflow.llm.suffix_tree import LeafRecords, Subtrees
-from tallyflow.llm.tasks import (
-    BLOCK_BYTES,
-    Columns,
-    map_blocks,
-    map_groups,
-    store,
-    store_outcome,
-    unused_name,
-    with_computed,
-)
+from tallyflow.llm.tasks import BLOCK_BYTES, Columns, map_blocks, store, store_outcome, unused_name, with_computed
 from tallyflow.llm.words import Words
 
 MAX_LONG_PREFIXES = 2_000_000
@@ -93,10 +84,11 @@ def _repeats(texts: DataFrame, window: int, group_size: int) -> DataFrame:
 
     suffixes = stretches.agg(F.sum(F.col("end") - F.col("start") - window + 1)).first()[0] or 0
     long_prefixes = texts.sparkSession.sparkContext.broadcast(_prefixes_to_lengthen(stretches, window, group_size))
-    send = partial(_send_suffixes, window, long_prefixes, suffixes // group_size + 1)
+    groups = suffixes // group_size + 1
+    send = partial(_send_suffixes, window, long_prefixes, groups)
     parcels = map_blocks(stretches, send, PARCEL_SCHEMA, BLOCK_BYTES // 2)
     schema = "doc_id bigint, variant bigint, start bigint, end bigint"
-    found = map_groups(parcels, ["destination"], partial(_search_subtrees, window), schema)
+    found = deliver(parcels, groups, partial(_search_subtrees, window), schema)
     bounds = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     return found.union(known).groupBy(*_ROW).agg(*bounds)
 
@@ -104,10 +96,10 @@ def _repeats(texts: DataFrame, window: int, group_size: int) -> DataFrame:
 def _sieve(texts: DataFrame, window: int, group_size: int) -> DataFrame:
     """The spans of words that may repeat, with their `text`, and those already known to repeat, without."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    send = partial(_send_minimisers, window, size // (group_size * _SIEVED_BYTES_PER_SUFFIX) + 1)
-    schema = "doc_id bigint, variant bigint, positions array<int>"
-    shared = map_groups(map_blocks(texts, send, PARCEL_SCHEMA), ["destination"], _shared_minimisers, schema)
-    shared = store(shared.groupBy(*_ROW).agg(F.flatten(F.collect_list("positions")).alias("positions")))
+    tasks = size // (group_size * _SIEVED_BYTES_PER_SUFFIX) + 1
+    minimisers = map_blocks(texts, partial(_send_minimisers, window, tasks), PARCEL_SCHEMA)
+    replies = deliver(minimisers, tasks, partial(_return_shared_minimisers, tasks), PARCEL_SCHEMA)
+    shared = store(deliver(replies, tasks, _positions_by_row, "doc_id bigint, variant bigint, positions array<int>"))
     schema = "doc_id bigint, variant bigint, start bigint, end bigint, text binary"
     return store(map_blocks(texts.join(shared, _ROW), partial(_stretches, window), schema))
 
@@ -137,10 +129,17 @@ def _send_minimisers(window: int, tasks: int, block: pa.RecordBatch) -> Columns:
     return pack(destinations, np.column_stack([hashes, varies_in_group(groups, documents), documents, places]))
 
 
-def _shared_minimisers(parcels: pa.Table) -> Columns:
+def _return_shared_minimisers(tasks: int, parcels: pa.Table) -> Columns:
     (hashes, marked, documents, places), _ = unpack(parcels, 4)
     shared = (marked == 1) | varies_in_group(pd.factorize(hashes)[0], documents)
-    documents, (variants, positions) = documents[shared], np.divmod(places[shared], 1 << _POSITION_BITS)
+    documents, places = documents[shared], places[shared]
+    return pack(scramble(documents ^ places >> _POSITION_BITS) % tasks, np.column_stack([documents, places]))
+
+
+def _positions_by_row(parcels: pa.Table) -> Columns:
+    (documents, places), _ = unpack(parcels, 2)
+    order = np.lexsort([places, documents])
+    documents, (variants, positions) = documents[order], np.divmod(places[order], 1 << _POSITION_BITS)
     firsts = np.flatnonzero(begins_run(documents) | begins_run(variants))
     return [documents[firsts], variants[firsts], lists(np.diff(firsts, append=len(positions)), positions)]
 
