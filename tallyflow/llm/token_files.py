@@ -38,8 +38,8 @@ from tallyflow.llm.words import Words
 from tallyflow.sources.files import Files
 from tallyflow.sources.scratch import temporary_steps
 
-# ASCII letters and closing punctuation, which a lower-casing word tokenizer takes as two pre-tokens.
-LETTERS_THEN_STOPS = rb"([A-Za-z]+)([.,;:!?]*)"
+# Latin-1 letters and closing punctuation, which a lower-casing word tokenizer takes as two pre-tokens.
+LETTERS_THEN_STOPS = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)"
 
 _KINDS = ("tokens", "offsets", "ids")
 _PART_SCHEMA = "part string, dtype string, documents bigint, tokens bigint"
@@ -50,11 +50,12 @@ class TextEncoder:
     """A tokenizer file of the `tokenizers` library that ends every document with `end_id`.
 
     With `by_word`, each distinct word is encoded once, which is several times faster. That is right only for
-    a tokenizer which drops white space and never looks across it. A word that matches `plain_word` also skips
-    the normaliser and the pre-tokeniser, so the pattern's groups must, in lower case, be its pre-tokens.
+    a tokenizer which drops white space and never looks across it. A word that matches `plain_word` also goes
+    straight to the model. The pattern's groups must, in lower case, be its pre-tokens, and it must admit only
+    characters that the tokenizer spells the same way wherever they stand.
     """
 
-    def __init__(self, path: str | Path, end_id: int, by_word: bool = False, plain_word: bytes | None = None):
+    def __init__(self, path: str | Path, end_id: int, by_word: bool = False, plain_word: str | None = None):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id, self._by_word = end_id, by_word
         self._plain_word = plain_word and re.compile(plain_word)
@@ -92,13 +93,19 @@ class TextEncoder:
         ids = np.insert(np.frombuffer(packed, np.uint32), offsets[1:] // 4, self._end_id)
         return ids.astype(self.dtype), np.diff(offsets) // 4 + 1
 
+    @cached_property
+    def _spellings(self) -> Memo:
+        """For `str.translate`: how a character reaches the model."""
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return Memo(lambda code: split(normalise(chr(code)))[0][0])
+
     def _word_ids(self, word: bytes) -> bytes:
-        if not (plain := self._plain_word and self._plain_word.fullmatch(word)):
+        text = word.decode()
+        if not (plain := self._plain_word and self._plain_word.fullmatch(text)):
             return self._packed_ids(word)
-        pretokens = [group.lower() for group in plain.groups() if group]
-        if pretokens != [word]:
-            return b"".join(map(self._known_words.__getitem__, pretokens))
-        return array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+        if plain[1].lower() != text:
+            return b"".join([self._known_words[group.lower().encode()] for group in plain.groups() if group])
+        return array("I", [token.id for token in self._model.tokenize(text.translate(self._spellings))]).tobytes()
 
     def _packed_ids(self, text: bytes) -> bytes:
         return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()

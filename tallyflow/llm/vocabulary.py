@@ -8,6 +8,8 @@ from pathlib import Path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_LONGEST_RESULT = 128
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, by default the one that TOKENIZER_DIR names. Executors get its content, not its path."""
@@ -18,7 +20,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class Memo(dict):
-    """The results of a function, `capacity` at most.
+    """The short results of a function, `capacity` at most.
 
     When it is full the newest quarter goes: frequent words are met early, and most late ones never return.
     """
@@ -29,7 +31,7 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self._function(key)
-        if len(key) <= 64:
+        if len(value) <= _LONGEST_RESULT:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):
                     self.popitem()

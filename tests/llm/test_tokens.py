@@ -16,6 +16,7 @@ from tallyflow.llm.vocabulary import Memo, tokenizer_file
 from tests.llm.corpus import bag, prose, table, with_odd_rows
 
 TRICKY = ["It's  ΟΔΟΣ İ é ́x", "<|endoftext|> <unk> ▁", "a\x1cb\x85c d  \n\n e ", "x" * 5_000, "1234567"]
+TRICKY.append(" ".join(f"a{chr(code)}. {chr(code)}b" for code in range(0x180)))
 TEXTS = st.text(st.one_of(st.sampled_from(" \n\t'stdlJS.,!"), st.characters(max_codepoint=0x7FF)), max_size=60)
 
 
@@ -67,15 +68,15 @@ def encoders():
 
 
 @settings(deadline=None, max_examples=500)
-@given(text=st.one_of(TEXTS, st.text("abST' .,;:!?1")))
+@given(text=st.one_of(TEXTS, st.text("abSTÀßé×ÿ' .,;:!?1")))
 def test_the_short_cuts_for_words_change_no_id(encoders, text):
     whole, by_word = (encoder.encode(pa.array([text]))[0].tolist() for encoder in encoders)
     assert by_word == whole
 
 
 def test_a_memo_stays_within_its_capacity():
-    memo = Memo(len, capacity=8)
-    assert [memo["x" * size] for size in range(100)] == list(range(100))
+    memo = Memo(str.upper, capacity=8)
+    assert [memo["x" * size] for size in range(200)] == ["X" * size for size in range(200)]
     assert len(memo) <= 8
 
 
