@@ -4,6 +4,7 @@ The partitioning follows ERA (Mansour and others, 2011). The steps are:
 
 1. Sieve. Equal windows have the same minimiser, so a suffix whose minimiser no other document has cannot lie under
    a deep node. That leaves stretches of text that may repeat; a hash collision only lets more through.
+   Copies that meet in one block are combined there, so that a popular passage sends its suffixes only a few times.
 2. Partition. A prefix is lengthened word by word while too many suffixes start with it, and the final prefixes
    are hashed into groups that fit in a task's memory.
 3. Build. Each group's subtrees are built from the words themselves. Their deep nodes report only where maximal
@@ -28,6 +29,7 @@ from tallyflow.llm.arrays import (
     list_owners,
     lists,
     merge_spans,
+    offsets_of,
     ranges,
     scramble,
     span_lists,
@@ -43,6 +45,8 @@ MAX_LONG_PREFIXES = 2_000_000
 # Rows that share an id are told apart by `variant`, a hash of their text. A place is a variant and a word's position.
 _ROW = ["doc_id", "variant"]
 _POSITION_BITS = 32
+_SPAN_SCHEMA = "doc_id bigint, variant bigint, start bigint, end bigint"
+_STRETCH_SCHEMA = f"{_SPAN_SCHEMA}, text binary, likeness bigint"
 # A sieving task takes the minimisers of so many bytes of text for each suffix that a tree task takes.
 _SIEVED_BYTES_PER_SUFFIX = 80
 # A prefix is lengthened if it would fill this part of a group. So many of its suffixes are then in the sample.
@@ -87,8 +91,7 @@ def _repeats(texts: DataFrame, window: int, group_size: int) -> DataFrame:
     groups = suffixes // group_size + 1
     send = partial(_send_suffixes, window, long_prefixes, groups)
     parcels = map_blocks(stretches, send, PARCEL_SCHEMA, BLOCK_BYTES // 2)
-    schema = "doc_id bigint, variant bigint, start bigint, end bigint"
-    found = deliver(parcels, groups, partial(_search_subtrees, window), schema)
+    found = deliver(parcels, groups, partial(_search_subtrees, window), _SPAN_SCHEMA)
     bounds = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     return found.union(known).groupBy(*_ROW).agg(*bounds)
 
@@ -100,8 +103,10 @@ def _sieve(texts: DataFrame, window: int, group_size: int) -> DataFrame:
     minimisers = map_blocks(texts, partial(_send_minimisers, window, tasks), PARCEL_SCHEMA)
     replies = deliver(minimisers, tasks, partial(_return_shared_minimisers, tasks), PARCEL_SCHEMA)
     shared = store(deliver(replies, tasks, _positions_by_row, "doc_id bigint, variant bigint, positions array<int>"))
-    schema = "doc_id bigint, variant bigint, start bigint, end bigint, text binary"
-    return store(map_blocks(texts.join(shared, _ROW), partial(_stretches, window), schema))
+    stretches = store(map_blocks(texts.join(shared, _ROW), partial(_around_minimisers, window), _STRETCH_SCHEMA))
+    settled, order = F.col("text").isNull(), ("likeness", "doc_id")
+    alike = stretches.where(~settled).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stretches.where(settled).union(store(map_blocks(alike, partial(_combine_alike, window), _STRETCH_SCHEMA)))
 
 
 def _minimiser_words(window: int) -> int:
@@ -144,12 +149,8 @@ def _positions_by_row(parcels: pa.Table) -> Columns:
     return [documents[firsts], variants[firsts], lists(np.diff(firsts, append=len(positions)), positions)]
 
 
-def _stretches(window: int, block: pa.RecordBatch) -> Columns:
-    """The windows around shared minimisers, joined to stretches.
-
-    Those that an earlier document of the same block has are settled here. However often a passage is copied, its
-    node therefore gets leaves from one document per block.
-    """
+def _around_minimisers(window: int, block: pa.RecordBatch) -> Columns:
+    """The stretches of the windows that hold a shared minimiser."""
     words, owners = Words(block["text"]), list_owners(block["positions"])
     positions = block["positions"].flatten().to_numpy().astype(np.int64)
     owners, starts, ends = merge_spans(
@@ -158,16 +159,36 @@ def _stretches(window: int, block: pa.RecordBatch) -> Columns:
         np.minimum(positions, words.counts[owners] - window) + 1,
     )
     firsts = ranges(words.bounds[owners] + starts, ends - starts)
+    return _combine(window, block, words, firsts, np.zeros(len(block), np.int64))
+
+
+def _combine_alike(window: int, block: pa.RecordBatch) -> Columns:
+    words = Words(block["text"])
+    return _combine(window, block, words, words.windows(window), block["start"].to_numpy())
+
+
+def _combine(window: int, block: pa.RecordBatch, words: Words, firsts: np.ndarray, text_starts: np.ndarray) -> Columns:
+    """Join windows to stretches. Those that an earlier document of the block has are settled and need no text.
+
+    A stretch's `likeness` is the least hash of its phrases, which overlapping stretches tend to share.
+    """
     owners = words.owners[firsts]
     starts, documents = firsts - words.bounds[owners], block["doc_id"].to_numpy()[owners]
     copied = documents > least_of_group(words.phrase_codes(firsts, window), documents)
-
     settled = merge_spans(owners[copied], starts[copied], starts[copied] + window)
+
     owners, starts, ends = merge_spans(owners[~copied], starts[~copied], starts[~copied] + 1)
-    unsettled = owners, starts, ends + window - 1
-    excerpts = words.excerpts(*unsettled) + [None] * len(settled[0])
+    hashes = words.phrase_hashes(firsts[~copied], _minimiser_words(window)).view(np.int64)
+    likeness = np.minimum.reduceat(hashes, offsets_of(ends - starts)[:-1])
+    unsettled, nothing = (owners, starts, ends + window - 1), [None] * len(settled[0])
     owners, starts, ends = map(np.concatenate, zip(unsettled, settled))
-    return [block["doc_id"].take(owners), block["variant"].take(owners), starts, ends, excerpts]
+    return [
+        *block.select(_ROW).take(owners).columns,
+        text_starts[owners] + starts,
+        text_starts[owners] + ends,
+        words.excerpts(*unsettled) + nothing,
+        likeness.tolist() + nothing,
+    ]
 
 
 def _prefixes_to_lengthen(stretches: DataFrame, window: int, group_size: int) -> pd.Index:

@@ -1,8 +1,14 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallyflow.llm.substrings import remove_repeated_passages
+from tallyflow.llm.suffix_tree import LeafRecords, Subtrees
+from tallyflow.llm.words import Words
 from tests.llm.corpus import bag, edited, prose, split, table, with_odd_rows
 
 
@@ -22,6 +28,18 @@ def brute_force(rows, window):
         yield doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]
 
 
+@given(st.lists(st.lists(st.sampled_from(["a", "ab", "a\x01"]), min_size=3, max_size=20), min_size=1, max_size=6))
+def test_the_deep_nodes_alone_give_every_repeat(texts):
+    rows = list(enumerate(map(" ".join, texts)))
+    words = Words(pa.array([text for _, text in rows]))
+    firsts = words.windows(3)
+    subtrees = Subtrees(LeafRecords(words, firsts, 3)(np.arange(len(firsts))), 3)
+    opening, closing = (np.sort(firsts[leaves]) for leaves in subtrees.maximal_repeats(words.owners[firsts]))
+    removed = {word for start, last in zip(opening, closing, strict=True) for word in range(start, last + 3)}
+    kept = [word.decode() for place, word in enumerate(words.strings.to_pylist()) if place not in removed]
+    assert kept == [word for *_, words_left in brute_force(rows, 3) for word in words_left]
+
+
 def assert_equals_brute_force(spark, rows, window, **settings):
     found = remove_repeated_passages(table(spark, rows), window, **settings).collect()
     reported = [(row.doc_id, row.n_words, row.n_removed, split(row.kept_text)) for row in found]
