@@ -83,7 +83,7 @@ class MasterSnapshot:
 
         return MasterSnapshot(
             over(self.records, newer.records),
-            materialize(over(self.small, newer.small)),
+            over(self.small, newer.small),
             Counter(self.sizes) + Counter(newer.sizes),
             {**self.others, **newer.others},
         )

@@ -40,7 +40,8 @@ def first_copies(rows: DataFrame) -> DataFrame:
     billion times would flood one task.
     """
     # In a stream the current time is that of the batch, also when the batch is run again.
-    stamped = rows.select("digest", F.struct(*rows.drop("digest").columns).alias("row"), F.now().alias("seen"))
+    seen = F.current_timestamp().alias("seen")
+    stamped = rows.select("digest", F.struct(*rows.drop("digest").columns).alias("row"), seen)
     copies = stamped.groupBy("digest").agg(F.min("row").alias("row"), (F.min("seen") == F.max("seen")).alias("new"))
     return copies.where("new").select("row.*")
 

@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyflow.plans.catalog import jobs
-from tallyflow.schemas import CATEGORY, CUSTOMER, GROUP, ITEM, ITEM_CATEGORY, PRODUCT_GROUP
+from tallyflow.plans.ledger.entries import ADDED_FIELDS
+from tallyflow.schemas import CATEGORY, CUSTOMER, GROUP, ITEM, ITEM_CATEGORY, LEDGER, PRODUCT_GROUP
+from tallyflow.sources.landing import Landing
 from tallyflow.sources.topics import ParquetTopic
 from tests.builders import change, entry, messages, millis, row_of, stored, utc, write_landing
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, records_of, rows_of
 
 JOBS = jobs()
 
@@ -79,6 +81,30 @@ def test_new_fields_become_columns_and_a_second_run_adds_nothing(run, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_added_columns_equal_a_plain_reading_of_every_message(spark, request, tables):
+    def scalars(text):
+        try:
+            payload = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)["payload"]
+            image = next(row for row in map(payload.get, ("after", "before")) if isinstance(row, dict))
+        except (TypeError, ValueError, KeyError, AttributeError, StopIteration):
+            return None
+        plain = {name: value for name, value in image.items() if isinstance(value, str | bool)}
+        return {name: value if isinstance(value, str) else json.dumps(value) for name, value in plain.items()}
+
+    folder, added, expected = request.getfixturevalue(tables), set(), []
+    log = records_of(Landing(spark, folder).ledger.read(spark))
+    for load_no in (1, 2):
+        load = [row for row in log if (row["msg_time"] < utc("2024-10-01")) == (load_no == 1)]
+        images = [(row, image) for row in load if (image := scalars(row["msg_value"])) is not None]
+        added |= {name for _, image in images for name in image} - {field.source for field in LEDGER.fields}
+        for row, image in images:
+            shown = map(image.get, ADDED_FIELDS.values())
+            expected.append((row["msg_partition"], row["msg_offset"], load_no, *shown, len(added)))
+    table = JOBS["ledger_schema_evolution"](spark, folder).drop("entry_no", "posting_date", "sales_amount")
+    assert_same_rows(rows_of(table), expected)
+
+
 def test_the_quarantine_can_be_written_again(run, tmp_path):
     log = messages([change(entry()), change(entry()) + '],"x":[1', change(entry(posting_date=10**18))])
     for tables in ({"value_entry_changes": log}, {}):
