@@ -170,7 +170,7 @@ def _combine_alike(window: int, block: pa.RecordBatch) -> Columns:
 def _combine(window: int, block: pa.RecordBatch, words: Words, firsts: np.ndarray, text_starts: np.ndarray) -> Columns:
     """Join windows to stretches. Those that an earlier document of the block has are settled and need no text.
 
-    A stretch's `likeness` is the least hash of its phrases, which overlapping stretches tend to share.
+    A stretch's `likeness` stands for the least hash of its phrases, which overlapping stretches tend to share.
     """
     owners = words.owners[firsts]
     starts, documents = firsts - words.bounds[owners], block["doc_id"].to_numpy()[owners]
@@ -178,8 +178,9 @@ def _combine(window: int, block: pa.RecordBatch, words: Words, firsts: np.ndarra
     settled = merge_spans(owners[copied], starts[copied], starts[copied] + window)
 
     owners, starts, ends = merge_spans(owners[~copied], starts[~copied], starts[~copied] + 1)
-    hashes = words.phrase_hashes(firsts[~copied], _minimiser_words(window)).view(np.int64)
-    likeness = np.minimum.reduceat(hashes, offsets_of(ends - starts)[:-1])
+    hashes = words.phrase_hashes(firsts[~copied], _minimiser_words(window))
+    # Long stretches have the lowest least hashes; hashed again, they do not all sort into the first task.
+    likeness = scramble(np.minimum.reduceat(hashes, offsets_of(ends - starts)[:-1])).view(np.int64)
     unsettled, nothing = (owners, starts, ends + window - 1), [None] * len(settled[0])
     owners, starts, ends = map(np.concatenate, zip(unsettled, settled))
     return [
