@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyflow.llm.arrays import byte_strings, flat_bytes, lists, offsets_of
-from tallyflow.llm.tasks import Columns, prepare, with_computed
-from tallyflow.llm.vocabulary import Memo
+from tallyflow.llm.tasks import BLOCK_BYTES, Columns, prepare, with_computed
+from tallyflow.llm.vocabulary import Memo, SentWithoutCaches
 
 # The pattern that cuts a text into pre-tokens for GPT-2's vocabulary and those derived from it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,7 +70,7 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_field(pieces, entry) for entry in entries) + specifications
 
 
-class ByteBpe:
+class ByteBpe(SentWithoutCaches):
     """Encodes texts to ranks and ranks to bytes, without special tokens."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -120,7 +120,7 @@ class ByteBpe:
 
     @cached_property
     def _known_pretokens(self) -> Memo:
-        return Memo(self._packed_ids)
+        return Memo(self._packed_ids, capacity=300_000)
 
     def _packed_ids(self, pretoken: str) -> bytes:
         data = pretoken.encode()
@@ -141,7 +141,8 @@ def encode_documents(documents: DataFrame, bpe: ByteBpe, decode: bool = False) -
         ids = shared.value.encode(texts)
         return [ids, ids.value_lengths(), *([shared.value.decode(ids)] if decode else [])]
 
-    return with_computed(documents, encode, "token_ids array<int>, n_tokens bigint" + ", decoded binary" * decode)
+    schema = "token_ids array<int>, n_tokens bigint" + ", decoded binary" * decode
+    return with_computed(documents, encode, schema, block_bytes=BLOCK_BYTES // 4)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe, ids: Column | str = "token_ids") -> DataFrame:

@@ -33,7 +33,7 @@ from tokenizers.models import Model
 
 from tallyflow.llm.arrays import begins_run, byte_strings, flat_bytes, lists, offsets_of
 from tallyflow.llm.tasks import Columns, blocks, map_partitions, store
-from tallyflow.llm.vocabulary import Memo
+from tallyflow.llm.vocabulary import Memo, SentWithoutCaches
 from tallyflow.llm.words import Words
 from tallyflow.sources.files import Files
 from tallyflow.sources.scratch import temporary_steps
@@ -46,7 +46,7 @@ _PART_SCHEMA = "part string, dtype string, documents bigint, tokens bigint"
 _TOKENS_PER_BATCH = 1 << 20
 
 
-class TextEncoder:
+class TextEncoder(SentWithoutCaches):
     """A tokenizer file of the `tokenizers` library that ends every document with `end_id`.
 
     With `by_word`, each distinct word is encoded once, which is several times faster. That is right only for

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+import weakref
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -19,6 +22,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+class SentWithoutCaches:
+    """An object whose cached properties each worker builds for itself."""
+
+    def __getstate__(self) -> dict:
+        cached = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+
 class Memo(dict):
     """The short results of a function, `capacity` at most.
 
@@ -27,10 +38,12 @@ class Memo(dict):
 
     def __init__(self, function: Callable, capacity: int = 500_000):
         super().__init__()
-        self._function, self._capacity = function, capacity
+        # In a cycle with its owner, a memo would outlive its job in a reused worker.
+        self._function = weakref.WeakMethod(function) if inspect.ismethod(function) else lambda: function
+        self._capacity = capacity
 
     def __missing__(self, key):
-        value = self._function(key)
+        value = self._function()(key)
         if len(value) <= _LONGEST_RESULT:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):

@@ -1,5 +1,6 @@
 import base64
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,14 @@ def test_a_memo_stays_within_its_capacity():
     assert len(memo) <= 8
 
 
+def test_a_memo_does_not_keep_its_tokenizer_alive():
+    bpe = ByteBpe({bytes([byte]): byte for byte in range(256)})
+    bpe.encode(pa.array(["some words"]))
+    alive = weakref.ref(bpe)
+    del bpe
+    assert alive() is None
+
+
 @pytest.mark.parametrize("by_word, end_id, dtype", [(True, 2, "<u2"), (False, 70_000, "<u4")])
 def test_token_files_hold_every_document_in_order(spark, as_if_large, tmp_path, rows, by_word, end_id, dtype):
     path, folder = tokenizer_file(WORD_TOKENIZER), tmp_path / "token files"
