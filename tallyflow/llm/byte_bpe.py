@@ -16,18 +16,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyflow.llm.arrays import byte_strings, flat_bytes, lists, offsets_of
+from tallyflow.llm.pretokens import SPLIT_PATTERN, PreTokenizer
 from tallyflow.llm.tasks import BLOCK_BYTES, Columns, prepare, with_computed
 from tallyflow.llm.vocabulary import Memo, SentWithoutCaches
 
-# The pattern that cuts a text into pre-tokens for GPT-2's vocabulary and those derived from it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Byte b is written as the letter U+0100 + b, none of which means anything special to SentencePiece.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTES = codecs.charmap_build(_LETTERS)
@@ -80,7 +77,7 @@ class ByteBpe(SentWithoutCaches):
             raise ValueError("ranks above 2**24 cannot be told apart as scores")
         self.model = sentencepiece_model(ranks)
         self._ranks = sorted(ranks.values())
-        self._pattern = regex.compile(pattern)
+        self._pretokenizer = PreTokenizer(pattern)
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -92,8 +89,8 @@ class ByteBpe(SentWithoutCaches):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is empty."""
-        split, ids_of = self._pattern.findall, self._known_pretokens.__getitem__
-        packed = [b"".join(map(ids_of, split(text or ""))) for text in texts.to_pylist()]
+        ids_of = self._known_pretokens.__getitem__
+        packed = [b"".join(map(ids_of, pretokens)) for pretokens in self._pretokenizer.split(texts)]
         return lists(np.fromiter(map(len, packed), np.int64) // 4, np.frombuffer(b"".join(packed), np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

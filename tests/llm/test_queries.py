@@ -11,8 +11,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tallyflow.llm import queries
-from tallyflow.llm.byte_bpe import SPLIT_PATTERN
 from tallyflow.llm.expected import expected_sql
+from tallyflow.llm.pretokens import SPLIT_PATTERN
 from tallyflow.llm.vocabulary import tokenizer_file
 from tests.comparison import assert_matches_sql, plan_of, rows_of
 from tests.llm.test_near_duplicates import STRICT, brute_force

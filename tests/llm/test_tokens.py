@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
+from tallyflow.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from tallyflow.llm.pretokens import SPLIT_PATTERN
 from tallyflow.llm.queries import BYTE_RANKS, WORD_TOKENIZER
 from tallyflow.llm.token_files import LETTERS_THEN_STOPS, TextEncoder, read_token_files, write_token_files
 from tallyflow.llm.vocabulary import Memo, tokenizer_file
@@ -46,6 +47,14 @@ def test_any_text_encodes_like_tiktoken_and_comes_back(bpe, library_bpe, text):
     assert bpe.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_character_is_classed_as_tiktoken_classes_it(bpe, library_bpe):
+    # Whether a contraction is split off depends on the class of the character before it.
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s ".join(characters[start : start + 256]) + "'s" for start in range(0, len(characters), 256)]
+    encoded = bpe.encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != library_bpe.encode_ordinary(text)] == []
+
+
 def test_documents_encode_like_tiktoken_and_come_back(spark, rows, bpe, library_bpe):
     found = decode_documents(encode_documents(table(spark, rows), bpe), bpe).collect()
     assert bag((row.doc_id, row.text) for row in found) == bag(rows)
