@@ -3,22 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import begins_run
+from tallyflow.llm.arrays import begins_run, byte_strings, flat_bytes
 from tallyflow.llm.tasks import Columns, map_groups
+from tallyflow.session import shuffle_partitions
 
 PARCEL_SCHEMA = "destination int, numbers binary, strings binary"
+FAN_OUT = 4096
 
+# Gives the words of the records with some numbers, end to end.
+WordsOf = Callable[[np.ndarray], bytes]
 
-def pack(
-    destinations: np.ndarray, numbers: np.ndarray, strings_of: Callable[[np.ndarray], bytes] | None = None
-) -> Columns:
-    """Parcels of records that have a row of 64-bit `numbers` each, and the bytes that `strings_of` gives for them."""
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records to `destinations` groups, each of which one task takes whole.
+
+    A record has `fields` 64-bit numbers and `words` words, each followed by a space. A block is cut into `fan_out`
+    parcels at most. Where there are more destinations, parcels would shrink to single records, so neighbouring
+    destinations share a hub that pools the parcels of many blocks and cuts them again.
+    """
+
+    destinations: int
+    fields: int
+    words: int = 0
+    fan_out: int = FAN_OUT
+
+    def pack(self, keys: np.ndarray, numbers: np.ndarray, words_of: WordsOf | None = None) -> Columns:
+        """Parcels of records that have a row of `numbers` each. Records with equal `keys` arrive together.
+
+        A key must follow from its record alone: a task that runs again may cut its rows into other blocks,
+        after some destinations have taken the first attempt's parcels.
+        """
+        destinations = (keys % self.destinations).astype(np.int64)
+        if self._per_hub > 1:
+            numbers = np.column_stack([numbers, destinations])
+        return _parcels(destinations // self._per_hub, numbers, words_of)
+
+    def deliver(self, parcels: DataFrame, receive: Callable[[np.ndarray, bytes], Columns], schema: str) -> DataFrame:
+        """What `receive` makes of each destination's records: one array for each field, and all their words."""
+        if self._per_hub > 1:
+            # With a lane for each of its destinations, a hub's groups are no larger than theirs.
+            lane = F.col("destination") * self._per_hub + F.spark_partition_id() % self._per_hub
+            parcels = self._gather(parcels.withColumn("destination", lane), self._relay, PARCEL_SCHEMA)
+        return self._gather(parcels, lambda group: receive(*_opened(group, self.fields)), schema)
+
+    @property
+    def _per_hub(self) -> int:
+        return -(-self.destinations // self.fan_out)
+
+    def _gather(self, parcels: DataFrame, receive: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+        """Deal the destinations evenly to the shuffle partitions, whose tasks take one after the other."""
+        partitions = min(self.destinations, max(self.fan_out, shuffle_partitions(parcels.sparkSession)))
+        return map_groups(parcels.repartitionById(partitions, "destination"), ["destination"], receive, schema)
+
+    def _relay(self, parcels: pa.Table) -> Columns:
+        numbers, words = _opened(parcels, self.fields + 1)
+        return _parcels(numbers[-1], numbers[:-1].T.copy(), _by_record(words, self.words) if self.words else None)
+
+
+def _parcels(destinations: np.ndarray, numbers: np.ndarray, words_of: WordsOf | None) -> Columns:
     compress = zstandard.ZstdCompressor(level=1).compress
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(begins_run(destinations[order]))
@@ -27,18 +78,18 @@ def pack(
         destinations[order[firsts]],
         # Bytes of equal significance are put side by side, where the high ones compress to nearly nothing.
         [compress(numbers[records].view(np.uint8).T.tobytes()) for records in parcels],
-        [compress(strings_of(records)) if strings_of else None for records in parcels],
+        [compress(words_of(records)) if words_of else None for records in parcels],
     ]
 
 
-def deliver(parcels: DataFrame, destinations: int, receive: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """What `receive` makes of each destination's parcels. No two destinations share a shuffle partition."""
-    return map_groups(parcels.repartitionById(destinations, "destination"), ["destination"], receive, schema)
-
-
-def unpack(parcels: pa.Table, fields: int) -> tuple[np.ndarray, bytes]:
-    """The records' numbers, as one array for each of their `fields`, and their strings, end to end."""
+def _opened(parcels: pa.Table, fields: int) -> tuple[np.ndarray, bytes]:
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(data), np.uint8) for data in parcels["numbers"].to_pylist()]
     numbers = np.vstack([plane.reshape(8 * fields, -1).T for plane in planes]).copy().view(np.int64)
     return np.ascontiguousarray(numbers.T), b"".join(map(decompress, parcels["strings"].drop_null().to_pylist()))
+
+
+def _by_record(words: bytes, per_record: int) -> WordsOf:
+    word_ends = np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" ")) + 1
+    records = byte_strings(words, np.append(0, word_ends)[::per_record])
+    return lambda chosen: flat_bytes(records.take(chosen))[0]

@@ -3,7 +3,8 @@
 The partitioning follows ERA (Mansour and others, 2011). The steps are:
 
 1. Sieve. Equal windows have the same minimiser, so a suffix whose minimiser no other document has cannot lie under
-   a deep node. That leaves stretches of text that may repeat; a hash collision only lets more through.
+   a deep node. That leaves stretches of text that may repeat; a hash collision only lets more through, as does
+   a minimiser that a sample shows to be common, which passes unchecked instead of filling one task.
    Copies that meet in one block are combined there, so that a popular passage sends its suffixes only a few times.
 2. Partition. A prefix is lengthened word by word while too many suffixes start with it, and the final prefixes
    are hashed into groups that fit in a task's memory.
@@ -35,12 +36,12 @@ from tallyflow.llm.arrays import (
     span_lists,
     varies_in_group,
 )
-from tallyflow.llm.parcels import PARCEL_SCHEMA, deliver, pack, unpack
+from tallyflow.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route
 from tallyflow.llm.suffix_tree import LeafRecords, Subtrees
 from tallyflow.llm.tasks import BLOCK_BYTES, Columns, map_blocks, store, store_outcome, unused_name, with_computed
 from tallyflow.llm.words import Words
 
-MAX_LONG_PREFIXES = 2_000_000
+MAX_COMMON_HASHES = 2_000_000
 
 # Rows that share an id are told apart by `variant`, a hash of their text. A place is a variant and a word's position.
 _ROW = ["doc_id", "variant"]
@@ -54,7 +55,9 @@ _PREFIXES_PER_GROUP = 16
 _SAMPLED_PER_PREFIX = 16
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 13, suffixes_per_group: int = 250_000) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, window: int = 13, suffixes_per_group: int = 250_000, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Find every word in a run of `window` words that a document with a smaller id has too.
 
     Words lie between ASCII white space and compare exactly. All runs are judged on the input, so the first document
@@ -63,14 +66,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, suffixes_pe
 
     Null and empty texts have no words and stay as they are, and no text is cut short. Rows that share an id take
     nothing from each other. A row without an id neither loses words nor makes another lose any. `suffixes_per_group`
-    sets a task's memory and does not change the result.
+    sets a task's memory, and `fan_out` to how many groups a block sends directly. Neither changes the result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     text = F.col("text").cast("string")
     row = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(text).cast("bigint").alias("variant"))
     texts = documents.select(row.alias("row"), text.alias("text")).select("row.*", "text").dropna()
-    repeats = store_outcome(documents.sparkSession, lambda: _repeats(texts, window, suffixes_per_group))
+    repeats = store_outcome(documents.sparkSession, lambda: _repeats(texts, window, suffixes_per_group, fan_out))
 
     key, starts, ends = (unused_name(documents, name) for name in ("row", "starts", "ends"))
     repeats = repeats.select(F.struct(*_ROW), "starts", "ends").toDF(key, starts, ends)
@@ -80,29 +83,31 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, suffixes_pe
     return cut.withColumn("kept_text", F.coalesce("kept_text", text))
 
 
-def _repeats(texts: DataFrame, window: int, group_size: int) -> DataFrame:
+def _repeats(texts: DataFrame, window: int, group_size: int, fan_out: int) -> DataFrame:
     """The `starts` and `ends` of the repeats in each row that has any."""
-    stretches = _sieve(texts, window, group_size)
+    stretches = _sieve(texts, window, group_size, fan_out)
     known = stretches.where(F.col("text").isNull()).select(*_ROW, "start", "end")
     stretches = stretches.where(F.col("text").isNotNull())
 
     suffixes = stretches.agg(F.sum(F.col("end") - F.col("start") - window + 1)).first()[0] or 0
     long_prefixes = texts.sparkSession.sparkContext.broadcast(_prefixes_to_lengthen(stretches, window, group_size))
-    groups = suffixes // group_size + 1
-    send = partial(_send_suffixes, window, long_prefixes, groups)
+    route = Route(suffixes // group_size + 1, fields=2, words=window + 2, fan_out=fan_out)
+    send = partial(_send_suffixes, window, long_prefixes, route)
     parcels = map_blocks(stretches, send, PARCEL_SCHEMA, BLOCK_BYTES // 2)
-    found = deliver(parcels, groups, partial(_search_subtrees, window), _SPAN_SCHEMA)
+    found = route.deliver(parcels, partial(_search_subtrees, window), _SPAN_SCHEMA)
     bounds = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     return found.union(known).groupBy(*_ROW).agg(*bounds)
 
 
-def _sieve(texts: DataFrame, window: int, group_size: int) -> DataFrame:
+def _sieve(texts: DataFrame, window: int, group_size: int, fan_out: int) -> DataFrame:
     """The spans of words that may repeat, with their `text`, and those already known to repeat, without."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = size // (group_size * _SIEVED_BYTES_PER_SUFFIX) + 1
-    minimisers = map_blocks(texts, partial(_send_minimisers, window, tasks), PARCEL_SCHEMA)
-    replies = deliver(minimisers, tasks, partial(_return_shared_minimisers, tasks), PARCEL_SCHEMA)
-    shared = store(deliver(replies, tasks, _positions_by_row, "doc_id bigint, variant bigint, positions array<int>"))
+    out, back = Route(tasks, fields=4, fan_out=fan_out), Route(tasks, fields=2, fan_out=fan_out)
+    common = texts.sparkSession.sparkContext.broadcast(_common_minimisers(texts, window, group_size))
+    minimisers = map_blocks(texts, lambda block: _send_minimisers(window, common.value, out, block), PARCEL_SCHEMA)
+    replies = out.deliver(minimisers, partial(_return_shared_minimisers, back), PARCEL_SCHEMA)
+    shared = store(back.deliver(replies, _positions_by_row, "doc_id bigint, variant bigint, positions array<int>"))
     stretches = store(map_blocks(texts.join(shared, _ROW), partial(_around_minimisers, window), _STRETCH_SCHEMA))
     settled, order = F.col("text").isNull(), ("likeness", "doc_id")
     alike = stretches.where(~settled).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -120,29 +125,54 @@ def _origins(block: pa.RecordBatch, words: Words, firsts: np.ndarray) -> tuple[n
     return block["doc_id"].to_numpy()[owners], first_places[owners] + firsts
 
 
-def _send_minimisers(window: int, tasks: int, block: pa.RecordBatch) -> Columns:
-    """Each window's part with the least hash. Copies within the block are marked as shared and spread evenly."""
-    words, length = Words(block["text"]), _minimiser_words(window)
-    hashes = (words.phrase_hashes(np.arange(len(words)), length) >> 16).view(np.int64)
+def _minimisers(window: int, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each window's part with the least hash, once for neighbours that share it."""
+    length = _minimiser_words(window)
+    hashes = words.phrase_hashes(np.arange(len(words)), length) >> 16
     least = windows = words.windows(window)
     for step in range(1, window - length + 1):
         least = np.where(hashes[windows + step] < hashes[least], windows + step, least)
     least = least[begins_run(least)]
-    hashes, (documents, places) = hashes[least], _origins(block, words, least)
-    groups = pd.factorize(hashes)[0]
-    destinations = scramble(np.where(documents > least_of_group(groups, documents), documents, hashes)) % tasks
-    return pack(destinations, np.column_stack([hashes, varies_in_group(groups, documents), documents, places]))
+    return least, hashes[least]
 
 
-def _return_shared_minimisers(tasks: int, parcels: pa.Table) -> Columns:
-    (hashes, marked, documents, places), _ = unpack(parcels, 4)
+def _common_minimisers(texts: DataFrame, window: int, group_size: int) -> pd.Index:
+    def sample(block: pa.RecordBatch) -> Columns:
+        return [_minimisers(window, Words(block["text"]))[1].view(np.int64)]
+
+    return _common(map_blocks(texts.sample(1 / _sample_step(group_size), seed=0), sample, "hash bigint"))
+
+
+def _sample_step(group_size: int) -> int:
+    return max(group_size // (_PREFIXES_PER_GROUP * _SAMPLED_PER_PREFIX), 1)
+
+
+def _common(sample: DataFrame) -> pd.Index:
+    """The values of `hash` that a sample holds often."""
+    common = sample.groupBy("hash").count().where(F.col("count") >= _SAMPLED_PER_PREFIX)
+    commonest = common.orderBy(F.desc("count"), "hash").limit(MAX_COMMON_HASHES)
+    return pd.Index(commonest.toArrow()["hash"].to_numpy().view(np.uint64))
+
+
+def _send_minimisers(window: int, common: pd.Index, route: Route, block: pa.RecordBatch) -> Columns:
+    """Equal minimisers go to the same task, except the common ones, which are marked as shared and spread evenly."""
+    words = Words(block["text"])
+    firsts, hashes = _minimisers(window, words)
+    documents, places = _origins(block, words, firsts)
+    marked = common.get_indexer(hashes) >= 0
+    keys = scramble(np.where(marked, scramble(documents) ^ places.view(np.uint64), hashes))
+    return route.pack(keys, np.column_stack([hashes.view(np.int64), marked, documents, places]))
+
+
+def _return_shared_minimisers(route: Route, numbers: np.ndarray, _: bytes) -> Columns:
+    hashes, marked, documents, places = numbers
     shared = (marked == 1) | varies_in_group(pd.factorize(hashes)[0], documents)
     documents, places = documents[shared], places[shared]
-    return pack(scramble(documents ^ places >> _POSITION_BITS) % tasks, np.column_stack([documents, places]))
+    return route.pack(scramble(documents ^ places >> _POSITION_BITS), np.column_stack([documents, places]))
 
 
-def _positions_by_row(parcels: pa.Table) -> Columns:
-    (documents, places), _ = unpack(parcels, 2)
+def _positions_by_row(numbers: np.ndarray, _: bytes) -> Columns:
+    documents, places = numbers
     order = np.lexsort([places, documents])
     documents, (variants, positions) = documents[order], np.divmod(places[order], 1 << _POSITION_BITS)
     firsts = np.flatnonzero(begins_run(documents) | begins_run(variants))
@@ -194,7 +224,7 @@ def _combine(window: int, block: pa.RecordBatch, words: Words, firsts: np.ndarra
 
 def _prefixes_to_lengthen(stretches: DataFrame, window: int, group_size: int) -> pd.Index:
     """The hashes of the prefixes that too many suffixes start with. They balance the groups and decide nothing else."""
-    step = max(group_size // (_PREFIXES_PER_GROUP * _SAMPLED_PER_PREFIX), 1)
+    step = _sample_step(group_size)
 
     def sample(block: pa.RecordBatch) -> Columns:
         words = Words(block["text"])
@@ -202,12 +232,10 @@ def _prefixes_to_lengthen(stretches: DataFrame, window: int, group_size: int) ->
         firsts = firsts[scramble(np.add(*_origins(block, words, firsts))) % step == 0]
         return [np.concatenate([words.phrase_hashes(firsts, length + 1) for length in range(window)]).view(np.int64)]
 
-    counts = map_blocks(stretches, sample, "prefix bigint").groupBy("prefix").count()
-    frequent = counts.where(F.col("count") >= _SAMPLED_PER_PREFIX).orderBy(F.desc("count"), "prefix")
-    return pd.Index(frequent.limit(MAX_LONG_PREFIXES).toArrow()["prefix"].to_numpy().view(np.uint64))
+    return _common(map_blocks(stretches, sample, "hash bigint"))
 
 
-def _send_suffixes(window: int, long_prefixes: Broadcast, groups: int, block: pa.RecordBatch) -> Columns:
+def _send_suffixes(window: int, long_prefixes: Broadcast, route: Route, block: pa.RecordBatch) -> Columns:
     words = Words(block["text"])
     firsts = words.windows(window)
     prefixes, growing = np.zeros(len(firsts), np.uint64), np.arange(len(firsts))
@@ -216,12 +244,12 @@ def _send_suffixes(window: int, long_prefixes: Broadcast, groups: int, block: pa
         growing = growing[long_prefixes.value.get_indexer(prefixes[growing]) >= 0]
     documents, places = _origins(block, words, firsts)
     places += block["start"].to_numpy()[words.owners[firsts]]
-    return pack(prefixes % groups, np.column_stack([documents, places]), LeafRecords(words, firsts, window))
+    return route.pack(prefixes, np.column_stack([documents, places]), LeafRecords(words, firsts, window))
 
 
-def _search_subtrees(window: int, parcels: pa.Table) -> Columns:
+def _search_subtrees(window: int, numbers: np.ndarray, records: bytes) -> Columns:
     """One row with a `start` or an `end` for each bound of a maximal repeat."""
-    (documents, places), records = unpack(parcels, 2)
+    documents, places = numbers
     opening, closing = Subtrees(records, window).maximal_repeats(documents)
     leaves = np.concatenate([opening, closing])
     variants, positions = np.divmod(places[leaves], 1 << _POSITION_BITS)

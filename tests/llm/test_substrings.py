@@ -1,13 +1,17 @@
 import random
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyflow.llm.substrings import remove_repeated_passages
+from tallyflow.llm.parcels import PARCEL_SCHEMA, Route
+from tallyflow.llm.substrings import _send_minimisers, remove_repeated_passages
 from tallyflow.llm.suffix_tree import LeafRecords, Subtrees
+from tallyflow.llm.tasks import map_blocks
 from tallyflow.llm.words import Words
 from tests.llm.corpus import bag, edited, prose, split, table, with_odd_rows
 
@@ -68,6 +72,26 @@ def test_tangled_repeats_equal_brute_force(spark, as_if_large, window, vocabular
     assert_equals_brute_force(spark, with_odd_rows(rows), window, suffixes_per_group=200)
 
 
+def test_passages_sent_through_hubs_equal_brute_force(spark, as_if_large):
+    source = random.Random(18)
+    rows = [(number, prose(source, source.randint(0, 200), 7)) for number in range(80)]
+    assert_equals_brute_force(spark, with_odd_rows(rows), 5, suffixes_per_group=40, fan_out=3)
+
+
+def test_a_task_that_runs_again_with_other_blocks_sends_each_minimiser_to_the_same_place(spark):
+    source, route = random.Random(19), Route(destinations=5, fields=4)
+    passage = prose(source, 40)
+    rows = [(number, 0, f"{prose(source, 20)} {passage}") for number in range(30)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, variant bigint, text string").coalesce(2)
+
+    def arrivals(block_bytes):
+        parcels = map_blocks(texts, partial(_send_minimisers, 13, pd.Index([]), route), PARCEL_SCHEMA, block_bytes)
+        groups = route.deliver(parcels, lambda numbers, _: [[str(sorted(numbers.T.tolist()))]], "records string")
+        return bag(groups.collect())
+
+    assert arrivals(block_bytes=1) == arrivals(block_bytes=1 << 20)
+
+
 def test_the_layout_around_a_cut_stays(spark):
     documents = table(spark, [(1, "b c d"), (2, " a\n\nb  c d\te\n")])
     first, second = remove_repeated_passages(documents, window=3).orderBy("doc_id").collect()
