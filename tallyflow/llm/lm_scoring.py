@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import lists, offsets_of, owners_of
 from tallyflow.llm.log_bilinear import LogBilinear
-from tallyflow.llm.skew import most_frequent
+from tallyflow.llm.skew import join_spread, most_frequent
 from tallyflow.llm.tasks import Columns, blocks, map_blocks, map_partitions, store, store_outcome
 from tallyflow.llm.words import Words
+from tallyflow.session import shuffle_partitions
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = b""
 # Training takes the texts in these growing shares, in 64ths. The early ones give all tasks a common start.
 _SHARES = (0, 2, 16, 64)
-_AVERAGING_TASKS = 16
+_STATE_SCHEMA = "tokens bigint, state binary"
+_STATES_PER_TASK = 256
+_COLLECTED_STATES = 16
+# One text in so many tells which tokens are busy enough to be dealt over several tasks. It changes no result.
+_TEXTS_PER_PROBE = 64
 
 
 @dataclass(frozen=True)
@@ -100,8 +105,8 @@ def train_corpus_model(
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
     for start, end in pairwise(_SHARES):
         share = texts.where(F.pmod(F.xxhash64("text"), _SHARES[-1]).between(start, end - 1))
-        states = map_partitions(share, partial(_train_partition, network, shared, start), "tokens bigint, state binary")
-        merged = map_partitions(states.repartition(_AVERAGING_TASKS), _average, "tokens bigint, state binary")
+        states = map_partitions(share, partial(_train_partition, network, shared, start), _STATE_SCHEMA)
+        merged = _merged(states, shuffle_partitions(documents.sparkSession))
         for _, (state,) in _average(iter(merged.toArrow().to_batches())):
             network = LogBilinear(network.unigram, dimensions, np.frombuffer(state, np.float32).reshape(2, -1))
     return CorpusModel(network, frequent, counts, total, distinct)
@@ -123,8 +128,11 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
             "doc_id bigint, n_tokens bigint, known bigint, log_counts double, lift double, rare array<binary>",
         )
         rows = store(scanned.withColumn("row", F.monotonically_increasing_id()))
-        # The frequent tokens never get here, so no key of this join is a common word of the training texts.
-        rare = rows.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
+        # A token that is rare in the training texts may still be common in those that are scored.
+        token = F.explode("rare").alias("token")
+        probed = rows.where(F.pmod(F.xxhash64("row"), _TEXTS_PER_PROBE) == 0).select(token)
+        sizes = probed.groupBy("token").agg(F.count("*").alias("size"))
+        rare = join_spread(rows.select("row", token), model.counts, "token", "row", sizes=sizes)
         sums = rare.groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
         )
@@ -165,6 +173,13 @@ def _train_partition(
         yield [[tokens], [network.state.tobytes()]]
 
 
+def _merged(states: DataFrame, expected: int) -> DataFrame:
+    """A few means of about `expected` states, taken level by level so that no task reads very many."""
+    tasks = max(expected // _STATES_PER_TASK, _COLLECTED_STATES)
+    means = map_partitions(states.repartition(tasks), _average, _STATE_SCHEMA)
+    return _merged(means, tasks) if tasks > _COLLECTED_STATES else means
+
+
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The mean of some states, weighted by the tokens that each was trained on."""
     tokens, total = 0, 0.0
