@@ -14,6 +14,7 @@ from tallyflow.operators.rollup import stored_totals, transactions
 from tallyflow.operators.security import rows_by_role, visible_to
 from tallyflow.operators.semantic import STORE_MODEL, ChartRequest, Filters
 from tallyflow.schemas import COUNT, SALE, SALES_TYPES, STORE_COLUMNS, TOTALS, UNKNOWN
+from tallyflow.session import shuffle_partitions
 from tallyflow.sources.csvfiles import read_csv, write_csv
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
@@ -25,6 +26,7 @@ SALES_CHARTS = {
     "salesperson": "salesperson_code",
 }
 
+# Most accounts may be of one country, so they are dealt over salts, for each of which a country has a row.
 KEY_ACCOUNTS_TEMPLATE = """
 WITH documents AS (
     SELECT customer_country, customer_no, document_no, sum(total_sales_turnover) AS amount
@@ -41,10 +43,13 @@ WITH documents AS (
     SELECT customer_country, sum(cents) AS country_cents, count(*) AS country_accounts
     FROM accounts
     GROUP BY ALL
+), salted AS (
+    SELECT *, explode(sequence(0, :salts - 1)) AS salt FROM countries
 )
 SELECT accounts.customer_country, customer_no, cents / 100 AS sales,
        country_cents / country_accounts / 100 AS country_mean, documents
-FROM accounts JOIN countries ON accounts.customer_country <=> countries.customer_country
+FROM accounts
+JOIN salted ON accounts.customer_country <=> salted.customer_country AND pmod(hash(customer_no), :salts) = salt
 WHERE cents * country_accounts > :factor * country_cents
 """
 
@@ -95,6 +100,7 @@ def sql_template_key_accounts(
         "end": to_datetime(end).isoformat(),
         "type": transaction_type,
         "factor": factor,
+        "salts": 4 * shuffle_partitions(spark),
     }
     period = TimeRange(start, end)
     session = SqlSession(spark, lambda own: {"turnover_store": period.select(Landing(own, folder).store())})
