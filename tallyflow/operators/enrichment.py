@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -152,8 +152,14 @@ def item_labels() -> dict[str, Column]:
     }
 
 
-def enrich(lines: DataFrame | Derived, masters: MasterSnapshot) -> DataFrame:
-    """One event per turnover line: its position and the event columns. A label without record is UNKNOWN.
+def shuffles_lines(masters: MasterSnapshot) -> bool:
+    """Whether a lookup of `enrich` is too large to broadcast, so that events do not stay where their lines were."""
+    partners = sum(masters.sizes.get(table.name, 0) for table in (CUSTOMER, VENDOR))
+    return max([partners, *masters.sizes.values()]) > broadcast_limit(masters.records.sparkSession)
+
+
+def enrich(lines: DataFrame | Derived, masters: MasterSnapshot, keep: Sequence[str] = POSITION) -> DataFrame:
+    """One event per turnover line: the columns in `keep` and the event columns. A label without record is UNKNOWN.
 
     A line has a customer or a vendor but never both, so one join serves the two, and even the
     largest master data costs the lines two shuffles. The side that does not apply is OTHER, whose
@@ -179,4 +185,4 @@ def enrich(lines: DataFrame | Derived, masters: MasterSnapshot) -> DataFrame:
         "salesperson_name": or_unknown("salesperson.label"),
         "location_name": or_unknown("location.label"),
     }
-    return found.withColumns(labels).select(*POSITION, *EVENT_COLUMNS)
+    return found.withColumns(labels).select(*keep, *EVENT_COLUMNS)

@@ -8,7 +8,7 @@ size, runs the window inside each slice, and hands one summary row from slice to
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate as running_totals
 
@@ -20,6 +20,7 @@ from tallyflow.operators.joins import join_null_safe
 from tallyflow.sources.scratch import materialize
 
 _SLICE, _ROW, _CARRY = "_slice", "_row", "_carry"
+_FILE = "_metadata.file_name"
 
 
 @dataclass(frozen=True)
@@ -92,22 +93,34 @@ class SlicedWindow:
         return join_null_safe(rows, F.broadcast(last), [_SLICE, *self.keys])
 
 
-def portions(rows: DataFrame, order: Sequence[str], size: int) -> Iterator[tuple[DataFrame, int]]:
-    """The sorted rows in consecutive portions of `size`, each with its count. A portion reads only its own files."""
-    ordered, file = SlicedWindow([], order).cut(rows), F.col("_metadata.file_name")
-    summary = ordered.groupBy(file.alias("name")).agg(F.min(_ROW).alias("first"), F.count("*").alias("rows"))
-    files = sorted(summary.collect(), key=lambda entry: entry.first)
-    before = list(running_totals((entry.rows for entry in files), initial=0))
-
-    def locate(rank: int) -> tuple[int, int]:
-        place = bisect_right(before, rank) - 1
-        return place, files[place].first + rank - before[place]
-
-    for start in range(0, before[-1], size):
-        count = min(size, before[-1] - start)
-        (first_file, first), (last_file, last) = locate(start), locate(start + count - 1)
-        names = [entry.name for entry in files[first_file : last_file + 1]]
-        yield ordered.where(file.isin(names) & F.col(_ROW).between(first, last)).drop(_SLICE, _ROW), count
+class Portions:
+    """Rows that are sorted once, to be read in consecutive portions of `size`. `counts` has the rows of each."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], size: int):
+        self._ordered, self._size = SlicedWindow([], order).cut(rows), size
+        by_file = self._ordered.groupBy(F.col(_FILE).alias("name"), _SLICE)
+        summary = by_file.agg(F.min(_ROW).alias("first"), F.count("*").alias("rows"))
+        self._files = sorted(summary.collect(), key=lambda entry: entry.first)
+        self._before = list(running_totals((entry.rows for entry in self._files), initial=0))
+        self.counts = [min(size, self._before[-1] - start) for start in range(0, self._before[-1], size)]
+
+    def read(self, start: int, stop: int, number: str, count: str) -> DataFrame:
+        """The portions from `start` up to `stop`, from their own files, with each row's portion and its size."""
+        total = self._before[-1]
+        first_file, first = self._locate(start * self._size)
+        last_file, last = self._locate(min(stop * self._size, total) - 1)
+        files = self._files[first_file : last_file + 1]
+        # Row ids have no gaps within a slice, so one shift per slice turns them into ranks.
+        shifts = {entry[_SLICE]: before - entry.first for entry, before in zip(files, self._before[first_file:])}
+        shift = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col(_SLICE)]
+        portion = F.floor((F.col(_ROW) + shift) / self._size)
+        own = F.col(_FILE).isin([entry.name for entry in files]) & F.col(_ROW).between(first, last)
+        added = {number: portion, count: F.least(F.lit(self._size), total - portion * self._size)}
+        return self._ordered.where(own).withColumns(added).drop(_SLICE, _ROW)
+
+    def _locate(self, rank: int) -> tuple[int, int]:
+        place = bisect_right(self._before, rank) - 1
+        return place, self._files[place].first + rank - self._before[place]
 
 
 def as_of_join(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from tallyflow.sources.files import Files
 
+# Where the rows of several batches travel together, each has its batch's number and size in these columns.
+BATCH_NUMBER, BATCH_SIZE = BATCH_COLUMNS = ("_batch_number", "_batch_size")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -25,6 +29,15 @@ class Batch:
     size: int | None = None
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The rows of one batch, written to a folder that readers do not see."""
+
+    files: Files
+    folder: str
+    rows: int
+
+
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run a write and return how many rows it took, without a second pass over them."""
     observation = Observation()
@@ -32,13 +45,33 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return observation.get["rows"]
 
 
-def add_batch(rows: DataFrame, path: str, batch: Batch, save: Callable[[DataFrame, str], None]) -> int:
+@contextmanager
+def draft_batches(
+    rows: DataFrame, path: str, batches: Sequence[Batch], save: Callable[[DataFrame, str, str], None]
+) -> Iterator[Iterator[Draft]]:
+    """Write counted batches in one job, as drafts for `add_batch`. Those that the block does not add are removed.
+
+    `save` gets the rows, a new folder and the column to partition it by.
+    """
+    files, drafts = Files(rows.sparkSession, path), f"{path}/_draft-{uuid.uuid4().hex}"
+    try:
+        written = write_counted(rows, lambda counted: save(counted, drafts, BATCH_NUMBER))
+        if written != (due := sum(batch.size for batch in batches)):
+            raise ValueError(f"{written} rows were written for batches of {due} rows in all")
+        yield (Draft(files, f"{drafts}/{BATCH_NUMBER}={batch.number}", batch.size) for batch in batches)
+    finally:
+        files.remove(drafts)
+
+
+def add_batch(rows: DataFrame | Draft, path: str, batch: Batch, save: Callable[[DataFrame, str], None]) -> int:
     """Save a batch in a folder of its own under `path`, unless it is there, and return the rows added.
 
     The folder is written under a hidden name and then renamed, so readers get it whole or not at all.
     """
-    files = Files(rows.sparkSession, path)
     folder = f"{path}/batch={batch.writer}-{batch.number:012d}"
+    if isinstance(rows, Draft):
+        return rows.rows if rows.files.claim(rows.folder, folder) else 0
+    files = Files(rows.sparkSession, path)
     if files.exists(folder):
         return 0
     draft = f"{path}/_draft-{uuid.uuid4().hex}"

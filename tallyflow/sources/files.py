@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # A local rename replaces its target, so threads of one process take turns at checking and renaming.
 _RENAME_LOCK = threading.Lock()
+# The names that Spark's readers do not pass over.
+_VISIBLE = "{[!_.]*,_*=*}"
 
 
 class Files:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -44,6 +47,14 @@ class Files:
         matches = self._fs.globStatus(self._path(f"{folder}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def fingerprint(self, path: str) -> tuple[tuple[int, int], ...]:
+        """How many visible names there are at each depth from a path down, with their hash. Names stay in the JVM."""
+        as_list, levels = getattr(self._jvm, "scala.Predef").genericWrapArray, []
+        while entries := self._fs.globStatus(self._path(path)):
+            levels.append((len(entries), as_list(entries).hashCode()))
+            path = f"{path}/{_VISIBLE}"
+        return tuple(levels)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
@@ -13,8 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyflow.schemas import MESSAGE_SCHEMA
-from tallyflow.sources.batches import Batch, add_batch, write_counted
+from tallyflow.sources.batches import BATCH_NUMBER, Batch, Draft, add_batch, draft_batches, write_counted
 from tallyflow.sources.files import Files
+from tallyflow.sources.scratch import materialize, temporary_steps
 
 
 class Topic(Protocol):
@@ -31,7 +33,12 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, intake_limit: int | None = None) -> DataFrame:
         """The messages from the earliest on, about `intake_limit` of them per delivery."""
 
-    def publish(self, messages: DataFrame, batch: Batch) -> int:
+    def prepare(
+        self, messages: DataFrame, batches: Sequence[Batch]
+    ) -> AbstractContextManager[Iterator[DataFrame | Draft]]:
+        """Compute messages that have a `BATCH_NUMBER` in one job, and give for each batch what `publish` takes."""
+
+    def publish(self, messages: DataFrame | Draft, batch: Batch) -> int:
         """Add messages and return their number."""
 
     def mark(self, spark: SparkSession) -> Hashable | None:
@@ -90,6 +97,12 @@ class KafkaTopic:
         options = self.read_options(intake_limit)
         return self.to_messages(spark.readStream.format("kafka").options(**options).load())
 
+    @contextmanager
+    def prepare(self, messages: DataFrame, batches: Sequence[Batch]) -> Iterator[Iterator[DataFrame]]:
+        with temporary_steps(messages.sparkSession):
+            stored = materialize(messages)
+            yield (stored.where(F.col(BATCH_NUMBER) == batch.number) for batch in batches)
+
     def publish(self, messages: DataFrame, batch: Batch) -> int:
         key = [F.col("msg_key").alias("key")] if "msg_key" in messages.columns else []
         return write_counted(
@@ -147,21 +160,23 @@ class _FolderTopic(ABC):
         is_file = Files(spark, self.path).is_file(self.path)
         return self._load(reader, f"{folder}{slash}{{{name}}}" if is_file else self.path)
 
-    def publish(self, messages: DataFrame, batch: Batch) -> int:
+    def prepare(self, messages: DataFrame, batches: Sequence[Batch]) -> AbstractContextManager[Iterator[Draft]]:
+        return draft_batches(messages, self.path, batches, self._save)
+
+    def publish(self, messages: DataFrame | Draft, batch: Batch) -> int:
         return add_batch(messages, self.path, batch, self._save)
 
     def mark(self, spark: SparkSession) -> Hashable:
         """Files are added but never changed, so the names of the visible ones tell the topic's state."""
-        names = self.read(spark)._jdf.inputFiles()
-        return len(names), getattr(spark.sparkContext._jvm, "scala.Predef").genericWrapArray(names).hashCode()
+        return Files(spark, self.path).fingerprint(self.path)
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         """The files under a path as messages."""
 
     @abstractmethod
-    def _save(self, messages: DataFrame, folder: str) -> None:
-        """Write messages to a new folder."""
+    def _save(self, messages: DataFrame, folder: str, *by: str) -> None:
+        """Write messages to a new folder, partitioned by the given further columns."""
 
 
 @dataclass(frozen=True)
@@ -177,8 +192,9 @@ class ParquetTopic(_FolderTopic):
         messages = reader.schema(MESSAGE_SCHEMA).parquet(path)
         return messages.where(F.col("topic") == self.name) if self.name else messages
 
-    def _save(self, messages: DataFrame, folder: str) -> None:
-        messages.to(StructType.fromDDL(MESSAGE_SCHEMA)).write.parquet(folder)
+    def _save(self, messages: DataFrame, folder: str, *by: str) -> None:
+        schema = StructType([*StructType.fromDDL(MESSAGE_SCHEMA), *[messages.schema[name] for name in by]])
+        messages.to(schema).write.partitionBy(*by).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -197,6 +213,7 @@ class JsonLinesTopic(_FolderTopic):
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         return reader.text(path).toDF("msg_value").to(StructType.fromDDL(MESSAGE_SCHEMA))
 
-    def _save(self, messages: DataFrame, folder: str) -> None:
+    def _save(self, messages: DataFrame, folder: str, *by: str) -> None:
+        writer = messages.select("msg_value", *by).write.partitionBy(*by)
         # A compressed file is read by one task, so files are kept small.
-        messages.select("msg_value").write.option("maxRecordsPerFile", 100_000).text(folder, self.compression)
+        writer.option("maxRecordsPerFile", 100_000).text(folder, self.compression)

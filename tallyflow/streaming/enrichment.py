@@ -3,29 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.enrichment import MasterSnapshot, enrich
+from tallyflow.operators.enrichment import MasterSnapshot, enrich, shuffles_lines
 from tallyflow.operators.events import encode_events
 from tallyflow.operators.joins import Derived
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.replica import RECENT, Replica
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
 from tallyflow.schemas import MASTER_TABLES, POSITION, SourceTable
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import BATCH_COLUMNS, BATCH_NUMBER, BATCH_SIZE, Batch, Draft
 from tallyflow.sources.scratch import Steps
 from tallyflow.sources.topics import Topic
 from tallyflow.streaming.replicas import start_master_upserts
-from tallyflow.streaming.runner import StreamSettings, start_stateless
+from tallyflow.streaming.runner import CATCH_UP_LIMIT, Delivery, StreamSettings, start_decoded
 
 # Writes one batch of events with their positions, and returns how many it wrote.
 EventSink = Callable[[DataFrame, Batch], int]
 
+# One job writes at most this many batches, each to a folder of its own.
+_BATCHES_AT_ONCE = 2_000
+# After master data has changed, so many batches are prepared for each one that has passed without another change.
+_AHEAD_PER_QUIET_BATCH = 8
+_EVENTS_PER_GROUP = 100_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,7 +45,7 @@ class MasterSource(Protocol):
     topics: Mapping[SourceTable, Topic]
 
     def current(self, spark: SparkSession) -> MasterSnapshot:
-        """All master records as they stand at this moment."""
+        """All master records as they stand at this moment: the same object for as long as they do not change."""
 
 
 class FoldedMasters:
@@ -66,6 +76,7 @@ class ReplicatedMasters:
     def __init__(self, topics: Mapping[SourceTable, Topic], replica: Replica, checkpoint: str):
         self.topics = topics
         self._replica, self._settings = replica, StreamSettings.catch_up(checkpoint)
+        self._marks: list | None = None
         self._version: int | None = None
         self._folders: list[str] | None = None
         self._settled: MasterSnapshot | None = None
@@ -73,7 +84,10 @@ class ReplicatedMasters:
         self._settled_steps, self._recent_steps = Steps(), Steps()
 
     def current(self, spark: SparkSession) -> MasterSnapshot:
-        start_master_upserts(spark, self.topics, self._replica, self._settings).awaitTermination()
+        marks = [topic.mark(spark) for topic in self.topics.values()]
+        if None in marks or marks != self._marks:
+            start_master_upserts(spark, self.topics, self._replica, self._settings).awaitTermination()
+            self._marks = marks
         version = self._replica.table.version(spark)
         buckets = set(version.partitions) - {RECENT}
         if version.folders(buckets) != self._folders:
@@ -87,9 +101,26 @@ class ReplicatedMasters:
         return self._snapshot
 
 
+@dataclass(frozen=True)
+class BulkSink:
+    """An event sink that can write many batches in one job and then publish them one by one.
+
+    `encode` turns events with the `BATCH_COLUMNS` into as many rows, which keep their `BATCH_NUMBER`.
+    `prepare` and `publish` work like those of a `Topic`.
+    """
+
+    encode: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame, Sequence[Batch]], AbstractContextManager[Iterator[DataFrame | Draft]]]
+    publish: Callable[[DataFrame | Draft, Batch], int]
+
+    def __call__(self, events: DataFrame, batch: Batch) -> int:
+        numbered = events.withColumns({BATCH_NUMBER: F.lit(batch.number), BATCH_SIZE: F.lit(batch.size)})
+        return self.publish(self.encode(numbered).drop(*BATCH_COLUMNS), batch)
+
+
 def json_sink(topic: Topic) -> EventSink:
     """A sink that publishes events as keyless JSON messages."""
-    return lambda events, batch: topic.publish(encode_events(events), batch)
+    return BulkSink(partial(encode_events, keep=[BATCH_NUMBER]), topic.prepare, topic.publish)
 
 
 def log_batch(batch: Batch, events: int) -> None:
@@ -108,6 +139,7 @@ def start_enrichment(
     """Turn every ledger message into one event, labelled with master data as it stands in its batch.
 
     Events are never rewritten. `report` gets the number of events that each batch wrote.
+    With a `BulkSink`, batches that are waiting together share their Spark jobs.
     """
     parts = {"ledger topic": ledger, "master source": masters, "sink": sink}
     if masters is not None:
@@ -115,8 +147,41 @@ def start_enrichment(
     if missing := [name for name, part in parts.items() if part is None]:
         raise ValueError(f"the enrichment stream has no {', no '.join(missing)}")
 
-    def publish(messages: DataFrame, batch: Batch) -> None:
-        lines = Derived(messages, partial(turnover_lines, types=types))
-        report(batch, sink(enrich(lines, masters.current(spark)), batch))
-
-    return start_stateless(settings.follow(spark, ledger).select(*POSITION, "msg_value"), settings, publish)
+    fitting = max(CATCH_UP_LIMIT // settings.intake_limit, 1)
+    at_once = min(fitting, _BATCHES_AT_ONCE) if isinstance(sink, BulkSink) else 1
+
+    def publish(delivery: Delivery) -> None:
+        used, changed_at, ready_until = None, -math.inf, 0
+        with ExitStack() as prepared:
+            for place, batch in enumerate(delivery.batches):
+                snapshot = masters.current(spark)
+                if place and snapshot is not used:
+                    # The batches that are prepared but not yet published have outdated labels.
+                    changed_at = ready_until = place
+                if place == ready_until:
+                    prepared.close()
+                    ready_until += min(1 + _AHEAD_PER_QUIET_BATCH * (place - changed_at), at_once)
+                    run, used = delivery.batches[place:ready_until], snapshot
+                    writes = prepared.enter_context(_prepare(delivery.read(run), run, snapshot, sink))
+                report(batch, next(writes)(batch))
+                delivery.record(batch)
+
+    messages = settings.follow(spark, ledger).select(*POSITION, "msg_value")
+    return start_decoded(messages, settings, partial(turnover_lines, types=types), publish)
+
+
+@contextmanager
+def _prepare(
+    lines: DataFrame | Derived, run: Sequence[Batch], masters: MasterSnapshot, sink: EventSink
+) -> Iterator[Iterator[Callable[[Batch], int]]]:
+    """Enrich the lines of consecutive batches, and give for each batch the call that publishes it."""
+    if len(run) == 1:
+        yield iter([partial(sink, enrich(lines, masters))])
+        return
+    events = enrich(lines, masters, keep=[*POSITION, *BATCH_COLUMNS])
+    if shuffles_lines(masters):
+        # Otherwise every task would write a small file for every batch.
+        group = F.pmod(F.hash(*events.columns), F.lit(math.ceil(run[0].size / _EVENTS_PER_GROUP)))
+        events = events.repartition(BATCH_NUMBER, group)
+    with sink.prepare(sink.encode(events), run) as parts:
+        yield (partial(sink.publish, part) for part in parts)

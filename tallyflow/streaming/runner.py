@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.ordering import portions
+from tallyflow.operators.joins import Derived
+from tallyflow.operators.ordering import Portions
 from tallyflow.schemas import POSITION
 from tallyflow.session import SMALL_SPLITS, scoped_defaults
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import BATCH_COLUMNS, BATCH_NUMBER, Batch
 from tallyflow.sources.files import Files
-from tallyflow.sources.scratch import cached, temporary_steps
+from tallyflow.sources.scratch import Steps, cached, materialize, temporary_steps
 from tallyflow.sources.topics import Topic
 
 BatchHandler = Callable[[DataFrame, Batch], object]
+# Makes exactly one row of each message.
+Decoder = Callable[[DataFrame], DataFrame]
 
 # Enough messages to keep a cluster busy, and few enough to cache or to do again after a failure.
 CATCH_UP_LIMIT = 50_000_000
 
 # Each delivery of a source has this many batch numbers to itself.
 _BATCHES_PER_DELIVERY = 10**9
+# Decoded rows are stored far smaller than they are written out, so a task takes few of their bytes.
+_DECODED_DEFAULTS = {
+    "spark.sql.files.maxRecordsPerFile": "100000",
+    "spark.sql.files.maxPartitionBytes": "6m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -62,9 +73,29 @@ class StreamSettings:
         return topic.stream(spark, None if self.sort_backlog else self.intake_limit)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The batches of one delivery that are still to do, in log order.
+
+    `read` gives the rows of consecutive batches, with the `BATCH_COLUMNS` if there are several. `record` notes
+    that a batch is done, and must be called before the next one is published.
+    """
+
+    batches: Sequence[Batch]
+    read: Callable[[Sequence[Batch]], DataFrame | Derived]
+    record: Callable[[Batch], None] = lambda _: None
+
+
 def start_stateless(messages: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
     """Hand a stream without state to `handle` in batches, none empty. Messages are counted, so decode them there."""
-    return _start(messages, settings, "append", partial(_hand_over, settings, handle))
+    return _start(messages, settings, "append", partial(_hand_over, settings, partial(_one_by_one, handle)))
+
+
+def start_decoded(
+    messages: DataFrame, settings: StreamSettings, decode: Decoder, handle: Callable[[Delivery], None]
+) -> StreamingQuery:
+    """Hand a stream without state to `handle` in decoded deliveries, so that their batches can share work."""
+    return _start(messages, settings, "append", partial(_hand_over, settings, handle, decode=decode))
 
 
 def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
@@ -77,7 +108,7 @@ def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandl
     def once(delivered: DataFrame, delivery: Batch) -> None:
         # State is saved as the rows are computed: exactly once, even if the sink has them already.
         with cached(delivered) as changed:
-            _hand_over(settings, handle, changed, delivery)
+            _hand_over(settings, partial(_one_by_one, handle), changed, delivery)
 
     with scoped_defaults(rows.sparkSession, _STATE_DEFAULTS):
         return _start(rows, settings, "update", once)
@@ -93,7 +124,19 @@ def supervise(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _hand_over(settings: StreamSettings, handle: BatchHandler, rows: DataFrame, delivery: Batch) -> None:
+def _one_by_one(handle: BatchHandler, delivery: Delivery) -> None:
+    for batch in delivery.batches:
+        handle(delivery.read([batch]), batch)
+        delivery.record(batch)
+
+
+def _hand_over(
+    settings: StreamSettings,
+    handle: Callable[[Delivery], None],
+    rows: DataFrame,
+    delivery: Batch,
+    decode: Decoder | None = None,
+) -> None:
     """Pass a delivery on as one batch or, if it exceeds the limit, as several in log order.
 
     The limit is recorded first and each batch once it is done. After a stop the delivery is therefore cut
@@ -105,15 +148,38 @@ def _hand_over(settings: StreamSettings, handle: BatchHandler, rows: DataFrame,
     files.publish_text(record, str(settings.intake_limit))
     limit, first = int(files.read_text(record)), delivery.number * _BATCHES_PER_DELIVERY
     if count <= limit:
-        handle(rows, Batch(delivery.writer, first, count))
+        handle(Delivery([Batch(delivery.writer, first, count)], lambda _: Derived(rows, decode) if decode else rows))
         return
-    # Rows without positions are ordered by their values, which is as repeatable.
-    order = list(dict.fromkeys(name for name in (*POSITION, *rows.columns) if name in rows.columns))
-    with temporary_steps(rows.sparkSession):
-        for step, (portion, size) in enumerate(portions(rows, order, limit)):
-            if not files.exists(f"{record}.{step}"):
-                handle(portion, Batch(delivery.writer, first + step, size))
-                files.write_text(f"{record}.{step}", "")
+
+    def marker(batch: Batch) -> str:
+        return f"{record}.{batch.number - first}"
+
+    with temporary_steps(rows.sparkSession), scoped_defaults(rows.sparkSession, _DECODED_DEFAULTS if decode else {}):
+        portions = _in_portions(rows, limit, decode)
+
+        def read(run: Sequence[Batch]) -> DataFrame:
+            taken = portions.read(run[0].number - first, run[-1].number - first + 1, *BATCH_COLUMNS)
+            if len(run) == 1:
+                return taken.drop(*BATCH_COLUMNS)
+            return taken.withColumn(BATCH_NUMBER, F.col(BATCH_NUMBER) + first)
+
+        batches = [Batch(delivery.writer, first + step, size) for step, size in enumerate(portions.counts)]
+        pending = list(dropwhile(lambda batch: files.exists(marker(batch)), batches))
+        handle(Delivery(pending, read, lambda batch: files.write_text(marker(batch), "")))
+
+
+def _in_portions(rows: DataFrame, limit: int, decode: Decoder | None) -> Portions:
+    unsorted = Steps()
+    try:
+        if decode:
+            # A sort reads its rows twice, which would decode them twice.
+            with unsorted.recording():
+                rows = materialize(decode(rows))
+        # Rows without positions are ordered by their values, which is as repeatable.
+        order = list(dict.fromkeys(name for name in (*POSITION, *rows.columns) if name in rows.columns))
+        return Portions(rows, order, limit)
+    finally:
+        unsorted.remove(rows.sparkSession)
 
 
 def _start(rows: DataFrame, settings: StreamSettings, mode: str, handle: BatchHandler) -> StreamingQuery:

@@ -10,21 +10,26 @@ from pyspark.errors import StreamingQueryException
 
 from tallyflow.operators.changes import not_yet_loaded
 from tallyflow.operators.enrichment import MasterSnapshot, enrich
+from tallyflow.operators.events import decode_events
 from tallyflow.operators.joins import Derived
 from tallyflow.operators.masters import MASTER_KEY, MASTER_SCHEMA, current_masters
-from tallyflow.operators.replica import Replica
+from tallyflow.operators.replica import Replica, master_replica
 from tallyflow.operators.turnover import turnover_lines
 from tallyflow.plans.catalog import jobs
 from tallyflow.plans.expected import expected_sql
-from tallyflow.schemas import POSITION, VENDOR
+from tallyflow.schemas import ITEM, POSITION, VENDOR
+from tallyflow.session import scoped_settings
 from tallyflow.sources.files import Files
 from tallyflow.sources.landing import Landing
-from tallyflow.sources.topics import JsonLinesTopic
+from tallyflow.sources.topics import JsonLinesTopic, ParquetTopic
 from tallyflow.sources.versioned import VersionedTable
-from tallyflow.streaming.enrichment import ReplicatedMasters
+from tallyflow.streaming import enrichment
+from tallyflow.streaming.enrichment import FoldedMasters, ReplicatedMasters, json_sink, start_enrichment
+from tallyflow.streaming.runner import StreamSettings
 from tallyflow.streaming.service import Service
 from tests.builders import change, entry, frame, messages, row_of, write_landing
 from tests.comparison import assert_matches_sql, plan_of, rows_of, written_plans
+from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
 
@@ -65,6 +70,57 @@ def test_a_backlog_in_scrambled_files_is_worked_off_in_log_order(spark, tmp_path
     assert_matches_sql(events.drop("batch_no", "batch_events"), folder, expected_sql("turnover_event_table"))
 
 
+def backlog(folder, count: int, files: int = 1) -> str:
+    log = messages(change(entry(number, document_no=f"{number:03}")) for number in range(count))
+    for part in range(files):
+        write_landing(folder, value_entry_changes=log[part::files])
+    return write_landing(folder, item_changes=messages([change(row_of(ITEM, "I1", "Saw"))], ITEM.topic))
+
+
+def event_writes(plans: dict) -> int:
+    return sum(bool(re.search("to_json|StructsToJson", plan)) for plan in plans[""])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small masters", "large masters"])
+def test_the_batches_of_the_service_share_one_write_and_one_master_merge(spark, tmp_path, monkeypatch, settings):
+    folder, merge, merges = backlog(tmp_path / "landing", 43), enrichment.start_master_upserts, []
+    monkeypatch.setattr(enrichment, "start_master_upserts", lambda *given: merges.append(given) or merge(*given))
+    with scoped_settings(spark, settings), written_plans() as plans:
+        events = JOBS["live_enrichment_service"](spark, folder, str(tmp_path), intake_limit=10)
+    assert (event_writes(plans), len(merges)) == (1, 1)
+    assert [spark.read.text(str(path)).count() for path in sorted(tmp_path.glob("events/*"))] == [10, 10, 10, 10, 3]
+    assert_matches_sql(events, folder, expected_sql("live_enrichment_service"))
+
+
+@pytest.mark.parametrize("replicated", [False, True])
+def test_a_master_change_within_a_backlog_reaches_the_very_next_batch(spark, tmp_path, replicated):
+    landing, topic = Landing(spark, backlog(tmp_path / "landing", 11)), ParquetTopic(str(tmp_path / "events"))
+    replica, sizes = (master_replica(str(tmp_path / "replica")), str(tmp_path / "state")), []
+    masters = ReplicatedMasters(landing.masters(), *replica) if replicated else FoldedMasters(landing.masters())
+
+    def report(_, size: int) -> None:
+        sizes.append(size)
+        assert topic.read(spark).count() == sum(sizes)
+        if len(sizes) == 2:
+            write_landing(landing.folder, item_changes=messages([change(row_of(ITEM, "I1", "Axe"))], ITEM.topic, 1))
+
+    settings = StreamSettings(str(tmp_path / "checkpoint"), trigger=None, intake_limit=2)
+    start_enrichment(spark, landing.ledger, masters, json_sink(topic), settings, report=report).awaitTermination()
+    labels = rows_of(decode_events(topic.read(spark)).select("document_no", "item_name"))
+    assert labels == [(f"{number:03}", "Saw" if number < 4 else "Axe") for number in range(11)]
+    assert sizes == [2, 2, 2, 2, 2, 1] and not list(tmp_path.glob("events/_draft*"))
+
+
+def test_a_mark_changes_when_a_file_becomes_visible_at_any_depth(spark, tmp_path):
+    topic, deep = ParquetTopic(str(tmp_path)), tmp_path / "year" / "_day=1"
+    deep.mkdir(parents=True)
+    before = topic.mark(spark)
+    (deep / "_unfinished").touch()
+    assert topic.mark(spark) == before
+    (deep / "_unfinished").rename(deep / "finished")
+    assert topic.mark(spark) != before
+
+
 def test_a_topic_without_positions_is_refused_where_order_matters(spark, empty, tmp_path):
     landing, unordered = Landing(spark, empty), JsonLinesTopic(str(tmp_path))
     with pytest.raises(ValueError, match="no positions"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from tallyflow.functions.utc import to_datetime
 from tallyflow.plans.analytics.budgets import budget_csv_upload
 from tallyflow.session import scoped_settings
-from tallyflow.sources.batches import Batch
+from tallyflow.sources.batches import BATCH_NUMBER, Batch
 from tallyflow.sources.csvfiles import read_csv, read_lines, write_csv
 from tallyflow.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic
 from tallyflow.sources.versioned import VersionedTable
@@ -42,6 +42,15 @@ def test_events_go_to_kafka_without_a_key(spark, tmp_path, monkeypatch):
     assert "".join(path.read_text() for path in tmp_path.glob("*.json")) == '{"value":"{}"}\n'
 
 
+def test_batches_that_are_prepared_together_go_to_kafka_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, mode: writer.json(str(tmp_path), mode))
+    rows = frame(spark, [("a", 0), ("b", 0), ("c", 1)], f"msg_value string, {BATCH_NUMBER} bigint")
+    batches = [Batch("stream", 0, 2), Batch("stream", 1, 1)]
+    with KAFKA.prepare(rows, batches) as parts:
+        assert list(map(KAFKA.publish, parts, batches)) == [2, 1]
+    assert rows_of(spark.read.json(str(tmp_path))) == [("a",), ("b",), ("c",)]
+
+
 @pytest.mark.parametrize("kind", [ParquetTopic, JsonLinesTopic])
 def test_a_folder_topic_takes_a_batch_once_and_streams_within_the_intake_limit(spark, tmp_path, kind):
     topic, marks, batches = kind(str(tmp_path / "topic"), message_bytes=2), [], []
