@@ -12,11 +12,11 @@ from tallyflow.operators.store import RollupStore
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes
 from tallyflow.plans.store.maintenance import store_with_history
 from tallyflow.schemas import COUNT, EVENT_COLUMNS, POSITION, POSITION_SCHEMA, TOTALS
-from tallyflow.sources.batches import AppendOnlyTable, Batch
+from tallyflow.sources.batches import BATCH_COLUMNS, BATCH_NUMBER, BATCH_SIZE, AppendOnlyTable
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import materialize, new_folder
 from tallyflow.sources.topics import JsonLinesTopic, Topic
-from tallyflow.streaming.enrichment import FoldedMasters, json_sink, start_enrichment
+from tallyflow.streaming.enrichment import BulkSink, FoldedMasters, json_sink, start_enrichment
 from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import CATCH_UP_LIMIT, StreamSettings, supervise
 from tallyflow.streaming.service import Service
@@ -57,13 +57,13 @@ def turnover_catch_up_stream(
     schema = f"{POSITION_SCHEMA}, batch_id bigint, batch_events bigint, msg_value string"
     published = AppendOnlyTable(f"{output}/events", schema)
 
-    def publish(events: DataFrame, batch: Batch) -> int:
-        origin = {"batch_id": F.lit(batch.number), "batch_events": F.lit(batch.size)}
-        return published.append(encode_events(events, keep=POSITION).withColumns(origin), batch)
+    def encode(events: DataFrame) -> DataFrame:
+        origin = {"batch_id": F.col(BATCH_NUMBER), "batch_events": F.col(BATCH_SIZE)}
+        return encode_events(events, keep=[*POSITION, *BATCH_COLUMNS]).withColumns(origin)
 
     settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit, sort_backlog=True)
-    masters = FoldedMasters(landing.masters())
-    start_enrichment(spark, landing.ledger, masters, publish, settings, types).awaitTermination()
+    masters, sink = FoldedMasters(landing.masters()), BulkSink(encode, published.prepare, published.append)
+    start_enrichment(spark, landing.ledger, masters, sink, settings, types).awaitTermination()
     messages = published.read(spark)
     batch_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("batch_id")).cast("bigint")
     batches = materialize(messages.select("batch_id").distinct().withColumn("batch_no", batch_no))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -93,12 +93,21 @@ class AppendOnlyTable:
         if not self.path:
             raise ValueError("a table needs a path")
 
-    def append(self, rows: DataFrame, batch: Batch) -> int:
+    def prepare(self, rows: DataFrame, batches: Sequence[Batch]) -> AbstractContextManager[Iterator[Draft]]:
+        """Write rows that have a `BATCH_NUMBER` in one job, and give for each batch what `append` takes."""
+        typed = rows.to(StructType.fromDDL(self.schema).add(BATCH_NUMBER, "long"))
+        return draft_batches(typed, self.path, batches, _save_parquet)
+
+    def append(self, rows: DataFrame | Draft, batch: Batch) -> int:
         """Add rows and return their number. A batch that the table already holds adds nothing."""
-        typed = rows.to(StructType.fromDDL(self.schema))
-        return add_batch(typed, self.path, batch, lambda counted, folder: counted.write.parquet(folder))
+        typed = rows if isinstance(rows, Draft) else rows.to(StructType.fromDDL(self.schema))
+        return add_batch(typed, self.path, batch, _save_parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows so far. A table that was never written is empty."""
         folders = [self.path] if Files(spark, self.path).exists(self.path) else []
         return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def _save_parquet(rows: DataFrame, folder: str, *by: str) -> None:
+    rows.write.partitionBy(*by).parquet(folder)

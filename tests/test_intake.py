@@ -92,6 +92,14 @@ def test_the_batches_of_the_service_share_one_write_and_one_master_merge(spark,
     assert_matches_sql(events, folder, expected_sql("live_enrichment_service"))
 
 
+def test_catching_up_writes_once_for_all_batches_and_keeps_the_limit(spark, tmp_path, as_if_large):
+    with scoped_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}), written_plans() as plans:
+        events = JOBS["turnover_catch_up_stream"](spark, backlog(tmp_path, 43), intake_limit=10)
+    assert event_writes(plans) == 1
+    expected = [(offset, offset // 10 + 1, 10 if offset < 40 else 3) for offset in range(43)]
+    assert rows_of(events.select("msg_offset", "batch_no", "batch_events")) == expected
+
+
 @pytest.mark.parametrize("replicated", [False, True])
 def test_a_master_change_within_a_backlog_reaches_the_very_next_batch(spark, tmp_path, replicated):
     landing, topic = Landing(spark, backlog(tmp_path / "landing", 11)), ParquetTopic(str(tmp_path / "events"))
