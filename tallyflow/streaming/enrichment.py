@@ -166,7 +166,7 @@ def start_enrichment(
                 report(batch, next(writes)(batch))
                 delivery.record(batch)
 
-    messages = settings.follow(spark, ledger).select(*POSITION, "msg_value")
+    messages = settings.follow(spark, ledger, at_once).select(*POSITION, "msg_value")
     return start_decoded(messages, settings, partial(turnover_lines, types=types), publish)
 
 

@@ -68,9 +68,13 @@ class StreamSettings:
         """Settings for working off a backlog of any size at full speed, in large batches."""
         return cls(checkpoint, trigger=None, intake_limit=CATCH_UP_LIMIT)
 
-    def follow(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        """A topic's messages as a stream with deliveries of a fitting size."""
-        return topic.stream(spark, None if self.sort_backlog else self.intake_limit)
+    def follow(self, spark: SparkSession, topic: Topic, batches_at_once: int = 1) -> DataFrame:
+        """A topic's messages as a stream with deliveries of a fitting size.
+
+        Without a trigger no pause lies between batches, so one delivery may hold `batches_at_once` of them.
+        """
+        batches = 1 if self.trigger else batches_at_once
+        return topic.stream(spark, None if self.sort_backlog else self.intake_limit * batches)
 
 
 @dataclass(frozen=True)

@@ -100,6 +100,15 @@ def test_catching_up_writes_once_for_all_batches_and_keeps_the_limit(spark, tmp_
     assert rows_of(events.select("msg_offset", "batch_no", "batch_events")) == expected
 
 
+def test_a_backlog_of_many_files_is_written_once_and_published_within_the_limit(spark, tmp_path):
+    folder = backlog(tmp_path / "landing", 43, files=4)
+    with written_plans() as plans:
+        events = JOBS["turnover_event_stream"](spark, folder, str(tmp_path), intake_limit=10)
+    assert event_writes(plans) == 1
+    assert [spark.read.text(str(path)).count() for path in sorted(tmp_path.glob("events/*"))] == [10, 10, 10, 10, 3]
+    assert_matches_sql(events, folder, expected_sql("turnover_event_stream"))
+
+
 @pytest.mark.parametrize("replicated", [False, True])
 def test_a_master_change_within_a_backlog_reaches_the_very_next_batch(spark, tmp_path, replicated):
     landing, topic = Landing(spark, backlog(tmp_path / "landing", 11)), ParquetTopic(str(tmp_path / "events"))
