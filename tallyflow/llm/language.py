@@ -82,13 +82,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, documents_per_language: int = 10_000, max_entries: int = 1_000_000
+    documents: DataFrame, documents_per_language: int | None = 10_000, max_entries: int = 1_000_000
 ) -> LanguageModel:
     """Count words and n-grams in the rows that have a `text` and a `lang`.
 
     A language with more than `documents_per_language` rows is thinned to about that many by a hash, and copies of
-    a text count once. The model keeps `max_entries` at most: the most frequent words and n-grams of each language,
-    in equal shares.
+    a text count once. With None, every row counts and no text is shuffled. The model keeps `max_entries` at most:
+    the most frequent words and n-grams of each language, in equal shares.
     """
     spark = documents.sparkSession
     draw = (F.pmod(F.xxhash64("doc_id", "text"), 2**40) / 2**40).alias("draw")
@@ -98,13 +98,14 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     shares = spark.createDataFrame(
-        [(lang, number, documents_per_language / count) for number, (lang, count) in enumerate(sizes)],
+        [(lang, number, (documents_per_language or 0) / count) for number, (lang, count) in enumerate(sizes)],
         "lang string, language int, share double",
     )
-    drawn = labelled.join(F.broadcast(shares), "lang").where(F.col("draw") < F.col("share"))
-    sample = drawn.select("language", "text").distinct()
+    texts = labelled.join(F.broadcast(shares), "lang")
+    if documents_per_language is not None:
+        texts = texts.where(F.col("draw") < F.col("share")).select("language", "text").distinct()
     with temporary_steps(spark):
-        words = map_blocks(sample, _count_words, "language int, word binary, count bigint")
+        words = map_blocks(texts.select("language", "text"), _count_words, "language int, word binary, count bigint")
         words = words.groupBy("language", "word").agg(F.sum("count").alias("count"))
         features = map_partitions(words.sortWithinPartitions("language", "word"), _count_features, _COUNTS_SCHEMA)
         counts = store(features.groupBy("language", "length", "feature").agg(F.sum("count").alias("count")))

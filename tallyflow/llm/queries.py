@@ -124,7 +124,7 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of two thirds of them."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
     training, labels = documents.where(~held_out), read_table(spark, folder, "labels").where(~held_out)
-    languages = train_language_model(training, documents_per_language=1_000, max_entries=200_000)
+    languages = train_language_model(training, documents_per_language=None, max_entries=200_000)
     scored = score_toxicity(documents, train_toxicity_model(training, labels, languages))
     return scored.select("doc_id", held_out, "score", "predicted")
 

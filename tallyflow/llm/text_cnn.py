@@ -13,9 +13,9 @@ from tallyflow.llm.arrays import begins_run, owners_of
 from tallyflow.llm.words import Words, hash_strings
 
 WIDTHS = (1, 2, 3)
+DIMENSIONS = 8
 
 _FILTERS_PER_WIDTH = 8
-_DIMENSIONS = 8
 _STEM_BYTES = 4
 _BUCKET_BITS = 32
 _BATCH = 16
@@ -44,40 +44,48 @@ class TextCnn:
     so that the filters find the telling words even in a few long examples.
     """
 
-    def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray, max_buckets: int = 200_000):
-        """An untrained network for texts that are given as the buckets of their words."""
-        self._random = np.random.default_rng(0)
-        used = [np.unique(text) for text in texts]
-        buckets, places, uses = np.unique(
-            np.concatenate([np.empty(0, np.uint32), *used]), return_inverse=True, return_counts=True
-        )
-        positive = np.bincount(places, np.repeat(labels, [len(own) for own in used]), len(buckets))
-        kept = np.argsort(-uses, kind="stable")[: min(max_buckets, (uses > 2).sum())]
-        share = (labels.sum() + 1) / (len(labels) + 2)
-        ratios = np.log((positive / share + 10) / ((uses - positive) / (1 - share) + 10))
-
-        self.buckets = buckets[kept]
-        self.embeddings = np.zeros((len(kept) + 1, _DIMENSIONS), np.float32)
-        self.embeddings[:-1, 0] = ratios[kept]
+    def __init__(self, buckets: np.ndarray, uses: np.ndarray, positive: np.ndarray, share: float):
+        """An untrained network for buckets that occur in `uses` texts, `positive` of them with label 1.
+
+        `share` is the part of all texts that has label 1.
+        """
+        random = np.random.default_rng(0)
+        self.buckets = buckets
+        self.embeddings = np.zeros((len(buckets) + 1, DIMENSIONS), np.float32)
+        self.embeddings[:-1, 0] = np.log((positive / share + 10) / ((uses - positive) / (1 - share) + 10))
         # A filter is a column with one block of weights per word; a narrow one leaves the last blocks at zero.
-        self._taps = np.arange(_PADDING * _DIMENSIONS)[:, None] < np.repeat(WIDTHS, _FILTERS_PER_WIDTH) * _DIMENSIONS
-        self.filters = (self._random.normal(0, 0.1, self._taps.shape) * self._taps).astype(np.float32)
+        self._taps = np.arange(_PADDING * DIMENSIONS)[:, None] < np.repeat(WIDTHS, _FILTERS_PER_WIDTH) * DIMENSIONS
+        self.filters = (random.normal(0, 0.1, self._taps.shape) * self._taps).astype(np.float32)
         self.filters[0] += 0.5
         self.filter_biases = np.full(self.filters.shape[1], -0.5)
         self.output = np.full(self.filters.shape[1], 0.1)
         self.output_bias = np.array([np.log(share / (1 - share))])
+        self._squares = [np.ones_like(weights) for weights in self._dense]
+
+    def state(self) -> np.ndarray:
+        """A copy of all that training changes, in rows of `DIMENSIONS` values."""
+        flat = np.concatenate([part.ravel() for part in self._parts], dtype=np.float32)
+        return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
+    def move(self, change: np.ndarray) -> None:
+        """Add a difference between two states."""
+        for part, piece in zip(self._parts, np.split(change.ravel(), np.cumsum([part.size for part in self._parts]))):
+            part += piece.reshape(part.shape)
+
+    def rows_of(self, words: Words) -> list[np.ndarray]:
+        """For each text, the two rows of the embeddings that each of its words has."""
+        return np.split(self._rows(word_buckets(words))[words.codes], words.bounds[1:-1])
 
-    def train(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int) -> None:
-        """Lower the log loss: AdaGrad for the dense weights, plain steps for the embeddings of the winning words."""
-        rows = [self._rows(text) for text in texts]
-        dense = [self.filters, self.filter_biases, self.output, self.output_bias]
-        squares = [np.ones_like(weights) for weights in dense]
-        for _ in range(epochs if texts else 0):
-            for batch in np.array_split(self._random.permutation(len(texts)), -(-len(texts) // _BATCH)):
-                slopes = [self._learn(rows[text], labels[text]) for text in batch]
-                for weights, square, slope in zip(dense, squares, map(sum, zip(*slopes))):
-                    square += slope**2
-                    weights += _DENSE_RATE * slope / np.sqrt(square)
+    def train(self, texts: Sequence[np.ndarray], labels: Sequence[int], random: np.random.Generator) -> None:
+        """Lower the log loss in one pass over texts from `rows_of`.
+
+        The dense weights take AdaGrad steps, and the embeddings of the winning words plain ones.
+        """
+        for batch in np.array_split(random.permutation(len(texts)), -(-len(texts) // _BATCH)):
+            slopes = [self._learn(texts[text], labels[text], random) for text in batch]
+            for weights, square, slope in zip(self._dense, self._squares, map(sum, zip(*slopes))):
+                square += slope**2
+                weights += _DENSE_RATE * slope / np.sqrt(square)
 
     def logits(self, words: Words, positions_at_once: int = 1 << 14) -> np.ndarray:
         """The log odds of label 1 for each text, from all of its words."""
@@ -96,6 +104,14 @@ class TextCnn:
             peaks[:, texts] = np.maximum(peaks[:, texts], np.maximum.reduceat(responses, firsts, axis=1))
         return np.maximum(peaks.T + self.filter_biases, 0) @ self.output + self.output_bias
 
+    @property
+    def _dense(self) -> list[np.ndarray]:
+        return [self.filters, self.filter_biases, self.output, self.output_bias]
+
+    @property
+    def _parts(self) -> list[np.ndarray]:
+        return [self.embeddings, *self._dense, *self._squares]
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.buckets)
@@ -103,9 +119,9 @@ class TextCnn:
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         return self._index.get_indexer(buckets.ravel()).reshape(buckets.shape).astype(np.int32)
 
-    def _learn(self, rows: np.ndarray, label: int) -> tuple[np.ndarray, ...]:
+    def _learn(self, rows: np.ndarray, label: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         """Move the embeddings for one text, and return the slopes of its log likelihood in the dense weights."""
-        dropped = self._random.random((len(rows), 1)) < _WORD_DROPOUT
+        dropped = random.random((len(rows), 1)) < _WORD_DROPOUT
         rows = np.vstack([np.where(dropped, -1, rows), np.full((_PADDING, 2), -1)])
         vectors = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
         windows = np.hstack([vectors[tap : len(vectors) - _PADDING + 1 + tap] for tap in range(_PADDING)])
@@ -114,7 +130,7 @@ class TextCnn:
         features = np.maximum(responses[np.arange(len(best)), best] + self.filter_biases, 0)
         error = label - sigmoid(features @ self.output + self.output_bias)
         toward = error * self.output * (features > 0)
-        steps = (self.filters * (_EMBEDDING_RATE * toward)).T.reshape(len(best), _PADDING, 1, _DIMENSIONS)
+        steps = (self.filters * (_EMBEDDING_RATE * toward)).T.reshape(len(best), _PADDING, 1, DIMENSIONS)
         np.add.at(self.embeddings, rows[best[:, None] + np.arange(_PADDING)], steps.astype(np.float32))
         self.embeddings[-1] = 0
         return windows[best].T * toward * self._taps, toward, error * features, error

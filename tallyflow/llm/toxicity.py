@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import copy
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.llm.arrays import begins_run
 from tallyflow.llm.language import UNDETERMINED, LanguageModel
-from tallyflow.llm.tasks import blocks, store, with_computed
-from tallyflow.llm.text_cnn import TextCnn, sigmoid, word_buckets
+from tallyflow.llm.tasks import Columns, blocks, map_blocks, map_partitions, store, with_computed
+from tallyflow.llm.text_cnn import DIMENSIONS, TextCnn, sigmoid, word_buckets
 from tallyflow.llm.words import Words
 from tallyflow.sources.scratch import temporary_steps
 
 _CALIBRATE_EVERY = 5
+_MAX_BUCKETS = 200_000
+# Log odds that lie this close together are calibrated as so many times their mean.
+_LOGIT_STEP = 1 / 128
+_CHANGES = [f"change_{dimension}" for dimension in range(DIMENSIONS)]
+_CHANGES_SCHEMA = ", ".join(["place int", *[f"{name} float" for name in _CHANGES]])
 
 
 @dataclass(frozen=True)
@@ -42,41 +53,24 @@ def train_toxicity_model(
     bytes_per_class: int = 16 << 20,
     epochs: int = 4,
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
+    """Learn from every document that `labels` (`doc_id`, `toxic`) marks with 0 or 1, and from all of its text.
 
-    The examples are a hash sample of at most `examples_per_class` whole texts and `bytes_per_class` bytes for each
-    label. A fifth of them is kept from the network to calibrate the thresholds. Null ids, texts and labels teach
-    nothing, and an id with both labels is toxic. Without a toxic example the model finds nothing toxic.
+    The examples are dealt into as many shards as it takes for each to hold about `examples_per_class` texts and
+    `bytes_per_class` bytes of a label at most. In every epoch the tasks train one copy of the network on each shard,
+    and the copies are averaged. Every fifth example calibrates the thresholds instead. Null ids, texts and labels
+    teach nothing, and an id with both labels is toxic. Without a toxic example the model finds nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    examples = _examples(documents, known, examples_per_class, bytes_per_class)
-    toxic = examples["toxic"].to_numpy()
-    calibrating = np.arange(len(examples)) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
-
-    texts = []
-    for block in blocks(examples.filter(~calibrating).to_batches()):
-        words = Words.of_letters(block["text"])
-        texts += np.split(word_buckets(words)[words.codes], words.bounds[1:-1])
-    network = TextCnn(texts, toxic[~calibrating])
-    network.train(texts, toxic[~calibrating], epochs)
-
-    logits, written_in = np.empty(0), np.empty(0, object)
-    for block in blocks(examples.filter(calibrating).to_batches()):
-        words = Words.of_letters(block["text"])
-        logits = np.append(logits, network.logits(words))
-        written_in = np.append(written_in, languages.identify(block["text"], words)[0])
-    # The sample holds too much of the rarer label; weights give the labels their true proportion again.
-    totals = dict(known.groupBy("toxic").count().collect())
-    stands_for = np.array([totals.get(label, 0) for label in (0, 1)]) / np.maximum(np.bincount(toxic, minlength=2), 1)
-    outcomes = toxic[calibrating]
-    weights = stands_for[outcomes] * len(toxic) / max(sum(totals.values()), 1)
-    overall = calibrated_threshold(logits, outcomes, weights, 0.0)
-    thresholds = {}
-    for language in (*languages.languages, UNDETERMINED):
-        own = written_in == language
-        threshold = calibrated_threshold(logits[own], outcomes[own], weights[own], overall)
-        thresholds[language] = threshold if toxic.any() else math.inf
+    texts = documents.select("doc_id", F.col("text").cast("string")).dropna()
+    loads = texts.join(known, "doc_id").groupBy("toxic").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
+    shards = max([1, *[max(rows / examples_per_class, size / bytes_per_class) for _, rows, size in loads]])
+    with temporary_steps(documents.sparkSession):
+        examples = store(_examples(texts, known, math.ceil(shards)))
+        network = _trained_network(examples.where(~F.col("calibrating")), epochs)
+        thresholds = _thresholds(examples.where("calibrating"), network, languages)
+    if not any(load.toxic for load in loads):
+        thresholds = dict.fromkeys(thresholds, math.inf)
     return ToxicityModel(network, languages, thresholds)
 
 
@@ -102,19 +96,79 @@ def calibrated_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.nda
     return high
 
 
-def _examples(documents: DataFrame, labels: DataFrame, rows: int, size: int) -> pa.Table:
-    """`toxic` and `text` of the first rows of each label in hash order that fit both bounds."""
+def _examples(texts: DataFrame, labels: DataFrame, shards: int) -> DataFrame:
+    """`shard`, `toxic`, `text` and `calibrating` for every labelled id, with the rows of a shard side by side."""
     order = F.xxhash64("doc_id")
-    clean, toxic = (labels.where(F.col("toxic") == label).orderBy(order).limit(rows) for label in (0, 1))
-    texts = documents.select("doc_id", F.col("text").cast("string")).where(F.octet_length("text") <= size // 4)
-    chosen = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("doc_id", "toxic")
-    with temporary_steps(documents.sparkSession):
-        chosen = store(chosen.agg(F.min("text").alias("text")).select("toxic", order.alias("order"), "text"))
-        sizes = chosen.select("toxic", "order", F.octet_length("text").cast("bigint").alias("size"))
-        sizes = sizes.toArrow().to_pandas().sort_values("order")
-        last = sizes[sizes.groupby("toxic")["size"].cumsum() <= size].groupby("toxic")["order"].max()
-        fits = F.lit(False)
-        for label, limit in last.items():
-            fits |= (F.col("toxic") == label) & (F.col("order") <= limit)
-        examples = chosen.where(fits).toArrow()
-    return examples.sort_by([("toxic", "ascending"), ("order", "ascending")]).combine_chunks()
+    # Texts meet their labels in the shuffle that deals them out, where a join would move them once more.
+    both = texts.unionByName(labels, allowMissingColumns=True).withColumn("shard", F.pmod(order, F.lit(shards)))
+    by_id = both.repartition(2 * shards, "shard").groupBy("shard", "doc_id")
+    examples = by_id.agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")).dropna()
+    place = F.row_number().over(Window.partitionBy("shard").orderBy("toxic", order))
+    return examples.select("shard", "toxic", "text", (place % _CALIBRATE_EVERY == 0).alias("calibrating"))
+
+
+def _trained_network(examples: DataFrame, epochs: int) -> TextCnn:
+    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    counts = map_blocks(examples, _count_buckets, "bucket bigint, uses bigint, toxic bigint").groupBy("bucket")
+    counts = store(counts.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")).where(F.col("uses") > 2))
+    kept = counts.orderBy(F.desc("uses"), "bucket").limit(_MAX_BUCKETS).toArrow()
+    buckets, uses, positive = (column.to_numpy() for column in kept.columns)
+    network = TextCnn(buckets.astype(np.uint32), uses, positive, (toxic + 1) / (total + 2))
+    for epoch in range(epochs if total else 0):
+        start = examples.sparkSession.sparkContext.broadcast(network)
+        changes = map_partitions(examples, partial(_train_shards, start, epoch, total), _CHANGES_SCHEMA)
+        means = changes.groupBy("place").agg(*[F.sum(name).cast("float").alias(name) for name in _CHANGES])
+        moved, change = store(means).toArrow(), np.zeros_like(network.state())
+        change[moved["place"].to_numpy()] = np.column_stack([moved[name].to_numpy() for name in _CHANGES])
+        network.move(change)
+        start.unpersist()
+    return network
+
+
+def _count_buckets(block: pa.RecordBatch) -> Columns:
+    """Each bucket with the number of texts that use it, and of the toxic ones among them."""
+    words = Words.of_letters(block["text"])
+    buckets, places = np.unique(word_buckets(words).ravel(), return_inverse=True)
+    pairs = np.sort(places.reshape(-1, 2)[words.codes] * len(block) + words.owners[:, None], axis=None)
+    used, texts = np.divmod(pairs[begins_run(pairs)], len(block))
+    toxic = block["toxic"].to_numpy()[texts] == 1
+    return [buckets.astype(np.int64), np.bincount(used), np.bincount(used[toxic], minlength=len(buckets))]
+
+
+def _train_shards(start: Broadcast, epoch: int, total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The rows of the state that each shard changes, weighted by its part of all `total` examples."""
+    before = start.value.state()
+    for shard, own in groupby(_shard_blocks(batches), lambda block: block["shard"][0].as_py()):
+        network, texts, labels = copy.deepcopy(start.value), [], []
+        for block in own:
+            texts += network.rows_of(Words.of_letters(block["text"]))
+            labels += block["toxic"].to_pylist()
+        network.train(texts, labels, np.random.default_rng([epoch, shard]))
+        change = network.state() - before
+        places = np.flatnonzero(change.any(axis=1))
+        yield [places, *(change[places] * (len(texts) / total)).T]
+
+
+def _shard_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        for start, end in pairwise([*np.flatnonzero(begins_run(block["shard"].to_numpy())), len(block)]):
+            yield block.slice(start, end - start)
+
+
+def _thresholds(examples: DataFrame, network: TextCnn, languages: LanguageModel) -> dict[str, float]:
+    shared = examples.sparkSession.sparkContext.broadcast((network, languages))
+    judged = map_blocks(examples, partial(_judge_block, shared), "language string, toxic int, logit double")
+    alike = judged.groupBy("language", "toxic", F.floor(F.col("logit") / _LOGIT_STEP).alias("step"))
+    histogram = alike.agg(F.avg("logit").alias("logit"), F.count("*").alias("rows")).toArrow()
+    written_in, *evidence = (histogram[name].to_numpy() for name in ("language", "logit", "toxic", "rows"))
+    overall = calibrated_threshold(*evidence, 0.0)
+    return {
+        language: calibrated_threshold(*[values[written_in == language] for values in evidence], overall)
+        for language in (*languages.languages, UNDETERMINED)
+    }
+
+
+def _judge_block(shared: Broadcast, block: pa.RecordBatch) -> Columns:
+    network, languages = shared.value
+    words = Words.of_letters(block["text"])
+    return [languages.identify(block["text"], words)[0], block["toxic"], network.logits(words)]

@@ -73,6 +73,29 @@ def test_held_out_toxic_texts_are_found_in_every_language(spark, languages):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) == expected[row.doc_id] for row in found)
 
 
+def test_every_labelled_text_teaches_however_small_the_shards(spark, languages):
+    source = random.Random(16)
+    # Invented insults, each in so few texts that a model of one shard could not know them all.
+    insults = [f"q{first}{second}x" for first in "bcdfgh" for second in "jklmn"]
+    toxic = [f"{spoken(source, 'aa', 8)} {insult}" for insult in insults * 12]
+    texts = [*toxic, *[spoken(source, "aa", 9) for _ in range(720)]]
+    labels = spark.createDataFrame([(number, int(number < len(toxic))) for number in range(len(texts))], LABELS)
+    model = train_toxicity_model(table(spark, list(enumerate(texts))), labels, languages, examples_per_class=60)
+
+    unseen = [f"{spoken(source, 'aa', 8)} {insult}" for insult in [*insults, *[""] * 30]]
+    found = score_toxicity(table(spark, list(enumerate(unseen))), model).sort("doc_id").collect()
+    assert min(row.score for row in found[:30]) > max(row.score for row in found[30:])
+
+
+def test_a_text_larger_than_a_shard_is_learned_from(spark, languages):
+    # An invented insult.
+    rows = [(number, f"{'plain words ' * 500}{'zorp' * (number % 2)}") for number in range(12)]
+    labels = spark.createDataFrame([(number, number % 2) for number, _ in rows], LABELS)
+    model = train_toxicity_model(table(spark, rows), labels, languages, bytes_per_class=5_000, epochs=1)
+    clean, toxic = score_toxicity(table(spark, rows[:2]), model).sort("doc_id").collect()
+    assert toxic.score > clean.score > 0
+
+
 def test_a_threshold_follows_its_examples_or_else_its_prior():
     labels = np.arange(400) % 2
     assert calibrated_threshold(3.0 + 2 * labels, labels, np.ones(400), 0.0) == pytest.approx(4, abs=0.1)
