@@ -24,6 +24,8 @@ from tallyflow.sources.scratch import temporary_steps
 
 _CALIBRATE_EVERY = 5
 _MAX_BUCKETS = 200_000
+# The bitmap of labelled ids has at most so many cells of 64 bits. A million labels let 3% of the other texts pass.
+_BITMAP_CELLS = 1 << 19
 # Log odds that lie this close together are calibrated as so many times their mean.
 _LOGIT_STEP = 1 / 128
 _CHANGES = [f"change_{dimension}" for dimension in range(DIMENSIONS)]
@@ -63,7 +65,9 @@ def train_toxicity_model(
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select("doc_id", F.col("text").cast("string")).dropna()
-    loads = texts.join(known, "doc_id").groupBy("toxic").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
+    # Measured before the join, which would otherwise shuffle the texts themselves.
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
+    loads = sizes.join(known, "doc_id").groupBy("toxic").agg(F.count("*"), F.sum("size")).collect()
     shards = max([1, *[max(rows / examples_per_class, size / bytes_per_class) for _, rows, size in loads]])
     with temporary_steps(documents.sparkSession):
         examples = store(_examples(texts, known, math.ceil(shards)))
@@ -100,13 +104,24 @@ def _examples(texts: DataFrame, labels: DataFrame, shards: int) -> DataFrame:
     """`shard`, `toxic`, `text` and `calibrating` for every labelled id, with the rows of a shard side by side."""
     order = F.xxhash64("doc_id")
     # Texts meet their labels in the shuffle that deals them out, where a join would move them once more.
-    both = texts.unionByName(labels, allowMissingColumns=True).withColumn("shard", F.pmod(order, F.lit(shards)))
+    both = _possibly_labelled(texts.unionByName(labels, allowMissingColumns=True), labels)
+    both = both.withColumn("shard", F.pmod(order, F.lit(shards)))
     by_id = both.repartition(2 * shards, "shard").groupBy("shard", "doc_id")
     examples = by_id.agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")).dropna()
     place = F.row_number().over(Window.partitionBy("shard").orderBy("toxic", order))
     return examples.select("shard", "toxic", "text", (place % _CALIBRATE_EVERY == 0).alias("calibrating"))
 
 
+def _possibly_labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row whose id has a label, and those whose ids share a bit of a bitmap with one. No row is shuffled."""
+    # Equal ids of different types have different hashes.
+    hashed = F.xxhash64(F.col("doc_id").cast(rows.schema["doc_id"].dataType))
+    cell = F.pmod(F.shiftright(hashed, 6), _BITMAP_CELLS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bitmap = labels.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+
 def _trained_network(examples: DataFrame, epochs: int) -> TextCnn:
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = map_blocks(examples, _count_buckets, "bucket bigint, uses bigint, toxic bigint").groupBy("bucket")

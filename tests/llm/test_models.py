@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +10,9 @@ import pytest
 from tallyflow.llm.language import identify_language, train_language_model
 from tallyflow.llm.lm_scoring import _merged, score_documents, train_corpus_model
 from tallyflow.llm.log_bilinear import LogBilinear
+from tallyflow.llm.tasks import store
 from tallyflow.llm.toxicity import calibrated_threshold, score_toxicity, train_toxicity_model
+from tallyflow.session import scoped_settings
 from tests.llm.corpus import ODD_TEXTS, bag, lower, prose, split, spoken, table, with_odd_rows
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -96,6 +100,49 @@ def test_a_text_larger_than_a_shard_is_learned_from(spark, languages):
     assert toxic.score > clean.score > 0
 
 
+def shuffle_files(spark) -> Counter:
+    """The bytes in each shuffle file of a local session. Spark may free one at any moment."""
+    sizes = Counter()
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+@pytest.mark.parametrize("labelled", [20, 200])
+def test_labelled_texts_are_shuffled_once_and_others_stay_put(spark, languages, as_if_large, monkeypatch, labelled):
+    source, size = random.Random(17), 20_000
+    # Made-up filler of digits, which has no words and hardly compresses.
+    rows = [(number, "plain " + "".join(source.choices("0123456789", k=size))) for number in range(200)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(labelled)], LABELS)
+    earlier, seen = shuffle_files(spark), {}
+
+    def watched_store(step):
+        seen.update(shuffle_files(spark) - earlier)
+        return store(step)
+
+    monkeypatch.setattr("tallyflow.llm.toxicity.store", watched_store)
+    with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}):
+        train_toxicity_model(table(spark, rows), labels, languages, epochs=1)
+    assert 0 < sum(seen.values()) < 1.2 * labelled * size
+
+
+def test_unlabelled_texts_and_the_type_of_ids_change_no_model(spark, languages, monkeypatch):
+    source = random.Random(18)
+    # An invented insult.
+    rows = [(number, f"{spoken(source, 'aa', 20)} {'zorp' * (number % 2)}") for number in range(-20, 280)]
+    labels = [(number, number % 2) for number, _ in rows[:40]]
+    alone = train_toxicity_model(table(spark, rows[:40]), spark.createDataFrame(labels, LABELS), languages, epochs=1)
+
+    # In so small a bitmap many unlabelled ids share a bit with a labelled one.
+    monkeypatch.setattr("tallyflow.llm.toxicity._BITMAP_CELLS", 2)
+    narrow = spark.createDataFrame(labels, "doc_id int, toxic int")
+    among_others = train_toxicity_model(table(spark, rows), narrow, languages, epochs=1)
+    assert np.array_equal(among_others.network.state(), alone.network.state())
+    assert among_others.thresholds == pytest.approx(alone.thresholds)
+
+
 def test_a_threshold_follows_its_examples_or_else_its_prior():
     labels = np.arange(400) % 2
     assert calibrated_threshold(3.0 + 2 * labels, labels, np.ones(400), 0.0) == pytest.approx(4, abs=0.1)
