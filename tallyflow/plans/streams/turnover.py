@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,9 +65,9 @@ def turnover_catch_up_stream(
     settings = StreamSettings(f"{output}/checkpoint", trigger, intake_limit, sort_backlog=True)
     masters, sink = FoldedMasters(landing.masters()), BulkSink(encode, published.prepare, published.append)
     start_enrichment(spark, landing.ledger, masters, sink, settings, types).awaitTermination()
-    messages = published.read(spark)
-    batch_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("batch_id")).cast("bigint")
-    batches = materialize(messages.select("batch_id").distinct().withColumn("batch_no", batch_no))
+    messages, ids = published.read(spark), published.batch_numbers(spark)
+    ranks = {"batch_id": pa.array(ids, pa.int64()), "batch_no": pa.array(range(1, len(ids) + 1), pa.int64())}
+    batches = materialize(spark.createDataFrame(pa.table(ranks)).coalesce(1))
     numbered = decode_events(messages.join(batches, "batch_id"))
     return numbered.select(*POSITION, "batch_no", "batch_events", *EVENT_COLUMNS)
 

@@ -108,6 +108,11 @@ class AppendOnlyTable:
         folders = [self.path] if Files(spark, self.path).exists(self.path) else []
         return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
+    def batch_numbers(self, spark: SparkSession) -> list[int]:
+        """The numbers of the batches that have added rows, in rising order. Only the names of folders are read."""
+        names = Files(spark, self.path).names(self.path)
+        return sorted({int(name.rpartition("-")[2]) for name in names if name.startswith("batch=")})
+
 
 def _save_parquet(rows: DataFrame, folder: str, *by: str) -> None:
     rows.write.partitionBy(*by).parquet(folder)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.enrichment import MasterSnapshot, enrich, shuffles_lines
 from tallyflow.operators.events import encode_events
-from tallyflow.operators.joins import Derived
 from tallyflow.operators.masters import current_masters
 from tallyflow.operators.replica import RECENT, Replica
 from tallyflow.operators.turnover import STANDARD_TYPES, DocumentTypes, turnover_lines
@@ -172,7 +171,7 @@ def start_enrichment(
 
 @contextmanager
 def _prepare(
-    lines: DataFrame | Derived, run: Sequence[Batch], masters: MasterSnapshot, sink: EventSink
+    lines: DataFrame, run: Sequence[Batch], masters: MasterSnapshot, sink: EventSink
 ) -> Iterator[Iterator[Callable[[Batch], int]]]:
     """Enrich the lines of consecutive batches, and give for each batch the call that publishes it."""
     if len(run) == 1:

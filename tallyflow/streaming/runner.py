@@ -7,17 +7,17 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import dropwhile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.joins import Derived
 from tallyflow.operators.ordering import Portions
 from tallyflow.schemas import POSITION
 from tallyflow.session import SMALL_SPLITS, scoped_defaults
-from tallyflow.sources.batches import BATCH_COLUMNS, BATCH_NUMBER, Batch
+from tallyflow.sources.batches import BATCH_COLUMNS, BATCH_NUMBER, Batch, write_counted
 from tallyflow.sources.files import Files
-from tallyflow.sources.scratch import Steps, cached, materialize, temporary_steps
+from tallyflow.sources.scratch import cached, temporary_steps
 from tallyflow.sources.topics import Topic
 
 BatchHandler = Callable[[DataFrame, Batch], object]
@@ -86,7 +86,7 @@ class Delivery:
     """
 
     batches: Sequence[Batch]
-    read: Callable[[Sequence[Batch]], DataFrame | Derived]
+    read: Callable[[Sequence[Batch]], DataFrame]
     record: Callable[[Batch], None] = lambda _: None
 
 
@@ -98,8 +98,20 @@ def start_stateless(messages: DataFrame, settings: StreamSettings, handle: Batch
 def start_decoded(
     messages: DataFrame, settings: StreamSettings, decode: Decoder, handle: Callable[[Delivery], None]
 ) -> StreamingQuery:
-    """Hand a stream without state to `handle` in decoded deliveries, so that their batches can share work."""
-    return _start(messages, settings, "append", partial(_hand_over, settings, handle, decode=decode))
+    """Hand a stream without state to `handle` in decoded deliveries, so that their batches can share work.
+
+    Every action on a delivery would fetch its messages again, whole. So they are fetched and decoded once, and the far
+    smaller rows are counted, sorted and handled. These wait on the executors' disks, as a delivery can have any size.
+    """
+
+    def once(delivered: DataFrame, delivery: Batch) -> None:
+        rows = decode(delivered).persist(StorageLevel.DISK_ONLY)
+        try:
+            _hand_over(settings, handle, rows, delivery, decoded=True)
+        finally:
+            rows.unpersist()
+
+    return _start(messages, settings, "append", once)
 
 
 def start_stateful(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
@@ -139,27 +151,30 @@ def _hand_over(
     handle: Callable[[Delivery], None],
     rows: DataFrame,
     delivery: Batch,
-    decode: Decoder | None = None,
+    decoded: bool = False,
 ) -> None:
     """Pass a delivery on as one batch or, if it exceeds the limit, as several in log order.
 
     The limit is recorded first and each batch once it is done. After a stop the delivery is therefore cut
     in the same places, whatever the settings are by then, and goes on where it was.
     """
-    if not (count := rows.count()):
+    if not (count := _fill_and_count(rows) if decoded else rows.count()):
         return
     files, record = Files(rows.sparkSession, settings.checkpoint), f"{settings.checkpoint}/batches/{delivery.number}"
     files.publish_text(record, str(settings.intake_limit))
     limit, first = int(files.read_text(record)), delivery.number * _BATCHES_PER_DELIVERY
     if count <= limit:
-        handle(Delivery([Batch(delivery.writer, first, count)], lambda _: Derived(rows, decode) if decode else rows))
+        handle(Delivery([Batch(delivery.writer, first, count)], lambda _: rows))
         return
 
     def marker(batch: Batch) -> str:
         return f"{record}.{batch.number - first}"
 
-    with temporary_steps(rows.sparkSession), scoped_defaults(rows.sparkSession, _DECODED_DEFAULTS if decode else {}):
-        portions = _in_portions(rows, limit, decode)
+    with temporary_steps(rows.sparkSession), scoped_defaults(rows.sparkSession, _DECODED_DEFAULTS if decoded else {}):
+        portions = _in_portions(rows, limit)
+        if decoded:
+            # From here on only the sorted copy is read.
+            rows.unpersist()
 
         def read(run: Sequence[Batch]) -> DataFrame:
             taken = portions.read(run[0].number - first, run[-1].number - first + 1, *BATCH_COLUMNS)
@@ -172,18 +187,15 @@ def _hand_over(
         handle(Delivery(pending, read, lambda batch: files.write_text(marker(batch), "")))
 
 
-def _in_portions(rows: DataFrame, limit: int, decode: Decoder | None) -> Portions:
-    unsorted = Steps()
-    try:
-        if decode:
-            # A sort reads its rows twice, which would decode them twice.
-            with unsorted.recording():
-                rows = materialize(decode(rows))
-        # Rows without positions are ordered by their values, which is as repeatable.
-        order = list(dict.fromkeys(name for name in (*POSITION, *rows.columns) if name in rows.columns))
-        return Portions(rows, order, limit)
-    finally:
-        unsorted.remove(rows.sparkSession)
+def _fill_and_count(rows: DataFrame) -> int:
+    """Fill the cache of these rows and count them in the same pass. `count` would fill it first and then read it."""
+    return write_counted(rows.select(), lambda counted: counted.write.format("noop").save(mode="append"))
+
+
+def _in_portions(rows: DataFrame, limit: int) -> Portions:
+    # Rows without positions are ordered by their values, which is as repeatable.
+    order = list(dict.fromkeys(name for name in (*POSITION, *rows.columns) if name in rows.columns))
+    return Portions(rows, order, limit)
 
 
 def _start(rows: DataFrame, settings: StreamSettings, mode: str, handle: BatchHandler) -> StreamingQuery:

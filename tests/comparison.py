@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 CASE_SETTING = "spark.tests.case"
 
@@ -67,6 +68,24 @@ def written_plans() -> Iterator[dict[str, list[str]]]:
         yield plans
 
 
+@contextmanager
+def started_streams() -> Iterator[list[StreamingQuery]]:
+    """Collect the streams that start during a block."""
+    streams, start = [], DataStreamWriter.start
+
+    def record(writer, *arguments, **options):
+        streams.append(start(writer, *arguments, **options))
+        return streams[-1]
+
+    with patch.object(DataStreamWriter, "start", record):
+        yield streams
+
+
+def messages_fetched(stream: StreamingQuery) -> int:
+    """How many messages a stream has read from its source. One that was read twice counts twice."""
+    return sum(progress.numInputRows for progress in stream.recentProgress)
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by their exact values first, so that float noise cannot reorder them."""
 

@@ -28,7 +28,7 @@ from tallyflow.streaming.enrichment import FoldedMasters, ReplicatedMasters, jso
 from tallyflow.streaming.runner import StreamSettings
 from tallyflow.streaming.service import Service
 from tests.builders import change, entry, frame, messages, row_of, write_landing
-from tests.comparison import assert_matches_sql, plan_of, rows_of, written_plans
+from tests.comparison import assert_matches_sql, messages_fetched, plan_of, rows_of, started_streams, written_plans
 from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
@@ -100,6 +100,29 @@ def test_catching_up_writes_once_for_all_batches_and_keeps_the_limit(spark, tmp_
     assert rows_of(events.select("msg_offset", "batch_no", "batch_events")) == expected
 
 
+def test_catching_up_fetches_the_backlog_once_and_numbers_batches_without_reading_them(spark, tmp_path):
+    folder, kept = backlog(tmp_path / "landing", 43), set(spark.sparkContext._jsc.getPersistentRDDs())
+    with started_streams() as streams, written_plans() as plans:
+        JOBS["turnover_catch_up_stream"](spark, folder, str(tmp_path), intake_limit=10)
+    assert [messages_fetched(stream) for stream in streams] == [43]
+    assert not any(re.search("ReadSchema: .*batch_id", plan) for plan in plans[""])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_batches_are_numbered_without_gaps_over_runs_with_no_repeated_and_unreadable_messages(spark, tmp_path):
+    def batches_after(log: list[dict]):
+        folder = write_landing(tmp_path / "landing", value_entry_changes=log)
+        events = JOBS["turnover_catch_up_stream"](spark, folder, str(tmp_path), intake_limit=4)
+        return rows_of(events.select("batch_no", "batch_events", "msg_offset", "item_no"))
+
+    assert batches_after([]) == []
+    # The cut-off message and the draft that a crash left behind are made up for the test.
+    (tmp_path / "events" / "_draft-7").mkdir(parents=True)
+    first = [(1, 4, 0, "I1")] * 2 + [(1, 4, 1, None)] * 2 + [(2, 2, 2, None)] * 2
+    assert batches_after(messages([change(entry()), None, "cut {"]) * 2) == first
+    assert batches_after(messages([change(entry(item_no=None))], first=9)) == [*first, (3, 1, 9, None)]
+
+
 def test_a_backlog_of_many_files_is_written_once_and_published_within_the_limit(spark, tmp_path):
     folder = backlog(tmp_path / "landing", 43, files=4)
     with written_plans() as plans:
