store_compaction: merge and write days with one shuffle

Symptom: Compaction sent every stored row through two shuffles, so the job shuffled 493 MB for 21 MB of input.
Evidence: For 980,880 rows, grouping shuffled 172 MB and scattered each day over all tasks; gathering the days again for writing took another 172 MB. Loading the copy takes the other 150 MB and is unchanged.
Fix: Row counts from the file footers now decide which task merges and writes a day: small days share a task and large ones are split by key, so tasks grow in number and not in size. Only one row per day is broadcast. A day with a hot key is still summed before it is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 654 -> 647 s, shuffle 4.82 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 2674 -> 2400 s, shuffle 28.91 -> 16.68 GB, spill 0.33 -> 1.23 GB, read 5.97 -> 5.70 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 660 -> 629 s, shuffle 4.99 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 218 MB.

@@ -42,9 +42,12 @@ def as_stored_rows(events: DataFrame) -> DataFrame:
     return timed.select(TIME, *DIMENSIONS, *totals, F.lit(1).cast("bigint").alias(COUNT))
 
 
-def merge_rows(rows: DataFrame) -> DataFrame:
-    """One stored row per time and combination of the dimensions."""
-    return rows.groupBy(TIME, *DIMENSIONS).agg(*stored_totals())
+def merge_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One stored row per time and combination of the dimensions.
+
+    `within` names columns that follow from those. They are kept, and rows that are partitioned by them stay in place.
+    """
+    return rows.groupBy(*within, TIME, *DIMENSIONS).agg(*stored_totals())
 
 
 def coarsen(rows: DataFrame, grain: str, dimensions: Sequence[str]) -> DataFrame:

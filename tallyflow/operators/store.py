@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.utc import GRAIN_SECONDS, TimeRange, truncate, utc_day
+from tallyflow.operators.compaction import FILE_KEYS, SORTED_MERGE, deal, even_days
 from tallyflow.operators.enrichment import CUSTOMER_LABELS, MasterSnapshot, attach_item, item_labels
 from tallyflow.operators.rollup import as_stored_rows, merge_rows
 from tallyflow.schemas import CATEGORY, CUSTOMER, OTHER, STORE_COLUMNS, STORE_SCHEMA, TIME, UNKNOWN
+from tallyflow.session import scoped_settings
 from tallyflow.sources.batches import Batch
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.versioned import Version, VersionedTable
@@ -87,10 +89,20 @@ class RollupStore:
         """Merge the partial rows of the given ISO days, or of all. This can run beside the ingest.
 
         Days that are compact already are not read, so the cost follows what has come in since the last time.
+        Rows are shuffled once, to the task that merges and writes them. Days on which one key would overfill
+        a task are replaced in a step of their own, which sums that key before it shuffles.
         """
         version = self.table.version(spark)
         due = [day for day in _unmerged_days(version) if days is None or day in days]
-        return _swap_merged(version, due, version.read(due)) if due else 0
+        if not due:
+            return 0
+        written = 0
+        if even := even_days(version, due):
+            with scoped_settings(spark, SORTED_MERGE):
+                written += _swap_merged(version, even, deal(version, even), dealt_by=FILE_KEYS)
+        if skewed := [day for day in due if day not in even]:
+            written += _swap_merged(version, skewed, version.read(skewed))
+        return written
 
     def backfill(self, events: DataFrame, start: date, end: date) -> int:
         """Replace the days from `start` up to but excluding `end` with the events of those days.
@@ -127,8 +139,11 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_day())
 
 
-def _swap_merged(version: Version, days: Collection[str], rows: DataFrame, batch: Batch | None = None) -> int:
-    return version.replace(days, _with_day(merge_rows(rows)), batch, _MERGED)
+def _swap_merged(
+    version: Version, days: Collection[str], rows: DataFrame, batch: Batch | None = None, dealt_by: Sequence[str] = ()
+) -> int:
+    merged = merge_rows(rows, dealt_by) if dealt_by else _with_day(merge_rows(rows))
+    return version.replace(days, merged, batch, _MERGED, rebalance=not dealt_by)
 
 
 def _unmerged_days(version: Version) -> list[str]:

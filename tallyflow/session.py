@@ -40,6 +40,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advisory_bytes(spark: SparkSession) -> int:
+    """How many shuffled bytes the session would like one task to get."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the caller's back afterwards."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.session import scoped_settings
+from tallyflow.session import SMALL_SPLITS, scoped_settings
 from tallyflow.sources.batches import Batch, write_counted
 from tallyflow.sources.files import Files
 
@@ -36,6 +37,12 @@ _PARTITIONED_WRITE = {
     # Opening a file costs the same however little goes in, so small writes are kept parallel too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# Only Spark's newer Parquet reader answers a count from the footers of the files.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    **SMALL_SPLITS,
+}
 
 
 class ConcurrentChange(RuntimeError):
@@ -124,13 +131,17 @@ class Version:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the chosen partitions, or of all. Other partitions are not even listed."""
-        reader = self.spark.read.schema(f"{self.table.schema}, write string")
-        folders = self.folders(partitions)
-        if folders:
-            reader = reader.option("basePath", self.table.path)
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return reader.parquet(*folders).to(StructType.fromDDL(self.table.schema))
+        return self._scan(self.spark, partitions).to(StructType.fromDDL(self.table.schema))
+
+    def row_counts(self, partitions: Collection[str]) -> dict[str, int]:
+        """How many rows have each of these values in the partition column, if any. Only file footers are read."""
+        # A session of its own keeps the settings away from streams that share the caller's.
+        session, column, counts = self.spark.newSession(), F.col(self.table.partition_by), Counter()
+        with scoped_settings(session, _FOOTER_COUNTS):
+            per_folder = self._scan(session, partitions).groupBy("write", column).count()
+            for value, count in per_folder.select(column.cast("string"), "count").collect():
+                counts[value] += count
+        return {value: counts[value] for value in partitions if counts[value]}
 
     def replace(
         self,
@@ -139,17 +150,18 @@ class Version:
         batch: Batch | None = None,
         tag: str = "",
         keep: Column | None = None,
+        rebalance: bool = True,
     ) -> int:
         """Swap what this version holds in `partitions` for `rows`, and return the rows written.
 
         Stored rows that meet `keep` are copied over without a shuffle. Rows that another writer has
         appended since this version stay, so maintenance can run beside a stream. The id of the new
-        write starts with `tag`.
+        write starts with `tag`. Rows whose tasks suit the partitions already need no `rebalance`.
         """
         if self.holds(batch):
             return 0
         rows = rows.to(StructType.fromDDL(self.table.schema))
-        if self.table.partition_by:
+        if self.table.partition_by and rebalance:
             # Rebalancing gives a small partition one file and splits a large one by size.
             rows = rows.hint("rebalance", self.table.partition_by)
         if keep is not None:
@@ -175,6 +187,15 @@ class Version:
         earlier = [version for version in versions if version < _version_file(path, self.number)]
         return sorted([*earlier, *stored.difference(self.folders())])
 
+    def _scan(self, spark: SparkSession, partitions: Collection[str] | None) -> DataFrame:
+        reader = spark.read.schema(f"{self.table.schema}, write string")
+        folders = self.folders(partitions)
+        if folders:
+            reader = reader.option("basePath", self.table.path)
+        listing_tasks = str(spark.sparkContext.defaultParallelism)
+        with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return reader.parquet(*folders)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE if self.table.partition_by else {}):
             rows.write.parquet(folder, partitionBy=self.table.partition_by)

@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from tallyflow.functions.utc import to_datetime
+from tallyflow.operators.compaction import deal, even_days
 from tallyflow.operators.enrichment import MasterSnapshot
 from tallyflow.operators.masters import MASTER_SCHEMA
+from tallyflow.operators.rollup import merge_rows
 from tallyflow.operators.store import RollupStore
 from tallyflow.plans.dashboards.charts import time_range_kpis
 from tallyflow.plans.dashboards.exploration import adhoc_sql_session, drill_to_detail, sql_template_key_accounts
@@ -16,7 +18,7 @@ from tallyflow.schemas import CATEGORY, COUNT, EVENT_SCHEMA, SALE, STORE_SCHEMA,
 from tallyflow.session import scoped_settings
 from tallyflow.sources.batches import Batch
 from tests.builders import change, entry, frame, messages, millis, stored, utc, write_landing
-from tests.comparison import plan_of, rows_of
+from tests.comparison import plan_of, rows_of, written_plans
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-03-04", "2024-03-05", "2024-03-06"
 HISTORY = [stored(MONDAY, 1.0), stored(MONDAY, 2.0, 3), stored(f"{TUESDAY}T23:59:59.999", 4.0, item_no="I1")]
@@ -100,6 +102,40 @@ def test_a_busy_day_is_split_over_files_and_a_quiet_one_is_not(spark, store):
     assert busy > 2 and quiet == 1
 
 
+def test_compaction_shuffles_and_sorts_the_rows_once(spark, store):
+    with written_plans() as plans:
+        store.compact(spark)
+    (plan,) = plans[""]
+    assert re.findall(r"\(\d+\) (Exchange|Sort|\w+Aggregate)\b", plan) == ["Exchange", "Sort", "SortAggregate"]
+
+
+def test_a_busy_day_is_dealt_evenly_and_one_with_a_hot_key_is_summed_first(spark, store):
+    for day, document in ((MONDAY, "id % 10000"), (WEDNESDAY, "if(id % 5 = 0, 0, id)")):
+        columns = [f"timestamp'{day}T00:00:00Z' AS {TIME}", f"string({document}) AS document_no", f"1L AS {COUNT}"]
+        store.load(spark.range(20_000).selectExpr(*columns))
+    version, merged = store.table.version(spark), rows_of(store.read_merged(spark))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
+        even = even_days(version, version.partitions)
+        assert even == {MONDAY: 20_002, TUESDAY: 1}
+        assert max(rows for _, rows in rows_of(deal(version, even).groupBy("task").count())) <= 2_500
+        assert [store.compact(spark) for _ in range(2)] == [len(merged), 0]
+    assert rows_of(store.read(spark).drop("day")) == merged
+
+
+def test_compaction_adds_up_copies_and_keeps_nulls_apart_from_empty_text(spark, tmp_path):
+    odd = [
+        *[stored(MONDAY, item_no=code) for code in (None, "", " ", "i1", "I1")],
+        stored(MONDAY, item_name="I1"),
+        stored(f"{MONDAY}T00:00:00.001", None),
+        stored("1969-12-31T23:59:59.999"),
+        stored("0001-01-01"),
+        stored() | {TIME: None},
+    ]
+    compacted = rows_of(store_compaction(spark, write_landing(tmp_path, turnover_store=odd * 2)))
+    assert compacted == rows_of(merge_rows(frame(spark, odd * 2, STORE_SCHEMA)))
+    assert [row[-1] for row in compacted] == [2] * len(odd)
+
+
 def test_a_backfill_replaces_exactly_its_days(spark, store):
     for _ in range(2):
         store.backfill(sales(spark, MONDAY, WEDNESDAY, "2024-03-07"), date(2024, 3, 5), date(2024, 3, 7))
