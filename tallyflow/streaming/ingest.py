@@ -12,7 +12,6 @@ from tallyflow.operators.events import decode_events
 from tallyflow.operators.store import RollupStore
 from tallyflow.schemas import POSITION, REJECT_SCHEMA
 from tallyflow.sources.batches import AppendOnlyTable, Batch
-from tallyflow.sources.scratch import cached
 from tallyflow.sources.topics import Topic
 from tallyflow.sources.versioned import ConcurrentChange
 from tallyflow.streaming.runner import StreamSettings, start_stateless
@@ -40,12 +39,14 @@ def start_ingest(
     """
     rejected = F.col("reason").isNotNull()
 
-    def fold(messages: DataFrame, batch: Batch) -> None:
-        with cached(decode_events(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))) as decoded:
-            rejects.append(decoded.where(rejected).hint("rebalance"), batch)
-            (store.upsert if merge else store.ingest)(decoded, batch)
+    def decode(messages: DataFrame) -> DataFrame:
+        return decode_events(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+
+    def fold(decoded: DataFrame, batch: Batch) -> None:
+        rejects.append(decoded.where(rejected).hint("rebalance"), batch)
+        (store.upsert if merge else store.ingest)(decoded, batch)
         # A maintenance job that has just replaced one of these days must not stop the stream.
         with suppress(ConcurrentChange):
             store.compact(spark, store.fragmented_days(spark, compact_after))
 
-    return start_stateless(settings.follow(spark, feed).select(*POSITION, "msg_value"), settings, fold)
+    return start_stateless(settings.follow(spark, feed).select(*POSITION, "msg_value"), settings, fold, decode)

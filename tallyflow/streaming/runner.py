@@ -90,8 +90,16 @@ class Delivery:
     record: Callable[[Batch], None] = lambda _: None
 
 
-def start_stateless(messages: DataFrame, settings: StreamSettings, handle: BatchHandler) -> StreamingQuery:
-    """Hand a stream without state to `handle` in batches, none empty. Messages are counted, so decode them there."""
+def start_stateless(
+    messages: DataFrame, settings: StreamSettings, handle: BatchHandler, decode: Decoder | None = None
+) -> StreamingQuery:
+    """Hand a stream without state to `handle` in batches, none empty.
+
+    Messages are counted, so decode them there. Or give `decode`: counting then takes no pass of its own, and
+    `handle` gets decoded rows that it may read more than once.
+    """
+    if decode:
+        return start_decoded(messages, settings, decode, partial(_one_by_one, handle))
     return _start(messages, settings, "append", partial(_hand_over, settings, partial(_one_by_one, handle)))
 
 

@@ -9,8 +9,10 @@ from tallyflow.operators.store import RollupStore
 from tallyflow.plans.catalog import jobs
 from tallyflow.plans.expected import expected_sql
 from tallyflow.schemas import COUNT, CUSTOMER, ITEM, POSITION, VENDOR
+from tallyflow.session import scoped_settings
 from tallyflow.sources.landing import Landing
 from tallyflow.sources.scratch import new_folder
+from tallyflow.sources.topics import JsonLinesTopic
 from tallyflow.sources.versioned import ConcurrentChange
 from tallyflow.streaming.bursts import DocumentBursts
 from tallyflow.streaming.corrections import first_copies
@@ -19,7 +21,8 @@ from tallyflow.streaming.ingest import reject_table, start_ingest
 from tallyflow.streaming.runner import StreamSettings
 from tests.awkward import awkward_tables
 from tests.builders import change, entry, event, messages, row_of, write_landing
-from tests.comparison import assert_matches_sql, plan_of, rows_of
+from tests.comparison import assert_matches_sql, messages_fetched, plan_of, rows_of, started_streams
+from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
 STREAMED = ("value_entry_changes", "turnover_feed")
@@ -158,6 +161,32 @@ def test_the_ingest_sets_bad_messages_aside_and_compacts_as_it_goes(spark, tmp_p
     assert rows_of(rejects.read(spark).select("msg_offset", "reason")) == [(1, "bad_time"), (3, "bad_time")]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small masters", "large masters"])
+def test_the_whole_flow_fetches_each_message_and_each_event_once(spark, tmp_path, settings):
+    log = messages(change(entry(number)) for number in range(5))
+    saw = messages([change(row_of(ITEM, "I1", "Saw"))], ITEM.topic)
+    folder = write_landing(tmp_path, value_entry_changes=log, item_changes=saw)
+    with scoped_settings(spark, settings), started_streams() as streams:
+        dashboard = JOBS["ledger_to_dashboard"](spark, folder)
+    assert [messages_fetched(stream) for stream in streams] == [5, 5]
+    assert_matches_sql(dashboard, folder, expected_sql("ledger_to_dashboard"))
+
+
+@pytest.mark.parametrize("limit", [100, 5], ids=["one batch", "several batches"])
+def test_the_ingest_counts_copies_and_keeps_the_text_of_rejects_also_after_a_crash(spark, tmp_path, limit):
+    # The broken messages are made up for the test.
+    broken = {"": "not_json", "cut {": "not_json", event(None): "no_time", event("1/1/24"): "bad_time"}
+    feed = tmp_path / "feed.json"
+    feed.write_text("\n".join([*broken, event(item_no=None), event(item_no=""), event("0001-01-01")] * 2))
+    store, rejects = RollupStore(str(tmp_path / "store")), reject_table(str(tmp_path / "rejects"))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), trigger=None, intake_limit=limit)
+    for _ in range(2):
+        start_ingest(spark, JsonLinesTopic(str(feed)), store, rejects, settings).awaitTermination()
+        forget_last_batch(tmp_path)
+    assert rows_of(store.read_merged(spark).select("item_no", COUNT)) == [(None, 2), (None, 2), ("", 2)]
+    assert rows_of(rejects.read(spark).select("msg_value", "reason")) == sorted([*broken.items()] * 2)
+
+
 def test_the_ingest_goes_on_when_maintenance_gets_to_a_day_first(spark, tmp_path, monkeypatch):
     def overtaken(*_):
         raise ConcurrentChange
